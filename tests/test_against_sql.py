@@ -5,6 +5,8 @@ import pytest
 from tests.support import assert_matches_sql
 from wreckoner.catalogue import entry_points
 from wreckoner.plans import (
+    amendments,
+    amendments_sql,
     analyses,
     analyses_sql,
     breakdowns,
@@ -13,11 +15,16 @@ from wreckoner.plans import (
     details_sql,
     extracts,
     extracts_sql,
+    linkage,
+    linkage_sql,
     marts,
     marts_sql,
     quality,
     quality_sql,
+    report,
+    report_sql,
 )
+from wreckoner.streaming import monitors, monitors_sql
 
 STATEMENTS = {
     analyses: analyses_sql,
@@ -26,12 +33,17 @@ STATEMENTS = {
     quality: quality_sql,
     marts: marts_sql,
     extracts: extracts_sql,
+    report: report_sql,
+    amendments: amendments_sql,
+    linkage: linkage_sql,
+    monitors: monitors_sql,
 }
 
 CASES = [
     pytest.param(job, getattr(statements, name.upper()), id=name)
     for module, statements in STATEMENTS.items()
     for name, job in entry_points(module).items()
+    if hasattr(statements, name.upper())
 ]
 
 

@@ -31,6 +31,11 @@ def numeric_state() -> Column:
     return F.col("veh_lic_state_id").try_cast("int")
 
 
+def report_delay() -> Column:
+    """The interval from a crash to its report, by the wall clock."""
+    return F.col("report_ts") - F.col("crash_ts")
+
+
 def age_band() -> Column:
     """A person's age cut down to a multiple of ten; null if it is no plausible age."""
     age = F.col("prsn_age")
