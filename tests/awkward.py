@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from wreckoner import labels
-from wreckoner.schema import AMENDMENTS, RECORD_TABLES, UNITS, TableSpec
+from wreckoner.schema import AMENDMENTS, DELIVERIES, RECORD_TABLES, UNITS, TableSpec
 
 CATCH_ALL = 9_999_999_999
 
@@ -21,6 +21,10 @@ TIMES = [
     for seconds in (0, 0.5, 9000, 86399.999999)
 ]
 LICENCE_ENTRIES = ["NONE", "UNKNOWN", "UNLICENSED", "NA", "GLASSES", "DAYTIME", "daytime", ""]
+MANGLED = [
+    *[" 1 ", "+2", "0" * 25 + "1", "-0", "N/A", "1.5", "1.", "9" * 20, "3000000000", " ", "\t1", "١"],
+    *["2021-02-30 00:00:00", "2021-03-14 02:30:00", "2021-01-01T00:00:00", " 2021-01-01 00:00:00"],
+]
 
 VALUES = {
     "crash_id": [CATCH_ALL] * 60 + list(range(-2, 118)),
@@ -78,7 +82,7 @@ VALUES = {
 
 
 def awkward_records(seed: int = 1) -> dict[str, list[dict]]:
-    """Rows for the six record tables and the amendments, by table name."""
+    """Rows for all tables, by table name."""
     chance = random.Random(seed)
 
     def pick(values: list) -> object:
@@ -109,4 +113,41 @@ def awkward_records(seed: int = 1) -> dict[str, list[dict]]:
             for number in range(200)
         ]
     )
+    records[DELIVERIES.name] = _deliveries(chance, records)
     return records
+
+
+def _deliveries(chance: random.Random, records: dict[str, list[dict]]) -> list[dict]:
+    """The records as CSV files, deliberately corrupted for the tests."""
+    files = [(UNITS.name, ""), (UNITS.name, "\n  \r\n"), ("Units", "crash_id\nx\n1")]
+    for spec in RECORD_TABLES:
+        for start in range(8):
+            names = [name for name in spec.columns if name in spec.required or start % 3]
+            names += chance.sample(["desk_note", "desk", "unit_nbr", "death_cnt", ""], start % 4)
+            names = chance.sample(sorted(set(names)), len(set(names)) - (start == 7))
+            files.append((spec.name, _csv_text(chance, names, records[spec.name][start::8])))
+    files += chance.sample(files, 5)
+    return [
+        {"file_id": number, "table_name": table, "csv_text": text}
+        for number, (table, text) in enumerate(files)
+    ]
+
+
+def _csv_text(chance: random.Random, names: list[str], rows: list[dict]) -> str:
+    def field(value: object) -> str:
+        text = "" if value is None else str(value).replace("\n", "")
+        if "," in text or '"' in text or chance.random() < 0.1:
+            return '"' + text.replace('"', '\\"') + '"'
+        return text
+
+    def line(row: dict) -> str:
+        values = [row.get(name, chance.choice(["SEEN", "A=1, B", None, None])) for name in names]
+        values = [chance.choice(MANGLED) if chance.random() < 0.04 else value for value in values]
+        width = len(values) + chance.choice([0] * 12 + [-2, -1, 1, 2])
+        return ",".join(map(field, [*values, None, "SURPLUS"][:width]))
+
+    header = ",".join(field(chance.choice([name, name.upper()])) for name in names)
+    lines = [*chance.choice([[], ["", "  "]]), header, *map(line, rows)]
+    lines.insert(chance.randrange(len(lines)), chance.choice(["", "   "]))
+    ending = chance.choice(["\n", "\r\n"])
+    return ending.join(lines) + chance.choice(["", ending])

@@ -6,12 +6,53 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from wreckoner.plans import analyses, breakdowns, details, extracts, marts, quality, report
+from wreckoner.models import (
+    anomalies,
+    body_styles,
+    fatality_odds,
+    injury_risk,
+    offence_families,
+    protection,
+    zip_profiles,
+)
+from wreckoner.plans import (
+    amendments,
+    analyses,
+    breakdowns,
+    details,
+    estimates,
+    extracts,
+    linkage,
+    marts,
+    quality,
+    report,
+)
 from wreckoner.sources import deliveries
+from wreckoner.streaming import monitors
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (analyses, report, deliveries, details, breakdowns, marts, quality, extracts)
+JOB_MODULES = (
+    analyses,
+    report,
+    deliveries,
+    details,
+    breakdowns,
+    marts,
+    quality,
+    amendments,
+    linkage,
+    estimates,
+    monitors,
+    fatality_odds,
+    protection,
+    injury_risk,
+    body_styles,
+    zip_profiles,
+    offence_families,
+    anomalies,
+    extracts,
+)
 
 
 def entry_points(module: ModuleType) -> dict[str, Job]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from pathlib import Path
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from itertools import permutations, product
+from pathlib import Path, PurePosixPath
 from typing import Any
 
 import yaml
@@ -29,14 +30,14 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class ReportOutputs:
-    """The folder of each analysis, by its number, and the file format of all of them."""
+    """The analyses to write, as a folder by analysis number, and their file format."""
 
     paths: Mapping[int, str]
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
-        if len({path.rstrip("/") for path in self.paths.values()}) < len(self.paths):
-            raise ConfigError("two analyses share an output path and would overwrite each other")
+        for output, other in permutations(self.paths.values(), 2):
+            _refuse_overwrite(output, other)
 
     @staticmethod
     def under(folder: str, file_format: str = "parquet") -> ReportOutputs:
@@ -52,6 +53,10 @@ class ReportConfig:
     outputs: ReportOutputs
     csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        for output, source in product(self.outputs.paths.values(), self.inputs.values()):
+            _refuse_overwrite(output, source)
+
     @staticmethod
     def from_mapping(settings: Mapping[str, Any]) -> ReportConfig:
         """Read the sections INPUT_FILE_PATHS, OUTPUT_PATHS, FILE_FORMAT and CSV_OPTIONS.
@@ -72,11 +77,24 @@ class ReportConfig:
 
     @staticmethod
     def from_yaml(path: str) -> ReportConfig:
-        settings = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+        try:
+            settings = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+        except (OSError, yaml.YAMLError) as error:
+            raise ConfigError(f"cannot read the configuration {path}: {error}") from error
         if not isinstance(settings, Mapping):
             raise ConfigError(f"{path} holds no settings")
         return ReportConfig.from_mapping(settings)
 
+    def only(self, numbers: Iterable[int]) -> ReportConfig:
+        """The same configuration for some of the analyses."""
+        paths = {number: self.outputs.paths[number] for number in numbers}
+        return replace(self, outputs=replace(self.outputs, paths=paths))
+
+
+def _refuse_overwrite(output: str, other: str) -> None:
+    if PurePosixPath(other).is_relative_to(output):
+        raise ConfigError(f"the output {output} would overwrite {other}")
+
 
 def _section(settings: Mapping[str, Any], name: str) -> Mapping[str, Any]:
     section = settings.get(name) or {}

@@ -53,6 +53,11 @@ def sum_where(value: str, condition: Column | str) -> Column:
     return sum_or_zero(F.when(condition, F.col(value)))
 
 
+def commonest(label: str, weight: str) -> Column:
+    """The label on the group's row of highest weight; ties go to the smallest label."""
+    return F.min_by(label, F.struct(-F.col(weight), label))
+
+
 def any_row(condition: Column | str) -> Column:
     """Whether a row of the group meets the condition."""
     return F.count_if(condition) > 0

@@ -30,10 +30,10 @@ def groups_without(rows: DataFrame, key: Sequence[str], condition: Column) -> Da
 
 
 def groups_of_two(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The keys with exactly two rows, whose ``columns`` are the structs ``one`` and ``other``."""
+    """The keys with exactly two rows, with their ``columns`` as structs ``lower`` and ``higher``."""
     row = F.struct(*columns)
     groups = rows.groupBy(*key).agg(
-        F.count("*").alias("_rows"), F.min(row).alias("one"), F.max(row).alias("other")
+        F.count("*").alias("_rows"), F.min(row).alias("lower"), F.max(row).alias("higher")
     )
     return groups.where(F.col("_rows") == 2).drop("_rows")
 

@@ -212,10 +212,10 @@ def compare_colliding_styles(tables: CrashTables) -> DataFrame:
         tables.distinct.units.dropna(subset="crash_id"),
         CRASH_KEY,
         ["unit_nbr", "veh_body_styl_id", "tot_injry_cnt", "death_cnt"],
-    ).where(F.col("one.unit_nbr") != F.col("other.unit_nbr"))
+    ).where(F.col("lower.unit_nbr") != F.col("higher.unit_nbr"))
     both_views = F.array(
-        F.struct(F.col("one").alias("own"), F.col("other").alias("opponent")),
-        F.struct(F.col("other").alias("own"), F.col("one").alias("opponent")),
+        F.struct(F.col("lower").alias("own"), F.col("higher").alias("opponent")),
+        F.struct(F.col("higher").alias("own"), F.col("lower").alias("opponent")),
     )
     return (
         crashes.select(F.inline(both_views))

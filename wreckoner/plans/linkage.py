@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
-from wreckoner.functions.measures import any_row
+from wreckoner.functions.measures import any_row, commonest
 from wreckoner.functions.text import normalised
 from wreckoner.operators.components import with_component
 from wreckoner.operators.cooccurrence import repeated_meetings
@@ -112,9 +112,8 @@ def group_charge_spellings(tables: CrashTables) -> DataFrame:
     edges = one_edit_patterns(spellings.select("spelling"), "spelling").select(
         F.min("spelling").over(Window.partitionBy("gap", "rest")), "spelling"
     )
-    commonest = F.min_by("spelling", F.struct(-F.col("charge_rows"), "spelling"))
-    grouped = with_component(spellings, "spelling", edges)
-    return _with_group_totals(grouped, commonest.alias("usual_spelling")).select(
+    usual = commonest("spelling", "charge_rows").alias("usual_spelling")
+    return _with_group_totals(with_component(spellings, "spelling", edges), usual).select(
         "spelling", "charge_rows", "usual_spelling", "group_size"
     )
 

@@ -52,7 +52,8 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
         logger.info("wrote analysis %d to %s", analysis.number, path)
         return _report_rows(analysis, _with_written_place(analysis, written))
 
-    return stack(map_concurrently(tables.units.sparkSession, write, ANALYSES))
+    wanted = [analysis for analysis in ANALYSES if analysis.number in outputs.paths]
+    return stack(map_concurrently(tables.units.sparkSession, write, wanted))
 
 
 def with_crash_year(tables: CrashTables) -> CrashTables:

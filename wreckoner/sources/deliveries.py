@@ -20,12 +20,15 @@ from wreckoner.functions.text import (
 from wreckoner.operators.keyed import stack
 from wreckoner.schema import RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
 from wreckoner.session import map_concurrently
-from wreckoner.sources.files import publish
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.files import publish, write_table
+from wreckoner.sources.scratch import materialise, scratch_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
 COUNT_COLUMNS = ("tot_injry_cnt", "death_cnt")
 
+_HEADER_COLUMN = "struct<name: string, position: int>"
+_EXTRA = "struct<name: string, value: string>"
+
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per file: the required columns it lacks, its ragged lines and its unreadable numbers."""
@@ -96,12 +99,12 @@ def quarantine_deliveries(deliveries: DataFrame) -> DataFrame:
     return stack([skipped, rejected])
 
 
-def load_deliveries(deliveries: DataFrame, quarantine_path: str | None = None) -> CrashTables:
+def load_deliveries(deliveries: DataFrame, quarantine_path: str) -> CrashTables:
     """Build the six deduplicated tables from deliveries and overwrite the quarantine.
 
     Rows that differ only in an unknown column are different records and both stay.
     """
-    publish(quarantine_deliveries(deliveries), quarantine_path)
+    write_table(quarantine_deliveries(deliveries), quarantine_path, "parquet")
 
     def load(spec: TableSpec) -> tuple[str, DataFrame]:
         return spec.name, materialise(parse_deliveries(deliveries, spec).distinct())
@@ -111,24 +114,17 @@ def load_deliveries(deliveries: DataFrame, quarantine_path: str | None = None) -
 
 
 def publish_delivered_table(
-    deliveries: DataFrame,
-    spec: TableSpec,
-    output_path: str | None = None,
-    quarantine_path: str | None = None,
+    deliveries: DataFrame, spec: TableSpec, folder: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Overwrite one typed, deduplicated table and its quarantine in Parquet; return the table.
+    """Overwrite one typed, deduplicated ``table`` and its ``quarantine`` under ``folder``.
 
     Unknown columns are kept in ``extras`` as ``name=value``, joined by ``|``.
     """
     deliveries = deliveries.where(F.col("table_name") == spec.name)
-    publish(quarantine_deliveries(deliveries), quarantine_path)
+    write_table(quarantine_deliveries(deliveries), f"{folder}/quarantine", "parquet")
     pairs = F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["value"]))
     rows = parse_deliveries(deliveries, spec).withColumn("extras", F.array_join(pairs, "|"))
-    return publish(rows.distinct(), output_path)
-
-
-_HEADER_COLUMN = "struct<name: string, position: int>"
-_EXTRA = "struct<name: string, value: string>"
+    return publish(rows.distinct(), f"{folder}/table", file_format)
 
 
 def _open_files(deliveries: DataFrame) -> DataFrame:
@@ -206,11 +202,9 @@ def quarantined_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_units(
-    spark: SparkSession,
-    data_dir: str,
-    output_path: str | None = None,
-    quarantine_path: str | None = None,
+    spark: SparkSession, data_dir: str, output_path: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Turn the delivered unit files into one typed, deduplicated table."""
+    """Turn the delivered unit files into one typed, deduplicated table, with a quarantine."""
     deliveries = open_tables(spark, data_dir).deliveries
-    return publish_delivered_table(deliveries, UNITS, output_path, quarantine_path)
+    folder = output_path or scratch_folder(spark)
+    return publish_delivered_table(deliveries, UNITS, folder, file_format)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from wreckoner.functions.text import column_named
 from wreckoner.sources.scratch import scratch_folder
 
+# Text formats would cut times to milliseconds. Binary formats ignore these options.
+_TEXT_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def read_csv(
     spark: SparkSession,
@@ -63,7 +66,7 @@ def write_table(
     Every CSV file starts with a header. CSV loses the outer white space of text, does not tell
     an empty text from null, and cannot hold a row whose only column is null.
     """
-    writer = rows.write.format(file_format).mode("overwrite").option("header", True)
+    writer = rows.write.format(file_format).mode("overwrite").options(**_TEXT_OPTIONS)
     writer.save(path, partitionBy=list(partition_by) or None)
 
 

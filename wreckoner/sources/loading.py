@@ -6,6 +6,7 @@ null. A missing input, a missing required column or an unreadable key fails the
 input aside and go on, see :mod:`wreckoner.sources.deliveries`.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from urllib.parse import unquote
@@ -26,6 +27,7 @@ from wreckoner.sources.tables import CrashTables
 CsvOptions = Mapping[str, str | bool]
 
 _COPIES = "_copies"
+_PATTERN_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 class InputError(ValueError):
@@ -109,7 +111,7 @@ def _group_by_header(spark: SparkSession, path: str, options: CsvOptions) -> lis
     files_by_header = defaultdict(list)
     # One row per file, which is no more than the listing that Spark already holds.
     for file, header in headers.collect():
-        files_by_header[header].append(unquote(file))
+        files_by_header[header].append(_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
     return sorted(map(sorted, files_by_header.values())) if len(files_by_header) > 1 else [[path]]
 
 

@@ -70,6 +70,10 @@ class CrashTables:
         return self[schema.DELIVERIES.name]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds a table, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> CrashTables:
-    """The tables in a folder that holds each as a file or folder named ``<table>.parquet``."""
-    return CrashTables(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return CrashTables(lambda name: spark.read.parquet(table_path(data_dir, name)))
