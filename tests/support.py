@@ -11,12 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckoner.schema import AMENDMENTS, DELIVERIES, RECORD_TABLES, TableSpec
+from wreckoner.schema import TABLES, TableSpec
 from wreckoner.session import start_session
 from wreckoner.sources.tables import CrashTables
 
-SPECS = {spec.name: spec for spec in (*RECORD_TABLES, AMENDMENTS, DELIVERIES)}
-
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -68,13 +66,13 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
 
 def tables_of(spark: SparkSession, **rows: Sequence[Mapping]) -> CrashTables:
     """Tables holding the given rows; the tables that are not named are empty."""
-    return CrashTables(lambda name: frame(spark, SPECS[name], rows.get(name, [])))
+    return CrashTables(lambda name: frame(spark, TABLES[name], rows.get(name, [])))
 
 
 def write_data_dir(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write all tables as Parquet files; the tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, spec in SPECS.items():
+    for name, spec in TABLES.items():
         pq.write_table(arrow_table(spec, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -85,7 +83,7 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def open_duckdb(data_dir: str):
     connection = duckdb.connect()
-    for name in SPECS:
+    for name in TABLES:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 

@@ -3,7 +3,6 @@ import pytest
 
 from tests import brute_force
 from tests.support import (
-    SPECS,
     arrow_table,
     assert_matches_sql,
     assert_rows,
@@ -14,7 +13,7 @@ from tests.support import (
 )
 from wreckoner.plans.report import report_from_raw_files
 from wreckoner.plans.report_sql import REPORT_ROWS
-from wreckoner.schema import DAMAGES, DELIVERIES, RECORD_TABLES, UNITS
+from wreckoner.schema import DAMAGES, DELIVERIES, RECORD_TABLES, TABLES, UNITS
 from wreckoner.sources import deliveries
 
 KEYS = {"crash_id": "bigint", "unit_nbr": "int"}
@@ -22,7 +21,7 @@ COUNTS = {"tot_injry_cnt": "int", "death_cnt": "int"}
 
 
 def missing_columns(file):
-    spec = SPECS.get(file["table_name"])
+    spec = TABLES.get(file["table_name"])
     required = spec.required if spec else ()
     return ",".join(sorted(set(required) - set(brute_force.csv_header(file["csv_text"]))))
 
@@ -45,13 +44,13 @@ def checked(file):
 def quarantined(files):
     for file in files:
         origin = (file["file_id"], file["table_name"])
-        if file["table_name"] not in SPECS:
+        if file["table_name"] not in TABLES:
             yield *origin, "unknown table", None, None
         elif missing_columns(file):
             yield *origin, f"missing {missing_columns(file)}", None, None
         else:
             header = brute_force.csv_header(file["csv_text"])
-            keys = {name: KEYS[name] for name in SPECS[file["table_name"]].key}
+            keys = {name: KEYS[name] for name in TABLES[file["table_name"]].key}
             for number, line, fields in brute_force.csv_lines(file["csv_text"])[1:]:
                 if faults := brute_force.unreadable(dict(zip(header, fields)), keys):
                     yield *origin, f"unreadable {','.join(faults)}", number, line

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, rows_of, settings
-from wreckoner.operators import joins
+from wreckoner.operators import joins, skew
 
 # What a cluster would face: no side small enough to broadcast, and no partitions to merge.
 AT_SCALE = {
@@ -25,6 +25,23 @@ def lookup(spark):
     return spark.range(2000).select(key.alias("key"), F.col("id").alias("value"))
 
 
+def test_a_sample_finds_the_hot_keys_and_about_their_size(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 6 != 1, number)
+    rows = spark.range(600_000).select(key.alias("key"))
+    found = rows_of(skew.find_hot_keys(rows, ["key"], rows_per_share=10_000))
+    shares = {hot_key.key: share for hot_key, share in found}
+    assert shares == pytest.approx({0: 20, None: 10}, abs=2)
+    assert skew.find_hot_keys(rows, ["key"], rows_per_share=400_000) is None
+
+
+@pytest.mark.parametrize("may_broadcast", [False, True])
+def test_a_side_is_broadcast_only_with_leave(rows, lookup, may_broadcast):
+    joined = joins.keep_matching(rows, lookup, ["key"], may_broadcast=may_broadcast)
+    joined.collect()
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == may_broadcast
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_joins_give_the_rows_of_a_plain_join(spark, rows, lookup, how):
     expected = rows.join(lookup, "key", how).collect()
@@ -41,7 +58,7 @@ def test_salting_spreads_hot_and_null_keys_over_the_tasks(spark, rows, lookup):
 
 
 def test_hot_keys_beyond_the_salted_list_lose_no_rows(rows, lookup, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 3)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     rows = rows.withColumn("key", F.col("id") % 20)
     joined = joins.join_salted(rows, lookup, ["key"], rows_per_salt=50)
     assert_rows(joined, rows.join(lookup, "key").collect())
@@ -69,4 +86,5 @@ def test_pairs_are_counted_without_being_listed(spark):
         return spark.range(1_000_000).select(F.lit(7).alias("key"), (F.col("id") % 2).alias(name))
 
     pairs = joins.count_pairs(side("a"), side("b"), ["key"])
-    assert_rows(pairs, [(7, a, b, 500_000**2) for a in (0, 1) for b in (0, 1)])
+    totals = pairs.groupBy("key", "a", "b").sum("pairs")
+    assert_rows(totals, [(7, a, b, 500_000**2) for a in (0, 1) for b in (0, 1)])

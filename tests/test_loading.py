@@ -1,8 +1,8 @@
 import pytest
 
 from tests.support import assert_rows, rows_of
-from wreckoner.schema import DAMAGES, ENDORSEMENTS, PERSONS, RECORD_TABLES
-from wreckoner.sources.loading import InputError, load_tables, read_typed_csv
+from wreckoner.schema import DAMAGES, PERSONS, RECORD_TABLES
+from wreckoner.sources.loading import InputError, load_tables
 
 
 @pytest.fixture
@@ -17,6 +17,20 @@ def write_inputs(tmp_path):
     return write
 
 
+@pytest.fixture
+def load_folder(spark, write_inputs, tmp_path):
+    """Load the damages from a folder of files, given as texts by file name."""
+
+    def load(files):
+        folder = tmp_path / "folder"
+        folder.mkdir()
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        return load_tables(spark, {**write_inputs(), DAMAGES.name: str(folder)}).damages
+
+    return load
+
+
 def test_rows_are_repeats_only_if_equal_in_all_columns(spark, write_inputs):
     paths = write_inputs(
         damages="Desk.Note,DAMAGED_PROPERTY,CRASH_ID\n"
@@ -34,33 +48,40 @@ def test_rows_are_repeats_only_if_equal_in_all_columns(spark, write_inputs):
 
 def test_zip_codes_stay_text_and_unreadable_counts_become_null(spark, write_inputs):
     text = ",".join(PERSONS.required) + "\n1,1,MALE,1.5,,,,,,07030"
-    path = write_inputs(primary_person=text)[PERSONS.name]
-    person = read_typed_csv(spark, PERSONS, path).first()
+    person = load_tables(spark, write_inputs(primary_person=text)).persons.first()
     assert (person.drvr_zip, person.death_cnt, person.prsn_age) == ("07030", None, None)
 
 
-def test_each_file_in_a_folder_is_bound_by_its_own_header(spark, tmp_path):
-    (tmp_path / "first file.csv").write_text("crash_id,damaged_property\n1,GATE\n")
-    (tmp_path / "second [2].csv").write_text("\nDAMAGED_PROPERTY,NOTE,CRASH_ID\n7,seen,2\n")
-    (tmp_path / "third.csv").write_text("crash_id,damaged_property\r\n3,TREE\r\n")
-    (tmp_path / "empty.csv").write_text("")
-    assert_rows(
-        read_typed_csv(spark, DAMAGES, str(tmp_path)),
-        [(1, "GATE", None), (2, "7", "seen"), (3, "TREE", None)],
-    )
+def test_each_file_in_a_folder_is_bound_by_its_own_header(load_folder):
+    files = {
+        "first file.csv": "crash_id,damaged_property\n1,GATE\n",
+        "second [2].csv": "\nDAMAGED_PROPERTY,NOTE,CRASH_ID\n7,seen,2\n",
+        "third.csv": "crash_id,damaged_property\r\n3,TREE\r\n",
+        "empty.csv": "",
+    }
+    assert_rows(load_folder(files), [(1, "GATE", None), (2, "7", "seen"), (3, "TREE", None)])
+
+
+def test_swapped_columns_are_noticed_although_their_values_would_fit(load_folder):
+    files = {"a.csv": "crash_id,damaged_property\n1,2\n", "b.csv": "damaged_property,crash_id\n3,4"}
+    assert_rows(load_folder(files), [(1, "2"), (4, "3")])
+
+
+def test_a_column_missing_from_any_one_file_is_named(load_folder):
+    files = {"a.csv": "crash_id,damaged_property\n1,GATE\n2,TREE\n", "b.csv": "crash_id\n3\n"}
+    with pytest.raises(InputError, match="damages lacks required columns: damaged_property"):
+        load_folder(files)
 
 
-def test_a_folder_declared_uniform_fails_on_a_differing_header(spark, tmp_path):
-    (tmp_path / "first.csv").write_text("crash_id,damaged_property\n1,2\n")
-    (tmp_path / "second.csv").write_text("damaged_property,crash_id\n3,4\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_typed_csv(spark, DAMAGES, str(tmp_path), {"enforceSchema": False}).collect()
+def test_files_that_share_a_header_are_read_only_once(load_folder, monkeypatch):
+    monkeypatch.delattr("wreckoner.sources.loading._group_by_header")
+    files = {"a.csv": "crash_id,damaged_property\n1,GATE", "b.csv": "CRASH_ID,DAMAGED_PROPERTY\n2,"}
+    assert_rows(load_folder(files), [(1, "GATE"), (2, None)])
 
 
 @pytest.mark.parametrize(("text", "rows"), [("what,ever,what\n1,2,3", 1), ("", 0)])
 def test_licence_tables_take_any_header(spark, write_inputs, text, rows):
-    path = write_inputs(endorsements=text)[ENDORSEMENTS.name]
-    assert len(rows_of(read_typed_csv(spark, ENDORSEMENTS, path))) == rows
+    assert len(rows_of(load_tables(spark, write_inputs(endorsements=text)).endorsements)) == rows
 
 
 def test_a_missing_column_is_named_with_its_table(spark, write_inputs):
@@ -75,5 +96,5 @@ def test_a_missing_input_is_named(spark, write_inputs, path):
 
 
 def test_an_unreadable_key_fails_the_load(spark, write_inputs):
-    with pytest.raises(Exception, match="damages has an unreadable crash_id: N/A"):
+    with pytest.raises(InputError, match="damages has an unreadable crash_id: N/A"):
         load_tables(spark, write_inputs(damages="crash_id,damaged_property\nN/A,GATE"))

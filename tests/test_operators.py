@@ -12,9 +12,11 @@ from wreckoner.operators.components import with_component
 from wreckoner.operators.cooccurrence import repeated_meetings
 from wreckoner.operators.edits import one_edit_patterns
 from wreckoner.operators.itemsets import frequent_itemsets
-from wreckoner.operators.keyed import first_per_key, groups_without
+from wreckoner.operators.keyed import first_per_key, groups_without, keys_in_both
 from wreckoner.operators.ranking import rank_band, top_k, with_shared_place
+from wreckoner.operators.repeats import select_once
 from wreckoner.operators.sequences import sequence_rows
+from wreckoner.operators.skew import find_hot_keys
 
 
 @pytest.fixture
@@ -47,13 +49,31 @@ def test_a_null_condition_does_not_spoil_a_group(table):
     assert_rows(groups_without(rows, ["key"], F.col("hit")), [(1,), (3,)])
 
 
+def test_keys_in_both_frames_come_once_and_are_never_null(table):
+    one, other = table("key", zip([1, 1, 2, 2, None])), table("key", zip([1, 1, 3, 3, None]))
+    assert_rows(keys_in_both(one, other, ["key"]), [(1,)])
+
+
+def test_fingerprints_tell_apart_rows_that_differ_only_in_where_values_stand(table):
+    texts, numbers = [None, "", "a", "aa", " "], [None, 0, 1]
+    different = list(product(texts, texts, texts, numbers, numbers))
+    rows = table("a b c m n", different * 2)
+    assert_rows(select_once(rows, "n"), (row[-1:] for row in different))
+
+
+def test_rows_with_nested_columns_are_compared_in_full(table):
+    rows = table("key parts", [(1, ["a", None]), (1, [None, "a"]), (1, [None, "a"])])
+    assert_rows(select_once(rows, "key"), [(1,), (1,)])
+
+
 def test_an_itemset_exactly_at_the_threshold_is_frequent(table):
-    baskets = [(["b", "a", "a", None],), (["a", "b", "c"],), (["a"],), ([],)]
-    itemsets = frequent_itemsets(table("items", baskets), F.col("items"), one_in=2)
-    assert_rows(itemsets, [(["a"], 3, 0.75), (["a", "b"], 2, 0.5), (["b"], 2, 0.5)])
+    baskets = [(["b", "a", "a", None], 1), (["a", "b", "c"], 3), (["a"], 2), ([], 2)]
+    itemsets = frequent_itemsets(table("items n", baskets), "items", "n", one_in=2)
+    assert_rows(itemsets, [(["a"], 6, 0.75), (["a", "b"], 4, 0.5), (["b"], 4, 0.5)])
 
 
-def test_sequences_carry_on_across_slices(spark, table):
+@pytest.mark.parametrize("rows_per_share", [1, 50, 1000], ids=["all hot", "some hot", "none hot"])
+def test_sequences_carry_on_across_slices(spark, table, rows_per_share):
     chance = random.Random(1)
     keys = ["hot"] * 30 + [None] * 12 + [f"key {number}" for number in range(18)]
     rows = [(chance.choice(keys), step, chance.random() < 0.3) for step in range(600)]
@@ -65,7 +85,9 @@ def test_sequences_carry_on_across_slices(spark, table):
             flagged = sum(flag for _, _, flag in group[:at])
             expected.append((*row, at + 1, flagged, steps[at], steps[at + 2]))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = sequence_rows(table("key step flag", rows), ["key"], ["step"], "flag")
+        given = table("key step flag", rows)
+        hot_keys = find_hot_keys(given, ["key"], rows_per_share)
+        result = sequence_rows(given, ["key"], ["step"], "flag", hot_keys)
         neighbours = {name: F.col(name)["step"] for name in ("previous", "next")}
         assert_rows(result.withColumns(neighbours), expected)
 

@@ -7,8 +7,9 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SPECS, arrow_table, assert_matches_sql, assert_rows, read_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, read_rows, rows_of
 from wreckoner.catalogue import entry_points
+from wreckoner.schema import TABLES
 from wreckoner.streaming import monitors, monitors_sql
 from wreckoner.streaming.runner import STATE_SETTINGS
 
@@ -25,7 +26,7 @@ class Feed:
         folder = self.data_dir / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         file = folder / f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(SPECS[table], rows), folder / ".arriving")
+        pq.write_table(arrow_table(TABLES[table], rows), folder / ".arriving")
         (folder / ".arriving").rename(file)
 
     def run(self, job, **options):

@@ -3,32 +3,43 @@
 Lines end in LF or CRLF and commas separate fields. A field may stand in double quotes, with a
 backslash before a quote inside. No field holds a line break. Spark's ``from_csv`` is no help
 here: it needs one width for all rows and cannot tell how many fields a line had.
+
+Nothing here takes a lambda, since Spark interprets those instead of compiling them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The quantifiers are possessive, so a field of any length is matched without backtracking.
+# The quantifiers are possessive, so a text of any length is matched without backtracking.
 _QUOTED = r'"(?:[^"\\]++|\\"?)*+"(?=,|\z)'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}|[^,]*+)"
+_THROUGH_FIRST_FILLED_LINE = r"\A(?: *+\r?\n)*+[^\n]*+\n?"
 
 
 def split_lines(text: Column | str) -> Column:
+    """All lines of a text, without their endings."""
     return F.split(text, r"\r?\n")
 
 
+def leading_lines(text: Column | str) -> Column:
+    """The blank lines at the start of a text, followed by the first filled one if there is any."""
+    start = F.regexp_extract(text, _THROUGH_FIRST_FILLED_LINE, 0)
+    return split_lines(F.regexp_replace(start, r"\r?\n\z", ""))
+
+
 def is_filled(line: Column) -> Column:
     """Whether a line holds more than spaces."""
     return F.trim(line) != ""
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields with quoting removed. An empty field, quoted or not, is null."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.transform(fields, _field_value)
+    """A line's fields as they are written, quotes included."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _field_value(field: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """A field with its quoting removed. An empty field, quoted or not, is null."""
     is_quoted = field.startswith('"') & field.endswith('"')
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)

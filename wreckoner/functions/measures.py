@@ -28,7 +28,9 @@ def factors(*left_out: str) -> Column:
 
 def numeric_state() -> Column:
     """The licence state as a number where it is a numeric code rather than a state, else null."""
-    return F.col("veh_lic_state_id").try_cast("int")
+    state = F.col("veh_lic_state_id")
+    # A cast that fails throws and catches an exception, which would happen on nearly every row.
+    return F.when(state.rlike(r"\A\s*[+-]?[0-9]+\s*\z"), state.try_cast("int"))
 
 
 def report_delay() -> Column:

@@ -16,7 +16,8 @@ def column_named(name: str) -> Column:
 
 def normalised(text: Column | str) -> Column:
     """Text in upper case with single inner and no outer spaces."""
-    return F.trim(F.regexp_replace(F.upper(text), " {2,}", " "))
+    text = F.trim(text)
+    return F.upper(F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text))
 
 
 def parse_integer(text: Column, data_type: str) -> Column:

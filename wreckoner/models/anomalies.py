@@ -13,7 +13,7 @@ from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import age_band, casualties, damage_level
 from wreckoner.operators.joins import join_splittable
 from wreckoner.operators.keyed import first_per_key
-from wreckoner.schema import UNIT_KEY
+from wreckoner.schema import UNIT_KEY, UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -44,7 +44,8 @@ def describe_records(tables: CrashTables) -> DataFrame:
         .when(C.has_injuries(), "INJURY")
         .when(casualties() == 0, "NO CASUALTY")
     )
-    units = tables.distinct.units.select(
+    units = tables.records(
+        UNITS,
         *RECORD_COLUMNS,
         label("veh_make_id").alias("make"),
         label("veh_body_styl_id").alias("style"),
@@ -85,18 +86,20 @@ def find_surprises(records: DataFrame) -> DataFrame:
 
 
 def score_records(tables: CrashTables) -> DataFrame:
-    """Every unit record with its summed surprise as ``score``, and the largest part as ``reason``."""
+    """Every unit record with its summed surprise as ``score``, and the chief ``reason`` for it."""
     records = materialise(describe_records(tables))
     # Traits take their values from code lists, so Spark finds this table small and broadcasts it.
-    surprises = materialise(find_surprises(records))
-    findings = []
-    for pair, ((one, other), mix) in enumerate(zip(RELATED_TRAITS, _mixes())):
+    surprises = materialise(find_surprises(records).select(F.xxhash64("mix").alias("mix"), "bits"))
+    reasons = {}
+    for pair, (one, other) in enumerate(RELATED_TRAITS):
+        both_known = F.isnotnull(one) & F.isnotnull(other)
+        same_mix = F.when(both_known, F.xxhash64(F.lit(pair), one, other)) == F.col("mix")
         bits = f"bits_{pair}"
-        records = records.join(surprises.toDF("mix", bits), mix == F.col("mix"), "left").drop("mix")
-        reason = F.concat(F.lit(f"{one}="), one, F.lit(f" with {other}="), other)
-        findings.append(F.struct(F.col(bits).alias("bits"), reason.alias("reason")))
-    score = sum(F.zeroifnull(finding["bits"]) for finding in findings)
-    reason = F.when(score > 0, F.greatest(*findings)["reason"])
+        records = records.join(surprises.toDF("mix", bits), same_mix, "left").drop("mix")
+        reasons[bits] = F.concat(F.lit(f"{one}="), one, F.lit(f" with {other}="), other)
+    largest = F.greatest(*reasons)
+    reason = F.coalesce(*(F.when(F.col(bits) == largest, text) for bits, text in reasons.items()))
+    score = sum(map(F.zeroifnull, reasons))
     return records.select(*RECORD_COLUMNS, score.alias("score"), reason.alias("reason"))
 
 

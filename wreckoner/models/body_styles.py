@@ -12,6 +12,7 @@ from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import commonest
 from wreckoner.operators.joins import join_salted
 from wreckoner.operators.keyed import stack
+from wreckoner.schema import UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -25,9 +26,9 @@ def known_styles(tables: CrashTables) -> DataFrame:
     """Every usable VIN with its most frequent known body style, null if it has none."""
     style = F.when(C.has_known_body_style(), F.col("veh_body_styl_id"))
     return (
-        tables.distinct.units.where(C.has_usable_vin())
-        .groupBy("vin", style.alias("style"))
-        .agg(F.count(style).alias("rows"))
+        tables.records(UNITS, "vin", style.alias("style"), where=C.has_usable_vin())
+        .groupBy("vin", "style")
+        .agg(F.count("style").alias("rows"))
         .groupBy("vin")
         .agg(commonest("style", "rows").alias("known_style"))
     )

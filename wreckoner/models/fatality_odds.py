@@ -9,7 +9,7 @@ from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import sum_where
 from wreckoner.models.newton import minimise, sigmoid
 from wreckoner.operators.joins import count_pairs
-from wreckoner.schema import UNIT_KEY
+from wreckoner.schema import PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.tables import CrashTables, open_tables
 
 UNIT_TERMS = {
@@ -25,16 +25,18 @@ _SCHEMA = pa.schema({"term": pa.string(), "drivers": pa.int64(), "odds_ratio": p
 
 def count_outcomes(tables: CrashTables) -> DataFrame:
     """The drivers and the deaths for every combination of the terms that occurs."""
-    units = tables.distinct.units.select(
-        *UNIT_KEY, *(holds().alias(term) for term, holds in UNIT_TERMS.items())
+    units = tables.records(
+        UNITS, *UNIT_KEY, *(holds().alias(term) for term, holds in UNIT_TERMS.items())
     )
-    drivers = tables.distinct.persons.where(C.is_driver() & F.isnotnull("death_cnt")).select(
+    drivers = tables.records(
+        PERSONS,
         *UNIT_KEY,
         *(holds().alias(term) for term, holds in PERSON_TERMS.items()),
         C.was_killed().alias("died"),
+        where=C.is_driver() & F.isnotnull("death_cnt"),
     )
     return (
-        count_pairs(drivers, units, UNIT_KEY)
+        count_pairs(units, drivers, UNIT_KEY)
         .fillna(False)
         .groupBy(*TERMS)
         .agg(F.sum("pairs").alias("drivers"), sum_where("pairs", "died").alias("deaths"))

@@ -2,72 +2,109 @@
 
 The inputs describe the vehicle, its damage and how its person was protected. Crash id, ethnicity,
 injury severity and all casualty counts are deliberately not among them.
+
+Every input is a label from a short list, so the units are counted by their mix of labels and the
+model is fitted to those counts. Its steps then cost the same however many units there are.
 """
 
+from itertools import chain
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
-from wreckoner.functions.measures import age_band, any_row
-from wreckoner.schema import DAMAGE_COLUMNS, UNIT_KEY
+from wreckoner.functions.measures import any_row, damage_level
+from wreckoner.operators.keyed import stack
+from wreckoner.schema import UNIT_KEY
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
 FIRST_HELD_OUT_YEAR = 2023
+# Labels beyond this many, the rarest, get no weight of their own.
+MAX_TERMS = 500
 
-UNIT_LABELS = (*DAMAGE_COLUMNS, "veh_body_styl_id", "veh_make_id")
-PERSON_LABELS = ("prsn_type_id", "prsn_airbag_id", "prsn_rest_id")
-INPUTS = (*UNIT_LABELS, "alcohol", "speed", "model_years", *PERSON_LABELS, "age_band")
+INPUTS = ("damage", "style", "make", "alcohol", "speed", "person", "airbag", "restraint")
 
 
 def describe_units(tables: CrashTables, first_held_out_year: int) -> DataFrame:
     """One row per unit key with its outcome ``hurt``, ``held_out`` and the model's inputs."""
 
-    def one_label(name: str) -> Column:
-        return F.min(F.upper(F.trim(name))).alias(name)
+    def label(name: str) -> Column:
+        return F.upper(F.trim(name))
 
-    units = (
-        tables.units.dropna(subset=UNIT_KEY)
+    units = tables.units.select(
+        *UNIT_KEY,
+        F.lit(True).alias("is_unit"),
+        (C.has_injuries() | C.has_deaths()).alias("hurt"),
+        "crash_ts",
+        damage_level().alias("damage"),
+        label("veh_body_styl_id").alias("style"),
+        label("veh_make_id").alias("make"),
+        C.involves_alcohol().alias("alcohol"),
+        C.involves_speed().alias("speed"),
+    )
+    persons = tables.persons.select(
+        *UNIT_KEY,
+        label("prsn_type_id").alias("person"),
+        label("prsn_airbag_id").alias("airbag"),
+        label("prsn_rest_id").alias("restraint"),
+    )
+    return (
+        stack([units, persons])
+        .dropna(subset=UNIT_KEY)
         .groupBy(*UNIT_KEY)
         .agg(
-            any_row(C.has_injuries() | C.has_deaths()).alias("hurt"),
+            any_row("is_unit").alias("is_unit"),
+            any_row("hurt").alias("hurt"),
             (F.year(F.min("crash_ts")) >= first_held_out_year).alias("held_out"),
-            *map(one_label, UNIT_LABELS),
-            any_row(C.involves_alcohol()).alias("alcohol"),
-            any_row(C.involves_speed()).alias("speed"),
-            F.floor(F.min("veh_mod_year") / 5).alias("model_years"),
+            *(F.max(name).alias(name) for name in INPUTS),
         )
-        .fillna({"held_out": False})
+        .where("is_unit")
+        .drop("is_unit")
+        .fillna(False)
     )
-    persons = tables.persons.groupBy(*UNIT_KEY).agg(
-        *map(one_label, PERSON_LABELS), F.min(age_band()).alias("age_band")
+
+
+def fit_risk(training: DataFrame) -> Column:
+    """Fit a logistic model to described units, and return it as an expression of the inputs.
+
+    With no units there is nothing to learn from, and every risk is one half.
+    """
+    terms = F.array(*(F.concat(F.lit(f"{name}="), _as_text(name)) for name in INPUTS))
+    mixes = materialise(training.groupBy(*INPUTS, "hurt").count()).select(
+        terms.alias("terms"), F.col("hurt").cast("double").alias("label"), "count"
     )
-    return units.join(persons, list(UNIT_KEY), "left")
+    if mixes.isEmpty():
+        return F.lit(0.5)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(mixes)
+    regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
+    model = regression.fit(encoder.transform(mixes))
+
+    weights = {name: {} for name in INPUTS}
+    for term, weight in zip(encoder.vocabulary, model.coefficients.toArray().tolist()):
+        name, _, value = term.partition("=")
+        weights[name][value] = weight
+    log_odds = F.lit(model.intercept)
+    for name, by_value in weights.items():
+        lookup = F.create_map(*map(F.lit, chain(*by_value.items()))).cast("map<string, double>")
+        log_odds += F.zeroifnull(F.try_element_at(lookup, _as_text(name)))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def score_injury_risk(
     tables: CrashTables, first_held_out_year: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
-    """Every unit's ``risk`` by a logistic model of the units before ``first_held_out_year``.
-
-    With no such units there is nothing to learn from, and every risk is one half.
-    """
+    """Every unit's ``risk`` by a model of the units before ``first_held_out_year``."""
     units = materialise(describe_units(tables, first_held_out_year))
-    columns = (*UNIT_KEY, "hurt", "held_out")
-    training = units.where(~F.col("held_out"))
-    if training.isEmpty():
-        return units.select(*columns, F.lit(0.5).alias("risk"))
-    # Hashing needs no pass to collect labels, and takes labels that training never saw.
-    hasher = FeatureHasher(
-        inputCols=list(INPUTS), categoricalCols=list(INPUTS), outputCol="features", numFeatures=2**13
-    )
-    examples = hasher.transform(training).withColumn("label", F.col("hurt").cast("double"))
-    model = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(examples)
-    scored = model.transform(hasher.transform(units))
-    return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    risk = fit_risk(units.where(~F.col("held_out")))
+    return units.select(*UNIT_KEY, "hurt", "held_out", risk.alias("risk"))
+
+
+def _as_text(name: str) -> Column:
+    """An input as text. A missing value is a label like any other."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def injury_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

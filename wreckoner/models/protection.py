@@ -18,7 +18,7 @@ from wreckoner.functions.measures import casualties, sum_where
 from wreckoner.models.newton import minimise, sigmoid
 from wreckoner.operators.keyed import groups_of_two, stack
 from wreckoner.operators.ranking import with_place
-from wreckoner.schema import CRASH_KEY
+from wreckoner.schema import CRASH_KEY, UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -27,10 +27,12 @@ MAX_NEWTON_MAKES = 1_000
 
 def count_contests(tables: CrashTables) -> DataFrame:
     """The number of ``contests`` for every ``winner`` and ``loser``."""
-    units = tables.distinct.units.dropna(subset="crash_id").select(
+    units = tables.records(
+        UNITS,
         "crash_id",
         casualties().alias("casualties"),
         F.when(C.has_known_make(), F.col("veh_make_id")).alias("make"),
+        where=F.isnotnull("crash_id"),
     )
     return (
         groups_of_two(units, CRASH_KEY, ["casualties", "make"])

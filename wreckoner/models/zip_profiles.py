@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import sum_where
 from wreckoner.operators.joins import count_pairs
-from wreckoner.schema import UNIT_KEY
+from wreckoner.schema import PERSONS, UNIT_KEY, UNITS
 from wreckoner.session import map_concurrently
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
@@ -25,9 +25,9 @@ SEEDS = (1, 2, 3)
 
 def measure_zips(tables: CrashTables, min_persons: int = MIN_PERSONS) -> DataFrame:
     """The four shares of every ZIP code with enough pairs of a person and a unit."""
-    persons = tables.distinct.persons.dropna(subset="drvr_zip").select(*UNIT_KEY, "drvr_zip")
-    units = tables.distinct.units.select(
-        *UNIT_KEY, *(holds().alias(name) for name, holds in SHARES.items())
+    persons = tables.records(PERSONS, *UNIT_KEY, "drvr_zip", where=F.isnotnull("drvr_zip"))
+    units = tables.records(
+        UNITS, *UNIT_KEY, *(holds().alias(name) for name, holds in SHARES.items())
     )
     return (
         count_pairs(persons, units, UNIT_KEY)

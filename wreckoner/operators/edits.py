@@ -33,7 +33,7 @@ def one_edit_patterns(texts: DataFrame, column: str, *, same_length: bool = Fals
     gap = F.col("gap")
     rest = F.concat(F.left(text, gap - 1), F.right(text, width - gap))
     return (
-        keep_matching(blocks, shared, ["_outside"])
+        keep_matching(blocks, shared, ["_outside"], may_broadcast=True)
         .withColumn("gap", F.explode(F.sequence(start + 1, end)))
         .select(*texts.columns, gap, rest.alias("rest"))
     )

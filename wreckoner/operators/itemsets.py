@@ -1,20 +1,21 @@
 """Frequent itemsets of short baskets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.sources.scratch import materialise
 
 
-def frequent_itemsets(rows: DataFrame, basket: Column, one_in: int) -> DataFrame:
+def frequent_itemsets(rows: DataFrame, basket: str, weight: str, one_in: int) -> DataFrame:
     """Every non-empty set of ``items`` found in at least one in ``one_in`` rows, exactly.
 
-    ``basket`` gives a row's items as an array; nulls and repeats in it are ignored. Equal baskets
-    are counted first, and each different one then lists its subsets. That takes one pass over the
-    rows and no tree per item, but it suits only baskets of about ten items or fewer.
+    ``basket`` holds a row's items as an array, in which nulls and repeats are ignored, and
+    ``weight`` tells how many rows it stands for. Equal baskets are added up first, and each
+    different one then lists its subsets. That takes one pass over the rows and no tree per item,
+    but it suits only baskets of about ten items or fewer.
     """
     items = F.sort_array(F.array_distinct(F.array_compact(basket)))
-    baskets = materialise(rows.groupBy(items.alias("basket")).count())
+    baskets = materialise(rows.groupBy(items.alias("basket")).agg(F.sum(weight).alias("count")))
     all_rows = baskets.agg(F.sum("count")).scalar()
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("basket")).cast("int") - 1)
     subset = F.filter("basket", lambda _, index: F.bit_get("mask", index) == 1)

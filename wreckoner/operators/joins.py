@@ -1,6 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins of tables that both grow with the data, and in which one key may hold many rows.
 
-Null keys match nothing. No table is broadcast by hand; Spark does so when it finds a side small.
+Null keys match nothing. Left to itself, Spark broadcasts a side that it guesses to be small, and
+from the size of compressed files it guesses so of tens of millions of keys. These joins therefore
+ask for a shuffle. ``may_broadcast`` leaves the choice to Spark's size check instead, and is meant
+for a right side that keeps only a small share of its table.
 """
 
 from collections.abc import Sequence
@@ -8,12 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
-MAX_SALTED_KEYS = 10_000
+from wreckoner.operators.skew import ROWS_PER_SHARE, find_hot_keys, has_hot_key
+
+
+def join_reduced(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    may_broadcast: bool = False,
+) -> DataFrame:
+    """Join sides that have few rows per key. One that is grouped by the key is not moved again."""
+    return left.join(right if may_broadcast else right.hint("merge"), list(on), how)
 
 
 def join_splittable(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """Join so that adaptive execution can split a partition that turns out too large.
 
@@ -23,12 +42,16 @@ def join_splittable(
     """
     route = F.hash(F.col(on[0]).cast("string"))
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
-    return left.join(right, [*on, "_route"], how).drop("_route")
+    joined = join_reduced(left, right, [*on, "_route"], how, may_broadcast=may_broadcast)
+    return joined.drop("_route")
 
 
-def keep_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], *, may_broadcast: bool = False
+) -> DataFrame:
     """The rows whose key occurs in ``others``, each once however many partners it has."""
-    return join_splittable(rows, others.select(*on).distinct(), on, "left_semi")
+    keys = others.select(*on).distinct()
+    return join_splittable(rows, keys, on, "left_semi", may_broadcast=may_broadcast)
 
 
 def join_salted(
@@ -36,46 +59,38 @@ def join_salted(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    *,
+    may_broadcast: bool = False,
+    rows_per_salt: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """Join on a key known to be skewed in ``rows``; ``lookup`` has few rows per key.
 
     A key with more than ``rows_per_salt`` rows is spread over as many salts as it needs, and
     its lookup rows are copied to each. The salt is a hash of the row, so a retried task places
-    its rows as before. Only the list of salted keys is broadcast. It holds the heaviest
-    ``MAX_SALTED_KEYS``; any other key is joined unsalted and has less than that share of the rows.
+    its rows as before. Exact copies share a salt, and are left for adaptive execution to split.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    salted_keys = F.broadcast(
-        rows.groupBy(F.struct(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_SALTED_KEYS)
-    )
-    # Structs with null fields are equal, so rows with a null key are spread as well.
-    is_salted = F.struct(*on) == F.col("_key")
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(salted_keys, is_salted, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    hot_keys = find_hot_keys(rows, on, rows_per_salt)
+    if hot_keys is None:
+        return join_splittable(rows, lookup, on, how, may_broadcast=may_broadcast)
+    salts = F.coalesce("_shares", F.lit(1))
+    spread, copied = (
+        side.join(hot_keys, has_hot_key(on), "left").withColumn("_salt", salt).drop(*hot_keys.columns)
+        for side, salt in [
+            (rows, F.pmod(F.xxhash64("*"), salts)),
+            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
+        ]
     )
-    copied = lookup.join(salted_keys, is_salted, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    joined = join_reduced(spread, copied, [*on, "_salt"], how, may_broadcast=may_broadcast)
+    return joined.drop("_salt")
 
 
-def count_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def count_pairs(rows: DataFrame, labelled: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join in counted form: ``pairs`` tells how many joined rows a row stands for.
 
-    Each side is counted by its columns first and the counts are multiplied, so a key with many
-    rows on both sides never has its pairs spelt out. Pass only the columns that are needed.
+    Beside the key, ``labelled`` holds only flags or labels from a code list. It is counted by
+    those first, so a key with many rows on both sides never has its pairs spelt out.
     """
-    left = left.groupBy(*left.columns).agg(F.count("*").alias("_left_rows"))
-    right = right.groupBy(*right.columns).agg(F.count("*").alias("_right_rows"))
-    return (
-        left.join(right, list(on))
-        .withColumn("pairs", F.col("_left_rows") * F.col("_right_rows"))
-        .drop("_left_rows", "_right_rows")
-    )
+    counted = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("pairs"))
+    return join_splittable(rows, counted, on)

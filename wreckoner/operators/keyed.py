@@ -29,8 +29,17 @@ def groups_without(rows: DataFrame, key: Sequence[str], condition: Column) -> Da
     return matches.where(F.col("_matches") == 0).select(*key)
 
 
+def keys_in_both(one: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys without nulls that occur in both frames, each once, after a single shuffle."""
+    sides = stack(
+        rows.select(*key, F.lit(side).alias("_side")) for side, rows in enumerate([one, other])
+    )
+    keys = sides.dropna().groupBy(*key).agg((F.min("_side") < F.max("_side")).alias("_both"))
+    return keys.where("_both").select(*key)
+
+
 def groups_of_two(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The keys with exactly two rows, with their ``columns`` as structs ``lower`` and ``higher``."""
+    """The keys with exactly two rows, whose ``columns`` become ``lower`` and ``higher``."""
     row = F.struct(*columns)
     groups = rows.groupBy(*key).agg(
         F.count("*").alias("_rows"), F.min(row).alias("lower"), F.max(row).alias("higher")

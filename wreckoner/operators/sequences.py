@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wreckoner.operators.keyed import stack
+from wreckoner.operators.skew import has_hot_key
 from wreckoner.sources.scratch import materialise
 
 
 def sequence_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    hot_keys: DataFrame | None,
 ) -> DataFrame:
     """Put each key's rows in ascending ``order``, which must have no ties, and add:
 
@@ -17,53 +23,54 @@ def sequence_rows(
     - ``flagged_before``: how many earlier rows have a true ``flag``;
     - ``previous`` and ``next``: the ``order`` columns of its neighbours, null at either end.
 
-    A window would send all rows of a key to one task. Here the rows are cut into even, sorted
-    slices, and windows run within a slice. Only the first and last key of a slice can continue
-    in another, so what must be carried across is two rows per slice and is broadcast.
+    A window sends all rows of a key to one task, so the rows of the ``hot_keys``, as found by
+    :func:`wreckoner.operators.skew.find_hot_keys`, are spread over many instead.
     """
-    sliced = materialise(
-        rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    sort_key = F.struct(*order)
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
-    rows_before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns(
+    if hot_keys is None:
+        return _within_groups(rows, key, order, flag)
+    usual, hot = (rows.join(hot_keys, has_hot_key(key), how) for how in ("left_anti", "left_semi"))
+    return stack([_within_groups(usual, key, order, flag), _across_slices(hot, key, order, flag)])
+
+
+def _within_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], flag: str
+) -> DataFrame:
+    in_group = Window.partitionBy(*group).orderBy(*order)
+    rows_before = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
         {
-            "position": F.row_number().over(in_slice),
+            "position": F.row_number().over(in_group).cast("bigint"),
             "flagged_before": F.count_if(flag).over(rows_before),
-            "previous": F.lag(sort_key).over(in_slice),
-            "next": F.lead(sort_key).over(in_slice),
+            "previous": F.lag(F.struct(*order)).over(in_group),
+            "next": F.lead(F.struct(*order)).over(in_group),
         }
-    ).withColumn("_key", F.struct(*key))
-    carried = F.broadcast(_carry_across_slices(sliced, key, order, flag))
-    return local.join(carried, ["_key", "_slice"], "left").select(
-        *rows.columns,
-        (F.col("position") + F.zeroifnull("_rows")).alias("position"),
-        (F.col("flagged_before") + F.zeroifnull("_flagged")).alias("flagged_before"),
-        F.coalesce("previous", "_previous").alias("previous"),
-        F.coalesce("next", "_next").alias("next"),
     )
 
 
-def _carry_across_slices(
-    sliced: DataFrame, key: Sequence[str], order: Sequence[str], flag: str
+def _across_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str
 ) -> DataFrame:
-    """For the keys at the ends of each slice, what lies before and after the slice."""
-    keyed = sliced.withColumns({"_key": F.struct(*key), "_order": F.struct(*order)})
-    end_keys = (
-        keyed.groupBy("_slice")
-        .agg(F.array(F.min("_key"), F.max("_key")).alias("_ends"))
-        .select(F.explode("_ends").alias("_key"))
-    )
+    """Cut the rows into even, sorted slices, and run the windows within a slice.
+
+    Only the first and last key of a slice can continue in another. What must be carried across
+    is thus at most one row per hot key and one per slice, and is broadcast.
+    """
+    sliced = materialise(
+        rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
+    ).withColumn("_key", F.struct(*key))
     slices = Window.partitionBy("_key").orderBy("_slice")
     slices_before = slices.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        keyed.join(F.broadcast(end_keys), "_key", "left_semi")
-        .groupBy("_key", "_slice")
-        .agg(
-            F.sum(F.count("*")).over(slices_before).alias("_rows"),
-            F.sum(F.count_if(flag)).over(slices_before).alias("_flagged"),
-            F.lag(F.max("_order")).over(slices).alias("_previous"),
-            F.lead(F.min("_order")).over(slices).alias("_next"),
-        )
+    carried = sliced.groupBy("_key", "_slice").agg(
+        F.sum(F.count("*")).over(slices_before).alias("_rows"),
+        F.sum(F.count_if(flag)).over(slices_before).alias("_flagged"),
+        F.lag(F.max(F.struct(*order))).over(slices).alias("_previous"),
+        F.lead(F.min(F.struct(*order))).over(slices).alias("_next"),
+    )
+    local = _within_groups(sliced, [*key, "_slice"], order, flag)
+    return local.join(F.broadcast(carried), ["_key", "_slice"]).select(
+        *rows.columns,
+        (F.col("position") + F.zeroifnull("_rows")).alias("position"),
+        (F.col("flagged_before") + F.zeroifnull("_flagged")).alias("flagged_before"),
+        F.coalesce("previous", "_previous").alias("previous"),
+        F.coalesce("next", "_next").alias("next"),
     )

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from wreckoner import labels
 from wreckoner.functions.measures import casualties, sum_or_zero
-from wreckoner.operators.joins import keep_matching
+from wreckoner.operators.joins import join_reduced, keep_matching
 from wreckoner.operators.keyed import stack
 from wreckoner.operators.sequences import sequence_rows
-from wreckoner.schema import AMENDMENTS, UNIT_KEY, UNITS
+from wreckoner.operators.skew import find_hot_keys
+from wreckoner.schema import AMENDMENTS, COUNT_COLUMNS, UNIT_KEY, UNITS
+from wreckoner.session import run_concurrently
 from wreckoner.sources.files import publish
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.stored_table import StoredTable
@@ -67,18 +69,23 @@ class AmendedUnits:
             return StoredTable(spark, f"{work_dir}/{name}", StructType.fromDDL(ddl), key)
 
         totals = ", ".join(["veh_make_id string", *(f"{name} bigint" for name in _MAKE_TOTALS)])
+        with_reason = f"{AMENDMENTS.ddl}, reason string"
+        self._spark = spark
         self.units = stored("units", UNITS.ddl, UNIT_KEY)
         self.make_totals = stored("make_totals", totals)
         self.ledger = stored("ledger", AMENDMENTS.ddl, UNIT_KEY)
-        self.quarantine = stored("quarantine", f"{AMENDMENTS.ddl}, reason string", ("amendment_id",))
+        self.quarantine = stored("quarantine", with_reason, ("amendment_id",))
 
     def merge(self, tables: CrashTables) -> DataFrame:
         """Merge the amendments into the stored units, writing only the keys that they name."""
-        if not self.units.exists():
-            self.units.replace(tables.distinct.units)
-        self.quarantine.upsert(rejected_amendments(tables.amendments))
-        winners = self._record(tables.amendments)
-        self.units.upsert(keep_matching(winners, tables.amendments, UNIT_KEY), is_deletion())
+        run_concurrently(
+            self._spark,
+            lambda: self._record(tables.amendments),
+            lambda: self.quarantine.upsert(rejected_amendments(tables.amendments)),
+            lambda: self.units.start(tables.distinct.units),
+        )
+        winners = keep_matching(self.ledger.read(), tables.amendments, UNIT_KEY)
+        self.units.upsert(winners, is_deletion())
         return self.units.read()
 
     def refresh_make_totals(self, tables: CrashTables) -> DataFrame:
@@ -87,14 +94,18 @@ class AmendedUnits:
         The ``before`` columns stay those of the original units. The ``after`` columns are these
         less the original rows of amended keys, plus the rows that replaced them.
         """
-        if not self.make_totals.exists():
-            originals = _contributions(tables.distinct.units, before=1, after=1)
-            self.make_totals.replace(_sum_per_make(originals))
-        winners = self._record(tables.amendments)
+        originals = tables.records(UNITS, "veh_make_id", *COUNT_COLUMNS)
+        first_totals = _sum_per_make(_contributions(originals, before=1, after=1))
+        run_concurrently(
+            self._spark,
+            lambda: self._record(tables.amendments),
+            lambda: self.make_totals.start(first_totals),
+        )
+        winners = self.ledger.read()
         unamended = self.make_totals.read().withColumns(
             {"rows_after": F.col("rows_before"), "casualties_after": F.col("casualties_before")}
         )
-        replaced = keep_matching(tables.units, winners, UNIT_KEY).distinct()
+        replaced = keep_matching(tables.units, winners, UNIT_KEY, may_broadcast=True).distinct()
         moves = [
             _contributions(replaced, before=0, after=-1),
             _contributions(winners.where(~is_deletion()), before=0, after=1),
@@ -102,11 +113,10 @@ class AmendedUnits:
         self.make_totals.replace(_sum_per_make(stack([unamended, *moves])))
         return self.make_totals.read()
 
-    def _record(self, amendments: DataFrame) -> DataFrame:
-        """Enter amendments in the ledger, and return the winners of all keys amended so far."""
+    def _record(self, amendments: DataFrame) -> None:
+        """Let the amendments challenge the ledger's winners of the keys that they name."""
         title_holders = keep_matching(self.ledger.read(), amendments, UNIT_KEY)
         self.ledger.upsert(winning_amendments(stack([amendments, title_holders])))
-        return self.ledger.read()
 
 
 def _contributions(units: DataFrame, *, before: int, after: int) -> DataFrame:
@@ -122,38 +132,36 @@ def _sum_per_make(contributions: DataFrame) -> DataFrame:
 
 def version_units(tables: CrashTables) -> DataFrame:
     """Every unit's casualty counts as dated versions: 0 as first reported, then its amendments."""
-    counts = ("tot_injry_cnt", "death_cnt")
-    originals = (
+    amendments = valid_amendments(tables.amendments)
+    reported = (
         tables.units.dropna(subset=UNIT_KEY)
         .groupBy(*UNIT_KEY)
         .agg(
+            F.lit(0).alias("version"),
             F.min("report_ts").alias("valid_from"),
             F.lit(False).alias("deleted"),
-            *(F.max(name).alias(name) for name in counts),
+            *(F.max(name).alias(name) for name in COUNT_COLUMNS),
         )
     )
-    changes = valid_amendments(tables.amendments).select(
+    first_changes = amendments.groupBy(*UNIT_KEY).agg(F.min("amended_ts").alias("valid_to"))
+    changes = amendments.select(
         *UNIT_KEY,
-        "amendment_id",
-        F.col("amended_ts").alias("valid_from"),
+        *PRECEDENCE,
         is_deletion().alias("deleted"),
-        *(F.when(~is_deletion(), F.col(name)).alias(name) for name in counts),
-    )
-    versions = sequence_rows(
-        stack([originals, changes.distinct()]).withColumn("amended", F.isnotnull("amendment_id")),
-        key=UNIT_KEY,
-        order=["amended", "valid_from", "amendment_id"],
-        flag="amended",
+        *(F.when(~is_deletion(), F.col(name)).alias(name) for name in COUNT_COLUMNS),
     )
-    return versions.select(
+    amended = sequence_rows(
+        changes.distinct(), UNIT_KEY, PRECEDENCE, "deleted", find_hot_keys(amendments, UNIT_KEY)
+    ).select(
         *UNIT_KEY,
-        (F.col("flagged_before").cast("int") + F.col("amended").cast("int")).alias("version"),
+        F.col("position").cast("int").alias("version"),
         "amendment_id",
-        "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
+        F.col("amended_ts").alias("valid_from"),
+        F.col("next.amended_ts").alias("valid_to"),
         "deleted",
-        *counts,
+        *COUNT_COLUMNS,
     )
+    return stack([amended, join_reduced(reported, first_changes, UNIT_KEY, "left")])
 
 
 # Entry points. Given the ``work_dir`` of an earlier run, a job carries on from its stored tables.

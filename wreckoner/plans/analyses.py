@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import casualties, numeric_state
-from wreckoner.operators.joins import count_pairs, keep_matching
-from wreckoner.operators.keyed import first_per_key, groups_without, stack
+from wreckoner.operators.joins import count_pairs, join_reduced, keep_matching
+from wreckoner.operators.keyed import first_per_key, groups_without, keys_in_both, stack
 from wreckoner.operators.ranking import keep_top_members, rank_band, top_k
-from wreckoner.schema import CRASH_KEY, UNIT_KEY
+from wreckoner.schema import CRASH_KEY, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.files import publish
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -33,7 +33,7 @@ def count_male_fatality_crashes(
     tables: CrashTables, by: Sequence[str] = (), *, more_than: int = MALE_DEATH_THRESHOLD
 ) -> DataFrame:
     """How many crashes killed ``more_than`` males. Rows without a crash id are one crash."""
-    deaths = tables.distinct.persons.where(C.is_male() & C.was_killed())
+    deaths = tables.records(PERSONS, *by, "crash_id", where=C.is_male() & C.was_killed())
     crashes = deaths.groupBy(*by, "crash_id").count().where(F.col("count") > more_than)
     return crashes.groupBy(*by).agg(F.count("*").alias("no_of_crashes_of_male_death_gt_2"))
 
@@ -51,7 +51,7 @@ def rank_fatal_no_airbag_makes(
 ) -> DataFrame:
     """The makes with most different cars whose driver died while the airbag did not deploy."""
     victims = tables.persons.where(C.is_driver() & C.was_killed() & C.airbag_not_deployed())
-    cars = keep_matching(tables.units.where(C.is_car()), victims, UNIT_KEY)
+    cars = keep_matching(tables.units.where(C.is_car()), victims, UNIT_KEY, may_broadcast=True)
     vehicles = "count_of_vehicles_per_veh_make"
     per_make = cars.groupBy(*by, "veh_make_id").agg(F.count_distinct("vin").alias(vehicles))
     return top_k(per_make, k, vehicles, "veh_make_id", by)
@@ -66,41 +66,42 @@ def count_licensed_hit_and_runs(tables: CrashTables, by: Sequence[str] = ()) ->
 
 def crash_states(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """Each crash's state. The records name no place, so its first unit's licence state serves."""
-    return first_per_key(tables.units, [*by, "crash_id"], ["unit_nbr", "veh_lic_state_id"])
+    return first_per_key(tables.units, CRASH_KEY, ["unit_nbr", "veh_lic_state_id", *by])
 
 
 def rank_no_female_states(tables: CrashTables, by: Sequence[str] = (), *, k: int = 1) -> DataFrame:
     """The states with most crashes that have person rows, but none for a female."""
     no_female = groups_without(tables.persons, CRASH_KEY, C.is_female())
-    crashes = crash_states(tables, by).join(no_female, "crash_id")
+    crashes = join_reduced(crash_states(tables, by), no_female, CRASH_KEY)
     per_state = crashes.groupBy(*by, "veh_lic_state_id").count()
     return top_k(per_state, k, "count", "veh_lic_state_id", by)
 
 
+def casualties_per_make(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
+    """Each make's injuries plus deaths; null if none of its records has both counts."""
+    # Most rows add nothing to a total, however often they repeat, and need no deduplication.
+    adds_nothing = F.zeroifnull(casualties()) == 0
+    columns = (*by, "veh_make_id", casualties().alias("casualties"))
+    hurt = tables.records(UNITS, *columns, where=~adds_nothing)
+    units = stack([hurt, tables.units.where(adds_nothing).select(*columns)])
+    return units.groupBy(*by, "veh_make_id").agg(F.sum("casualties").alias("casualties"))
+
+
 def rank_makes_by_injuries(
     tables: CrashTables, by: Sequence[str] = (), *, first: int = 3, last: int = 5
 ) -> DataFrame:
     """The makes in places ``first`` to ``last`` by injuries plus deaths."""
-    # Most rows add nothing to a total, however often they repeat, and need no deduplication.
-    adds_nothing = F.coalesce(casualties(), F.lit(0)) == 0
-    units = stack([tables.distinct.units.where(~adds_nothing), tables.units.where(adds_nothing)])
-    total = "total_injuries_veh_makeid"
-    per_make = units.groupBy(*by, "veh_make_id").agg(F.sum(casualties()).alias(total))
-    return rank_band(per_make, first, last, total, "veh_make_id", by)
+    band = rank_band(casualties_per_make(tables, by), first, last, "casualties", "veh_make_id", by)
+    return band.withColumnRenamed("casualties", "total_injuries_veh_makeid")
 
 
 def persons_per_style_and_ethnicity(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of a person and a unit, counted by known body style and known ethnicity."""
-    units = tables.distinct.units.where(C.has_known_body_style())
-    persons = tables.distinct.persons.where(C.has_known_ethnicity())
-    pairs = count_pairs(
-        units.select(*UNIT_KEY, *by, "veh_body_styl_id"),
-        persons.select(*UNIT_KEY, "prsn_ethnicity_id"),
-        UNIT_KEY,
-    )
-    return pairs.groupBy(*by, "veh_body_styl_id", "prsn_ethnicity_id").agg(
-        F.sum("pairs").alias("persons")
-    )
+    style, ethnicity = "veh_body_styl_id", "prsn_ethnicity_id"
+    units = tables.records(UNITS, *UNIT_KEY, *by, style, where=C.has_known_body_style())
+    persons = tables.records(PERSONS, *UNIT_KEY, ethnicity, where=C.has_known_ethnicity())
+    pairs = count_pairs(units, persons, UNIT_KEY)
+    return pairs.groupBy(*by, style, ethnicity).agg(F.sum("pairs").alias("persons"))
 
 
 def find_top_ethnicities(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
@@ -114,8 +115,9 @@ def find_top_ethnicities(tables: CrashTables, by: Sequence[str] = ()) -> DataFra
 def alcohol_crashes_per_zip(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """Crashes of a car with alcohol as a factor, each credited to one of those cars' ZIP codes."""
     cars = tables.units.where(C.is_car() & C.involves_alcohol())
-    persons = keep_matching(tables.persons.dropna(subset="drvr_zip"), cars, UNIT_KEY)
-    credited = first_per_key(persons, [*by, "crash_id"], ["unit_nbr", "drvr_zip"])
+    persons = tables.persons.dropna(subset="drvr_zip")
+    in_cars = keep_matching(persons, cars, UNIT_KEY, may_broadcast=True)
+    credited = first_per_key(in_cars, CRASH_KEY, ["unit_nbr", "drvr_zip", *by])
     return credited.groupBy(*by, "drvr_zip").agg(F.count("*").alias("alcohol_crashes"))
 
 
@@ -125,6 +127,7 @@ def rank_alcohol_zips(tables: CrashTables, by: Sequence[str] = (), *, k: int = 5
 
 
 def severely_damaged_insured_cars(tables: CrashTables, min_level: int) -> DataFrame:
+    """The rows of insured cars with a damage rating of ``min_level`` or worse."""
     return tables.units.where(C.is_car() & C.is_insured() & C.is_damaged(min_level))
 
 
@@ -138,26 +141,32 @@ def count_severe_insured_crashes(
     crashes = severely_damaged_insured_cars(tables, min_level).select(*by, "crash_id").distinct()
     damaging = groups_without(tables.damages, CRASH_KEY, C.names_no_property())
     return (
-        crashes.join(damaging, "crash_id", "left_anti")
+        join_reduced(crashes, damaging, CRASH_KEY, "left_anti")
         .groupBy(*by)
         .agg(F.count("crash_id").alias("count_of_distinct_crash_ids"))
     )
 
 
-def _units_per_label(rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
-    """Count every unit once, under the smallest label of its rows."""
-    units = rows.groupBy(*by, *UNIT_KEY).agg(F.min(label).alias(label))
+def _label_units(rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    """Every unit once, under the smallest label of its rows."""
+    return rows.groupBy(*UNIT_KEY).agg(*(F.min(name).alias(name) for name in (label, *by)))
+
+
+def _count_units(units: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     return units.groupBy(*by, label).agg(F.count("*").alias("unit_count"))
 
 
 def charged_units_per_state(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """Units with any charge, by licence state. Numeric codes are not states."""
-    charged = keep_matching(tables.units.where(numeric_state().isNull()), tables.charges, UNIT_KEY)
-    return _units_per_label(charged, "veh_lic_state_id", by)
+    units = _label_units(tables.units.where(numeric_state().isNull()), "veh_lic_state_id", by)
+    charged = join_reduced(units, tables.charges.select(*UNIT_KEY).distinct(), UNIT_KEY)
+    return _count_units(charged, "veh_lic_state_id", by)
 
 
 def units_per_colour(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
-    return _units_per_label(tables.units.where(C.has_colour()), "veh_color_id", by)
+    """Units of a recorded colour, by colour."""
+    units = _label_units(tables.units.where(C.has_colour()), "veh_color_id", by)
+    return _count_units(units, "veh_color_id", by)
 
 
 def speeding_units_per_make(
@@ -168,12 +177,16 @@ def speeding_units_per_make(
     top_colours: int = TOP_COLOURS,
 ) -> DataFrame:
     """Licensed units charged with speeding, by make, within the top states and colours."""
+    speeders = keys_in_both(
+        tables.charges.where(C.is_speeding_charge()),
+        tables.persons.where(C.has_driving_licence()),
+        UNIT_KEY,
+    )
     states, colours = charged_units_per_state(tables, by), units_per_colour(tables, by)
     units = keep_top_members(tables.units, states, top_states, "unit_count", "veh_lic_state_id", by)
     units = keep_top_members(units, colours, top_colours, "unit_count", "veh_color_id", by)
-    units = keep_matching(units, tables.charges.where(C.is_speeding_charge()), UNIT_KEY)
-    units = keep_matching(units, tables.persons.where(C.has_driving_licence()), UNIT_KEY)
-    return _units_per_label(units, "veh_make_id", by)
+    units = keep_matching(units, speeders, UNIT_KEY, may_broadcast=True)
+    return _count_units(_label_units(units, "veh_make_id", by), "veh_make_id", by)
 
 
 def rank_speeding_makes(tables: CrashTables, by: Sequence[str] = (), *, k: int = 5) -> DataFrame:

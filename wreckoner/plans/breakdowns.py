@@ -1,8 +1,6 @@
 """Wider breakdowns of the records, beyond the ten standing questions."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckoner import labels
@@ -17,60 +15,80 @@ from wreckoner.functions.measures import (
 )
 from wreckoner.functions.text import normalised
 from wreckoner.operators.itemsets import frequent_itemsets
-from wreckoner.operators.joins import join_salted, join_splittable
+from wreckoner.operators.joins import join_reduced, join_salted, join_splittable
 from wreckoner.operators.keyed import flag_keys, groups_of_two, stack
 from wreckoner.operators.ranking import top_k, with_place, with_shared_place
-from wreckoner.schema import CRASH_KEY, UNIT_KEY
+from wreckoner.schema import COUNT_COLUMNS, CRASH_KEY, FACTOR_COLUMNS, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
 CUBE_DIMENSIONS = ("veh_lic_state_id", "veh_make_id", "veh_body_styl_id")
 
 
-def cube_casualties(tables: CrashTables, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
-    """Units, crashes and casualties for every subset of ``dimensions``.
+def cube_casualties(tables: CrashTables) -> DataFrame:
+    """Units, crashes and casualties for every subset of state, make and body style.
 
     ``rolled_up`` has a bit set for each dimension that is left out, the last one being bit 0.
+    A distinct count under ``cube()`` would shuffle each row once per subset. Instead, one row of
+    a crash is marked in each cell that the crash touches, and marks add up like any measure.
     """
     measures = ("unit_rows", "injuries", "deaths")
-    totals = [sum_or_zero(name).alias(name) for name in measures]
-    finest = tables.distinct.units.groupBy("crash_id", *dimensions).agg(
-        F.count("*").alias("unit_rows"),
-        F.sum("tot_injry_cnt").alias("injuries"),
-        F.sum("death_cnt").alias("deaths"),
-    )
-    cells = [
-        F.struct(
-            F.lit(rolled_up).alias("rolled_up"),
-            *(
-                (F.lit(None) if rolled_up >> bit & 1 else F.col(name)).alias(name)
-                for bit, name in enumerate(reversed(dimensions))
-            ),
+    per_crash = (
+        tables.records(UNITS, "crash_id", *CUBE_DIMENSIONS, *COUNT_COLUMNS)
+        .groupBy("crash_id", *CUBE_DIMENSIONS)
+        .agg(
+            F.count("*").alias("unit_rows"),
+            F.sum("tot_injry_cnt").alias("injuries"),
+            F.sum("death_cnt").alias("deaths"),
         )
-        for rolled_up in range(2 ** len(dimensions))
-    ]
-    # cube() with a distinct count would shuffle each row once per subset. With a crash's rows in
-    # one task, of which it has at most one per combination of labels, only totals are shuffled.
+    )
+    marks = {f"first_{rolled_up}": mark for rolled_up, mark in sorted(_first_in_cell().items())}
+    totals = [sum_or_zero(name).alias(name) for name in (*measures, *marks)]
+    finest = per_crash.withColumns(marks).groupBy(*CUBE_DIMENSIONS).agg(*totals)
     return (
-        finest.repartition("crash_id")
-        .select("crash_id", *measures, F.inline(F.array(*cells)))
-        .groupBy("crash_id", "rolled_up", *dimensions)
-        .agg(*totals)
-        .groupBy("rolled_up", *dimensions)
-        .agg(F.count("crash_id").alias("crashes"), *totals)
-        .select("rolled_up", *dimensions, "unit_rows", "crashes", "injuries", "deaths")
+        finest.cube(*CUBE_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *totals)
+        .withColumn("crashes", F.get(F.array(*marks), "rolled_up"))
+        .select("rolled_up", *CUBE_DIMENSIONS, "unit_rows", "crashes", "injuries", "deaths")
     )
 
 
+def _first_in_cell() -> dict[int, Column]:
+    """By ``rolled_up``: 1 on the first row of a crash in each cell, else 0.
+
+    Every subset of three dimensions leads one of their three rotations, so three sorts serve all
+    eight. The windows stay small, as a crash has at most one row per combination of labels.
+    """
+    marks = {}
+    for turn in range(len(CUBE_DIMENSIONS)):
+        order = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
+        in_crash = Window.partitionBy("crash_id").orderBy(*order)
+        same_cell = F.col("crash_id").eqNullSafe(F.lag("crash_id").over(in_crash))
+        rolled_up = 2 ** len(order) - 1
+        marks[rolled_up] = ~same_cell
+        for name in order:
+            same_cell &= F.col(name).eqNullSafe(F.lag(name).over(in_crash))
+            rolled_up -= 2 ** CUBE_DIMENSIONS[::-1].index(name)
+            marks[rolled_up] = ~same_cell
+    return {cell: (mark & F.isnotnull("crash_id")).cast("int") for cell, mark in marks.items()}
+
+
 def follow_monthly_casualties(tables: CrashTables) -> DataFrame:
     """Crashes, alcohol and deaths per state and month, and the crashes a year before."""
     month_number = F.year("crash_month") * 12 + F.month("crash_month")
     months = Window.partitionBy("veh_lic_state_id").orderBy(month_number)
+    records = tables.records(
+        UNITS,
+        "veh_lic_state_id",
+        F.trunc(F.to_date("crash_ts"), "month").alias("crash_month"),
+        "crash_id",
+        C.involves_alcohol().alias("alcohol"),
+        "death_cnt",
+        where=F.isnotnull("crash_ts"),
+    )
     return (
-        tables.distinct.units.dropna(subset="crash_ts")
-        .withColumn("crash_month", F.trunc(F.to_date("crash_ts"), "month"))
-        .groupBy("veh_lic_state_id", "crash_month", "crash_id")
-        .agg(any_row(C.involves_alcohol()).alias("alcohol"), F.sum("death_cnt").alias("deaths"))
+        records.groupBy("veh_lic_state_id", "crash_month", "crash_id")
+        .agg(any_row("alcohol").alias("alcohol"), F.sum("death_cnt").alias("deaths"))
         .groupBy("veh_lic_state_id", "crash_month")
         .agg(
             F.count("crash_id").alias("crashes"),
@@ -83,13 +101,16 @@ def follow_monthly_casualties(tables: CrashTables) -> DataFrame:
 
 def rank_contributing_factors(tables: CrashTables) -> DataFrame:
     """How often each contributing factor is named, and in how many fatal crashes."""
-    named = tables.distinct.units.select(
-        "crash_id", F.explode(factors(labels.NA, labels.NONE)).alias("factor")
+    no_factor = (labels.NA, labels.NONE)
+    names_one = C.any_column(FACTOR_COLUMNS, lambda factor: ~factor.isin(*no_factor))
+    per_crash = (
+        tables.records(UNITS, "crash_id", *FACTOR_COLUMNS, where=names_one)
+        .select("crash_id", F.explode(factors(*no_factor)).alias("factor"))
+        .groupBy("crash_id", "factor")
+        .count()
     )
     totals = (
-        named.groupBy("crash_id", "factor")
-        .count()
-        .join(_fatal_crashes(tables), "crash_id", "left")
+        join_reduced(per_crash, _fatal_crashes(tables), CRASH_KEY, "left", may_broadcast=True)
         .groupBy("factor")
         .agg(
             F.sum("count").alias("unit_rows"),
@@ -102,13 +123,16 @@ def rank_contributing_factors(tables: CrashTables) -> DataFrame:
 
 def tabulate_damage(tables: CrashTables) -> DataFrame:
     """Per body style and damage level: the units, those insured and those that hit property."""
+    level, insured = damage_level().alias("damage_level"), C.is_insured().alias("insured")
+    per_crash = (
+        tables.records(UNITS, "crash_id", "veh_body_styl_id", level, insured)
+        .groupBy("crash_id", "veh_body_styl_id", "damage_level")
+        .agg(F.count("*").alias("units"), F.count_if("insured").alias("insured"))
+    )
     damaging = flag_keys(tables.damages.where(~C.names_no_property()), CRASH_KEY, "damaging")
     style_total = F.sum("unit_rows").over(Window.partitionBy("veh_body_styl_id"))
     return (
-        tables.distinct.units.withColumn("damage_level", damage_level())
-        .groupBy("crash_id", "veh_body_styl_id", "damage_level")
-        .agg(F.count("*").alias("units"), F.count_if(C.is_insured()).alias("insured"))
-        .join(damaging, "crash_id", "left")
+        join_reduced(per_crash, damaging, CRASH_KEY, "left")
         .groupBy("veh_body_styl_id", "damage_level")
         .agg(
             F.sum("units").alias("unit_rows"),
@@ -121,24 +145,27 @@ def tabulate_damage(tables: CrashTables) -> DataFrame:
 
 def compare_driver_ages(tables: CrashTables) -> DataFrame:
     """Deaths, licences, alcohol and speeding charges of drivers by age band and gender."""
-    drank = flag_keys(tables.units.where(C.involves_alcohol()), UNIT_KEY, "drank")
-    sped = flag_keys(tables.charges.where(C.is_speeding_charge()), UNIT_KEY, "sped")
+    drank = tables.units.where(C.involves_alcohol()).withColumn("alcohol", F.lit(True))
+    sped = tables.charges.where(C.is_speeding_charge()).withColumn("speeding", F.lit(True))
+    offences = (
+        stack([drank.select(*UNIT_KEY, "alcohol"), sped.select(*UNIT_KEY, "speeding")])
+        .groupBy(*UNIT_KEY)
+        .agg(any_row("alcohol").alias("alcohol"), any_row("speeding").alias("speeding"))
+    )
+    drivers = tables.records(
+        PERSONS,
+        *UNIT_KEY,
+        age_band().alias("age_band"),
+        "prsn_gndr_id",
+        C.was_killed().alias("killed"),
+        C.has_licence_class().alias("licensed"),
+        where=C.is_driver(),
+    )
+    counts = (F.count_if(name).alias(name) for name in ("killed", "licensed", "alcohol", "speeding"))
     return (
-        tables.distinct.persons.where(C.is_driver())
-        .groupBy(*UNIT_KEY, age_band().alias("age_band"), "prsn_gndr_id")
-        .agg(
-            F.count("*").alias("drivers"),
-            F.count_if(C.was_killed()).alias("killed"),
-            F.count_if(C.has_licence_class()).alias("licensed"),
-        )
-        .join(drank, list(UNIT_KEY), "left")
-        .join(sped, list(UNIT_KEY), "left")
+        join_splittable(drivers, offences, UNIT_KEY, "left")
         .groupBy("age_band", "prsn_gndr_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("drivers", "killed", "licensed")),
-            sum_where("drivers", "drank").alias("alcohol"),
-            sum_where("drivers", "sped").alias("speeding"),
-        )
+        .agg(F.count("*").alias("drivers"), *counts)
     )
 
 
@@ -156,11 +183,9 @@ def compare_licence_conditions(tables: CrashTables) -> DataFrame:
     )
     killed = flag_keys(tables.persons.where(C.was_killed()), UNIT_KEY, "killed")
     charged = tables.charges.groupBy(*UNIT_KEY).agg(any_row(C.is_speeding_charge()).alias("sped"))
+    with_deaths = join_reduced(conditions.dropna().distinct(), killed, UNIT_KEY, "left")
     return (
-        conditions.dropna()
-        .distinct()
-        .join(killed, list(UNIT_KEY), "left")
-        .join(charged, list(UNIT_KEY), "left")
+        join_reduced(with_deaths, charged, UNIT_KEY, "left")
         .groupBy("kind", "label")
         .agg(
             F.count("*").alias("unit_count"),
@@ -199,7 +224,7 @@ def rank_damaged_property(tables: CrashTables) -> DataFrame:
         .distinct()
     )
     totals = (
-        join_salted(items, _fatal_crashes(tables), CRASH_KEY, "left")
+        join_salted(items, _fatal_crashes(tables), CRASH_KEY, "left", may_broadcast=True)
         .groupBy("item")
         .agg(F.count("*").alias("crashes"), F.count_if("fatal").alias("fatal_crashes"))
     )
@@ -208,11 +233,10 @@ def rank_damaged_property(tables: CrashTables) -> DataFrame:
 
 def compare_colliding_styles(tables: CrashTables) -> DataFrame:
     """For crashes of exactly two units, how each body style fares against each other style."""
-    crashes = groups_of_two(
-        tables.distinct.units.dropna(subset="crash_id"),
-        CRASH_KEY,
-        ["unit_nbr", "veh_body_styl_id", "tot_injry_cnt", "death_cnt"],
-    ).where(F.col("lower.unit_nbr") != F.col("higher.unit_nbr"))
+    columns = ["unit_nbr", "veh_body_styl_id", *COUNT_COLUMNS]
+    records = tables.records(UNITS, "crash_id", *columns, where=F.isnotnull("crash_id"))
+    two_units = F.col("lower.unit_nbr") != F.col("higher.unit_nbr")
+    crashes = groups_of_two(records, CRASH_KEY, columns).where(two_units)
     both_views = F.array(
         F.struct(F.col("lower").alias("own"), F.col("higher").alias("opponent")),
         F.struct(F.col("higher").alias("own"), F.col("lower").alias("opponent")),
@@ -244,7 +268,9 @@ def find_frequent_circumstances(tables: CrashTables, one_in: int = 1000) -> Data
             F.when(C.has_deaths(), "death"),
         ),
     )
-    return frequent_itemsets(tables.distinct.units, circumstances, one_in).select(
+    records = tables.records(UNITS, *FACTOR_COLUMNS, style, "veh_hnr_fl", *COUNT_COLUMNS)
+    baskets = records.groupBy(*records.columns).count().withColumn("items", circumstances)
+    return frequent_itemsets(baskets, "items", "count", one_in).select(
         F.array_join("items", "|").alias("itemset"),
         F.size("items").alias("item_count"),
         F.col("rows").alias("unit_rows"),

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import any_row, casualties, sum_where
-from wreckoner.operators.joins import count_pairs, join_splittable, keep_matching
+from wreckoner.operators.joins import count_pairs, join_reduced, join_splittable, keep_matching
 from wreckoner.operators.keyed import flag_keys, stack
 from wreckoner.operators.ranking import ranking_window, top_k, with_place
 from wreckoner.plans import analyses
-from wreckoner.schema import UNIT_KEY
+from wreckoner.schema import CRASH_KEY, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.tables import CrashTables, open_tables
 
 
@@ -21,7 +21,8 @@ def list_male_fatality_crashes(
     killed = C.was_killed()
     males, females = F.count_if(killed & C.is_male()), F.count_if(killed & C.is_female())
     return (
-        tables.distinct.persons.groupBy("crash_id")
+        tables.records(PERSONS, "crash_id", "prsn_gndr_id", "death_cnt")
+        .groupBy("crash_id")
         .agg(
             males.alias("males_killed"),
             females.alias("females_killed"),
@@ -54,12 +55,11 @@ def list_two_wheelers(tables: CrashTables) -> DataFrame:
 
 def rate_airbag_fatalities(tables: CrashTables) -> DataFrame:
     """The death rate of car drivers by make and airbag status."""
-    drivers = tables.distinct.persons.where(C.is_driver()).select(
-        *UNIT_KEY, "prsn_airbag_id", C.was_killed().alias("died")
-    )
-    cars = tables.distinct.units.where(C.is_car()).select(*UNIT_KEY, "veh_make_id")
+    died = C.was_killed().alias("died")
+    drivers = tables.records(PERSONS, *UNIT_KEY, "prsn_airbag_id", died, where=C.is_driver())
+    cars = tables.records(UNITS, *UNIT_KEY, "veh_make_id", where=C.is_car())
     return (
-        count_pairs(drivers, cars, UNIT_KEY)
+        count_pairs(cars, drivers, UNIT_KEY)
         .groupBy("veh_make_id", "prsn_airbag_id")
         .agg(F.sum("pairs").alias("drivers"), sum_where("pairs", "died").alias("killed"))
         .withColumn("death_rate", F.col("killed") / F.col("drivers"))
@@ -79,39 +79,34 @@ def list_hit_and_runs(tables: CrashTables) -> DataFrame:
         tables.persons.where(C.is_driver()).groupBy(*UNIT_KEY).agg(status.alias("driver_status"))
     )
     charges = tables.distinct.charges.groupBy(*UNIT_KEY).agg(F.count("*").alias("charge_rows"))
-    return (
-        cases.join(drivers, list(UNIT_KEY), "left")
-        .join(charges, list(UNIT_KEY), "left")
-        .fillna({"driver_status": "unknown", "charge_rows": 0})
-    )
+    for attachment in (drivers, charges):
+        cases = join_reduced(cases, attachment, UNIT_KEY, "left")
+    return cases.fillna({"driver_status": "unknown", "charge_rows": 0})
 
 
 def rate_no_female_crashes(tables: CrashTables) -> DataFrame:
     """Per state, the number and share of crashes whose person rows name no female."""
     genders = tables.persons.groupBy("crash_id").agg((~any_row(C.is_female())).alias("no_female"))
     return (
-        analyses.crash_states(tables)
-        .join(genders, "crash_id")
+        join_reduced(analyses.crash_states(tables), genders, CRASH_KEY)
         .groupBy("veh_lic_state_id")
         .agg(F.count("*").alias("crashes"), F.count_if("no_female").alias("no_female_crashes"))
         .withColumn("share", F.col("no_female_crashes") / F.col("crashes"))
     )
 
 
-def casualties_per_make(units: DataFrame) -> DataFrame:
-    """The rows and casualties of each make, counting every row that is given."""
-    return units.groupBy("veh_make_id").agg(
-        F.count("*").alias("unit_rows"), F.sum(casualties()).alias("casualties")
-    )
-
-
 def rank_all_makes(tables: CrashTables) -> DataFrame:
     """All makes by injuries plus deaths, with the share reached at each place."""
     ranking = ranking_window("casualties", "veh_make_id")
     total = F.sum(F.zeroifnull("casualties"))
     so_far = total.over(ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     overall = total.over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    makes = with_place(casualties_per_make(tables.distinct.units), "casualties", "veh_make_id")
+    totals = (
+        tables.records(UNITS, "veh_make_id", casualties().alias("casualties"))
+        .groupBy("veh_make_id")
+        .agg(F.count("*").alias("unit_rows"), F.sum("casualties").alias("casualties"))
+    )
+    makes = with_place(totals, "casualties", "veh_make_id")
     return makes.withColumn("running_share", F.try_divide(so_far, overall))
 
 
@@ -161,7 +156,7 @@ def list_severe_insured_crashes(
         .when(F.col("any_clear"), "mixed")
     )
     return (
-        crashes.join(damage, "crash_id", "left")
+        join_reduced(crashes, damage, CRASH_KEY, "left")
         .select("crash_id", "severe_units", evidence.alias("evidence"))
         .dropna(subset="evidence")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import report_delay
+from wreckoner.schema import UNITS
 from wreckoner.sources.files import publish
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -83,9 +84,10 @@ def estimate_report_delays(tables: CrashTables) -> DataFrame:
     """Per state, percentiles of the seconds from crash to report, within 0.05% by rank."""
     shares = [percent / 100 for percent in DELAY_PERCENTILES]
     seconds = report_delay().cast("bigint")
-    quantiles = F.percentile_approx(seconds, shares, QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("seconds", shares, QUANTILE_ACCURACY)
     return (
-        tables.distinct.units.dropna(subset=["crash_ts", "report_ts"])
+        tables.records(UNITS, "veh_lic_state_id", seconds.alias("seconds"))
+        .dropna(subset="seconds")
         .groupBy("veh_lic_state_id")
         .agg(
             F.count("*").alias("unit_rows"),

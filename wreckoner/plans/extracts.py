@@ -14,7 +14,7 @@ from wreckoner.operators.joins import join_salted, join_splittable
 from wreckoner.operators.keyed import groups_without
 from wreckoner.operators.ranking import rank_band, ranking_order, top_k
 from wreckoner.plans import analyses, marts
-from wreckoner.schema import CRASH_KEY, DAMAGE_COLUMNS, FACTOR_COLUMNS, UNIT_KEY
+from wreckoner.schema import CRASH_KEY, DAMAGE_COLUMNS, FACTOR_COLUMNS, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.tables import open_tables
 
 # Columns of single records
@@ -139,16 +139,17 @@ def units_by_cover(
 
 def persons_with_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every person record with each record of its unit."""
-    tables = open_tables(spark, data_dir).distinct
-    return join_splittable(tables.persons, tables.units, UNIT_KEY).select(
-        *UNIT_KEY, "prsn_type_id", "prsn_ethnicity_id", "vin", "veh_body_styl_id"
-    )
+    tables = open_tables(spark, data_dir)
+    persons = tables.records(PERSONS, *UNIT_KEY, "prsn_type_id", "prsn_ethnicity_id")
+    units = tables.records(UNITS, *UNIT_KEY, "vin", "veh_body_styl_id")
+    return join_splittable(persons, units, UNIT_KEY)
 
 
 def person_and_unit_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each person's death count beside the unit's count of the same name."""
-    tables = open_tables(spark, data_dir).distinct
-    persons, units = tables.persons.alias("person"), tables.units.alias("unit")
+    tables = open_tables(spark, data_dir)
+    persons = tables.records(PERSONS, *UNIT_KEY, "death_cnt").alias("person")
+    units = tables.records(UNITS, *UNIT_KEY, "death_cnt").alias("unit")
     return join_splittable(persons, units, UNIT_KEY).select(
         *UNIT_KEY,
         F.col("person.death_cnt").alias("person_deaths"),
@@ -199,13 +200,13 @@ def crashes_without_female(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_per_make_and_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the unit records of every make and colour."""
-    units = open_tables(spark, data_dir).distinct.units
+    units = open_tables(spark, data_dir).records(UNITS, "veh_make_id", "veh_color_id")
     return units.groupBy("veh_make_id", "veh_color_id").agg(F.count("*").alias("unit_rows"))
 
 
 def deaths_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the persons' deaths in every crash; null where none of them has a count."""
-    persons = open_tables(spark, data_dir).distinct.persons
+    persons = open_tables(spark, data_dir).records(PERSONS, "crash_id", "death_cnt")
     return persons.groupBy("crash_id").agg(F.sum("death_cnt").alias("deaths"))
 
 

@@ -14,6 +14,7 @@ from wreckoner.operators.cooccurrence import repeated_meetings
 from wreckoner.operators.edits import one_edit_patterns
 from wreckoner.operators.joins import join_salted, join_splittable
 from wreckoner.operators.sequences import sequence_rows
+from wreckoner.operators.skew import find_hot_keys
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -33,6 +34,7 @@ def trace_vehicles(tables: CrashTables) -> DataFrame:
         key=["vin"],
         order=["undated", "crash_date", "crash_id"],
         flag="hit_and_run",
+        hot_keys=find_hot_keys(_sightings(tables), ["vin"]),
     )
     return history.select(
         *crashes.columns,
@@ -100,8 +102,10 @@ def charge_spellings(tables: CrashTables) -> DataFrame:
     """The number of charges written in each ``spelling``, apart from case and spacing."""
     return (
         tables.distinct.charges.where(F.trim("charge") != "")
+        .groupBy("charge")
+        .count()
         .groupBy(normalised("charge").alias("spelling"))
-        .agg(F.count("*").alias("charge_rows"))
+        .agg(F.sum("count").alias("charge_rows"))
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import any_row, casualties, sum_or_zero
-from wreckoner.operators.joins import join_splittable
+from wreckoner.operators.joins import join_reduced, join_splittable
 from wreckoner.operators.keyed import first_per_key, stack
-from wreckoner.schema import UNIT_KEY
+from wreckoner.schema import COUNT_COLUMNS, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.files import publish
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -20,29 +20,29 @@ def summarise_crashes(tables: CrashTables) -> DataFrame:
 
     The tables are stacked rather than joined, so that no table's rows multiply another's.
     """
-    units = tables.distinct.units.groupBy(*UNIT_KEY).agg(
+    units = tables.units.groupBy(*UNIT_KEY).agg(
         F.min("crash_ts").alias("crash_ts"),
-        F.sum("tot_injry_cnt").alias("injuries"),
-        F.sum("death_cnt").alias("deaths"),
         any_row(C.is_hit_and_run()).alias("hit_and_run"),
         any_row(C.involves_alcohol()).alias("alcohol"),
     )
-    persons = tables.distinct.persons.select(
-        "crash_id", F.lit(True).alias("is_person"), C.is_female().alias("female")
+    adds_to_toll = C.any_column(COUNT_COLUMNS, lambda count: count != 0)
+    tolls = tables.records(UNITS, "crash_id", *COUNT_COLUMNS, where=adds_to_toll)
+    persons = tables.records(
+        PERSONS, "crash_id", F.lit(True).alias("is_person"), C.is_female().alias("female")
     )
     charges = tables.distinct.charges.select(
         "crash_id", F.lit(True).alias("is_charge"), C.is_speeding_charge().alias("speeding")
     )
     damages = tables.damages.select("crash_id", (~C.names_no_property()).alias("property"))
     return (
-        stack([units, persons, charges, damages])
+        stack([units, tolls, persons, charges, damages])
         .dropna(subset="crash_id")
         .groupBy("crash_id")
         .agg(
             F.to_date(F.min("crash_ts")).alias("crash_date"),
             F.count("unit_nbr").alias("unit_count"),
-            sum_or_zero("injuries").alias("injuries"),
-            sum_or_zero("deaths").alias("deaths"),
+            sum_or_zero("tot_injry_cnt").alias("injuries"),
+            sum_or_zero("death_cnt").alias("deaths"),
             any_row("hit_and_run").alias("hit_and_run"),
             any_row("alcohol").alias("alcohol"),
             F.count("is_person").alias("person_rows"),
@@ -73,14 +73,14 @@ def master_units(tables: CrashTables) -> DataFrame:
     ).drop("report_age")
     unit_columns = master.columns
     for attachment in (
-        tables.distinct.persons.groupBy(*UNIT_KEY).agg(
-            F.count("*").alias("person_rows"), F.min("drvr_zip").alias("drvr_zip")
-        ),
+        tables.records(PERSONS, *UNIT_KEY, "drvr_zip")
+        .groupBy(*UNIT_KEY)
+        .agg(F.count("*").alias("person_rows"), F.min("drvr_zip").alias("drvr_zip")),
         tables.distinct.charges.groupBy(*UNIT_KEY).agg(F.count("*").alias("charge_rows")),
         licence_conditions(tables.endorsements, "drvr_lic_endors_id", "endorsement_list"),
         licence_conditions(tables.restrictions, "drvr_lic_restric_id", "restriction_list"),
     ):
-        master = master.join(attachment, list(UNIT_KEY), "left")
+        master = join_reduced(master, attachment, UNIT_KEY, "left")
     return master.fillna(
         {"person_rows": 0, "charge_rows": 0, "endorsement_list": "", "restriction_list": ""}
     ).select(
@@ -95,22 +95,13 @@ def master_units(tables: CrashTables) -> DataFrame:
 
 def detail_charges(tables: CrashTables) -> DataFrame:
     """Every charge with each person row and each unit row of the unit it was brought against."""
+    person = ("prsn_type_id", "drvr_lic_type_id")
+    vehicle = ("vin", "veh_make_id", "veh_lic_state_id")
     charges = tables.distinct.charges.select(*UNIT_KEY, "charge", "citation_nbr")
-    persons = tables.distinct.persons.select(
-        *UNIT_KEY, "prsn_type_id", "drvr_lic_type_id", F.col("death_cnt").alias("person_deaths")
-    )
-    units = tables.distinct.units.select(
-        *UNIT_KEY, "vin", "veh_make_id", "veh_lic_state_id", casualties().alias("unit_casualties")
-    )
+    persons = tables.records(PERSONS, *UNIT_KEY, *person, F.col("death_cnt").alias("person_deaths"))
+    units = tables.records(UNITS, *UNIT_KEY, *vehicle, casualties().alias("unit_casualties"))
     return join_splittable(join_splittable(charges, persons, UNIT_KEY), units, UNIT_KEY).select(
-        *charges.columns,
-        "prsn_type_id",
-        "drvr_lic_type_id",
-        "vin",
-        "veh_make_id",
-        "veh_lic_state_id",
-        "person_deaths",
-        "unit_casualties",
+        *charges.columns, *person, *vehicle, "person_deaths", "unit_casualties"
     )
 
 

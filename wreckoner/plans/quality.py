@@ -1,5 +1,8 @@
 """Checks on the records themselves: conflicts, orphans, placeholders and contradictions."""
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +10,14 @@ from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import sum_or_zero, sum_where
 from wreckoner.functions.text import column_named
-from wreckoner.operators.joins import keep_matching
-from wreckoner.operators.keyed import flag_keys, stack
-from wreckoner.schema import PERSONS, RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
+from wreckoner.operators.joins import join_reduced, keep_matching
+from wreckoner.operators.keyed import stack
+from wreckoner.schema import CRASH_KEY, DAMAGES, PERSONS, RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
 from wreckoner.sources.tables import CrashTables, open_tables
 
+# One letter per kind of cell, under the name of the profile column that counts it.
+_CELL_KINDS = {"null_rows": "n", "placeholder_rows": "h", "padded_rows": "p"}
+
 
 def find_key_conflicts(tables: CrashTables) -> DataFrame:
     """The unit keys that have differing rows in a table, and the columns in which they differ."""
@@ -27,7 +33,7 @@ def find_key_conflicts(tables: CrashTables) -> DataFrame:
         repeated = rows.groupBy(*UNIT_KEY).count().where(F.col("count") > 1)
         differing = [name_if_differing(name) for name in sorted(rows.columns, key=str.lower)]
         return (
-            keep_matching(rows, repeated, UNIT_KEY)
+            keep_matching(rows, repeated, UNIT_KEY, may_broadcast=True)
             .distinct()
             .groupBy(F.lit(spec.name).alias("table_name"), *UNIT_KEY)
             .agg(
@@ -45,63 +51,111 @@ def audit_orphans(tables: CrashTables) -> DataFrame:
 
     Units are checked against persons, and every other table against units.
     """
+    keys = {spec.name: tables.records(spec, *spec.key) for spec in RECORD_TABLES}
+    of_crashes = {DAMAGES.name: keys.pop(DAMAGES.name), UNITS.name: tables.units}
+    partners = dict.fromkeys(keys, UNITS.name) | {UNITS.name: PERSONS.name}
+    return stack(
+        [
+            _audit_keys(keys, UNIT_KEY, partners),
+            _audit_keys(of_crashes, CRASH_KEY, {DAMAGES.name: UNITS.name}),
+        ]
+    )
 
-    def audit(spec: TableSpec) -> DataFrame:
-        partners = flag_keys(tables.persons if spec is UNITS else tables.units, spec.key, "matched")
-        null_key = C.any_column(spec.key, F.isnull)
-        orphan = ~null_key & F.isnull("matched")
-        return (
-            tables.distinct[spec.name]
-            .groupBy(*spec.key)
-            .count()
-            .join(partners, list(spec.key), "left")
-            .agg(
-                F.lit(spec.name).alias("table_name"),
-                sum_or_zero("count").alias("row_count"),
-                sum_where("count", null_key).alias("null_key_rows"),
-                sum_where("count", orphan).alias("orphan_rows"),
-                F.count_if(orphan).alias("orphan_keys"),
-                sum_where("count", "matched").alias("matched_rows"),
-            )
+
+def _audit_keys(
+    frames: Mapping[str, DataFrame], key: Sequence[str], partners: Mapping[str, str]
+) -> DataFrame:
+    """Check each table in ``partners`` against its partner. One shuffle counts all their keys."""
+    per_key = (
+        stack(rows.select(*key, F.lit(at).alias("_table")) for at, rows in enumerate(frames.values()))
+        .groupBy(*key)
+        .agg(*(F.count_if(F.col("_table") == at).alias(name) for at, name in enumerate(frames)))
+    )
+    null_key = C.any_column(key, F.isnull)
+
+    def audit(name: str, partner: str) -> Column:
+        orphan = ~null_key & (F.col(name) > 0) & (F.col(partner) == 0)
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            sum_or_zero(name).alias("row_count"),
+            sum_where(name, null_key).alias("null_key_rows"),
+            sum_where(name, orphan).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_keys"),
+            sum_where(name, ~null_key & ~orphan).alias("matched_rows"),
         )
 
-    return stack(map(audit, RECORD_TABLES))
+    audits = F.array(*(audit(name, partner) for name, partner in partners.items()))
+    return per_key.agg(audits.alias("audits")).select(F.inline("audits"))
 
 
 def profile_columns(tables: CrashTables) -> DataFrame:
-    """Per column of each table: its nulls, placeholders, padded texts and different values."""
+    """Per column of each table: its nulls, placeholders, padded texts and different values.
 
-    def cells(spec: TableSpec) -> DataFrame:
-        rows = tables.distinct[spec.name]
-        texts = [column_named(name).cast("string").alias(name.lower()) for name in rows.columns]
-        return rows.select(F.lit(spec.name).alias("_table"), *texts).unpivot(
-            "_table", None, "column_name", "value"
-        )
-
-    def no_cells(spec: TableSpec) -> DataFrame:
-        """A count of zero per column, which keeps the columns of an empty table in the profile."""
+    The columns of all tables are numbered through, and carry only that ``column`` number until
+    the end. Values are compared in their own type, with one aggregation per type.
+    """
+    names, kinds, values_by_type = [], [], defaultdict(list)
+    for spec in RECORD_TABLES:
         rows = tables[spec.name]
-        return rows.sparkSession.range(1, numPartitions=1).select(
-            F.lit(spec.name).alias("_table"),
-            F.explode(F.lit([name.lower() for name in rows.columns])).alias("column_name"),
-            F.lit(0).alias("count"),
-        )
-
-    value = F.col("value")
-    values = stack(map(cells, RECORD_TABLES)).groupBy("_table", "column_name", value).count()
+        kinds.append(_count_cell_kinds(tables, spec, first_column=len(names)))
+        for data_type, values in _unpivot_by_type(rows, first_column=len(names)).items():
+            values_by_type[data_type].append(values)
+        names += [[spec.name, name.lower()] for name in rows.columns]
+    different_values = [
+        stack(values).dropna().distinct().groupBy("column").agg(F.count("*").alias("values"))
+        for values in values_by_type.values()
+    ]
+    # This keeps the columns of an empty table in the profile.
+    every_column = tables.units.sparkSession.range(len(names), numPartitions=1).toDF("column")
+    name = F.get(F.lit(names), F.col("column").cast("int"))
     return (
-        stack([values, *map(no_cells, RECORD_TABLES)])
-        .groupBy(F.col("_table").alias("table_name"), "column_name")
+        stack([every_column, *kinds, *different_values])
+        .groupBy(name[0].alias("table_name"), name[1].alias("column_name"))
         .agg(
-            F.sum("count").alias("row_count"),
-            sum_where("count", value.isNull()).alias("null_rows"),
-            sum_where("count", value.isin(*labels.PLACEHOLDERS)).alias("placeholder_rows"),
-            sum_where("count", value != F.trim(value)).alias("padded_rows"),
-            F.count(value).alias("distinct_values"),
+            sum_or_zero("count").alias("row_count"),
+            *(
+                sum_where("count", F.col("kind") == kind).alias(total)
+                for total, kind in _CELL_KINDS.items()
+            ),
+            sum_or_zero("values").alias("distinct_values"),
         )
     )
 
 
+def _count_cell_kinds(tables: CrashTables, spec: TableSpec, first_column: int) -> DataFrame:
+    """Counts of records by ``column`` and ``kind``. A record travels as one letter per cell."""
+
+    def kind(name: str, data_type: str) -> Column:
+        cell = column_named(name)
+        letter = F.when(cell.isNull(), _CELL_KINDS["null_rows"])
+        if data_type == "string":
+            letter = letter.when(cell.isin(*labels.PLACEHOLDERS), _CELL_KINDS["placeholder_rows"])
+            letter = letter.when(cell.startswith(" ") | cell.endswith(" "), _CELL_KINDS["padded_rows"])
+        return letter.otherwise("-")
+
+    letters = F.concat(*(kind(*column) for column in tables[spec.name].dtypes))
+    return (
+        tables.records(spec, letters.alias("letters"))
+        .groupBy("letters")
+        .count()
+        .select("count", F.posexplode(F.split("letters", "")).alias("column", "kind"))
+        .withColumn("column", F.col("column") + first_column)
+    )
+
+
+def _unpivot_by_type(rows: DataFrame, first_column: int) -> dict[str, DataFrame]:
+    """For each data type, all cells of that type as ``column`` number and ``value``."""
+    columns = defaultdict(list)
+    for number, (name, data_type) in enumerate(rows.dtypes, start=first_column):
+        columns[data_type].append(column_named(name).alias(str(number)))
+    return {
+        data_type: rows.select(*alike)
+        .unpivot([], None, "column", "value")
+        .withColumn("column", F.col("column").cast("int"))
+        for data_type, alike in columns.items()
+    }
+
+
 def find_death_mismatches(tables: CrashTables) -> DataFrame:
     """The units that report fewer deaths than their own main person does."""
     persons = (
@@ -110,7 +164,7 @@ def find_death_mismatches(tables: CrashTables) -> DataFrame:
         .agg(F.max("death_cnt").alias("person_deaths"))
     )
     units = tables.units.groupBy(*UNIT_KEY).agg(F.max("death_cnt").alias("unit_deaths"))
-    return persons.join(units, list(UNIT_KEY)).where(
+    return join_reduced(persons, units, UNIT_KEY).where(
         F.zeroifnull("unit_deaths") < F.col("person_deaths")
     )
 

@@ -26,6 +26,8 @@ from wreckoner.sources.tables import CrashTables, open_tables
 logger = logging.getLogger(__name__)
 
 QUERIED_TABLES = (UNITS, PERSONS, CHARGES, DAMAGES)
+# The years of this many crashes take about 300 MB in an executor's memory.
+MAX_BROADCAST_CRASHES = 8_000_000
 
 
 class AnalysisError(RuntimeError):
@@ -56,23 +58,27 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
     return stack(map_concurrently(tables.units.sparkSession, write, wanted))
 
 
-def with_crash_year(tables: CrashTables) -> CrashTables:
-    """The queried tables with a ``crash_year``: that of the crash's earliest time, else null."""
+def with_crash_year(tables: CrashTables, max_broadcast: int = MAX_BROADCAST_CRASHES) -> CrashTables:
+    """The queried tables with a ``crash_year``: that of the crash's earliest time, else null.
+
+    The years of up to ``max_broadcast`` crashes are broadcast and looked up during each scan.
+    Beyond that, each table is joined to them once, salted for the catch-all crash, and stored.
+    """
     years = materialise(
         tables.units.groupBy("crash_id").agg(F.year(F.min("crash_ts")).alias("crash_year"))
     )
+    if years.count() <= max_broadcast:
+        return CrashTables(lambda name: tables[name].join(F.broadcast(years), "crash_id", "left"))
 
     def date(spec: TableSpec) -> tuple[str, DataFrame]:
-        records = join_salted(tables.distinct[spec.name], years, CRASH_KEY, "left")
-        return spec.name, materialise(records.select("crash_year", *spec.required))
+        return spec.name, materialise(join_salted(tables[spec.name], years, CRASH_KEY, "left"))
 
-    dated = dict(map_concurrently(years.sparkSession, date, QUERIED_TABLES))
-    return CrashTables(dated.__getitem__, deduplicated=True)
+    return CrashTables.of(**dict(map_concurrently(years.sparkSession, date, QUERIED_TABLES)))
 
 
-def answer_by_year(tables: CrashTables) -> DataFrame:
-    """The ten answers for every crash year. All years share each pass over the tables."""
-    dated, by = with_crash_year(tables), ["crash_year"]
+def answer_by_year(dated: CrashTables) -> DataFrame:
+    """The ten answers for every ``crash_year``. All years share each pass over the tables."""
+    by = ["crash_year"]
     answers = [_report_rows(analysis, analysis.ranked(dated, by), by) for analysis in ANALYSES]
     # A count must show as 0 in a year that has records, but none that it counts.
     counts = [analysis.number for analysis in ANALYSES if not analysis.label]
@@ -128,5 +134,5 @@ def report_by_year(
     spark: SparkSession, data_dir: str, output_path: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Write the ten answers for every crash year, with a subfolder per year."""
-    report = answer_by_year(open_tables(spark, data_dir))
+    report = answer_by_year(with_crash_year(open_tables(spark, data_dir)))
     return publish(report, output_path, file_format, partition_by=["crash_year"])

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 CRASH_KEY = ("crash_id",)
 UNIT_KEY = ("crash_id", "unit_nbr")
 
+COUNT_COLUMNS = ("tot_injry_cnt", "death_cnt")
 FACTOR_COLUMNS = ("contrib_factr_1_id", "contrib_factr_2_id", "contrib_factr_p1_id")
 DAMAGE_COLUMNS = ("veh_dmag_scl_1_id", "veh_dmag_scl_2_id")
 
@@ -23,14 +24,17 @@ class TableSpec:
 
     @property
     def columns(self) -> dict[str, str]:
+        """The type of every known column, by name."""
         return {**self.required, **self.optional}
 
     @property
     def key(self) -> tuple[str, ...]:
+        """The columns on which the table is joined."""
         return tuple(name for name in UNIT_KEY if name in self.columns)
 
     @property
     def ddl(self) -> str:
+        """The known columns as a Spark schema string."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
 
@@ -107,3 +111,5 @@ AMENDMENTS = TableSpec(
 DELIVERIES = TableSpec(
     "csv_files", required={"file_id": "bigint", "table_name": "string", "csv_text": "string"}
 )
+
+TABLES = {spec.name: spec for spec in (*RECORD_TABLES, AMENDMENTS, DELIVERIES)}

@@ -34,3 +34,8 @@ def map_concurrently(
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in runs]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that do not depend on one another side by side, as :func:`map_concurrently`."""
+    map_concurrently(spark, lambda step: step(), steps)

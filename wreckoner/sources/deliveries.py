@@ -3,6 +3,9 @@
 A delivery is a row of ``file_id``, ``table_name`` and the whole file as ``csv_text``. Every file
 is read by its own header, whose names match in any case. A file that lacks a required column and
 a line with an unreadable key go to quarantine; neither stops the rest.
+
+Whatever depends on the header is worked out once per file, so that a line only has to be split
+and have its fields picked by position.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -10,7 +13,13 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckoner.functions.csv_text import is_filled, split_fields, split_lines
+from wreckoner.functions.csv_text import (
+    field_value,
+    is_filled,
+    leading_lines,
+    split_fields,
+    split_lines,
+)
 from wreckoner.functions.text import (
     INTEGER_TYPES,
     is_unreadable_integer,
@@ -18,14 +27,12 @@ from wreckoner.functions.text import (
     parse_timestamp,
 )
 from wreckoner.operators.keyed import stack
-from wreckoner.schema import RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
+from wreckoner.schema import COUNT_COLUMNS, RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
 from wreckoner.session import map_concurrently
 from wreckoner.sources.files import publish, write_table
 from wreckoner.sources.scratch import materialise, scratch_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
-COUNT_COLUMNS = ("tot_injry_cnt", "death_cnt")
-
 _HEADER_COLUMN = "struct<name: string, position: int>"
 _EXTRA = "struct<name: string, value: string>"
 
@@ -33,16 +40,16 @@ _EXTRA = "struct<name: string, value: string>"
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per file: the required columns it lacks, its ragged lines and its unreadable numbers."""
     field_count, header_count = F.size("fields"), F.size("header")
-    is_line = F.col("line").isNotNull()
+    is_data = _is_data_line()
     return (
-        _data_lines(_open_files(deliveries), keep_empty_files=True)
+        _lines(_open_files(deliveries), [*UNIT_KEY, *COUNT_COLUMNS])
         .groupBy("file_id", "table_name", "missing_columns")
         .agg(
-            F.count_if(is_line).alias("data_lines"),
-            F.count_if(is_line & (field_count < header_count)).alias("short_lines"),
-            F.count_if(is_line & (field_count > header_count)).alias("long_lines"),
-            F.count_if(F.size(_unreadable(UNIT_KEY)) > 0).alias("bad_key_lines"),
-            F.count_if(F.size(_unreadable(COUNT_COLUMNS)) > 0).alias("bad_count_lines"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & (field_count < header_count)).alias("short_lines"),
+            F.count_if(is_data & (field_count > header_count)).alias("long_lines"),
+            F.count_if(is_data & (_unreadable(UNIT_KEY) != "")).alias("bad_key_lines"),
+            F.count_if(is_data & (_unreadable(COUNT_COLUMNS) != "")).alias("bad_count_lines"),
         )
     )
 
@@ -54,49 +61,43 @@ def parse_deliveries(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
     every filled column that the table does not know, sorted by name.
     """
     header_columns = F.transform("header", lambda name, at: F.struct(name, at).cast(_HEADER_COLUMN))
+    unknown = F.filter(header_columns, lambda column: ~column["name"].isin(*spec.columns))
     files = (
         _open_files(deliveries.where(F.col("table_name") == spec.name))
         .where(F.col("missing_columns") == "")
-        .withColumns(
-            {
-                "known": F.transform(F.lit(list(spec.columns)), _position),
-                "unknown": F.sort_array(
-                    F.filter(header_columns, lambda column: ~column["name"].isin(*spec.columns))
-                ),
-            }
-        )
-    )
-    values = [
-        _parse(F.get("fields", F.get("known", index)), data_type).alias(name)
-        for index, (name, data_type) in enumerate(spec.columns.items())
-    ]
-    extras = F.transform(
-        "unknown",
-        lambda column: F.struct(column["name"], F.get("fields", column["position"])).cast(_EXTRA),
+        .withColumn("unknown", F.sort_array(unknown))
     )
+
+    def extra(column: Column) -> Column:
+        value = field_value(F.get("fields", column["position"]))
+        return F.struct(column["name"], value).cast(_EXTRA)
+
+    extras = F.filter(F.transform("unknown", extra), lambda cell: cell["value"].isNotNull())
+    values = [_parse(F.col(name), data_type).alias(name) for name, data_type in spec.columns.items()]
     return (
-        _data_lines(files)
-        .where(F.size(_unreadable(spec.key)) == 0)
-        .select(*values, F.filter(extras, lambda extra: extra["value"].isNotNull()).alias("extras"))
+        _lines(files, spec.columns)
+        .where(_is_data_line() & (_unreadable(spec.key) == ""))
+        .select(*values, extras.alias("extras"))
     )
 
 
 def quarantine_deliveries(deliveries: DataFrame) -> DataFrame:
     """What cannot be loaded, and why. A whole file has no ``line_nbr`` and no ``line``."""
-    files = _open_files(deliveries).withColumn(
-        "reason",
-        F.when(~F.col("table_name").isin([spec.name for spec in RECORD_TABLES]), "unknown table")
-        .when(F.col("missing_columns") != "", F.concat(F.lit("missing "), "missing_columns")),
+    is_known = F.col("table_name").isin([spec.name for spec in RECORD_TABLES])
+    file_fault = F.when(~is_known, "unknown table").when(
+        F.col("missing_columns") != "", F.concat(F.lit("missing "), "missing_columns")
     )
-    skipped = files.where(F.col("reason").isNotNull()).select("file_id", "table_name", "reason")
-    bad_keys = F.array_intersect(_unreadable(UNIT_KEY), _of_own_table(lambda spec: spec.key))
-    rejected = (
-        _data_lines(files.where(F.col("reason").isNull()))
-        .where(F.size(bad_keys) > 0)
-        .withColumn("reason", F.concat(F.lit("unreadable "), F.array_join(bad_keys, ",")))
-        .select("file_id", "table_name", "reason", "line_nbr", "line")
+    bad_keys = _by_table(lambda spec: _unreadable(spec.key))
+    lines = _lines(_open_files(deliveries).withColumn("file_fault", file_fault), UNIT_KEY)
+    is_loaded = F.isnull("file_fault")
+    # Even an empty file has a first line, which stands for the whole of a skipped file.
+    is_faulty = F.when(is_loaded, _is_data_line() & (bad_keys != ""))
+    return lines.where(is_faulty.otherwise(F.col("line_nbr") == 1)).select(
+        "file_id",
+        "table_name",
+        F.coalesce("file_fault", F.concat(F.lit("unreadable "), bad_keys)).alias("reason"),
+        *(F.when(is_loaded, F.col(name)).alias(name) for name in ("line_nbr", "line")),
     )
-    return stack([skipped, rejected])
 
 
 def load_deliveries(deliveries: DataFrame, quarantine_path: str) -> CrashTables:
@@ -129,57 +130,67 @@ def publish_delivered_table(
 
 def _open_files(deliveries: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, the ``header_line`` they stand on and what they lack."""
-    header_line = F.array_position(F.transform(split_lines("csv_text"), is_filled), True)
-    names = split_fields(F.get(split_lines("csv_text"), F.col("header_line") - 1))
-    header = F.transform(names, lambda name: F.lower(F.coalesce(name, F.lit(""))))
-    missing = F.array_except(_of_own_table(lambda spec: sorted(spec.required)), "header")
-    files = deliveries.withColumn("header_line", _once(header_line.cast("int")))
-    files = files.withColumn("header", _once(F.coalesce(header, _names([]))))
-    return files.withColumn("missing_columns", F.array_join(missing, ","))
-
-
-def _data_lines(files: DataFrame, *, keep_empty_files: bool = False) -> DataFrame:
-    """One row per filled line after the header, with its ``line_nbr``, ``line`` and ``fields``."""
-    numbered = F.transform(
-        split_lines("csv_text"),
-        lambda line, index: F.struct((index + 1).alias("line_nbr"), line.alias("line")),
+    first_filled = F.element_at("leading_lines", -1)
+    header = F.transform(
+        split_fields(first_filled), lambda name: F.lower(F.coalesce(field_value(name), F.lit("")))
     )
-    data = F.filter(
-        numbered, lambda row: (row["line_nbr"] > F.col("header_line")) & is_filled(row["line"])
+    required = _by_table(lambda spec: F.lit(sorted(spec.required)).cast("array<string>"))
+    return (
+        _spread(deliveries)
+        .withColumn("leading_lines", _once(leading_lines("csv_text")))
+        .withColumn("header", _once(header))
+        .withColumn("header_line", F.size("leading_lines"))
+        .withColumn("missing_columns", F.concat_ws(",", F.array_except(required, "header")))
     )
-    lines = files.select("*", F.inline_outer(data) if keep_empty_files else F.inline(data))
-    return lines.drop("csv_text").withColumn("fields", _once(split_fields(F.col("line"))))
 
 
-def _once(costly: Column) -> Column:
-    """Evaluate an expression once per row. Spark would copy it into every filter that uses it."""
-    return F.explode(F.array(costly))
+def _spread(deliveries: DataFrame) -> DataFrame:
+    """Share out deliveries that are stored in too few files to keep all cores busy.
+
+    Spark cannot split a Parquet row group, and one of them can hold gigabytes of text.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if len(deliveries.inputFiles()) >= cores:
+        return deliveries
+    return deliveries.repartition(cores, "file_id")
 
 
-def _names(names: Iterable[str]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+def _lines(files: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Every ``line`` with its ``line_nbr``, its ``fields`` and the text of the named columns."""
+    # The position of an absent column is -1, where no line has a field.
+    positions = {name: (F.array_position("header", name) - 1).cast("int") for name in columns}
+    return (
+        files.withColumns(positions)
+        .select("*", F.posexplode(split_lines("csv_text")).alias("line_index", "line"))
+        .withColumn("line_nbr", F.col("line_index") + 1)
+        .withColumn("fields", _once(split_fields(F.col("line"))))
+        .withColumns({name: field_value(F.get("fields", name)) for name in positions})
+    )
 
 
-def _of_own_table(names: Callable[[TableSpec], Iterable[str]]) -> Column:
-    """The column names that apply to a file's table; none if the table is unknown."""
-    by_table = [
-        F.when(F.col("table_name") == spec.name, _names(names(spec))) for spec in RECORD_TABLES
-    ]
-    return F.coalesce(*by_table, _names([]))
+def _is_data_line() -> Column:
+    return (F.col("line_nbr") > F.col("header_line")) & is_filled(F.col("line"))
 
 
-def _position(name: Column | str) -> Column:
-    """Where a column stands in the header, from 0; -1 if it is absent."""
-    return (F.array_position("header", name) - 1).cast("int")
+def _once(costly: Column) -> Column:
+    """Evaluate an expression once per row. Spark would copy it into every filter that uses it."""
+    return F.explode(F.array(costly))
+
+
+def _by_table(value: Callable[[TableSpec], Column]) -> Column:
+    """The value that applies to a file's own table; null if the table is unknown."""
+    return F.coalesce(
+        *(F.when(F.col("table_name") == spec.name, value(spec)) for spec in RECORD_TABLES)
+    )
 
 
 def _unreadable(integer_columns: Sequence[str]) -> Column:
-    """The names, among those given, of the line's fields that hold something but no integer."""
+    """Which of the given fields hold something but no integer, as names joined by commas."""
     faults = [
-        F.when(is_unreadable_integer(F.get("fields", _position(name)), UNITS.columns[name]), name)
+        F.when(is_unreadable_integer(F.col(name), UNITS.columns[name]), name)
         for name in integer_columns
     ]
-    return F.array_compact(F.array(*faults))
+    return F.concat_ws(",", *faults)
 
 
 def _parse(text: Column, data_type: str) -> Column:

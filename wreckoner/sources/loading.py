@@ -6,12 +6,13 @@ null. A missing input, a missing required column or an unreadable key fails the
 input aside and go on, see :mod:`wreckoner.sources.deliveries`.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +25,18 @@ from wreckoner.sources.files import read_csv
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables
 
+logger = logging.getLogger(__name__)
+
 CsvOptions = Mapping[str, str | bool]
 
 _COPIES = "_copies"
+# Spark's errors for a differing header have no stable class, but all of them say this.
+_HEADER_MISMATCH = "CSV header"
 _PATTERN_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 class InputError(ValueError):
-    """An input is missing or lacks a required column."""
+    """An input is missing, lacks a required column or holds an unreadable key."""
 
 
 class LoadedTables(CrashTables):
@@ -59,45 +64,63 @@ def load_tables(
 ) -> LoadedTables:
     """Load the tables at ``paths``, given by table name, keeping every different row once.
 
-    All headers are checked before any table is parsed. Each table is then parsed and
-    deduplicated once, into a columnar scratch table that any number of jobs can read.
+    Every input is opened and its header checked before any is parsed. Each table is then parsed
+    and deduplicated once, into a columnar scratch table that any number of jobs can read.
     """
-    typed = map_concurrently(
-        spark,
-        lambda spec: read_typed_csv(spark, spec, paths.get(spec.name), csv_options),
-        RECORD_TABLES,
+    inputs = map_concurrently(
+        spark, lambda spec: CsvInput(spark, spec, paths.get(spec.name), csv_options), RECORD_TABLES
     )
-    counted = map_concurrently(spark, lambda rows: materialise(_count_copies(rows)), typed)
+    counted = map_concurrently(spark, CsvInput.load, inputs)
     return LoadedTables({spec.name: rows for spec, rows in zip(RECORD_TABLES, counted)})
 
 
-def read_typed_csv(
-    spark: SparkSession, spec: TableSpec, path: str | None, csv_options: CsvOptions | None = None
-) -> DataFrame:
-    """Read one table, repeated rows included, from a CSV file or a folder of them."""
-    if not path:
-        raise InputError(f"no input is configured for table {spec.name}")
-    options = csv_options or {}
-    try:
-        layouts = [
-            read_csv(spark, files, infer_schema=False, **options)
-            for files in _group_by_header(spark, path, options)
-        ]
-    except AnalysisException as error:
-        raise InputError(f"cannot read table {spec.name} from {path}: {error}") from error
-    return stack(_bind_columns(fields, spec) for fields in layouts)
-
-
-def _group_by_header(spark: SparkSession, path: str, options: CsvOptions) -> list[list[str]]:
-    """Split an input into sets of files that share a header.
-
-    Spark would bind every file by the positions in one file's header. Finding the headers takes
-    an unparsed pass over the text. The option ``enforceSchema: false`` saves that pass by making
-    Spark fail on a file whose header differs.
-    """
+class CsvInput:
+    """One table's CSV file or folder of files."""
+
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str | None, options: CsvOptions | None
+    ):
+        if not path:
+            raise InputError(f"no input is configured for table {spec.name}")
+        self._spark, self._spec, self._path, self._options = spark, spec, path, options or {}
+        try:
+            # Without enforceSchema, Spark stops at a file whose header differs from the first.
+            self._of_one_layout = self._read([path], enforceSchema=False)
+        except AnalysisException as error:
+            raise InputError(f"cannot read table {spec.name} from {path}: {error}") from error
+
+    def load(self) -> DataFrame:
+        """Store every different row once, with its number of copies.
+
+        The files are first read as if they shared a header, as they nearly always do. Only if
+        one proves to differ is a pass spent on finding all the headers.
+        """
+        try:
+            return self._store(self._of_one_layout)
+        except Exception as error:
+            if _HEADER_MISMATCH not in str(error):
+                raise
+        layouts = _group_by_header(self._spark, self._path)
+        logger.info("table %s comes in %d layouts", self._spec.name, len(layouts))
+        return self._store(stack(map(self._read, layouts)))
+
+    def _read(self, files: list[str], **options: bool) -> DataFrame:
+        fields = read_csv(self._spark, files, infer_schema=False, **{**self._options, **options})
+        return _bind_columns(fields, self._spec)
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(_COPIES))
+        try:
+            return materialise(counted)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise InputError(error.getMessageParameters()["errorMessage"]) from error
+
+
+def _group_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Split an input into sets of files that share a header, by an unparsed pass over the text."""
     lines = spark.read.text(path)
-    if len(lines.inputFiles()) < 2 or str(options.get("enforceSchema")).lower() == "false":
-        return [[path]]
     headers = (
         lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
         .select(
@@ -112,7 +135,7 @@ def _group_by_header(spark: SparkSession, path: str, options: CsvOptions) -> lis
     # One row per file, which is no more than the listing that Spark already holds.
     for file, header in headers.collect():
         files_by_header[header].append(_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
-    return sorted(map(sorted, files_by_header.values())) if len(files_by_header) > 1 else [[path]]
+    return sorted(map(sorted, files_by_header.values()))
 
 
 def _bind_columns(fields: DataFrame, spec: TableSpec) -> DataFrame:
@@ -137,7 +160,3 @@ def _typed(name: str, spec: TableSpec) -> Column:
         return number
     fault = F.concat(F.lit(f"table {spec.name} has an unreadable {name}: "), text)
     return F.when(text.isNotNull(), F.coalesce(number, F.raise_error(fault)))
-
-
-def _count_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(_COPIES))

@@ -30,6 +30,7 @@ class StoredTable:
     max_change_sets: int = 50
 
     def exists(self) -> bool:
+        """Whether any write to the table has been completed."""
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
@@ -45,6 +46,11 @@ class StoredTable:
         new_rows = latest.select("_latest.*").where(~F.col("_deleted")).select(*self.schema.names)
         return rows.join(changes, same_key, "left_anti").unionByName(new_rows)
 
+    def start(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table, unless it exists already."""
+        if not self.exists():
+            self.replace(rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(*self.schema.names), self._next_number(), _SNAPSHOT)

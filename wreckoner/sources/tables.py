@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wreckoner import schema
+from wreckoner.operators.repeats import select_once
 
 
 class CrashTables:
     """The tables of one body of records, each opened by ``read(name)`` when first used.
 
-    Rows that are equal in all columns are one record. Removing such repeats shuffles whole rows,
-    so jobs take a table from :attr:`distinct` only where repeats would change their answer.
-    Tables marked ``deduplicated`` are not searched for repeats again.
+    Rows that are equal in all columns are one record. Removing such repeats takes a shuffle, so
+    jobs do it only where repeats would change their answer: with :meth:`records` to count or sum
+    a few columns, and with :attr:`distinct` where they need most of a row. Tables marked
+    ``deduplicated`` are not searched for repeats again.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], *, deduplicated: bool = False):
@@ -37,6 +39,13 @@ class CrashTables:
             return self
         return CrashTables(lambda name: self[name].distinct(), deduplicated=True)
 
+    def records(
+        self, spec: schema.TableSpec, *columns: Column | str, where: Column | None = None
+    ) -> DataFrame:
+        """Some ``columns`` of a table, with one row for each record that meets ``where``."""
+        rows = self[spec.name] if where is None else self[spec.name].where(where)
+        return rows.select(*columns) if self._deduplicated else select_once(rows, *columns)
+
     @property
     def units(self) -> DataFrame:
         return self[schema.UNITS.name]
@@ -76,4 +85,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> CrashTables:
+    """The Parquet tables of a data folder."""
     return CrashTables(lambda name: spark.read.parquet(table_path(data_dir, name)))

@@ -8,39 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
-from wreckoner.functions.measures import any_row, casualties, report_delay, sum_or_zero
+from wreckoner.functions.measures import any_row, report_delay, sum_or_zero
+from wreckoner.operators.joins import join_reduced
 from wreckoner.operators.ranking import with_place
 from wreckoner.plans.amendments import is_deletion, winning_amendments
-from wreckoner.plans.analyses import MALE_DEATH_THRESHOLD
-from wreckoner.schema import AMENDMENTS, CHARGES, CRASH_KEY, PERSONS, UNIT_KEY, UNITS
+from wreckoner.plans.analyses import MALE_DEATH_THRESHOLD, casualties_per_make
+from wreckoner.schema import COUNT_COLUMNS, CRASH_KEY, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import open_tables
+from wreckoner.streaming.arrivals import ArrivingTables, crash_block, first_arrivals
 from wreckoner.streaming.runner import StreamRun
 
 LATE_AFTER_HOURS = 720
 
 
-def drop_repeats(rows: DataFrame) -> DataFrame:
-    """Pass on each different row once, however far apart its copies arrive.
-
-    Every row seen has to be remembered, so the state holds its 32-byte SHA-256 digest instead.
-    """
-    text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    digested = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    return digested.dropDuplicates(["_digest"]).drop("_digest")
-
-
-def flag_male_fatalities(persons: DataFrame, more_than: int = MALE_DEATH_THRESHOLD) -> DataFrame:
+def flag_male_fatalities(tables: ArrivingTables, more_than: int = MALE_DEATH_THRESHOLD) -> DataFrame:
     """The crashes whose male deaths have passed ``more_than``."""
     return (
-        drop_repeats(persons.where(C.is_male() & C.was_killed()))
+        tables.records(PERSONS, "crash_id", where=C.is_male() & C.was_killed())
         .groupBy("crash_id")
         .agg(F.count("*").alias("males_killed"))
         .where(F.col("males_killed") > more_than)
     )
 
 
-def alert_hit_and_runs(units: DataFrame, persons_on_file: DataFrame) -> DataFrame:
+def alert_hit_and_runs(tables: ArrivingTables, persons_on_file: DataFrame) -> DataFrame:
     """One alert per arriving hit-and-run vehicle whose driver is on file as licensed."""
     # Reduced once, rather than again for every batch.
     licensed = materialise(
@@ -48,54 +40,57 @@ def alert_hit_and_runs(units: DataFrame, persons_on_file: DataFrame) -> DataFram
         .groupBy(*UNIT_KEY)
         .agg(F.min("drvr_lic_cls_id").alias("drvr_lic_cls_id"))
     )
-    fled = units.where(C.is_hit_and_run()).select(*UNIT_KEY, "vin").dropna().distinct()
-    return fled.join(licensed, list(UNIT_KEY))
+    fled = tables.units.where(C.is_hit_and_run()).select(*UNIT_KEY, "vin").dropna()
+    return join_reduced(first_arrivals(fled, "*"), licensed, UNIT_KEY)
 
 
-def track_females(persons: DataFrame) -> DataFrame:
+def track_females(tables: ArrivingTables) -> DataFrame:
     """Each crash's person rows so far, and whether one of them was a female's."""
+    female = C.is_female().alias("female")
     return (
-        drop_repeats(persons.dropna(subset="crash_id"))
+        tables.records(PERSONS, "crash_id", female, where=F.isnotnull("crash_id"))
         .groupBy("crash_id")
-        .agg(F.count("*").alias("person_rows"), any_row(C.is_female()).alias("female_involved"))
+        .agg(F.count("*").alias("person_rows"), any_row("female").alias("female_involved"))
     )
 
 
-def total_make_casualties(units: DataFrame) -> DataFrame:
-    """Each make's injuries plus deaths so far."""
-    return drop_repeats(units).groupBy("veh_make_id").agg(F.sum(casualties()).alias("casualties"))
-
-
-def total_daily_casualties(units: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+def total_daily_casualties(
+    tables: ArrivingTables, late_after_hours: int = LATE_AFTER_HOURS
+) -> DataFrame:
     """Totals per crash day, with the number of rows that were reported late."""
+    crash_date = F.to_date("crash_ts").alias("crash_date")
     is_late = report_delay() > F.make_dt_interval(hours=F.lit(late_after_hours))
     return (
-        drop_repeats(units)
-        .groupBy(F.to_date("crash_ts").alias("crash_date"))
+        tables.records(UNITS, crash_date, *COUNT_COLUMNS, is_late.alias("late"))
+        .groupBy("crash_date")
         .agg(
             F.count("*").alias("unit_rows"),
             sum_or_zero("tot_injry_cnt").alias("injuries"),
             sum_or_zero("death_cnt").alias("deaths"),
-            F.count_if(is_late).alias("late_rows"),
+            F.count_if("late").alias("late_rows"),
         )
     )
 
 
-def match_speeding_units(charges: DataFrame, units: DataFrame) -> DataFrame:
+def match_speeding_units(tables: ArrivingTables) -> DataFrame:
     """Each speeding charge with its vehicle, as soon as both have arrived.
 
     Both sides lose their repeats before the join, so copies never multiply each other.
     """
-    speeding = charges.where(C.is_speeding_charge()).select(*UNIT_KEY, "charge", "citation_nbr")
-    vehicles = units.select(*UNIT_KEY, "veh_make_id", "veh_color_id", "veh_lic_state_id")
-    speeding, vehicles = (side.dropna(subset=UNIT_KEY).distinct() for side in (speeding, vehicles))
-    return speeding.join(vehicles, list(UNIT_KEY))
 
+    def side(rows: DataFrame, *columns: str) -> DataFrame:
+        keyed = rows.select(*UNIT_KEY, *columns).dropna(subset=UNIT_KEY)
+        return first_arrivals(keyed, "*").withColumn("block", crash_block())
+
+    speeding = side(tables.charges.where(C.is_speeding_charge()), "charge", "citation_nbr")
+    vehicles = side(tables.units, "veh_make_id", "veh_color_id", "veh_lic_state_id")
+    return speeding.join(vehicles, ["block", *UNIT_KEY]).drop("block")
 
-def follow_amendments(amendments: DataFrame) -> DataFrame:
+
+def follow_amendments(tables: ArrivingTables) -> DataFrame:
     """Each unit's winning amendment so far. A deletion stays in the state and bars older ones."""
-    kept = ("amendment_id", "amended_ts", "vin", "veh_make_id", "tot_injry_cnt", "death_cnt")
-    winners = winning_amendments(amendments.select(*UNIT_KEY, *kept, "change_type"))
+    kept = ("amendment_id", "amended_ts", "vin", "veh_make_id", *COUNT_COLUMNS)
+    winners = winning_amendments(tables.amendments.select(*UNIT_KEY, *kept, "change_type"))
     return winners.select(*UNIT_KEY, *kept, is_deletion().alias("deleted"))
 
 
@@ -106,62 +101,64 @@ def stream_load_units(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Load unit records as they arrive, keeping each different row once."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.append(drop_repeats(run.read(UNITS)))
+    units = ArrivingTables(spark, data_dir).records(UNITS, "*")
+    return StreamRun(spark, work_dir, poll_every).append(units)
 
 
 def stream_male_fatality_crashes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep a table of the crashes that have killed more than two males."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.upsert(flag_male_fatalities(run.read(PERSONS)), CRASH_KEY)
+    crashes = flag_male_fatalities(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).upsert(crashes, CRASH_KEY)
 
 
 def stream_hit_and_run_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Raise an alert for each arriving hit-and-run vehicle with a licensed driver on file."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.append(alert_hit_and_runs(run.read(UNITS), open_tables(spark, data_dir).persons))
+    on_file = open_tables(spark, data_dir).persons
+    alerts = alert_hit_and_runs(ArrivingTables(spark, data_dir), on_file)
+    return StreamRun(spark, work_dir, poll_every).append(alerts)
 
 
 def stream_no_female_crashes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep the set of crashes without a female, withdrawing a crash when a late row names one."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.upsert(track_females(run.read(PERSONS)), CRASH_KEY, deleted="female_involved")
+    crashes = track_females(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).upsert(crashes, CRASH_KEY, "female_involved")
 
 
 def stream_make_casualties(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep a running ranking of makes by injuries plus deaths."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    totals = total_make_casualties(run.read(UNITS))
-    return run.replace(totals, lambda makes: with_place(makes, "casualties", "veh_make_id"))
+    totals = casualties_per_make(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).replace(
+        totals, lambda makes: with_place(makes, "casualties", "veh_make_id")
+    )
 
 
 def stream_daily_casualties(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep casualty totals per crash day, revising a day whenever a late report arrives."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.replace(total_daily_casualties(run.read(UNITS)))
+    days = total_daily_casualties(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).replace(days)
 
 
 def stream_speeding_units(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Match speeding charges to their vehicles, whichever of the two arrives first."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.append(match_speeding_units(run.read(CHARGES), run.read(UNITS)))
+    matches = match_speeding_units(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).append(matches)
 
 
 def stream_unit_amendments(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep each amended unit's current state while amendments arrive out of order."""
-    run = StreamRun(spark, data_dir, work_dir, poll_every)
-    return run.upsert(follow_amendments(run.read(AMENDMENTS)), UNIT_KEY, deleted="deleted")
+    units = follow_amendments(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).upsert(units, UNIT_KEY, "deleted")

@@ -1,4 +1,4 @@
-"""Running a stream from arriving files into a stored table, exactly once.
+"""Running a stream into a stored table, exactly once.
 
 Progress and state are saved under a work folder. A job started on the same folder again carries
 on where it stopped. No stream here has a watermark: reports come months late and still count, so
@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wreckoner.schema import TableSpec
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.stored_table import StoredTable
 
-MAX_FILES_PER_BATCH = 10_000
-
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,39 +25,29 @@ STATE_SETTINGS = {
 
 
 class StreamRun:
-    """One run of a streaming job over the tables in ``data_dir``.
+    """One run of a streaming job, which keeps its table and its progress under ``work_dir``.
 
     Without a ``poll_every``, such as ``"1 minute"``, the run takes in what has arrived and ends.
     Each of the three ways of writing returns the stored table once the run has ended.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        work_dir: str | None = None,
-        poll_every: str | None = None,
+        self, spark: SparkSession, work_dir: str | None = None, poll_every: str | None = None
     ):
         self._spark = spark
-        self._data_dir = data_dir
         self._poll_every = poll_every
         work_dir = work_dir or scratch_folder(spark)
         self._table_path = f"{work_dir}/table"
         self._progress_path = f"{work_dir}/progress"
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's files as they arrive, with its declared schema."""
-        reader = self._spark.readStream.schema(spec.ddl)
-        reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self._data_dir}/{{{spec.name}.parquet}}")
-
     def append(self, rows: DataFrame) -> DataFrame:
         """Add each row to the table once."""
         self._run(rows.writeStream.format("parquet").option("path", self._table_path))
         return self._spark.read.schema(rows.schema).parquet(self._table_path)
 
-    def upsert(self, groups: DataFrame, key: Sequence[str], deleted: str | None = None) -> DataFrame:
+    def upsert(
+        self, groups: DataFrame, key: Sequence[str], deleted: str | None = None
+    ) -> DataFrame:
         """Store the groups of an aggregation as they change, removing those marked ``deleted``.
 
         A batch that is replayed after a stop writes the same rows for the same keys again.
