@@ -16,8 +16,14 @@ from wreckoner.config import (
     ReportOutputs,
 )
 from wreckoner.plans import analyses_sql, details_sql
-from wreckoner.plans.report import AnalysisError, run_report, write_report
-from wreckoner.plans.report_sql import REPORT_ROWS
+from wreckoner.plans.report import (
+    AnalysisError,
+    answer_by_year,
+    run_report,
+    with_crash_year,
+    write_report,
+)
+from wreckoner.plans.report_sql import REPORT_BY_YEAR, REPORT_ROWS
 from wreckoner.schema import DAMAGES
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -78,6 +84,11 @@ def test_a_failed_analysis_spares_the_others_and_a_rerun_completes(spark, small_
     assert_matches_sql(write_report(tables, outputs), small_dir, REPORT_ROWS)
 
 
+def test_years_too_many_to_broadcast_give_the_same_reports(spark, awkward_dir):
+    dated = with_crash_year(open_tables(spark, awkward_dir), max_broadcast=10)
+    assert_matches_sql(answer_by_year(dated), awkward_dir, REPORT_BY_YEAR)
+
+
 def test_the_output_format_is_csv_unless_named(report_settings):
     del report_settings["FILE_FORMAT"]
     assert ReportConfig.from_mapping(report_settings).outputs.file_format == "csv"

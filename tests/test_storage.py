@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from wreckoner.schema import CRASH_KEY, DAMAGES
-from wreckoner.sources.scratch import materialise, shared_root
+from wreckoner.sources.scratch import materialise, shared_root, temporary_folder
 from wreckoner.sources.stored_table import StoredTable
 
 
@@ -59,6 +60,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_root(spark) in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_folder_goes_even_if_the_job_fails_and_takes_nothing_with_it(spark):
+    kept = materialise(spark.range(3))
+    with pytest.raises(InterruptedError), temporary_folder(spark) as folder:
+        assert materialise(spark.range(2), folder).count() == 2
+        raise InterruptedError
+    assert not Path(urlparse(folder).path).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

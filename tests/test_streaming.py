@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, read_rows, rows_of
 from wreckoner.catalogue import entry_points
@@ -84,6 +85,11 @@ def test_rows_that_barely_differ_are_not_repeats(feed):
     assert len(rows_of(feed.run(monitors.stream_load_units))) == len(units)
 
 
+def test_a_missing_input_is_an_error_rather_than_an_empty_stream(feed):
+    with pytest.raises(AnalysisException, match="units.parquet"):
+        feed.run(monitors.stream_load_units)
+
+
 def test_a_polling_stream_takes_files_as_they_arrive(spark, feed):
     def wait_for_batches(count):
         deadline = time.monotonic() + 120

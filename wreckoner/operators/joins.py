@@ -75,22 +75,26 @@ def join_salted(
     if hot_keys is None:
         return join_splittable(rows, lookup, on, how, may_broadcast=may_broadcast)
     salts = F.coalesce("_shares", F.lit(1))
-    spread, copied = (
-        side.join(hot_keys, has_hot_key(on), "left").withColumn("_salt", salt).drop(*hot_keys.columns)
-        for side, salt in [
-            (rows, F.pmod(F.xxhash64("*"), salts)),
-            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
-        ]
+    spread = rows.join(hot_keys, has_hot_key(on), "left").select(
+        rows["*"], F.pmod(F.xxhash64("*"), salts).alias("_salt")
+    )
+    copied = lookup.join(hot_keys, has_hot_key(on), "left").select(
+        lookup["*"], F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     joined = join_reduced(spread, copied, [*on, "_salt"], how, may_broadcast=may_broadcast)
     return joined.drop("_salt")
 
 
-def count_pairs(rows: DataFrame, labelled: DataFrame, on: Sequence[str]) -> DataFrame:
+def count_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join in counted form: ``pairs`` tells how many joined rows a row stands for.
 
-    Beside the key, ``labelled`` holds only flags or labels from a code list. It is counted by
-    those first, so a key with many rows on both sides never has its pairs spelt out.
+    Each side is counted by its columns first and the counts are multiplied, so a key with many
+    rows on both sides never has its pairs spelt out. Beside the key, pass only flags and labels.
     """
-    counted = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("pairs"))
-    return join_splittable(rows, counted, on)
+    left = left.groupBy(*left.columns).agg(F.count("*").alias("_left_rows"))
+    right = right.groupBy(*right.columns).agg(F.count("*").alias("_right_rows"))
+    return (
+        join_reduced(left, right, on)
+        .withColumn("pairs", F.col("_left_rows") * F.col("_right_rows"))
+        .drop("_left_rows", "_right_rows")
+    )

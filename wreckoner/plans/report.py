@@ -17,10 +17,10 @@ from wreckoner.operators.keyed import stack
 from wreckoner.plans.analyses import ANALYSES, Analysis
 from wreckoner.schema import CHARGES, CRASH_KEY, DAMAGES, PERSONS, UNITS, TableSpec
 from wreckoner.session import map_concurrently
-from wreckoner.sources.deliveries import load_deliveries
+from wreckoner.sources.deliveries import load_deliveries, write_quarantine
 from wreckoner.sources.files import publish
 from wreckoner.sources.loading import load_tables
-from wreckoner.sources.scratch import materialise, scratch_folder
+from wreckoner.sources.scratch import materialise, scratch_folder, temporary_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,9 @@ class AnalysisError(RuntimeError):
 
 def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     """Load the configured CSV tables and write the ten answers."""
-    return write_report(load_tables(spark, config.inputs, config.csv_options), config.outputs)
+    with temporary_folder(spark) as folder:
+        tables = load_tables(spark, config.inputs, config.csv_options, folder)
+        return write_report(tables, config.outputs)
 
 
 def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
@@ -58,20 +60,23 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
     return stack(map_concurrently(tables.units.sparkSession, write, wanted))
 
 
-def with_crash_year(tables: CrashTables, max_broadcast: int = MAX_BROADCAST_CRASHES) -> CrashTables:
+def with_crash_year(
+    tables: CrashTables, folder: str | None = None, max_broadcast: int = MAX_BROADCAST_CRASHES
+) -> CrashTables:
     """The queried tables with a ``crash_year``: that of the crash's earliest time, else null.
 
     The years of up to ``max_broadcast`` crashes are broadcast and looked up during each scan.
-    Beyond that, each table is joined to them once, salted for the catch-all crash, and stored.
+    Beyond that, each table is joined to them once, salted for the catch-all crash, and stored
+    under ``folder``.
     """
-    years = materialise(
-        tables.units.groupBy("crash_id").agg(F.year(F.min("crash_ts")).alias("crash_year"))
-    )
+    crash_year = F.year(F.min("crash_ts")).alias("crash_year")
+    years = materialise(tables.units.groupBy("crash_id").agg(crash_year), folder)
     if years.count() <= max_broadcast:
         return CrashTables(lambda name: tables[name].join(F.broadcast(years), "crash_id", "left"))
 
     def date(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, materialise(join_salted(tables[spec.name], years, CRASH_KEY, "left"))
+        dated = join_salted(tables[spec.name], years, CRASH_KEY, "left")
+        return spec.name, materialise(dated, folder)
 
     return CrashTables.of(**dict(map_concurrently(years.sparkSession, date, QUERIED_TABLES)))
 
@@ -125,14 +130,18 @@ def report_from_raw_files(
     spark: SparkSession, data_dir: str, output_path: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Load the delivered CSV files and write the ten answers and a quarantine under one folder."""
-    folder = output_path or scratch_folder(spark)
-    tables = load_deliveries(open_tables(spark, data_dir).deliveries, f"{folder}/quarantine")
-    return write_report(tables, ReportOutputs.under(folder, file_format))
+    deliveries = open_tables(spark, data_dir).deliveries
+    output_path = output_path or scratch_folder(spark)
+    write_quarantine(deliveries, output_path)
+    with temporary_folder(spark) as folder:
+        outputs = ReportOutputs.under(output_path, file_format)
+        return write_report(load_deliveries(deliveries, folder), outputs)
 
 
 def report_by_year(
     spark: SparkSession, data_dir: str, output_path: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Write the ten answers for every crash year, with a subfolder per year."""
-    report = answer_by_year(with_crash_year(open_tables(spark, data_dir)))
-    return publish(report, output_path, file_format, partition_by=["crash_year"])
+    with temporary_folder(spark) as folder:
+        report = answer_by_year(with_crash_year(open_tables(spark, data_dir), folder))
+        return publish(report, output_path, file_format, partition_by=["crash_year"])

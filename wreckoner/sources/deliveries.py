@@ -100,20 +100,24 @@ def quarantine_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def load_deliveries(deliveries: DataFrame, quarantine_path: str) -> CrashTables:
-    """Build the six deduplicated tables from deliveries and overwrite the quarantine.
+def load_deliveries(deliveries: DataFrame, folder: str | None = None) -> CrashTables:
+    """Build the six deduplicated tables from deliveries, and store them under ``folder``.
 
     Rows that differ only in an unknown column are different records and both stay.
     """
-    write_table(quarantine_deliveries(deliveries), quarantine_path, "parquet")
 
     def load(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, materialise(parse_deliveries(deliveries, spec).distinct())
+        return spec.name, materialise(parse_deliveries(deliveries, spec).distinct(), folder)
 
     tables = dict(map_concurrently(deliveries.sparkSession, load, RECORD_TABLES))
     return CrashTables(tables.__getitem__, deduplicated=True)
 
 
+def write_quarantine(deliveries: DataFrame, folder: str) -> None:
+    """Overwrite the ``quarantine`` under ``folder`` with what cannot be loaded."""
+    write_table(quarantine_deliveries(deliveries), f"{folder}/quarantine", "parquet")
+
+
 def publish_delivered_table(
     deliveries: DataFrame, spec: TableSpec, folder: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -122,7 +126,7 @@ def publish_delivered_table(
     Unknown columns are kept in ``extras`` as ``name=value``, joined by ``|``.
     """
     deliveries = deliveries.where(F.col("table_name") == spec.name)
-    write_table(quarantine_deliveries(deliveries), f"{folder}/quarantine", "parquet")
+    write_quarantine(deliveries, folder)
     pairs = F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["value"]))
     rows = parse_deliveries(deliveries, spec).withColumn("extras", F.array_join(pairs, "|"))
     return publish(rows.distinct(), f"{folder}/table", file_format)

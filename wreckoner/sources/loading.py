@@ -60,17 +60,20 @@ class LoadedTables(CrashTables):
 
 
 def load_tables(
-    spark: SparkSession, paths: Mapping[str, str], csv_options: CsvOptions | None = None
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    csv_options: CsvOptions | None = None,
+    folder: str | None = None,
 ) -> LoadedTables:
     """Load the tables at ``paths``, given by table name, keeping every different row once.
 
     Every input is opened and its header checked before any is parsed. Each table is then parsed
-    and deduplicated once, into a columnar scratch table that any number of jobs can read.
+    and deduplicated once, into a columnar table under ``folder`` that any number of jobs can read.
     """
     inputs = map_concurrently(
         spark, lambda spec: CsvInput(spark, spec, paths.get(spec.name), csv_options), RECORD_TABLES
     )
-    counted = map_concurrently(spark, CsvInput.load, inputs)
+    counted = map_concurrently(spark, lambda table: table.load(folder), inputs)
     return LoadedTables({spec.name: rows for spec, rows in zip(RECORD_TABLES, counted)})
 
 
@@ -89,33 +92,34 @@ class CsvInput:
         except AnalysisException as error:
             raise InputError(f"cannot read table {spec.name} from {path}: {error}") from error
 
-    def load(self) -> DataFrame:
+    def load(self, folder: str | None) -> DataFrame:
         """Store every different row once, with its number of copies.
 
         The files are first read as if they shared a header, as they nearly always do. Only if
         one proves to differ is a pass spent on finding all the headers.
         """
         try:
-            return self._store(self._of_one_layout)
+            return _store_counted(self._of_one_layout, folder)
         except Exception as error:
             if _HEADER_MISMATCH not in str(error):
                 raise
         layouts = _group_by_header(self._spark, self._path)
         logger.info("table %s comes in %d layouts", self._spec.name, len(layouts))
-        return self._store(stack(map(self._read, layouts)))
+        return _store_counted(stack(map(self._read, layouts)), folder)
 
     def _read(self, files: list[str], **options: bool) -> DataFrame:
         fields = read_csv(self._spark, files, infer_schema=False, **{**self._options, **options})
         return _bind_columns(fields, self._spec)
 
-    def _store(self, rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(_COPIES))
-        try:
-            return materialise(counted)
-        except SparkRuntimeException as error:
-            if error.getCondition() != "USER_RAISED_EXCEPTION":
-                raise
-            raise InputError(error.getMessageParameters()["errorMessage"]) from error
+
+def _store_counted(rows: DataFrame, folder: str | None) -> DataFrame:
+    counted = rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(_COPIES))
+    try:
+        return materialise(counted, folder)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InputError(error.getMessageParameters()["errorMessage"]) from error
 
 
 def _group_by_header(spark: SparkSession, path: str) -> list[list[str]]:

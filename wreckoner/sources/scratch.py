@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +36,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return it, free of its lineage.
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a scratch folder that is removed as soon as the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)
+
+
+def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table and return it, free of its lineage.
 
     Unlike a cache, the table survives the loss of executors, and later scans of it still have
-    their columns pruned and their filters pushed down.
+    their columns pruned and their filters pushed down. It lies under ``folder``, by default a
+    scratch folder.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

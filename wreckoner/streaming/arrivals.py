@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wreckoner.operators.repeats import FINGERPRINT, fingerprint
 from wreckoner.schema import TABLES, TableSpec
-from wreckoner.sources.tables import CrashTables
+from wreckoner.sources.scratch import hadoop_path
+from wreckoner.sources.tables import CrashTables, table_path
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -19,14 +21,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ArrivingTables(CrashTables):
-    """The tables of ``data_dir`` as streams, each with its declared schema."""
+    """The tables of ``data_dir`` as streams, each with its declared schema. They must exist."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         def read(name: str) -> DataFrame:
+            path = table_path(data_dir, name)
+            file_system, location = hadoop_path(spark, path)
+            if file_system.isFile(location):
+                # A stream reads only a folder or a pattern, so the file is named by a pattern.
+                path = f"{data_dir}/{{{location.getName()}}}"
             reader = spark.readStream.schema(TABLES[name].ddl)
-            reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-            # Written as a pattern, the path may be a single file as well as a folder.
-            return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+            return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(path)
 
         super().__init__(read)
 
@@ -61,6 +66,6 @@ def crash_block() -> Column:
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        numbered = pa.table(batch.select(FINGERPRINT)).append_column("row", pa.arange(0, len(batch)))
-        first = numbered.group_by(list(FINGERPRINT), use_threads=False).aggregate([("row", "min")])
-        yield batch.take(first["row_min"].combine_chunks())
+        numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+        first = numbered.group_by(list(FINGERPRINT), use_threads=False).aggregate([("_row", "min")])
+        yield batch.take(first["_row_min"].combine_chunks())
