@@ -22,7 +22,8 @@ TIMES = [
 ]
 LICENCE_ENTRIES = ["NONE", "UNKNOWN", "UNLICENSED", "NA", "GLASSES", "DAYTIME", "daytime", ""]
 MANGLED = [
-    *[" 1 ", "+2", "0" * 25 + "1", "-0", "N/A", "1.5", "1.", "9" * 20, "3000000000", " ", "\t1", "١"],
+    *[" 1 ", "+2", "0" * 25 + "1", "-0"],
+    *["N/A", "1.5", "1.", "9" * 20, "3000000000", " ", "\t1", "١"],
     *["2021-02-30 00:00:00", "2021-03-14 02:30:00", "2021-01-01T00:00:00", " 2021-01-01 00:00:00"],
 ]
 
@@ -68,8 +69,9 @@ VALUES = {
     "prsn_rest_id": ["BELTED", "NONE", "none"],
     "prsn_injry_sev_id": ["UNHURT", "KILLED", "NOT REPORTED"],
     "charge": [
-        *["SPEEDING", "SPEEDING", "speeding", " SPEEDING  ", "SPEDING", "SPEEDINGS", "UNSAFE SPEED"],
-        *['IGNORED "STOP"  SIGN', "SEÑAL, ALTO", "señal, alto", "A\\B", "\tTAB", "🚗", "X", " ", ""],
+        *["SPEEDING", "SPEEDING", "speeding", " SPEEDING  ", "SPEDING", "SPEEDINGS"],
+        *["UNSAFE SPEED", 'IGNORED "STOP"  SIGN', "SEÑAL, ALTO", "señal, alto"],
+        *["A\\B", "\tTAB", "🚗", "X", " ", ""],
     ],
     "citation_nbr": ["Q-1", "007", " Q-2 ", ""],
     "damaged_property": [

@@ -43,6 +43,21 @@ def one_edit_apart(a: str, b: str) -> bool:
     return long[at + 1 :] == short[at + (len(short) == len(long)) :]
 
 
+def chain_ladder(triangle: dict[tuple[int, int], int], last: int) -> dict[int, float]:
+    """Each month's final count, from the counts by month and delay known at the month ``last``."""
+    months = {month for month, _ in triangle if month <= last}
+
+    def known(month: int, age: int) -> int:
+        return sum(triangle.get((month, delay), 0) for delay in range(age + 1))
+
+    final = {month: known(month, last - month) for month in months}
+    for age in range(1, last - min(months, default=last) + 1):
+        old = [month for month in months if last - month >= age]
+        before, after = (sum(known(month, at) for month in old) for at in (age - 1, age))
+        final.update({month: final[month] * after / before for month in months.difference(old)})
+    return final
+
+
 def csv_lines(text: str) -> list[tuple[int, str, list[str | None]]]:
     """The number, text and fields of every line that is not blank."""
     lines = enumerate(text.replace("\r\n", "\n").split("\n"), start=1)
@@ -96,7 +111,8 @@ def delivered_rows(files: Iterable[dict], spec: TableSpec) -> list[dict]:
         for _, _, fields in csv_lines(file["csv_text"])[1:]:
             cells = dict(zip(header, fields))
             if not unreadable(cells, {name: spec.columns[name] for name in spec.key}):
-                row = {name: typed(cells.pop(name, None), kind) for name, kind in spec.columns.items()}
+                types = spec.columns.items()
+                row = {name: typed(cells.pop(name, None), data_type) for name, data_type in types}
                 extras = "|".join(f"{name}={cells[name]}" for name in sorted(cells) if cells[name])
                 rows.append({**row, "extras": extras})
     return distinct(rows)

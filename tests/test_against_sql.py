@@ -11,6 +11,8 @@ from wreckoner.plans import (
     analyses_sql,
     breakdowns,
     breakdowns_sql,
+    caveats,
+    caveats_sql,
     details,
     details_sql,
     extracts,
@@ -29,6 +31,7 @@ from wreckoner.streaming import monitors, monitors_sql
 STATEMENTS = {
     analyses: analyses_sql,
     details: details_sql,
+    caveats: caveats_sql,
     breakdowns: breakdowns_sql,
     quality: quality_sql,
     marts: marts_sql,

@@ -7,7 +7,9 @@ from wreckoner.plans import amendments, amendments_sql
 from wreckoner.sources.stored_table import StoredTable
 
 JOBS = [
-    pytest.param(amendments.merge_unit_amendments, amendments_sql.MERGE_UNIT_AMENDMENTS, id="merge"),
+    pytest.param(
+        amendments.merge_unit_amendments, amendments_sql.MERGE_UNIT_AMENDMENTS, id="merge"
+    ),
     pytest.param(
         amendments.refresh_make_casualties, amendments_sql.REFRESH_MAKE_CASUALTIES, id="refresh"
     ),

@@ -108,7 +108,7 @@ def test_an_alcohol_crash_goes_to_its_first_qualifying_car(answer):
 
 def test_one_clear_damage_row_is_enough(answer):
     wreck = {"veh_body_styl_id": CAR, "veh_dmag_scl_2_id": "DAMAGED 5"}
-    units = [row(crash_id, fin_resp_type_id="INSURANCE", **wreck) for crash_id in (1, 2, 3, 4, None)]
+    units = [row(n, fin_resp_type_id="INSURANCE", **wreck) for n in (1, 2, 3, 4, None)]
     reports = [(2, None), (3, "NONE"), (3, "FENCE"), (4, "FENCE")]
     damages = [{"crash_id": crash_id, "damaged_property": text} for crash_id, text in reports]
     assert answer(analyses.SEVERE_INSURED, units=units, damages=damages) == [(3,)]

@@ -56,6 +56,17 @@ def quarantined(files):
                     yield *origin, f"unreadable {','.join(faults)}", number, line
 
 
+def test_files_are_gathered_whole_and_without_a_byte_order_mark(spark, tmp_path):
+    texts = ["crash_id,damaged_property\r\n1,FAÇADE\r\n", "damaged_property,crash_id\n\nGATE,2"]
+    (tmp_path / "plain.csv").write_bytes(texts[0].encode())
+    (tmp_path / "marked.csv").write_bytes(texts[1].encode("utf-8-sig"))
+    gathered = deliveries.gather_deliveries(spark, {DAMAGES.name: str(tmp_path)})
+    assert_rows(gathered.select("csv_text"), zip(texts))
+    assert_rows(deliveries.check_deliveries(gathered).select("data_lines"), [(1,), (1,)])
+    parsed = deliveries.parse_deliveries(gathered, DAMAGES)
+    assert_rows(parsed, [(1, "FAÇADE", []), (2, "GATE", [])])
+
+
 def test_every_file_is_checked_against_its_own_header(spark, data_dir):
     files = read_rows(data_dir, DELIVERIES.name)
     assert_rows(deliveries.check_raw_files(spark, data_dir), map(checked, files))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,9 @@ from wreckoner.models import (
     anomalies,
     body_styles,
     fatality_odds,
+    hotspots,
     injury_risk,
+    nowcast,
     offence_families,
     protection,
     zip_profiles,
@@ -51,7 +54,8 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, data_dir):
         f"""SELECT p.death_cnt = 1, {", ".join(f"({test}) IS TRUE" for test in terms.values())}
             FROM {PAIRS} WHERE prsn_type_id LIKE '%DRIVER%' AND p.death_cnt IS NOT NULL""",
     )
-    fitted = {row.term: row for row in fatality_odds.fatality_odds_ratios(spark, data_dir).collect()}
+    result = fatality_odds.fatality_odds_ratios(spark, data_dir)
+    fitted = {row.term: row for row in result.collect()}
     assert fitted.keys() == (terms.keys() if drivers else set())
     if drivers:
         died, design = np.array(drivers, float)[:, 0], np.array(drivers, float)[:, 1:]
@@ -214,6 +218,56 @@ def test_few_different_points_get_a_cluster_each(spark, different):
     assert_rows(clusters, zip(range(different)))
 
 
+# Alcohol hotspots
+
+
+def test_smoothed_shares_lie_between_the_own_and_the_overall_share(spark, data_dir):
+    zips = hotspots.alcohol_zip_hotspots(spark, data_dir).toPandas()
+    overall = zips.alcohol_crashes.sum() / max(zips.crashes.sum(), 1)
+    lift = zips.smoothed_share - overall
+    assert (lift * (zips.share - zips.smoothed_share) >= -1e-12).all()
+    assert np.allclose(zips.excess_crashes, lift * zips.crashes)
+
+
+def test_smoothing_comes_closer_to_the_true_shares_than_raw_or_pooled_ones(spark):
+    chance = np.random.default_rng(1)
+    true_shares, crashes = chance.beta(2, 18, 2000), chance.integers(1, 60, 2000)
+    zips = pd.DataFrame({"true_share": true_shares, "crashes": crashes})
+    zips["alcohol_crashes"] = chance.binomial(crashes, true_shares)
+    zips["share"] = zips.alcohol_crashes / crashes
+    zips = hotspots.smooth_alcohol_shares(spark.createDataFrame(zips)).toPandas()
+    smoothed, raw, pooled = (
+        ((estimate - zips.true_share) ** 2).mean()
+        for estimate in (zips.smoothed_share, zips.share, zips.share.mean())
+    )
+    assert smoothed < 0.6 * min(raw, pooled)
+
+
+# Late reports
+
+
+@pytest.mark.parametrize("as_of", [None, date(2022, 2, 14)])
+def test_the_nowcast_is_the_chain_ladder_estimate(spark, data_dir, as_of):
+    def number(time):
+        return time.year * 12 + time.month
+
+    triangle = Counter(
+        (number(unit["crash_ts"]), max(number(unit["report_ts"]) - number(unit["crash_ts"]), 0))
+        for unit in brute_force.distinct(read_rows(data_dir, "units"))
+        if unit["crash_ts"] and unit["report_ts"]
+    )
+    last = number(as_of) if as_of else max((month for month, _ in triangle), default=0)
+    result = nowcast.nowcast_units(open_tables(spark, data_dir), as_of).collect()
+    estimates = {number(row.crash_month): row.expected_units for row in result}
+    assert estimates == pytest.approx(brute_force.chain_ladder(triangle, last))
+
+
+def test_the_nowcast_foretells_the_reports_that_came_later(spark, typical_dir):
+    months = nowcast.late_report_nowcast(spark, typical_dir).toPandas()
+    foretold = (months.expected_units - months.reported_units).sum()
+    assert foretold == pytest.approx(months.later_units.sum(), rel=0.25)
+
+
 # Offence families
 
 

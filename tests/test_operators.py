@@ -87,7 +87,7 @@ def test_sequences_carry_on_across_slices(spark, table, rows_per_share):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         given = table("key step flag", rows)
         hot_keys = find_hot_keys(given, ["key"], rows_per_share)
-        result = sequence_rows(given, ["key"], ["step"], "flag", hot_keys)
+        result = sequence_rows(given, ["key"], ["step"], hot_keys, F.col("flag"))
         neighbours = {name: F.col(name)["step"] for name in ("previous", "next")}
         assert_rows(result.withColumns(neighbours), expected)
 

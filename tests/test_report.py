@@ -129,11 +129,20 @@ def test_command_line_loads_tables_and_runs_a_job_on_them(spark, small_dir, conf
     assert_rows(spark.read.orc(output), run_sql(small_dir, details_sql.TWO_WHEELER_REGISTER))
 
 
+def test_command_line_gathers_files_and_checks_them(spark, small_dir, config_file, tmp_path):
+    data_dir, output = str(tmp_path / "tables"), str(tmp_path / "checks")
+    cli.main(["gather", config_file, data_dir])
+    cli.main(["run", "check_raw_files", data_dir, "--output", output])
+    lines = spark.read.parquet(output).where("table_name = 'units'").agg(F.sum("data_lines"))
+    assert_rows(lines, run_sql(small_dir, "SELECT count(*) FROM units"))
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["report", "absent.yaml"], "cannot read the configuration absent.yaml"),
         (["run", "casualty_cube", "data", "--work-dir", "work"], "takes no --work-dir"),
+        (["run", "casualty_cube", "data", "--output", "data"], "would overwrite data/units"),
     ],
 )
 def test_command_line_explains_a_mistake(capsys, arguments, message):

@@ -10,7 +10,9 @@ from wreckoner.models import (
     anomalies,
     body_styles,
     fatality_odds,
+    hotspots,
     injury_risk,
+    nowcast,
     offence_families,
     protection,
     zip_profiles,
@@ -19,6 +21,7 @@ from wreckoner.plans import (
     amendments,
     analyses,
     breakdowns,
+    caveats,
     details,
     estimates,
     extracts,
@@ -37,6 +40,7 @@ JOB_MODULES = (
     report,
     deliveries,
     details,
+    caveats,
     breakdowns,
     marts,
     quality,
@@ -49,6 +53,8 @@ JOB_MODULES = (
     injury_risk,
     body_styles,
     zip_profiles,
+    hotspots,
+    nowcast,
     offence_families,
     anomalies,
     extracts,
@@ -68,4 +74,5 @@ def entry_points(module: ModuleType) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by its name."""
     return {name: job for module in JOB_MODULES for name, job in entry_points(module).items()}

@@ -5,11 +5,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from wreckoner.catalogue import all_jobs
-from wreckoner.config import ANALYSIS_NUMBERS, ConfigError, ReportConfig
+from wreckoner.config import ANALYSIS_NUMBERS, ConfigError, ReportConfig, refuse_overwrite
 from wreckoner.plans.report import run_report
-from wreckoner.schema import RECORD_TABLES
-from wreckoner.session import start_session
+from wreckoner.schema import DELIVERIES, RECORD_TABLES, TABLES
+from wreckoner.session import map_concurrently, start_session
+from wreckoner.sources.deliveries import gather_deliveries
 from wreckoner.sources.files import write_table
 from wreckoner.sources.loading import InputError, load_tables
 from wreckoner.sources.tables import table_path
@@ -18,13 +21,14 @@ SHOWN_ROWS = 200
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command. A fault in the configuration or the input ends it with a plain message."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wreckoner").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ConfigError, InputError) as error:
+    except (AnalysisException, ConfigError, InputError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -44,6 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("data_dir", help="folder whose six record tables are overwritten")
     load.set_defaults(command=_load)
 
+    gather = commands.add_parser("gather", help="store CSV files unparsed, for the raw-file jobs")
+    gather.add_argument("config", help="the same YAML file as for the report")
+    gather.add_argument("data_dir", help="folder whose table of deliveries is overwritten")
+    gather.set_defaults(command=_gather)
+
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command 'jobs'")
     run.add_argument("data_dir")
@@ -65,13 +74,19 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    config = ReportConfig.from_yaml(options.config)
-    tables = load_tables(start_session(), config.inputs, config.csv_options)
-    for spec in RECORD_TABLES:
-        write_table(tables[spec.name], table_path(options.data_dir, spec.name), "parquet")
+    config, spark = ReportConfig.from_yaml(options.config), start_session()
+    tables = load_tables(spark, config.inputs, config.csv_options)
+    paths = {spec.name: table_path(options.data_dir, spec.name) for spec in RECORD_TABLES}
+    map_concurrently(spark, lambda name: write_table(tables[name], paths[name], "parquet"), paths)
     tables.summary().show()
 
 
+def _gather(options: argparse.Namespace) -> None:
+    config = ReportConfig.from_yaml(options.config)
+    deliveries = gather_deliveries(start_session(), config.inputs)
+    write_table(deliveries, table_path(options.data_dir, DELIVERIES.name), "parquet")
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
@@ -79,6 +94,8 @@ def _run(options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value}
     for name in arguments.keys() - accepted.keys():
         raise ConfigError(f"{options.job} takes no --{name.replace('_', '-')}")
+    if options.output:
+        refuse_overwrite([options.output], (table_path(options.data_dir, name) for name in TABLES))
     writes_itself = "output_path" in accepted
     if writes_itself:
         arguments |= {"output_path": options.output, "file_format": options.format}

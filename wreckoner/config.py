@@ -37,10 +37,11 @@ class ReportOutputs:
 
     def __post_init__(self) -> None:
         for output, other in permutations(self.paths.values(), 2):
-            _refuse_overwrite(output, other)
+            refuse_overwrite([output], [other])
 
     @staticmethod
     def under(folder: str, file_format: str = "parquet") -> ReportOutputs:
+        """All ten answers, each in its own subfolder of ``folder``."""
         paths = {number: f"{folder}/analysis_{number}" for number in ANALYSIS_NUMBERS}
         return ReportOutputs(paths, file_format)
 
@@ -54,8 +55,7 @@ class ReportConfig:
     csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for output, source in product(self.outputs.paths.values(), self.inputs.values()):
-            _refuse_overwrite(output, source)
+        refuse_overwrite(self.outputs.paths.values(), self.inputs.values())
 
     @staticmethod
     def from_mapping(settings: Mapping[str, Any]) -> ReportConfig:
@@ -77,6 +77,7 @@ class ReportConfig:
 
     @staticmethod
     def from_yaml(path: str) -> ReportConfig:
+        """Read the sections of :meth:`from_mapping` from a local YAML file."""
         try:
             settings = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
         except (OSError, yaml.YAMLError) as error:
@@ -91,9 +92,11 @@ class ReportConfig:
         return replace(self, outputs=replace(self.outputs, paths=paths))
 
 
-def _refuse_overwrite(output: str, other: str) -> None:
-    if PurePosixPath(other).is_relative_to(output):
-        raise ConfigError(f"the output {output} would overwrite {other}")
+def refuse_overwrite(outputs: Iterable[str], others: Iterable[str]) -> None:
+    """Fail if overwriting one of the ``outputs`` would remove one of the ``others``."""
+    for output, other in product(outputs, others):
+        if PurePosixPath(other).is_relative_to(output):
+            raise ConfigError(f"the output {output} would overwrite {other}")
 
 
 def _section(settings: Mapping[str, Any], name: str) -> Mapping[str, Any]:

@@ -38,6 +38,16 @@ def report_delay() -> Column:
     return F.col("report_ts") - F.col("crash_ts")
 
 
+def crash_month() -> Column:
+    """The first day of the month in which a unit crashed."""
+    return F.trunc(F.to_date("crash_ts"), "month")
+
+
+def month_number(time: Column | str) -> Column:
+    """A number that rises by one from each calendar month to the next."""
+    return F.year(time) * 12 + F.month(time)
+
+
 def age_band() -> Column:
     """A person's age cut down to a multiple of ten; null if it is no plausible age."""
     age = F.col("prsn_age")

@@ -78,7 +78,8 @@ def fit_risk(training: DataFrame) -> Column:
     )
     if mixes.isEmpty():
         return F.lit(0.5)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(mixes)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+    encoder = vectorizer.fit(mixes)
     regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
     model = regression.fit(encoder.transform(mixes))
 

@@ -11,6 +11,7 @@ _TOLERANCE = 1e-8
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The chances that have these log odds, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))
 
 

@@ -95,7 +95,7 @@ def _related(prototypes: DataFrame) -> DataFrame:
 
 
 def _nearest(wordings: DataFrame, prototypes: DataFrame) -> DataFrame:
-    """Each wording's ``family``: that of the prototype nearest to it by the cosine of their runs."""
+    """Each wording's ``family``: that of the nearest prototype, by the cosine of their runs."""
     index = prototypes.select(
         F.xxhash64("prototype").alias("prototype"),
         F.xxhash64("component").alias("family"),

@@ -47,7 +47,7 @@ def _square_sides(links: DataFrame, end: str, middle: str, descends: Column) ->
     """Walks from ``top`` down through ``middle`` to ``far`` whose ends another walk joins too."""
 
     def steps(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col(middle).alias("middle"), F.struct(f"{end}_degree", end).alias(name))
+        return rows.select(middle, F.struct(f"{end}_degree", end)).toDF("middle", name)
 
     walks = (
         join_splittable(steps(links, "far"), steps(links.where(descends), "top"), ["middle"])

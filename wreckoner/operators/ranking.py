@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 
 def ranking_order(measure: str, label: str) -> list[Column]:
+    """The order of every ranking, as sort keys."""
     return [F.desc_nulls_last(measure), F.asc_nulls_first(label)]
 
 
 def ranking_window(measure: str, label: str, by: Sequence[str] = ()) -> WindowSpec:
+    """A window over each ranking, best label first."""
     return Window.partitionBy(*by).orderBy(*ranking_order(measure, label))
 
 

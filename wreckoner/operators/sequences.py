@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckoner.operators.keyed import stack
@@ -14,18 +14,19 @@ def sequence_rows(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    flag: str,
     hot_keys: DataFrame | None,
+    flag: Column | None = None,
 ) -> DataFrame:
     """Put each key's rows in ascending ``order``, which must have no ties, and add:
 
     - ``position``: the row's number, from 1;
-    - ``flagged_before``: how many earlier rows have a true ``flag``;
+    - ``flagged_before``: how many earlier rows meet the condition ``flag``;
     - ``previous`` and ``next``: the ``order`` columns of its neighbours, null at either end.
 
     A window sends all rows of a key to one task, so the rows of the ``hot_keys``, as found by
     :func:`wreckoner.operators.skew.find_hot_keys`, are spread over many instead.
     """
+    flag = F.lit(False) if flag is None else flag
     if hot_keys is None:
         return _within_groups(rows, key, order, flag)
     usual, hot = (rows.join(hot_keys, has_hot_key(key), how) for how in ("left_anti", "left_semi"))
@@ -33,7 +34,7 @@ def sequence_rows(
 
 
 def _within_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], flag: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], flag: Column
 ) -> DataFrame:
     in_group = Window.partitionBy(*group).orderBy(*order)
     rows_before = in_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +49,7 @@ def _within_groups(
 
 
 def _across_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: Column
 ) -> DataFrame:
     """Cut the rows into even, sorted slices, and run the windows within a slice.
 

@@ -40,5 +40,5 @@ def find_hot_keys(
 
 
 def has_hot_key(key: Sequence[str]) -> Column:
-    """The condition for joining the hot keys. Structs with null fields are equal, so null counts."""
+    """The condition for joining the hot keys. Within a struct, a null key matches as well."""
     return F.struct(*key) == F.col("_hot_key")

@@ -38,10 +38,12 @@ def rejection_reason() -> Column:
 
 
 def is_deletion() -> Column:
+    """Whether an amendment withdraws its unit."""
     return F.col("change_type") == labels.DELETE
 
 
 def valid_amendments(amendments: DataFrame) -> DataFrame:
+    """The amendments that can be applied, repeats included."""
     return amendments.where(rejection_reason().isNull())
 
 
@@ -150,9 +152,8 @@ def version_units(tables: CrashTables) -> DataFrame:
         is_deletion().alias("deleted"),
         *(F.when(~is_deletion(), F.col(name)).alias(name) for name in COUNT_COLUMNS),
     )
-    amended = sequence_rows(
-        changes.distinct(), UNIT_KEY, PRECEDENCE, "deleted", find_hot_keys(amendments, UNIT_KEY)
-    ).select(
+    hot_keys = find_hot_keys(amendments, UNIT_KEY)
+    amended = sequence_rows(changes.distinct(), UNIT_KEY, PRECEDENCE, hot_keys).select(
         *UNIT_KEY,
         F.col("position").cast("int").alias("version"),
         "amendment_id",

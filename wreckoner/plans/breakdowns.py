@@ -8,8 +8,10 @@ from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import (
     age_band,
     any_row,
+    crash_month,
     damage_level,
     factors,
+    month_number,
     sum_or_zero,
     sum_where,
 )
@@ -75,12 +77,11 @@ def _first_in_cell() -> dict[int, Column]:
 
 def follow_monthly_casualties(tables: CrashTables) -> DataFrame:
     """Crashes, alcohol and deaths per state and month, and the crashes a year before."""
-    month_number = F.year("crash_month") * 12 + F.month("crash_month")
-    months = Window.partitionBy("veh_lic_state_id").orderBy(month_number)
+    months = Window.partitionBy("veh_lic_state_id").orderBy(month_number("crash_month"))
     records = tables.records(
         UNITS,
         "veh_lic_state_id",
-        F.trunc(F.to_date("crash_ts"), "month").alias("crash_month"),
+        crash_month().alias("crash_month"),
         "crash_id",
         C.involves_alcohol().alias("alcohol"),
         "death_cnt",
@@ -161,11 +162,11 @@ def compare_driver_ages(tables: CrashTables) -> DataFrame:
         C.has_licence_class().alias("licensed"),
         where=C.is_driver(),
     )
-    counts = (F.count_if(name).alias(name) for name in ("killed", "licensed", "alcohol", "speeding"))
+    flags = ("killed", "licensed", "alcohol", "speeding")
     return (
         join_splittable(drivers, offences, UNIT_KEY, "left")
         .groupBy("age_band", "prsn_gndr_id")
-        .agg(F.count("*").alias("drivers"), *counts)
+        .agg(F.count("*").alias("drivers"), *(F.count_if(name).alias(name) for name in flags))
     )
 
 

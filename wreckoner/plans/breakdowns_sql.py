@@ -115,7 +115,8 @@ FREQUENT_CIRCUMSTANCES = f"""
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS id, * FROM {sql.DISTINCT_UNITS}),
 items AS (
-    SELECT id, 'factor=' || factor AS item FROM (SELECT id, unnest({FACTORS}) AS factor FROM numbered)
+    SELECT id, 'factor=' || factor AS item
+    FROM (SELECT id, unnest({FACTORS}) AS factor FROM numbered)
     WHERE factor NOT IN ('NA', 'NONE', 'UNKNOWN')
     UNION ALL SELECT id, 'style=' || veh_body_styl_id FROM numbered
     WHERE veh_body_styl_id NOT IN ('NA', 'NONE', 'UNKNOWN')

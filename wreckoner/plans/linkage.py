@@ -33,8 +33,8 @@ def trace_vehicles(tables: CrashTables) -> DataFrame:
         crashes.withColumn("undated", F.isnull("crash_date")),
         key=["vin"],
         order=["undated", "crash_date", "crash_id"],
-        flag="hit_and_run",
         hot_keys=find_hot_keys(_sightings(tables), ["vin"]),
+        flag=F.col("hit_and_run"),
     )
     return history.select(
         *crashes.columns,

@@ -66,10 +66,11 @@ def _audit_keys(
     frames: Mapping[str, DataFrame], key: Sequence[str], partners: Mapping[str, str]
 ) -> DataFrame:
     """Check each table in ``partners`` against its partner. One shuffle counts all their keys."""
+    numbers = {name: F.lit(number) for number, name in enumerate(frames)}
     per_key = (
-        stack(rows.select(*key, F.lit(at).alias("_table")) for at, rows in enumerate(frames.values()))
+        stack(rows.select(*key, numbers[name].alias("_table")) for name, rows in frames.items())
         .groupBy(*key)
-        .agg(*(F.count_if(F.col("_table") == at).alias(name) for at, name in enumerate(frames)))
+        .agg(*(F.count_if(F.col("_table") == numbers[name]).alias(name) for name in frames))
     )
     null_key = C.any_column(key, F.isnull)
 
@@ -129,8 +130,9 @@ def _count_cell_kinds(tables: CrashTables, spec: TableSpec, first_column: int) -
         cell = column_named(name)
         letter = F.when(cell.isNull(), _CELL_KINDS["null_rows"])
         if data_type == "string":
+            is_padded = cell.startswith(" ") | cell.endswith(" ")
             letter = letter.when(cell.isin(*labels.PLACEHOLDERS), _CELL_KINDS["placeholder_rows"])
-            letter = letter.when(cell.startswith(" ") | cell.endswith(" "), _CELL_KINDS["padded_rows"])
+            letter = letter.when(is_padded, _CELL_KINDS["padded_rows"])
         return letter.otherwise("-")
 
     letters = F.concat(*(kind(*column) for column in tables[spec.name].dtypes))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wreckoner.config import ReportConfig, ReportOutputs
 from wreckoner.operators.joins import join_salted
 from wreckoner.operators.keyed import stack
+from wreckoner.plans.amendments import AmendedUnits
 from wreckoner.plans.analyses import ANALYSES, Analysis
 from wreckoner.schema import CHARGES, CRASH_KEY, DAMAGES, PERSONS, UNITS, TableSpec
 from wreckoner.session import map_concurrently
@@ -145,3 +146,19 @@ def report_by_year(
     with temporary_folder(spark) as folder:
         report = answer_by_year(with_crash_year(open_tables(spark, data_dir), folder))
         return publish(report, output_path, file_format, partition_by=["crash_year"])
+
+
+def report_after_amendments(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    file_format: str = "parquet",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Merge the amendments into the stored units, and write the ten answers as they now stand."""
+    tables = open_tables(spark, data_dir)
+    outputs = ReportOutputs.under(output_path or scratch_folder(spark), file_format)
+    with temporary_folder(spark) as folder:
+        units = AmendedUnits(spark, work_dir or folder).merge(tables)
+        amended = CrashTables(lambda name: units if name == UNITS.name else tables[name])
+        return write_report(amended, outputs)

@@ -1,6 +1,7 @@
 """The whole report in DuckDB SQL."""
 
 from wreckoner.plans import analyses_sql as sql
+from wreckoner.plans.amendments_sql import MERGE_UNIT_AMENDMENTS
 
 REPORT_ROWS = f"""
 SELECT analysis, place::INTEGER AS place, label::VARCHAR AS label, detail::VARCHAR AS detail,
@@ -47,3 +48,8 @@ FROM years, LATERAL (
     {REPORT_ROWS}
 ) AS report
 """
+
+REPORT_AFTER_AMENDMENTS = f"""
+WITH merged AS ({MERGE_UNIT_AMENDMENTS})
+FROM (WITH units AS (FROM merged) {REPORT_ROWS})
+"""

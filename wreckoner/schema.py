@@ -32,6 +32,12 @@ class TableSpec:
         """The columns on which the table is joined."""
         return tuple(name for name in UNIT_KEY if name in self.columns)
 
+    @property
+    def label_columns(self) -> list[str]:
+        """The text columns whose values come from a code list."""
+        texts = (name for name, data_type in self.columns.items() if data_type == "string")
+        return [name for name in texts if name.endswith(("_id", "_fl"))]
+
     @property
     def ddl(self) -> str:
         """The known columns as a Spark schema string."""

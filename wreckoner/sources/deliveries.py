@@ -8,7 +8,7 @@ Whatever depends on the header is worked out once per file, so that a line only
 and have its fields picked by position.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +33,29 @@ from wreckoner.sources.files import publish, write_table
 from wreckoner.sources.scratch import materialise, scratch_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
+_BYTE_ORDER_MARK = "\ufeff"
 _HEADER_COLUMN = "struct<name: string, position: int>"
 _EXTRA = "struct<name: string, value: string>"
 
 
+def gather_deliveries(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """One delivery per non-empty file at ``paths``, given by table name, with its ``file_path``.
+
+    A file becomes one value, so this suits many small files. For large ones, see
+    :mod:`wreckoner.sources.loading`.
+    """
+    file_path = F.col("_metadata.file_path")
+    return stack(
+        spark.read.text(path, wholetext=True).select(
+            F.xxhash64(file_path).alias("file_id"),
+            F.lit(name).alias("table_name"),
+            F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("csv_text"),
+            file_path,
+        )
+        for name, path in paths.items()
+    )
+
+
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per file: the required columns it lacks, its ragged lines and its unreadable numbers."""
     field_count, header_count = F.size("fields"), F.size("header")
@@ -73,7 +92,7 @@ def parse_deliveries(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
         return F.struct(column["name"], value).cast(_EXTRA)
 
     extras = F.filter(F.transform("unknown", extra), lambda cell: cell["value"].isNotNull())
-    values = [_parse(F.col(name), data_type).alias(name) for name, data_type in spec.columns.items()]
+    values = [_parse(name, data_type).alias(name) for name, data_type in spec.columns.items()]
     return (
         _lines(files, spec.columns)
         .where(_is_data_line() & (_unreadable(spec.key) == ""))
@@ -197,7 +216,8 @@ def _unreadable(integer_columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *faults)
 
 
-def _parse(text: Column, data_type: str) -> Column:
+def _parse(name: str, data_type: str) -> Column:
+    text = F.col(name)
     if data_type in INTEGER_TYPES:
         return parse_integer(text, data_type)
     return parse_timestamp(text) if data_type == "timestamp_ntz" else text

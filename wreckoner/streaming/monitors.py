@@ -22,7 +22,9 @@ from wreckoner.streaming.runner import StreamRun
 LATE_AFTER_HOURS = 720
 
 
-def flag_male_fatalities(tables: ArrivingTables, more_than: int = MALE_DEATH_THRESHOLD) -> DataFrame:
+def flag_male_fatalities(
+    tables: ArrivingTables, more_than: int = MALE_DEATH_THRESHOLD
+) -> DataFrame:
     """The crashes whose male deaths have passed ``more_than``."""
     return (
         tables.records(PERSONS, "crash_id", where=C.is_male() & C.was_killed())
