@@ -11,14 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so a text of any length is matched without backtracking.
-_QUOTED = r'"(?:[^"\\]++|\\"?)*+"(?=,|\z)'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}|[^,]*+)"
+_QUOTED_TEXT = r'(?:[^"\\]++|\\"?)*+'
+_OPENING_QUOTE = rf'"(?={_QUOTED_TEXT}"(?:,|\z))'
+_FIELD_AFTER_COMMA = rf',(?:{_OPENING_QUOTE})?+((?<="){_QUOTED_TEXT}|[^,]*+)'
 _THROUGH_FIRST_FILLED_LINE = r"\A(?: *+\r?\n)*+[^\n]*+\n?"
 
 
 def split_lines(text: Column | str) -> Column:
     """All lines of a text, without their endings."""
-    return F.split(text, r"\r?\n")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def leading_lines(text: Column | str) -> Column:
@@ -33,13 +34,12 @@ def is_filled(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields as they are written, quotes included."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """A line's fields with quoting removed. A stray quote stays in its field as it is."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    unescaped = F.replace(F.array_join(fields, "\n"), F.lit('\\"'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """A field with its quoting removed. An empty field, quoted or not, is null."""
-    is_quoted = field.startswith('"') & field.endswith('"')
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
+def field_at(fields: Column | str, position: Column | str) -> Column:
+    """The field at a position counted from 0; null if it is empty or the line has no such field."""
+    return F.nullif(F.get(fields, position), F.lit(""))

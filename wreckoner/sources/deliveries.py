@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions.csv_text import (
-    field_value,
+    field_at,
     is_filled,
     leading_lines,
     split_fields,
@@ -88,14 +88,14 @@ def parse_deliveries(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
     def extra(column: Column) -> Column:
-        value = field_value(F.get("fields", column["position"]))
-        return F.struct(column["name"], value).cast(_EXTRA)
+        return F.struct(column["name"], field_at("fields", column["position"])).cast(_EXTRA)
 
     extras = F.filter(F.transform("unknown", extra), lambda cell: cell["value"].isNotNull())
     values = [_parse(name, data_type).alias(name) for name, data_type in spec.columns.items()]
     return (
         _lines(files, spec.columns)
-        .where(_is_data_line() & (_unreadable(spec.key) == ""))
+        .withColumn("bad_keys", _once(_unreadable(spec.key)))
+        .where(_is_data_line() & (F.col("bad_keys") == ""))
         .select(*values, extras.alias("extras"))
     )
 
@@ -106,9 +106,14 @@ def quarantine_deliveries(deliveries: DataFrame) -> DataFrame:
     file_fault = F.when(~is_known, "unknown table").when(
         F.col("missing_columns") != "", F.concat(F.lit("missing "), "missing_columns")
     )
-    bad_keys = _by_table(lambda spec: _unreadable(spec.key))
-    lines = _lines(_open_files(deliveries).withColumn("file_fault", file_fault), UNIT_KEY)
-    is_loaded = F.isnull("file_fault")
+    # In a table that is keyed by crash alone, a unit number is just an unknown column.
+    is_keyed_by_unit = _by_table(lambda spec: F.lit(spec.key == UNIT_KEY))
+    lines = (
+        _lines(_open_files(deliveries).withColumn("file_fault", file_fault), UNIT_KEY)
+        .withColumn("unit_nbr", F.when(is_keyed_by_unit, F.col("unit_nbr")))
+        .withColumn("bad_keys", _once(_unreadable(UNIT_KEY)))
+    )
+    is_loaded, bad_keys = F.isnull("file_fault"), F.col("bad_keys")
     # Even an empty file has a first line, which stands for the whole of a skipped file.
     is_faulty = F.when(is_loaded, _is_data_line() & (bad_keys != ""))
     return lines.where(is_faulty.otherwise(F.col("line_nbr") == 1)).select(
@@ -153,10 +158,7 @@ def publish_delivered_table(
 
 def _open_files(deliveries: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, the ``header_line`` they stand on and what they lack."""
-    first_filled = F.element_at("leading_lines", -1)
-    header = F.transform(
-        split_fields(first_filled), lambda name: F.lower(F.coalesce(field_value(name), F.lit("")))
-    )
+    header = split_fields(F.lower(F.element_at("leading_lines", -1)))
     required = _by_table(lambda spec: F.lit(sorted(spec.required)).cast("array<string>"))
     return (
         _spread(deliveries)
@@ -187,7 +189,7 @@ def _lines(files: DataFrame, columns: Iterable[str]) -> DataFrame:
         .select("*", F.posexplode(split_lines("csv_text")).alias("line_index", "line"))
         .withColumn("line_nbr", F.col("line_index") + 1)
         .withColumn("fields", _once(split_fields(F.col("line"))))
-        .withColumns({name: field_value(F.get("fields", name)) for name in positions})
+        .withColumns({name: field_at("fields", name) for name in positions})
     )
 
 
