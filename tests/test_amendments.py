@@ -1,8 +1,10 @@
 """Amendments that come in instalments, repeatedly, or across a stop."""
 
+from datetime import datetime
+
 import pytest
 
-from tests.support import assert_matches_sql, read_rows, write_data_dir
+from tests.support import assert_matches_sql, assert_rows, read_rows, tables_of, write_data_dir
 from wreckoner.plans import amendments, amendments_sql
 from wreckoner.sources.stored_table import StoredTable
 
@@ -25,6 +27,16 @@ def test_overlapping_instalments_equal_one_run(spark, awkward_dir, tmp_path, job
     assert_matches_sql(result, awkward_dir, statement)
 
 
+def test_a_make_that_a_later_amendment_corrects_leaves_the_totals(spark, tmp_path):
+    unit = {"crash_id": 1, "unit_nbr": 1, "veh_make_id": "ALFA", "tot_injry_cnt": 2, "death_cnt": 0}
+    change = {**unit, "change_type": "UPSERT", "amended_ts": datetime(2022, 1, 1)}
+    store = amendments.AmendedUnits(spark, str(tmp_path))
+    for number, make in enumerate(["BTEA", "BETA"]):
+        changes = [{**change, "amendment_id": number, "veh_make_id": make}]
+        totals = store.refresh_make_totals(tables_of(spark, units=[unit], unit_amendments=changes))
+    assert_rows(totals, [("ALFA", 1, 0, 2, 0), ("BETA", 0, 1, 0, 2)])
+
+
 def test_a_stopped_merge_leaves_the_table_readable(spark, awkward_dir, tmp_path, monkeypatch):
     store, upsert = amendments.AmendedUnits(spark, str(tmp_path)), StoredTable.upsert
 

@@ -75,13 +75,18 @@ def test_csv_inputs_give_ten_answers_with_their_own_columns(spark, small_dir, co
 def test_a_failed_analysis_spares_the_others_and_a_rerun_completes(spark, small_dir, tmp_path):
     tables, outputs = open_tables(spark, small_dir), ReportOutputs.under(str(tmp_path), "json")
     broken = tables.damages.withColumn("damaged_property", F.raise_error("lost").cast("string"))
-    with pytest.raises(AnalysisError, match="analysis 9"):
-        write_report(
-            CrashTables(lambda name: broken if name == DAMAGES.name else tables[name]), outputs
-        )
-    finished = {marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")}
-    assert finished == {f"analysis_{number}" for number in ANALYSIS_NUMBERS if number != 9}
+
+    def finished_after_a_failure():
+        with pytest.raises(AnalysisError, match="analysis 9"):
+            write_report(
+                CrashTables(lambda name: broken if name == DAMAGES.name else tables[name]), outputs
+            )
+        return {marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")}
+
+    everything = {f"analysis_{number}" for number in ANALYSIS_NUMBERS}
+    assert finished_after_a_failure() == everything - {"analysis_9"}
     assert_matches_sql(write_report(tables, outputs), small_dir, REPORT_ROWS)
+    assert finished_after_a_failure() == everything
 
 
 def test_years_too_many_to_broadcast_give_the_same_reports(spark, awkward_dir):

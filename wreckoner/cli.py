@@ -34,6 +34,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wreckoner", description="Road-collision analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; may be given several times",
+    )
     commands = parser.add_subparsers(required=True)
 
     report = commands.add_parser("report", help="load CSV tables and write the ten answers")
@@ -66,15 +74,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _report(options: argparse.Namespace) -> None:
     config = ReportConfig.from_yaml(options.config)
     if options.only:
         config = config.only(options.only)
-    run_report(start_session(), config).show(SHOWN_ROWS, truncate=False)
+    run_report(start_session(dict(options.conf)), config).show(SHOWN_ROWS, truncate=False)
 
 
 def _load(options: argparse.Namespace) -> None:
-    config, spark = ReportConfig.from_yaml(options.config), start_session()
+    config, spark = ReportConfig.from_yaml(options.config), start_session(dict(options.conf))
     tables = load_tables(spark, config.inputs, config.csv_options)
     paths = {spec.name: table_path(options.data_dir, spec.name) for spec in RECORD_TABLES}
     map_concurrently(spark, lambda name: write_table(tables[name], paths[name], "parquet"), paths)
@@ -83,7 +98,7 @@ def _load(options: argparse.Namespace) -> None:
 
 def _gather(options: argparse.Namespace) -> None:
     config = ReportConfig.from_yaml(options.config)
-    deliveries = gather_deliveries(start_session(), config.inputs)
+    deliveries = gather_deliveries(start_session(dict(options.conf)), config.inputs)
     write_table(deliveries, table_path(options.data_dir, DELIVERIES.name), "parquet")
 
 
@@ -99,7 +114,7 @@ def _run(options: argparse.Namespace) -> None:
     writes_itself = "output_path" in accepted
     if writes_itself:
         arguments |= {"output_path": options.output, "file_format": options.format}
-    result = job(start_session(), options.data_dir, **arguments)
+    result = job(start_session(dict(options.conf)), options.data_dir, **arguments)
     if not options.output:
         result.show(SHOWN_ROWS)
     elif not writes_itself:

@@ -129,7 +129,9 @@ def _contributions(units: DataFrame, *, before: int, after: int) -> DataFrame:
 
 def _sum_per_make(contributions: DataFrame) -> DataFrame:
     totals = [sum_or_zero(name).alias(name) for name in _MAKE_TOTALS]
-    return contributions.groupBy("veh_make_id").agg(*totals)
+    # A make that only a superseded amendment named has no rows left on either side.
+    has_rows = F.col("rows_before") + F.col("rows_after") > 0
+    return contributions.groupBy("veh_make_id").agg(*totals).where(has_rows)
 
 
 def version_units(tables: CrashTables) -> DataFrame:

@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression costs more than most plans do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +25,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import any_row, report_delay, sum_or_zero
-from wreckoner.operators.joins import join_reduced
 from wreckoner.operators.ranking import with_place
 from wreckoner.plans.amendments import is_deletion, winning_amendments
 from wreckoner.plans.analyses import MALE_DEATH_THRESHOLD, casualties_per_make
@@ -43,7 +42,8 @@ def alert_hit_and_runs(tables: ArrivingTables, persons_on_file: DataFrame) -> Da
         .agg(F.min("drvr_lic_cls_id").alias("drvr_lic_cls_id"))
     )
     fled = tables.units.where(C.is_hit_and_run()).select(*UNIT_KEY, "vin").dropna()
-    return join_reduced(first_arrivals(fled, "*"), licensed, UNIT_KEY)
+    # Spark broadcasts a batch that is small, and then the drivers on file need no shuffle.
+    return first_arrivals(fled, "*").join(licensed, list(UNIT_KEY))
 
 
 def track_females(tables: ArrivingTables) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wreckoner.session import is_local
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.stored_table import StoredTable
 
@@ -84,9 +85,13 @@ class StreamRun:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend a starting query, which copies them, the state settings that the session leaves open."""
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has stores of its own, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
