@@ -26,6 +26,7 @@ from wreckoner.plans import (
     report,
     report_sql,
 )
+from wreckoner.session import map_concurrently
 from wreckoner.streaming import monitors, monitors_sql
 
 STATEMENTS = {
@@ -51,5 +52,8 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "statement"), CASES)
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_sql(spark, typical_dir, awkward_dir, empty_dir, job, statement):
+    def check(data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, statement)
+
+    map_concurrently(spark, check, [typical_dir, awkward_dir, empty_dir])

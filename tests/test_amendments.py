@@ -1,12 +1,14 @@
 """Amendments that come in instalments, repeatedly, or across a stop."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, read_rows, tables_of, write_data_dir
 from wreckoner.plans import amendments, amendments_sql
 from wreckoner.sources.stored_table import StoredTable
+from wreckoner.sources.tables import table_path
 
 JOBS = [
     pytest.param(
@@ -20,9 +22,12 @@ JOBS = [
 
 @pytest.mark.parametrize(("job", "statement"), JOBS)
 def test_overlapping_instalments_equal_one_run(spark, awkward_dir, tmp_path, job, statement):
+    """Only the first run is given the units."""
     units, changes = read_rows(awkward_dir, "units"), read_rows(awkward_dir, "unit_amendments")
     for number, instalment in enumerate([changes[:100], changes[80:], changes[:100]]):
         data_dir = write_data_dir(tmp_path / str(number), units=units, unit_amendments=instalment)
+        if number:
+            Path(table_path(data_dir, "units")).unlink()
         result = job(spark, data_dir, str(tmp_path / "work"))
     assert_matches_sql(result, awkward_dir, statement)
 

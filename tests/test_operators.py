@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import assert_rows, rows_of, settings
 from wreckoner.operators.components import with_component
 from wreckoner.operators.cooccurrence import repeated_meetings
-from wreckoner.operators.edits import one_edit_patterns
+from wreckoner.operators.edits import one_edit_patterns, one_replacement_patterns
 from wreckoner.operators.itemsets import frequent_itemsets
 from wreckoner.operators.keyed import first_per_key, groups_without, keys_in_both
 from wreckoner.operators.ranking import rank_band, top_k, with_shared_place
@@ -108,21 +108,28 @@ def test_components_are_whole_when_the_edges_take_many_tasks(spark, table, shape
     assert_rows(labelled, brute_force.components(range(1010), edges).items())
 
 
-@pytest.mark.parametrize("same_length", [False, True])
-def test_texts_share_a_pattern_exactly_if_one_edit_apart(table, same_length):
+def assert_patterns_pair_the_neighbours(patterns, texts):
+    groups = patterns.groupBy("gap", "rest").agg(F.sort_array(F.collect_list("text")).alias("all"))
+    shared = rows_of(groups.where(F.size("all") > 1).select("all"))
+    pairs = combinations(sorted(texts), 2)
+    expected = {pair for pair in pairs if brute_force.one_edit_apart(*pair)}
+    assert expected and {pair for (group,) in shared for pair in combinations(group, 2)} == expected
+
+
+def test_texts_share_a_pattern_exactly_if_one_edit_apart(table):
     texts = {"".join(letters) for size in range(1, 6) for letters in product("aÑ🚗", repeat=size)}
     story = "".join(random.Random(3).choices("abc ", k=20_000))
     for at in (0, 141, 142, 10_000, 19_999):
         texts |= {story, story[:at] + story[at + 1 :], story[:at] + "!" + story[at + 1 :]}
-    expected = {
-        (a, b)
-        for a, b in combinations(sorted(texts), 2)
-        if brute_force.one_edit_apart(a, b) and (len(a) == len(b) or not same_length)
-    }
-    patterns = one_edit_patterns(table("text", zip(texts)), "text", same_length=same_length)
-    groups = patterns.groupBy("gap", "rest").agg(F.sort_array(F.collect_list("text")).alias("all"))
-    shared = rows_of(groups.where(F.size("all") > 1).select("all"))
-    assert {pair for (group,) in shared for pair in combinations(group, 2)} == expected
+    assert_patterns_pair_the_neighbours(one_edit_patterns(table("text", zip(texts)), "text"), texts)
+
+
+@pytest.mark.parametrize("length", [2, 5, 8, 9])
+def test_codes_share_a_pattern_exactly_if_one_replacement_apart(table, length):
+    chance = random.Random(length)
+    codes = {"".join(chance.choices("aÑ🚗", k=length)) for _ in range(300)}
+    patterns = one_replacement_patterns(table("text", zip(codes)), "text", length)
+    assert_patterns_pair_the_neighbours(patterns, codes)
 
 
 def test_repeated_meetings_match_a_listing_of_all_pairs(table):

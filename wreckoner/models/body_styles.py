@@ -57,7 +57,7 @@ def predict_body_styles(tables: CrashTables, held_out_vins: str = HELD_OUT_VINS)
         .agg((family_share * FAMILY_VOTES).alias("votes"))
         .join(ballots.select("family", "model").distinct(), "family")
     )
-    by_model = (
+    by_model = materialise(
         stack([votes, family_votes])
         .groupBy("model", "style")
         .agg(F.sum("votes").alias("votes"))
@@ -66,7 +66,7 @@ def predict_body_styles(tables: CrashTables, held_out_vins: str = HELD_OUT_VINS)
     )
     overall = votes.groupBy("style").agg(F.sum("votes").alias("votes"))
     predicted = F.coalesce("style", overall.agg(commonest("style", "votes")).scalar())
-    return join_salted(vehicles, by_model, ["model"], "left").select(
+    return join_salted(vehicles, by_model, ["model"], "left", may_broadcast=True).select(
         "vin", "known_style", "held_out", predicted.alias("predicted_style")
     )
 

@@ -24,15 +24,19 @@ from wreckoner.sources.tables import CrashTables, open_tables
 FIRST_HELD_OUT_YEAR = 2023
 # Labels beyond this many, the rarest, get no weight of their own.
 MAX_TERMS = 500
+NOT_RECORDED = -1
 
 INPUTS = ("damage", "style", "make", "alcohol", "speed", "person", "airbag", "restraint")
 
 
 def describe_units(tables: CrashTables, first_held_out_year: int) -> DataFrame:
-    """One row per unit key with its outcome ``hurt``, ``held_out`` and the model's inputs."""
+    """One row per unit key with its outcome ``hurt``, ``held_out`` and the model's inputs.
+
+    Every input is an integer code, since Spark would have to sort the rows to aggregate text.
+    """
 
     def label(name: str) -> Column:
-        return F.upper(F.trim(name))
+        return F.when(F.isnotnull(name), F.hash(F.upper(F.trim(name))))
 
     units = tables.units.select(
         *UNIT_KEY,
@@ -42,8 +46,8 @@ def describe_units(tables: CrashTables, first_held_out_year: int) -> DataFrame:
         damage_level().alias("damage"),
         label("veh_body_styl_id").alias("style"),
         label("veh_make_id").alias("make"),
-        C.involves_alcohol().alias("alcohol"),
-        C.involves_speed().alias("speed"),
+        C.involves_alcohol().cast("int").alias("alcohol"),
+        C.involves_speed().cast("int").alias("speed"),
     )
     persons = tables.persons.select(
         *UNIT_KEY,
@@ -63,7 +67,8 @@ def describe_units(tables: CrashTables, first_held_out_year: int) -> DataFrame:
         )
         .where("is_unit")
         .drop("is_unit")
-        .fillna(False)
+        .fillna({"held_out": False, "alcohol": 0, "speed": 0})
+        .fillna(NOT_RECORDED)
     )
 
 
@@ -72,7 +77,7 @@ def fit_risk(training: DataFrame) -> Column:
 
     With no units there is nothing to learn from, and every risk is one half.
     """
-    terms = F.array(*(F.concat(F.lit(f"{name}="), _as_text(name)) for name in INPUTS))
+    terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in INPUTS))
     mixes = materialise(training.groupBy(*INPUTS, "hurt").count()).select(
         terms.alias("terms"), F.col("hurt").cast("double").alias("label"), "count"
     )
@@ -85,12 +90,12 @@ def fit_risk(training: DataFrame) -> Column:
 
     weights = {name: {} for name in INPUTS}
     for term, weight in zip(encoder.vocabulary, model.coefficients.toArray().tolist()):
-        name, _, value = term.partition("=")
-        weights[name][value] = weight
+        name, code = term.split("=")
+        weights[name][int(code)] = weight
     log_odds = F.lit(model.intercept)
-    for name, by_value in weights.items():
-        lookup = F.create_map(*map(F.lit, chain(*by_value.items()))).cast("map<string, double>")
-        log_odds += F.zeroifnull(F.try_element_at(lookup, _as_text(name)))
+    for name, by_code in weights.items():
+        lookup = F.create_map(*map(F.lit, chain(*by_code.items()))).cast("map<int, double>")
+        log_odds += F.zeroifnull(F.try_element_at(lookup, name))
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -103,11 +108,6 @@ def score_injury_risk(
     return units.select(*UNIT_KEY, "hurt", "held_out", risk.alias("risk"))
 
 
-def _as_text(name: str) -> Column:
-    """An input as text. A missing value is a label like any other."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
-
-
 def injury_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every unit by its chance of casualties, holding out the units of 2023 and later."""
     return score_injury_risk(open_tables(spark, data_dir))

@@ -89,8 +89,9 @@ def _fit_by_newton(contests: DataFrame, size: int) -> np.ndarray:
 def _fit_by_gradient(contests: DataFrame, size: int) -> np.ndarray:
     """Fit a logistic model whose features are 1 for the winner and -1 for the loser."""
 
-    @F.udf(VectorUDT())
-    def features(winner: int, loser: int | None):
+    # Spark has no function that builds a sparse vector. This runs once per pair of makes.
+    @F.udf(VectorUDT(), useArrow=True)
+    def features(winner, loser):
         return Vectors.sparse(size, {winner: 1.0} if loser is None else {winner: 1.0, loser: -1.0})
 
     against_fixed = contests.sparkSession.range(size).select(

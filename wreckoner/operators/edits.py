@@ -1,39 +1,58 @@
-"""Finding texts that are one edit apart, without comparing pairs of them."""
+"""Finding texts that are one edit apart, without comparing pairs of them.
 
-from pyspark.sql import DataFrame
+Different, non-empty texts are expanded into patterns: a ``gap`` position and the ``rest`` of the
+text. Texts share a pattern exactly if one edit turns one into the other. A pattern thus has at most
+one text per letter of the alphabet and one more, and grouping by it is never skewed.
+
+Most texts have no neighbour, so their positions are first divided into a few parts. A part is
+expanded only if another text is the same outside it. That test uses hashes, and can pass too many
+parts but never too few.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators.joins import keep_matching
 
 
-def one_edit_patterns(texts: DataFrame, column: str, *, same_length: bool = False) -> DataFrame:
-    """Expand different, non-empty texts into patterns: a ``gap`` position and the ``rest``.
-
-    A text fits a pattern if it is the rest with one character in the gap or, unless
-    ``same_length`` is set, with none. Two texts share a pattern exactly if one replacement,
-    insertion or deletion turns one into the other. So a pattern has at most one text per letter
-    of the alphabet and one more, and grouping by it is never skewed.
+def one_edit_patterns(texts: DataFrame, column: str) -> DataFrame:
+    """Patterns for a replacement, insertion or deletion, in texts of any length.
 
-    Spelling out all patterns of a text would cost the square of its length. Each text is first
-    cut into about sqrt(length) blocks, and only blocks outside of which it agrees with another
-    text are expanded. That test uses hashes, so it can pass too many blocks but never too few.
+    A text fits a pattern if it is the rest with one character or none in the gap. The parts are
+    about sqrt(length) runs of positions, since all patterns would cost the square of the length.
     """
     text, width, start = F.col(column), F.col("_width"), F.col("_start")
-    length = F.length(text)
-    widths = F.array(length) if same_length else F.array(length, length + 1)
-    block_size = F.ceil(F.sqrt(width)).cast("int")
-    end = F.least(start + block_size, width)
-    outside = F.xxhash64(width, F.left(text, start), F.right(text, width - end))
-    blocks = (
-        texts.withColumn("_width", F.explode(widths))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), width - 1, block_size)))
-        .withColumn("_outside", outside)
+    run_length = F.ceil(F.sqrt(width)).cast("int")
+    end = F.least(start + run_length, width)
+    parts = (
+        texts.withColumn("_width", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), width - 1, run_length)))
+        .withColumn("_outside", F.xxhash64(width, F.left(text, start), F.right(text, width - end)))
     )
-    shared = blocks.groupBy("_outside").count().where(F.col("count") > 1)
+    patterns = _expand_shared(parts, text, width, F.sequence(start + 1, end))
+    return patterns.select(*texts.columns, "gap", "rest")
+
+
+def one_replacement_patterns(codes: DataFrame, column: str, length: int) -> DataFrame:
+    """Patterns for a replacement, in codes that all have the same ``length`` of two or more.
+
+    The parts are the odd and the even positions. Either half tells most codes apart, even if
+    they begin alike.
+    """
+    code, width = F.col(column), F.lit(length)
+    letters = [F.substring(code, position + 1, 1) for position in range(length)]
+    outsides = F.array(F.xxhash64(F.lit(0), *letters[1::2]), F.xxhash64(F.lit(1), *letters[::2]))
+    parts = codes.select("*", F.posexplode(outsides).alias("_start", "_outside"))
+    patterns = _expand_shared(parts, code, width, F.sequence(F.col("_start") + 1, width, F.lit(2)))
+    return patterns.select(*codes.columns, "gap", "rest")
+
+
+def _expand_shared(parts: DataFrame, text: Column, width: Column, positions: Column) -> DataFrame:
+    """A pattern for each of the ``positions`` of the parts whose ``_outside`` occurs twice."""
+    shared = parts.groupBy("_outside").count().where(F.col("count") > 1)
     gap = F.col("gap")
-    rest = F.concat(F.left(text, gap - 1), F.right(text, width - gap))
     return (
-        keep_matching(blocks, shared, ["_outside"], may_broadcast=True)
-        .withColumn("gap", F.explode(F.sequence(start + 1, end)))
-        .select(*texts.columns, gap, rest.alias("rest"))
+        keep_matching(parts, shared, ["_outside"], may_broadcast=True)
+        .withColumn("gap", F.explode(positions))
+        .withColumn("rest", F.concat(F.left(text, gap - 1), F.right(text, width - gap)))
     )

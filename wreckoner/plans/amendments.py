@@ -24,6 +24,7 @@ from wreckoner.sources.tables import CrashTables, open_tables
 
 PRECEDENCE = ("amended_ts", "amendment_id")
 
+_ORIGINALS = "crash_id bigint, unit_nbr int, veh_make_id string, casualties bigint"
 _MAKE_TOTALS = ("rows_before", "rows_after", "casualties_before", "casualties_after")
 
 
@@ -74,6 +75,7 @@ class AmendedUnits:
         with_reason = f"{AMENDMENTS.ddl}, reason string"
         self._spark = spark
         self.units = stored("units", UNITS.ddl, UNIT_KEY)
+        self.originals = stored("originals", _ORIGINALS)
         self.make_totals = stored("make_totals", totals)
         self.ledger = stored("ledger", AMENDMENTS.ddl, UNIT_KEY)
         self.quarantine = stored("quarantine", with_reason, ("amendment_id",))
@@ -84,7 +86,7 @@ class AmendedUnits:
             self._spark,
             lambda: self._record(tables.amendments),
             lambda: self.quarantine.upsert(rejected_amendments(tables.amendments)),
-            lambda: self.units.start(tables.distinct.units),
+            lambda: self._start_units(tables),
         )
         winners = keep_matching(self.ledger.read(), tables.amendments, UNIT_KEY)
         self.units.upsert(winners, is_deletion())
@@ -96,18 +98,14 @@ class AmendedUnits:
         The ``before`` columns stay those of the original units. The ``after`` columns are these
         less the original rows of amended keys, plus the rows that replaced them.
         """
-        originals = tables.records(UNITS, "veh_make_id", *COUNT_COLUMNS)
-        first_totals = _sum_per_make(_contributions(originals, before=1, after=1))
         run_concurrently(
-            self._spark,
-            lambda: self._record(tables.amendments),
-            lambda: self.make_totals.start(first_totals),
+            self._spark, lambda: self._record(tables.amendments), lambda: self._start_totals(tables)
         )
-        winners = self.ledger.read()
+        winners = self.ledger.read().withColumn("casualties", casualties())
         unamended = self.make_totals.read().withColumns(
             {"rows_after": F.col("rows_before"), "casualties_after": F.col("casualties_before")}
         )
-        replaced = keep_matching(tables.units, winners, UNIT_KEY, may_broadcast=True).distinct()
+        replaced = keep_matching(self.originals.read(), winners, UNIT_KEY, may_broadcast=True)
         moves = [
             _contributions(replaced, before=0, after=-1),
             _contributions(winners.where(~is_deletion()), before=0, after=1),
@@ -115,6 +113,18 @@ class AmendedUnits:
         self.make_totals.replace(_sum_per_make(stack([unamended, *moves])))
         return self.make_totals.read()
 
+    def _start_totals(self, tables: CrashTables) -> None:
+        """Store what each original record adds, and the sums. Later runs need no units."""
+        if not self.make_totals.exists():
+            added = casualties().alias("casualties")
+            self.originals.replace(tables.records(UNITS, *UNIT_KEY, "veh_make_id", added))
+            contributions = _contributions(self.originals.read(), before=1, after=1)
+            self.make_totals.replace(_sum_per_make(contributions))
+
+    def _start_units(self, tables: CrashTables) -> None:
+        if not self.units.exists():
+            self.units.replace(tables.distinct.units)
+
     def _record(self, amendments: DataFrame) -> None:
         """Let the amendments challenge the ledger's winners of the keys that they name."""
         title_holders = keep_matching(self.ledger.read(), amendments, UNIT_KEY)
@@ -123,7 +133,8 @@ class AmendedUnits:
 
 def _contributions(units: DataFrame, *, before: int, after: int) -> DataFrame:
     """What each unit row adds to its make's totals, given its weight before and after."""
-    amounts = (F.lit(before), F.lit(after), casualties() * before, casualties() * after)
+    added = F.col("casualties")
+    amounts = (F.lit(before), F.lit(after), added * before, added * after)
     return units.select("veh_make_id", *amounts).toDF("veh_make_id", *_MAKE_TOTALS)
 
 

@@ -11,7 +11,7 @@ from wreckoner.functions.measures import any_row, commonest
 from wreckoner.functions.text import normalised
 from wreckoner.operators.components import with_component
 from wreckoner.operators.cooccurrence import repeated_meetings
-from wreckoner.operators.edits import one_edit_patterns
+from wreckoner.operators.edits import one_edit_patterns, one_replacement_patterns
 from wreckoner.operators.joins import join_salted, join_splittable
 from wreckoner.operators.sequences import sequence_rows
 from wreckoner.operators.skew import find_hot_keys
@@ -66,7 +66,7 @@ def find_vin_typos(tables: CrashTables) -> DataFrame:
     )
     # At most 36 VINs, one per letter and digit, fit a pattern, and any two of them are a result.
     return (
-        one_edit_patterns(vehicles, "vin", same_length=True)
+        one_replacement_patterns(vehicles, "vin", C.VIN_LENGTH)
         .groupBy("gap", "rest")
         .agg(F.collect_list(F.struct("vin", "crashes")).alias("alike"))
         .where(F.size("alike") > 1)

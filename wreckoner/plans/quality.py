@@ -23,9 +23,9 @@ def find_key_conflicts(tables: CrashTables) -> DataFrame:
     """The unit keys that have differing rows in a table, and the columns in which they differ."""
 
     def name_if_differing(name: str) -> Column:
-        # In a struct, null is a value like any other.
-        value = F.struct(column_named(name))
-        return F.when(F.min(value) != F.max(value), name.lower())
+        value = column_named(name)
+        partly_null = F.count(value).between(1, F.count("*") - 1)
+        return F.when(partly_null | (F.min(value) != F.max(value)), name.lower())
 
     def conflicts(spec: TableSpec) -> DataFrame:
         rows = tables[spec.name]

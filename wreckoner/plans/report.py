@@ -159,6 +159,9 @@ def report_after_amendments(
     tables = open_tables(spark, data_dir)
     outputs = ReportOutputs.under(output_path or scratch_folder(spark), file_format)
     with temporary_folder(spark) as folder:
-        units = AmendedUnits(spark, work_dir or folder).merge(tables)
+        store = AmendedUnits(spark, work_dir or folder)
+        store.merge(tables)
+        store.units.compact()
+        units = store.units.read()
         amended = CrashTables(lambda name: units if name == UNITS.name else tables[name])
         return write_report(amended, outputs)

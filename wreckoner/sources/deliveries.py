@@ -175,7 +175,8 @@ def _spread(deliveries: DataFrame) -> DataFrame:
     Spark cannot split a Parquet row group, and one of them can hold gigabytes of text.
     """
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if len(deliveries.inputFiles()) >= cores:
+    # The public inputFiles() would fetch the names one by one.
+    if len(deliveries._jdf.inputFiles()) >= cores:
         return deliveries
     return deliveries.repartition(cores, "file_id")
 

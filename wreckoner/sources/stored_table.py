@@ -46,11 +46,6 @@ class StoredTable:
         new_rows = latest.select("_latest.*").where(~F.col("_deleted")).select(*self.schema.names)
         return rows.join(changes, same_key, "left_anti").unionByName(new_rows)
 
-    def start(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table, unless it exists already."""
-        if not self.exists():
-            self.replace(rows)
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(*self.schema.names), self._next_number(), _SNAPSHOT)
@@ -69,6 +64,11 @@ class StoredTable:
         marks = [F.lit(number).cast("long").alias("_set"), deleted.alias("_deleted")]
         self._write(rows.select(*self.schema.names, *marks), number, _CHANGES)
         if len(live_folders) >= self.max_change_sets:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the change sets into a new snapshot, which spares every later reader a join."""
+        if len(self._live_folders()) > 1:
             self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import any_row, report_delay, sum_or_zero
+from wreckoner.operators.keyed import stack
 from wreckoner.operators.ranking import with_place
 from wreckoner.plans.amendments import is_deletion, winning_amendments
 from wreckoner.plans.analyses import MALE_DEATH_THRESHOLD, casualties_per_make
@@ -47,10 +48,14 @@ def alert_hit_and_runs(tables: ArrivingTables, persons_on_file: DataFrame) -> Da
 
 
 def track_females(tables: ArrivingTables) -> DataFrame:
-    """Each crash's person rows so far, and whether one of them was a female's."""
-    female = C.is_female().alias("female")
+    """Whether each crash has had a female's row so far and, if not, its number of person rows."""
+    # A female's row withdraws its crash however often it repeats, and need not be remembered.
+    is_female = F.coalesce(C.is_female(), F.lit(False))
+    columns = ("crash_id", is_female.alias("female"))
+    others = tables.records(PERSONS, *columns, where=~is_female)
     return (
-        tables.records(PERSONS, "crash_id", female, where=F.isnotnull("crash_id"))
+        stack([others, tables.persons.where(is_female).select(*columns)])
+        .dropna(subset="crash_id")
         .groupBy("crash_id")
         .agg(F.count("*").alias("person_rows"), any_row("female").alias("female_involved"))
     )

@@ -7,6 +7,7 @@ state is never dropped, and it is kept on disk in RocksDB rather than on the hea
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that share a session must take turns in borrowing these settings.
+_STARTING = Lock()
 
 
 class StreamRun:
@@ -74,7 +77,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=self._poll_every)
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_settings(self._spark):
+        with _STARTING, _state_settings(self._spark):
             query = writer.option("checkpointLocation", self._progress_path).start()
         try:
             query.awaitTermination()
