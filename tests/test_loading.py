@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 from wreckoner.schema import DAMAGES, PERSONS, RECORD_TABLES
 from wreckoner.sources.loading import InputError, load_tables
 
@@ -67,6 +67,16 @@ def test_swapped_columns_are_noticed_although_their_values_would_fit(load_folder
     assert_rows(load_folder(files), [(1, "2"), (4, "3")])
 
 
+def test_a_swapped_file_is_loaded_even_if_a_later_part_of_it_is_read_first(spark, load_folder):
+    """Only a file's first part has the header. To the others, the keys just seem unreadable."""
+    files = {
+        "a.csv": "crash_id,damaged_property\n" + "1,GATE\n" * 3000,
+        "b.csv": "damaged_property,crash_id\n" + "TREE,2\n" * 3000,
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "6000"}):
+        assert_rows(load_folder(files), [(1, "GATE"), (2, "TREE")])
+
+
 def test_a_column_missing_from_any_one_file_is_named(load_folder):
     files = {"a.csv": "crash_id,damaged_property\n1,GATE\n2,TREE\n", "b.csv": "crash_id\n3\n"}
     with pytest.raises(InputError, match="damages lacks required columns: damaged_property"):

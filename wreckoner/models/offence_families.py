@@ -79,7 +79,10 @@ def _runs(wording: str) -> Column:
 
 
 def _related(prototypes: DataFrame) -> DataFrame:
-    """The pairs of prototypes in which the second has more than half of the first one's words."""
+    """The pairs of prototypes in which the second has more than half of the first one's words.
+
+    There are at most ``one_in`` prototypes, so this join does not grow with the charges.
+    """
     words = prototypes.select(
         "prototype",
         F.size(_words("prototype")).alias("words"),
@@ -95,7 +98,10 @@ def _related(prototypes: DataFrame) -> DataFrame:
 
 
 def _nearest(wordings: DataFrame, prototypes: DataFrame) -> DataFrame:
-    """Each wording's ``family``: that of the nearest prototype, by the cosine of their runs."""
+    """Each wording's ``family``: that of the nearest prototype, by the cosine of their runs.
+
+    The runs of the few prototypes are broadcast, so that no common run draws all wordings to it.
+    """
     index = prototypes.select(
         F.xxhash64("prototype").alias("prototype"),
         F.xxhash64("component").alias("family"),

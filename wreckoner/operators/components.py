@@ -15,6 +15,8 @@ from wreckoner.operators.joins import join_salted
 from wreckoner.sources.scratch import materialise
 
 EDGES_PER_TASK = 250_000
+# Once every core has a task, tasks grow by up to this factor before more are added.
+MAX_TASK_GROWTH = 16
 
 # The task function travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +43,9 @@ def _components(edges: DataFrame, edges_per_task: int, depth: int = 0) -> DataFr
     the same way. A chain shrinks by a fixed factor each time, whatever its length.
     """
     edges = materialise(edges.where(F.col("a") != F.col("b")).distinct())
-    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    shares = max(1, math.ceil(edges.count() / edges_per_task))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(shares, cores), math.ceil(shares / MAX_TASK_GROWTH))
     # Sorting by a pseudo-random end keeps neighbouring edges together, yet can cut through a hub.
     ends = [F.xxhash64(F.lit(depth), end) for end in ("a", "b")]
     local = edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends)).mapInArrow(

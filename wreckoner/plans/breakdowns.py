@@ -218,7 +218,7 @@ def rank_offences_per_state(tables: CrashTables, k: int = 5) -> DataFrame:
 def rank_damaged_property(tables: CrashTables) -> DataFrame:
     """The items in the free-text damage lists, by the number of crashes that damaged each."""
     listed = F.split(normalised("damaged_property"), " ?, ?")
-    items = (
+    items = materialise(
         tables.damages.dropna(subset="crash_id")
         .select("crash_id", F.explode(listed).alias("item"))
         .where(~F.col("item").isin("", labels.NONE, labels.NA))

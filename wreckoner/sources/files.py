@@ -67,7 +67,7 @@ def write_table(
     an empty text from null, and cannot hold a row whose only column is null.
     """
     writer = rows.write.format(file_format).mode("overwrite").options(**_TEXT_OPTIONS)
-    writer.save(path, partitionBy=list(partition_by) or None)
+    writer.save(path, partitionBy=list(partition_by) or None, partitionOverwriteMode="static")
 
 
 def read_table(

@@ -96,14 +96,18 @@ class CsvInput:
         """Store every different row once, with its number of copies.
 
         The files are first read as if they shared a header, as they nearly always do. Only if
-        one proves to differ is a pass spent on finding all the headers.
+        one seems to differ is a pass spent on finding all the headers. An unreadable key is such
+        a sign too, as the later parts of a large file are read without a look at its header.
         """
         try:
             return _store_counted(self._of_one_layout, folder)
         except Exception as error:
-            if _HEADER_MISMATCH not in str(error):
+            bad_key = isinstance(error, InputError)
+            if not bad_key and _HEADER_MISMATCH not in str(error):
+                raise
+            layouts = _group_by_header(self._spark, self._path)
+            if bad_key and len(layouts) == 1:
                 raise
-        layouts = _group_by_header(self._spark, self._path)
         logger.info("table %s comes in %d layouts", self._spec.name, len(layouts))
         return _store_counted(stack(map(self._read, layouts)), folder)
 

@@ -43,7 +43,7 @@ def alert_hit_and_runs(tables: ArrivingTables, persons_on_file: DataFrame) -> Da
         .agg(F.min("drvr_lic_cls_id").alias("drvr_lic_cls_id"))
     )
     fled = tables.units.where(C.is_hit_and_run()).select(*UNIT_KEY, "vin").dropna()
-    # Spark broadcasts a batch that is small, and then the drivers on file need no shuffle.
+    # Spark broadcasts a batch that is small, and then the persons on file need no shuffle.
     return first_arrivals(fled, "*").join(licensed, list(UNIT_KEY))
 
 
