@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import (
@@ -15,6 +16,7 @@ from wreckoner.plans.report import report_from_raw_files
 from wreckoner.plans.report_sql import REPORT_ROWS
 from wreckoner.schema import DAMAGES, DELIVERIES, RECORD_TABLES, TABLES, UNITS
 from wreckoner.sources import deliveries
+from wreckoner.sources.tables import open_tables
 
 KEYS = {"crash_id": "bigint", "unit_nbr": "int"}
 COUNTS = {"tot_injry_cnt": "int", "death_cnt": "int"}
@@ -84,6 +86,12 @@ def test_unit_files_become_one_typed_table(spark, data_dir):
     assert_rows(units, (row.values() for row in expected))
 
 
+def test_deliveries_stored_in_one_file_are_parsed_by_several_tasks(spark, typical_dir):
+    parsed = deliveries.parse_deliveries(open_tables(spark, typical_dir).deliveries, UNITS)
+    tasks = parsed.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_loading_again_adds_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(deliveries.load_raw_units(spark, awkward_dir, str(tmp_path)))
     assert_rows(deliveries.load_raw_units(spark, awkward_dir, str(tmp_path)), first)

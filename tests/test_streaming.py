@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, read_rows, rows_of
 from wreckoner.catalogue import entry_points
-from wreckoner.schema import TABLES
+from wreckoner.schema import TABLES, UNITS
 from wreckoner.streaming import monitors, monitors_sql
+from wreckoner.streaming.arrivals import ArrivingTables
 from wreckoner.streaming.runner import STATE_SETTINGS
 
 STREAMED_TABLES = ("units", "primary_person", "charges", "unit_amendments")
@@ -85,6 +86,18 @@ def test_rows_that_barely_differ_are_not_repeats(feed):
     assert len(rows_of(feed.run(monitors.stream_load_units))) == len(units)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, feed):
+    feed.deliver("units", [{"crash_id": max(number % 300, 200)} for number in range(30_000)])
+    writer = ArrivingTables(spark, str(feed.data_dir)).records(UNITS, "crash_id").writeStream
+    query = writer.trigger(availableNow=True).start(
+        format="noop", checkpointLocation=str(feed.work_dir)
+    )
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsUpdated == 100
+    assert state.customMetrics["numDroppedDuplicateRows"] < 1000
+
+
 def test_a_missing_input_is_an_error_rather_than_an_empty_stream(feed):
     with pytest.raises(AnalysisException, match="units.parquet"):
         feed.run(monitors.stream_load_units)

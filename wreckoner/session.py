@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A report generates about 300 classes. With the default of 100, a rerun compiles them all anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression costs more than most plans do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
