@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 
 from wreckoner.llm.bpe_vocabulary import Vocabulary
 from wreckoner.llm.byte_bpe import Tokenizer
+from wreckoner.llm.context_mixing import mixing_score, train_mixing_model
+from wreckoner.llm.decontamination import flag_contaminated, split_answers
 from wreckoner.llm.jaccard_join import jaccard_components
 from wreckoner.llm.language_id import identify_languages, read_pieces, train_languages
 from wreckoner.llm.line_dedup import dedup_lines
+from wreckoner.llm.quality_rules import judge_quality
+from wreckoner.llm.sharding import assign_shards, shared_line_links
+from wreckoner.llm.substring_dedup import remove_repeated_spans
+from wreckoner.llm.tasks import KEY, key_columns
+from wreckoner.llm.toxicity import score_toxicity, train_toxicity
+from wreckoner.llm.unigram import unigram_scores
 from wreckoner.sources.tables import table_path
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -38,6 +46,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it contains items of the benchmark, and which."""
+    items = split_answers(read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(read_table(spark, data_dir), items)
+
+
 def document_languages(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +62,13 @@ def document_languages(
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all runs of 35 words that occur twice, with a digest of each document's other words."""
+    cut = remove_repeated_spans(read_table(spark, data_dir), min_words=35)
+    words = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -62,11 +83,58 @@ def token_round_trips(
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it against the others of its language and source."""
+    return judge_quality(read_table(spark, data_dir)).drop("n_lines", "n_letters", "n_capitals")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into eight shards of even bytes, keeping copies and near copies together.
+
+    ``law`` names what is evened out. ``grown_shard`` is null, as adding a shard would deal anew.
+    """
+    docs = read_table(spark, data_dir)
+    return assign_shards(docs, shared_line_links(docs), n_shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context mixing and by word counts, learned from six sevenths."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 7)
+    mixed = mixing_score(train_mixing_model(docs.where(~held_out)), "text").alias("mixed")
+    scored = docs.select("doc_id", *key_columns(), mixed).join(unigram_scores(docs, ~held_out), KEY)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "mixed.score",
+        "mixed.bits_per_byte",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     return jaccard_components(read_table(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from four fifths and their labels."""
+    docs, held_out = read_table(spark, data_dir), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, train_toxicity(docs.where(~held_out), labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within three edits of an earlier line."""
     return dedup_lines(read_table(spark, data_dir))
