@@ -86,7 +86,8 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of ``docs`` into which no item has leaked."""
-    return annotate(docs, find_leaks(docs, items, rule).select(*KEY), "left_anti").select("row.*")
+    leaks = find_leaks(docs, items, rule).select(*KEY)
+    return annotate(docs, leaks, "left_anti", may_broadcast=True).select("row.*")
 
 
 def find_leaks(

@@ -35,7 +35,7 @@ from wreckoner.llm.ragged import (
     true_runs_within,
 )
 from wreckoner.llm.suffix_automaton import SuffixAutomaton
-from wreckoner.llm.tasks import KEY, annotate, block_udf, keyed_texts, map_blocks, share, store
+from wreckoner.llm.tasks import KEY, annotate, block_udf, fetch_texts, keyed_texts, map_blocks, share, store
 from wreckoner.llm.words import Spans, sliding_hashes, split_words, window_starts
 from wreckoner.operators.joins import join_splittable
 from wreckoner.sources.scratch import temporary_folder
@@ -114,7 +114,7 @@ def _candidate_passages(docs: DataFrame, min_words: int, crowded_passages: int,
             folder,
         )
     passages = map_blocks(
-        keyed_texts(docs).join(wanted, KEY),
+        fetch_texts(docs, wanted),
         partial(_read_passages, min_words=min_words),
         "_doc bigint, _version int, anchor bigint, crowded boolean, start int, size int, text string",
     )

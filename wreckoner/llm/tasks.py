@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.llm.ragged import slices, to_lists
+from wreckoner.operators.joins import join_reduced
 from wreckoner.sources.scratch import materialise
 
 # A task works on this much text at a time, or on one text that is longer.
@@ -17,6 +18,7 @@ BLOCK_BYTES = 2 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CELLS_PER_ROW = 4096
+BITMAP_BITS = 1 << 25
 
 # A document's id, and a hash of its text that tells apart rows with a repeated or missing id.
 KEY = ["_doc", "_version"]
@@ -34,15 +36,31 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), "text")
 
 
-def annotate(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``facts`` by ``KEY``. The documents' own columns are packed in ``row``, safe from clashes."""
-    return docs.select(F.struct("*").alias("row"), *key_columns()).join(facts, KEY, how)
+def annotate(
+    docs: DataFrame, facts: DataFrame, how: str = "left", *, may_broadcast: bool = False
+) -> DataFrame:
+    """Join ``facts`` by ``KEY``. The documents' columns are packed in ``row``, safe from clashes."""
+    rows = docs.select(F.struct("*").alias("row"), *key_columns())
+    return join_reduced(rows, facts, KEY, how, may_broadcast=may_broadcast)
+
+
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give the stored rows that are ``wanted`` the ``text`` of their ``KEY``.
+
+    A bitmap of fixed size is broadcast first, and keeps most other texts out of the shuffle.
+    """
+    place = F.pmod(F.xxhash64(*KEY), F.lit(BITMAP_BITS))
+    word, bit = F.shiftright(place, 6).alias("_word"), (place % 64).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word).agg(F.bit_or(mark).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return join_reduced(keyed_texts(docs).join(F.broadcast(bitmap), marked, "left_semi"), wanted, KEY)
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks by the size of their ``text``."""
+def blocks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks ``by`` the size of one column."""
     for batch in batches:
-        for part in slices(_sizes(batch["text"]), BLOCK_BYTES):
+        for part in slices(_sizes(batch[by]), BLOCK_BYTES):
             yield batch[part]
 
 
