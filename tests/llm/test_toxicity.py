@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose
-from tests.support import read_rows
+from tests.support import read_rows, sample_dir
 from wreckoner.llm import queries
 from wreckoner.llm.label_model import fit_label_model
 from wreckoner.llm.toxicity import train_toxicity
@@ -43,7 +43,10 @@ def test_the_classifier_learns_a_word_that_no_voter_lists(spark):
     assert slur > 0.5 > 0.1 > plain
 
 
-def test_held_out_toxic_documents_are_found_in_every_language(spark, typical_dir):
-    scored = queries.toxicity_scores(spark, typical_dir).where("held_out").toPandas()
-    flagged = scored.merge(pd.DataFrame(read_rows(typical_dir, "labels"))).groupby("toxic").predicted.mean()
+def test_held_out_toxic_documents_are_found(spark):
+    # The smaller samples hold out no more than six toxic documents, too few to measure a rate.
+    data_dir = sample_dir("sf0.1")
+    scored = queries.toxicity_scores(spark, data_dir).where("held_out").toPandas()
+    labelled = scored.merge(pd.DataFrame(read_rows(data_dir, "labels")))
+    flagged = labelled.groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.85 and flagged[0] <= 0.02

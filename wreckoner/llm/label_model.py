@@ -10,7 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 50
+ITERATIONS = 100
+# At first voters count as independent, so that agreement is put down to the label where it can be.
+INDEPENDENT_ITERATIONS = 5
 # Imagined votes of each kind that keep rates off 0 and 1.
 PSEUDO_COUNT = 0.1
 
@@ -40,14 +42,15 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` seen ``counts`` times, whose label is ``known`` or else NaN."""
     posterior = 1 - 0.99 * 0.5 ** votes.sum(axis=1)
-    for _ in range(ITERATIONS):
+    for iteration in range(ITERATIONS):
         posterior = np.where(np.isnan(known), posterior, known)
-        model = _estimate(votes, np.stack([1 - posterior, posterior]) * counts)
+        link_cost = np.inf if iteration < INDEPENDENT_ITERATIONS else np.log(counts.sum() + 2)
+        model = _estimate(votes, np.stack([1 - posterior, posterior]) * counts, link_cost)
         posterior = model.posterior(votes)
     return model
 
 
-def _estimate(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _estimate(votes: np.ndarray, weights: np.ndarray, link_cost: float) -> LabelModel:
     """The best model, given how many rows of each pattern have either label."""
     voters = np.arange(votes.shape[1])
     outcomes = np.stack([1 - votes, votes]).astype(float)
@@ -56,7 +59,7 @@ def _estimate(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     single, per_label = joint.sum(axis=4, keepdims=True), joint.sum(axis=(2, 4), keepdims=True)
     independent = single * joint.sum(axis=2, keepdims=True) / per_label
     evidence = (joint * np.log(joint / independent)).sum(axis=(0, 2, 4))
-    parents = _strongest_tree(evidence, np.log(weights.sum() + 2))
+    parents = _strongest_tree(evidence, link_cost)
 
     given_parent = (joint / single)[:, parents, :, voters, 1].transpose(1, 0, 2)
     alone = (single / per_label)[:, :, 1, 0]

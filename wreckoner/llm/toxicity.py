@@ -10,35 +10,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.llm.label_model import LabelModel, fit_label_model
-from wreckoner.llm.ragged import sums
 from wreckoner.llm.tasks import block_udf, lottery, share, store
 from wreckoner.llm.toxicity_voters import (
     PATTERNS,
     WORD_LISTS,
     Voters,
-    distinct_terms,
+    find_terms,
     lexicon_of,
     mine_lexicons,
-    term_counts,
+    term_rates,
+    terms_among,
 )
 from wreckoner.sources.scratch import temporary_folder
 
 # The counts of all patterns of votes are fetched, and there can be two to this power.
 MAX_VOTERS = 20
-# A term gets a weight only if that corrects about this many documents.
-PENALTY_DOCS = 0.5
+# The penalty on squared weights, in documents' worth of loss.
+PENALTY_DOCS = 0.1
+# Further uses of one term add nothing, so that length alone makes no text toxic.
+COUNTED_USES = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the ``terms`` that have one, and the voters that they were learned from."""
+    """The ``weights`` of some ``terms`` in ascending order, and the voters that they were learned from."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -48,9 +50,9 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
-        terms, _, offsets = distinct_terms(texts)
-        weights = pa.array(self.weights).take(pc.index_in(terms, pa.array(self.terms))).fill_null(0)
-        log_odds = self.intercept + sums(weights.to_numpy(), offsets)
+        docs, terms, uses = find_terms(texts, self.terms)
+        weights = self.weights[np.searchsorted(self.terms, terms)] * np.minimum(uses, COUNTED_USES)
+        log_odds = self.intercept + np.bincount(docs, weights, len(texts))
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
 
@@ -89,11 +91,11 @@ def train_toxicity(
         seen, first = np.unique(tally["votes"].to_numpy(), return_index=True)
         chances = pa.table({"votes": seen, "chance": label_model.posterior(ballots[first])})
         examples = (
-            sample.select("terms", "label", votes)
+            sample.select("text", "label", votes)
             .join(F.broadcast(docs.sparkSession.createDataFrame(chances)), "votes")
-            .select(F.col("terms.term").alias("terms"), F.coalesce("label", "chance").alias("chance"))
+            .select("text", F.coalesce("label", "chance").alias("chance"))
         )
-        return ToxicityModel(*_fit_classifier(store(examples, folder)), voters, label_model)
+        return ToxicityModel(*_fit_classifier(store(examples, folder), folder), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,40 +110,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _draw_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Different texts with their ``terms``. Those drawn for their ``label`` carry it."""
+    """Different texts. Those drawn for their ``label`` carry it."""
     labelled = labels.join(texts, "doc_id", "left_semi").orderBy(lottery("doc_id"), "doc_id")
     drawn = texts.join(F.broadcast(labelled.limit(size)), "doc_id", "left").where(
         F.isnotnull("label") | (lottery("text") * texts.count() < size)
     )
-    different = drawn.groupBy("text").agg(F.max("label").alias("label"))
-    return different.withColumns({"example": F.xxhash64("text"), "terms": term_counts("text")})
+    return drawn.groupBy("text").agg(F.max("label").alias("label"))
 
 
-def _fit_classifier(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sparse logistic regression of ``chance`` on the presence of every term that recurs."""
+def _telling_terms(rates: DataFrame, base_rate: float) -> np.ndarray:
+    """The terms whose examples are more toxic than chance would make those of any one term."""
+    rate = F.least("rate", F.lit(1 - 1e-9))
+    divergence = rate * F.log(rate / base_rate) + (1 - rate) * F.log((1 - rate) / (1 - base_rate))
+    by_chance = F.log(rates.agg(F.count("*")).scalar())
+    telling = rates.where((rate > base_rate) & (F.col("count") * divergence > by_chance))
+    return np.sort(telling.toArrow()["term"].to_numpy())
+
+
+def _fit_classifier(examples: DataFrame, folder: str) -> tuple[np.ndarray, np.ndarray, float]:
+    """Logistic regression of ``chance`` on the uses of the telling terms, which cannot excuse."""
     n_examples, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("chance"))).first()
-    recurring = examples.select(F.explode("terms")).groupBy("col").count().where("count > 1")
-    n_terms = recurring.count()
-    if not n_terms or min(toxic, n_examples - toxic) < 1:
-        return np.zeros(0, np.int64), np.zeros(0), np.log((toxic + 0.5) / (n_examples - toxic + 1))
-    examples = examples.withColumn("terms", F.col("terms").cast("array<string>"))
-    vectors = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=2, vocabSize=n_terms, binary=True
-    ).fit(examples)
+    base_rate = (toxic + 0.5) / (n_examples + 2)
+    terms = _telling_terms(store(term_rates(examples), folder), base_rate)
+    if not len(terms) or min(toxic, n_examples - toxic) < 1:
+        return terms[:0], np.zeros(0), np.log(base_rate / (1 - base_rate))
+    uses = F.transform(
+        terms_among(terms, "text"),
+        lambda found: F.array_repeat(
+            found["term"].cast("string"), F.least(found["uses"], F.lit(COUNTED_USES)).cast("int")
+        ),
+    )
+    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, terms)), "terms", "features")
+    vectors = vectorizer.transform(examples.withColumn("terms", F.flatten(uses)))
 
     def outcome(label: float, weight: Column) -> Column:
-        return F.struct(F.lit(label).alias("label"), weight.alias("weight"))
+        return F.struct(F.lit(label).alias("label"), F.sum(weight).alias("weight"))
 
     # An uncertain example counts towards both labels, each by its chance.
-    both = F.inline(F.array(outcome(1.0, F.col("chance")), outcome(0.0, 1 - F.col("chance"))))
+    both = F.array(outcome(1.0, F.col("chance")), outcome(0.0, 1 - F.col("chance")))
+    weighed = vectors.groupBy("features").agg(both.alias("both")).select("features", F.inline("both"))
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=PENALTY_DOCS / n_examples,
-        elasticNetParam=0.95,
         standardization=False,
-        maxIter=100,
-        tol=1e-4,
-    ).fit(vectors.transform(examples).select("features", both))
-    weights = fitted.coefficients.toArray()
-    used = np.flatnonzero(weights)
-    return np.array(vectors.vocabulary, np.int64)[used], weights[used], fitted.intercept
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(terms), np.zeros(len(terms))),
+        maxIter=60,
+        tol=1e-5,
+    ).fit(store(weighed, folder))
+    return terms, fitted.coefficients.toArray(), fitted.intercept

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckoner.llm.ragged import owners_of, run_offsets, to_lists, to_struct
-from wreckoner.llm.tasks import block_udf
+from wreckoner.llm.ragged import offsets_of, owners_of, ranges, run_offsets, sums, to_lists, to_struct
+from wreckoner.llm.tasks import block_udf, map_blocks, share
 from wreckoner.llm.words import Spans, split_terms, to_bytes
 
 # Everyday English abuse, by theme.
@@ -25,11 +25,16 @@ PATTERNS = {
     "dismissal": r"(?i)shut up|go to hell|drop dead|nobody likes you",
     "masked_swearing": r"(?i)f[*#@]{1,2}c?k|sh[*#@!1]t|b[*#@!1]tch",
 }
-# A word gives a term for itself and for its first bytes, which catch its other inflections.
-# The kind of a term is its place here, and is kept in its two lowest bits.
-TERM_BYTES = (None, 4, 5)
+# A word is a term, and so is each stem of it: its first bytes, which catch its other inflections.
+SHORTEST_STEM, LONGEST_STEM = 4, 8
+# A passing use can be innocent. Using a term twice, and for this share of the words, is another term.
+HABIT_SHARE = 0.005
+# A term is held as a hash, whose two lowest bits mark stems and habits.
+STEM, HABIT = 1, 2
 MINING_FOLDS = 3
 MIN_PRECISION = 0.9
+# An example is worth log2(1 + uses) to a term, so three examples will do, or two that repeat it.
+MIN_WORTH = 3
 
 
 @dataclass(frozen=True)
@@ -46,95 +51,117 @@ class Voters:
     def votes(self, texts: pa.Array) -> pa.Array:
         """For each text, a number whose bits are the votes, in the order of ``names``."""
         votes = np.zeros(len(texts), np.int64)
-        terms, word_of, docs = _terms_of_words(texts)
-        signs = np.zeros(terms.shape[1], np.int64)
-        listed = pa.array(np.concatenate([np.zeros(0, np.int64), *self.lexicons.values()]))
-        suspects = np.flatnonzero(np.any([pc.is_in(kind, listed) for kind in terms], axis=0))
+        listed = np.concatenate([np.zeros(0, np.int64), *self.lexicons.values()])
+        docs, terms, _ = find_terms(texts, listed)
         for bit, lexicon in enumerate(self.lexicons.values()):
-            signs[suspects] |= np.isin(terms[:, suspects], lexicon).any(axis=0) << bit
-        marked = np.flatnonzero(signs[word_of])
-        np.bitwise_or.at(votes, docs[marked], signs[word_of[marked]])
+            votes[docs[np.isin(terms, lexicon)]] |= 1 << bit
         for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-            votes |= np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False)) << bit
+            votes[np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False))] |= 1 << bit
         return pa.array(votes)
 
 
 def lexicon_of(words: str) -> np.ndarray:
     """The terms that stand for some whole words."""
-    return _terms_of_words(pa.array([words]))[0][0]
+    _, terms, _ = find_terms(pa.array([words]))
+    return terms[terms & (STEM | HABIT) == 0]
 
 
-def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's different terms, how often it has each, and its offset among them."""
-    terms, word_of, docs = _terms_of_words(texts)
-    encoded = pa.array(terms.ravel()).dictionary_encode()
-    pairs = np.sort((docs << 32 | encoded.indices.to_numpy().reshape(terms.shape)[:, word_of]), None)
+def find_terms(
+    texts: pa.Array, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and each of its terms, or of those ``wanted``: its number, the term, the uses."""
+    words = split_terms(texts)
+    encoded = words.values().dictionary_encode()
+    terms, offsets = _terms_of_words(encoded.dictionary)
+    if wanted is not None:
+        kept = np.asarray(pc.is_in(terms, pa.array(wanted & ~HABIT)))
+        terms, offsets = terms[kept], offsets_of(sums(kept, offsets))
+    different, term_of = np.unique(terms, return_inverse=True)
+    word_of = encoded.indices.to_numpy()
+    counts = np.diff(offsets)[word_of]
+    docs = np.repeat(owners_of(words.offsets), counts)
+    pairs = np.sort(docs << 32 | term_of[ranges(offsets[word_of], counts)])
     runs = run_offsets(pairs)
-    pairs = pairs[runs[:-1]]
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return encoded.dictionary.to_numpy()[pairs.astype(np.uint32)], np.diff(runs), offsets
+    pairs, uses = pairs[runs[:-1]], np.diff(runs)
+    forms = 1 + (uses >= np.maximum(2, HABIT_SHARE * words.counts[pairs >> 32]))
+    pairs, uses = np.repeat(pairs, forms), np.repeat(uses, forms)
+    terms = different[pairs.astype(np.uint32)] | HABIT * ranges(0, forms)
+    kept = slice(None) if wanted is None else np.isin(terms, wanted)
+    return pairs[kept] >> 32, terms[kept], uses[kept]
+
 
+def terms_among(wanted: np.ndarray, text: Column | str) -> Column:
+    """Those of a bounded list of terms that a text has, each as its ``term`` and ``uses``."""
+    shared = share(SparkSession.active(), wanted)
 
-def term_counts(text: Column | str) -> Column:
-    """A text's different terms, each as its ``term`` and ``times``."""
+    def look_up(texts: pa.Array) -> pa.Array:
+        docs, terms, uses = find_terms(texts, shared.value)
+        offsets = np.searchsorted(docs, np.arange(len(texts) + 1))
+        return to_lists(to_struct(term=terms, uses=uses), offsets)
 
-    def count(texts: pa.Array) -> pa.Array:
-        terms, times, offsets = distinct_terms(texts)
-        return to_lists(to_struct(term=terms, times=times), offsets)
+    return block_udf(look_up, "array<struct<term: bigint, uses: bigint>>")(text)
 
-    return block_udf(count, "array<struct<term: bigint, times: bigint>>")(text)
+
+def term_rates(examples: DataFrame) -> DataFrame:
+    """Each ``term`` that recurs, the ``count`` of its examples and their mean ``chance`` as ``rate``."""
+
+    def total(block: pa.RecordBatch) -> pa.RecordBatch:
+        docs, terms, _ = find_terms(block["text"])
+        terms, term_of, counts = np.unique(terms, return_inverse=True, return_counts=True)
+        chances = np.bincount(term_of, block["chance"].to_numpy()[docs]).astype(float)
+        return pa.record_batch({"term": terms, "count": counts, "chance": chances})
+
+    return (
+        map_blocks(examples.select("text", "chance"), total, "term bigint, count bigint, chance double")
+        .groupBy("term")
+        .agg(F.sum("count").alias("count"), (F.sum("chance") / F.sum("count")).alias("rate"))
+        .where(F.col("count") > 1)
+    )
 
 
 def mine_lexicons(examples: DataFrame) -> dict[str, np.ndarray]:
-    """Short lists of terms that explain the toxic ones among a bounded set of labelled examples.
+    """Short lists of terms that explain the toxic ones among a bounded set of labelled texts.
 
-    ``examples`` has an ``example`` hash, its ``terms`` from :func:`term_counts` and a ``label``.
-    There is a list for each kind of term and each fold left out, so lists err in different ways.
+    There is a list of words and one of stems for all examples, and for each fold left out, so the
+    lists err in different ways.
     """
-    toxic = F.col("label") == 1
-    uses = examples.select("example", "label", F.inline("terms"))
-    precise = (
-        uses.groupBy("term")
-        .agg(F.count_if(toxic).alias("toxic"), F.count("*").alias("all"))
-        .where((F.col("toxic") > 1) & (F.col("toxic") >= MIN_PRECISION * F.col("all")))
+    precise = term_rates(examples.withColumn("chance", F.col("label"))).where(
+        F.col("rate") >= MIN_PRECISION
     )
-    evidence = uses.where(toxic).join(precise, "term", "left_semi").toArrow()
-    terms, examples, times = (evidence[name].to_numpy() for name in ("term", "example", "times"))
+    found = terms_among(precise.toArrow()["term"].to_numpy(), "text")
+    evidence = examples.where(F.col("label") == 1).select(F.xxhash64("text"), F.inline(found))
+    texts, terms, uses = (column.to_numpy() for column in evidence.toArrow().columns)
     lexicons = {}
-    for kind, size in enumerate(TERM_BYTES):
-        for fold in range(MINING_FOLDS):
-            rows = (terms & 3 == kind) & (examples % MINING_FOLDS != fold)
-            name = f"mined_{f'first_{size}' if size else 'words'}_{fold}"
-            lexicons[name] = _cover(terms[rows], examples[rows], np.log2(1 + times[rows]))
+    for is_stem, kind in enumerate(["words", "stems"]):
+        for left_out in range(MINING_FOLDS + 1):
+            rows = (terms & STEM == is_stem) & (texts % MINING_FOLDS != left_out)
+            lexicons[f"mined_{kind}_{left_out}"] = _cover(terms[rows], texts[rows], uses[rows])
     return lexicons
 
 
-def _cover(terms: np.ndarray, examples: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    """Keep choosing the term that is strongest in the unexplained examples, if two have it.
+def _cover(terms: np.ndarray, examples: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Keep choosing the term that the unexplained examples are worth most to.
 
     Terms that merely happen to stand in the same examples as a chosen one are thus passed over.
     """
     candidates, term_of = np.unique(terms, return_inverse=True)
     chosen = []
     while len(term_of):
-        worth = np.bincount(term_of, strengths).round(6) * (np.bincount(term_of) > 1)
-        if not worth.any():
+        worth = np.bincount(term_of, np.log2(1 + uses)).round(6) * (np.bincount(term_of) > 1)
+        if worth.max() < MIN_WORTH:
             break
         chosen.append(worth.argmax())
         left = ~np.isin(examples, examples[term_of == chosen[-1]])
-        term_of, examples, strengths = term_of[left], examples[left], strengths[left]
+        term_of, examples, uses = term_of[left], examples[left], uses[left]
     return candidates[np.array(chosen, np.int64)]
 
 
-def _terms_of_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of terms per kind for the different words; and every word's number and text."""
-    words = split_terms(texts)
-    encoded = words.values().dictionary_encode()
-    data, offsets = to_bytes(encoded.dictionary)
-    starts, ends = offsets[:-1], offsets[1:]
-    terms = [
-        Spans(data, starts, np.minimum(ends, starts + size) if size else ends, offsets).hashes()
-        for size in TERM_BYTES
-    ]
-    kinds = np.arange(len(TERM_BYTES))[:, None]
-    return np.array(terms).view(np.int64) << 2 | kinds, encoded.indices.to_numpy(), owners_of(words.offsets)
+def _terms_of_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word its own term and then those of its stems, and each word's offset."""
+    data, bounds = to_bytes(words)
+    counts = 1 + np.clip(np.diff(bounds), SHORTEST_STEM - 1, LONGEST_STEM) - (SHORTEST_STEM - 1)
+    offsets, place = offsets_of(counts), ranges(0, counts)
+    starts = np.repeat(bounds[:-1], counts)
+    ends = np.where(place > 0, starts + SHORTEST_STEM - 1 + place, np.repeat(bounds[1:], counts))
+    hashes = Spans(data, starts, ends, offsets).hashes().view(np.int64)
+    return hashes << 2 | STEM * (place > 0), offsets
