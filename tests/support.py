@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.schema import TABLES, TableSpec
@@ -49,7 +50,10 @@ def local_session() -> SparkSession:
 
 
 def sample_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the samples {scale}", pytrace=False)
+    return os.path.join(folder, scale)
 
 
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:

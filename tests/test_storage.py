@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from wreckoner.operators.components import with_component
 from wreckoner.schema import CRASH_KEY, DAMAGES
 from wreckoner.sources.scratch import materialise, shared_root, temporary_folder
 from wreckoner.sources.stored_table import StoredTable
@@ -46,6 +48,25 @@ def test_many_change_sets_are_folded_into_a_snapshot(table, damages):
     assert len(in_use) == 2 and len(obsolete) == 4 and not in_use & obsolete
 
 
+@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
+def test_a_long_run_keeps_few_folders_and_spares_those_of_earlier_runs(table, damages, write):
+    replace(table).replace(damages((1, "earlier run")))
+    for number in range(14):
+        write(table, damages((1, f"version {number}")))
+        folders = sorted(path.name for path in Path(table.path).iterdir())
+        assert folders[0] == "000000001-snapshot" and len(folders) <= 2 * table.max_change_sets + 2
+    assert_rows(table.read(), [(1, "version 13")])
+
+
+def test_finding_components_leaves_only_their_labels_behind(spark):
+    root = Path(urlparse(shared_root(spark)).path)
+    before = set(root.glob("*/rows-*"))
+    chain = spark.range(400).select("id", F.col("id") + 1)
+    labelled = with_component(spark.range(401), "id", chain, edges_per_task=150)
+    assert len(set(root.glob("*/rows-*")) - before) == 1
+    assert_rows(labelled.select("component").distinct(), [(0,)])
+
+
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
 def test_a_write_that_stops_halfway_is_not_seen(table, damages, write):
     table.replace(damages((1, "before")))

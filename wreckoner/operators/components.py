@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators.joins import join_salted
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.scratch import materialise, temporary_folder
 
 EDGES_PER_TASK = 250_000
 # Once every core has a task, tasks grow by up to this factor before more are added.
@@ -23,46 +23,53 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_component(
-    nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    nodes: DataFrame,
+    node: str,
+    edges: DataFrame,
+    edges_per_task: int = EDGES_PER_TASK,
+    folder: str | None = None,
 ) -> DataFrame:
     """Add ``component`` to one row per ``node``: the smallest node that it can reach.
 
-    ``edges`` has two columns of the nodes' type. A node without edges is its own component.
+    ``edges`` has two columns of the nodes' type. A node without edges is its own component. Of all
+    the tables made on the way, only the final labels are kept, under ``folder``.
     """
-    components = _components(edges.toDF("a", "b"), edges_per_task).withColumnRenamed("node", node)
-    return nodes.join(components, node, "left").withColumn(
+    components = _components(edges.toDF("a", "b"), edges_per_task, folder)
+    return nodes.join(components.withColumnRenamed("node", node), node, "left").withColumn(
         "component", F.coalesce("component", node)
     )
 
 
-def _components(edges: DataFrame, edges_per_task: int, depth: int = 0) -> DataFrame:
+def _components(
+    edges: DataFrame, edges_per_task: int, folder: str | None, depth: int = 0
+) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge.
 
     Each task merges a bounded share of the edges into local components. A node that occurs in
     several tasks links their components, and those links are a smaller graph that is solved in
     the same way. A chain shrinks by a fixed factor each time, whatever its length.
     """
-    edges = materialise(edges.where(F.col("a") != F.col("b")).distinct())
-    shares = max(1, math.ceil(edges.count() / edges_per_task))
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(shares, cores), math.ceil(shares / MAX_TASK_GROWTH))
-    # Sorting by a pseudo-random end keeps neighbouring edges together, yet can cut through a hub.
-    ends = [F.xxhash64(F.lit(depth), end) for end in ("a", "b")]
-    local = edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends)).mapInArrow(
-        _merge_edges, edges.toDF("node", "component").schema
-    )
-    if tasks == 1:
-        return materialise(local)
-    # A node has at most one local component per task.
-    merged = materialise(local.groupBy("node").agg(F.collect_set("component").alias("locals")))
-    links = merged.select(F.array_min("locals").alias("a"), F.explode("locals").alias("b"))
-    parents = merged.select("node", F.array_min("locals").alias("parent"))
-    of_parents = _components(links, edges_per_task, depth + 1).withColumnRenamed("node", "parent")
-    return materialise(
-        join_salted(parents, of_parents, ["parent"], "left").select(
-            "node", F.coalesce("component", "parent").alias("component")
+    with temporary_folder(edges.sparkSession) as level:
+        edges = materialise(edges.where(F.col("a") != F.col("b")).distinct(), level)
+        shares = max(1, math.ceil(edges.count() / edges_per_task))
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(shares, cores), math.ceil(shares / MAX_TASK_GROWTH))
+        # Sorting by a pseudo-random end keeps neighbouring edges together, yet can cut a hub.
+        ends = [F.xxhash64(F.lit(depth), end) for end in ("a", "b")]
+        local = edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends)).mapInArrow(
+            _merge_edges, edges.toDF("node", "component").schema
         )
-    )
+        if tasks == 1:
+            return materialise(local, folder)
+        # A node has at most one local component per task.
+        merged = local.groupBy("node").agg(F.collect_set("component").alias("locals"))
+        merged = materialise(merged, level)
+        links = merged.select(F.array_min("locals").alias("a"), F.explode("locals").alias("b"))
+        parents = merged.select("node", F.array_min("locals").alias("parent"))
+        of_parents = _components(links, edges_per_task, level, depth + 1)
+        joined = join_salted(parents, of_parents.toDF("parent", "component"), ["parent"], "left")
+        component = F.coalesce("component", "parent").alias("component")
+        return materialise(joined.select("node", component), folder)
 
 
 def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

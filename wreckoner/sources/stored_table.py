@@ -7,7 +7,7 @@ table is its latest snapshot with the later changes applied. It allows one write
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +21,25 @@ _CHANGES = "changes"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``. After ``max_change_sets`` upserts it is rewritten as a snapshot."""
+    """The table at ``path``. After ``max_change_sets`` upserts it is rewritten as a snapshot.
+
+    A folder that this object wrote is removed once two later snapshots stand, which gives readers
+    the life of one snapshot to finish. What an earlier run wrote is never removed.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
     max_change_sets: int = 50
+    _own_folders: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write to the table has been completed."""
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not disturb the result."""
+        """The table as it is now. The result stays readable until the next snapshot but one."""
         folders = [f"{self.path}/{name}" for name in self._live_folders()]
         rows = self.spark.read.schema(self.schema).parquet(*folders[:1])
         if len(folders) < 2:
@@ -48,7 +53,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        outlived = set(self.obsolete_folders()).intersection(self._own_folders)
         self._write(rows.select(*self.schema.names), self._next_number(), _SNAPSHOT)
+        for folder in outlived:
+            file_system, location = hadoop_path(self.spark, folder)
+            file_system.delete(location, True)
+            self._own_folders.remove(folder)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Let each row, one per key, replace all stored rows of its key. Null keys are equal.
@@ -78,7 +88,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:09d}-{kind}")
+        folder = f"{self.path}/{number:09d}-{kind}"
+        writer.parquet(folder)
+        self._own_folders.append(folder)
 
     def _next_number(self) -> int:
         return int(next(self._newest_first(), "0").partition("-")[0]) + 1
