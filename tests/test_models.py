@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, read_rows, rows_of, run_sql, tables_of
+from tests.support import assert_rows, read_rows, rows_of, run_sql, sample_dir, tables_of, write_data_dir
 from wreckoner.labels import UNKNOWN_BODY_STYLES
 from wreckoner.models import (
     anomalies,
@@ -89,24 +89,35 @@ def contests_in(data_dir):
                 yield winner, loser
 
 
-def test_ratings_solve_the_bradley_terry_equations(spark, data_dir):
-    contests = list(contests_in(data_dir))
+def assert_ratings_solve_the_bradley_terry_equations(spark, data_dir):
+    contests_of = defaultdict(list)
+    for contest in contests_in(data_dir):
+        for make in contest:
+            contests_of[make].append(contest)
     makes = protection.make_protection_ratings(spark, data_dir).collect()
     ratings = {make.veh_make_id: make.rating for make in makes}
-    assert ratings.keys() == {make for contest in contests for make in contest}
+    assert ratings.keys() == contests_of.keys()
     for make, played, wins, rating in makes:
-        own = [contest for contest in contests if make in contest]
+        own = contests_of[make]
         assert (played, wins) == (len(own), sum(winner == make for winner, _ in own))
         expected = sum(rating / (ratings[winner] + ratings[loser]) for winner, loser in own)
         assert wins + 1 == pytest.approx(expected + 2 * rating / (rating + 1), rel=1e-10)
 
 
-def test_the_distributed_fit_gives_the_same_ratings(spark, typical_dir):
-    def ratings(**options):
-        rated = protection.rate_makes(open_tables(spark, typical_dir), **options)
-        return dict(rows_of(rated.select("veh_make_id", "rating")))
+def test_ratings_solve_their_equations(spark, data_dir):
+    assert_ratings_solve_the_bradley_terry_equations(spark, data_dir)
 
-    assert ratings(max_newton_makes=5) == pytest.approx(ratings(), rel=1e-4)
+
+def test_ratings_of_very_many_makes_solve_them_as_closely(spark, tmp_path):
+    chance = random.Random(1)
+    contests = [sorted([n % 1500, int(1500 * chance.random() ** 3)]) for n in range(6000)]
+    contests += [chance.sample(range(1500), 2) for _ in range(6000)]
+    units = [
+        {"crash_id": crash_id, "veh_make_id": f"MAKE {make}", "tot_injry_cnt": hurt, "death_cnt": 0}
+        for crash_id, contest in enumerate(contests)
+        for hurt, make in enumerate(contest)
+    ]
+    assert_ratings_solve_the_bradley_terry_equations(spark, write_data_dir(tmp_path, units=units))
 
 
 # Injury risk
@@ -152,6 +163,16 @@ def test_risk_is_blind_to_held_out_outcomes_and_to_barred_columns(spark, awkward
     assert later_keys and risks(units, persons) == pytest.approx(original, abs=1e-6)
 
 
+def test_even_the_rarest_of_many_makes_moves_the_risk(spark):
+    units = [
+        {"crash_id": make, "unit_nbr": n, "veh_make_id": f"MAKE {make}", "death_cnt": make % 2}
+        for make in range(700)
+        for n in range(50 - make // 35)
+    ]
+    risks = injury_risk.score_injury_risk(tables_of(spark, units=units)).toPandas()
+    assert risks.risk[risks.hurt].min() > 0.7 and risks.risk[~risks.hurt].max() < 0.3
+
+
 def test_risk_is_zero_if_nobody_was_ever_hurt(spark):
     tables = tables_of(spark, units=[{"crash_id": 1, "unit_nbr": 1}])
     assert_rows(injury_risk.score_injury_risk(tables), [(1, 1, False, False, 0.0)])
@@ -268,6 +289,16 @@ def test_the_nowcast_foretells_the_reports_that_came_later(spark, typical_dir):
     assert foretold == pytest.approx(months.later_units.sum(), rel=0.25)
 
 
+@pytest.mark.parametrize("reported", [datetime(2023, 6, 1), datetime(2032, 6, 2)])
+def test_one_far_future_row_leaves_the_nowcast_as_it_was(spark, typical_dir, reported):
+    units = read_rows(typical_dir, "units")
+    misdated = {"crash_ts": datetime(2032, 6, 1), "report_ts": reported}
+    assert_rows(
+        nowcast.nowcast_units(tables_of(spark, units=[*units, misdated])),
+        nowcast.nowcast_units(tables_of(spark, units=units)).collect(),
+    )
+
+
 # Offence families
 
 
@@ -309,6 +340,26 @@ def test_the_speeding_family_is_complete_and_pure(spark, typical_dir):
     assert np.average(meant[found], weights=charges.charge_rows[found]) > 0.95
 
 
+def test_stray_rare_bracketed_and_empty_charges_land_where_they_belong(spark):
+    # Charges made up for the test, with the number of rows of each.
+    planted = {
+        "HANDHELD PHONE IN USE IN 30 ZONE": 60,
+        "PARKED ON WET ROAD": 40,
+        "HORN MISUSE": 10,
+        "SEE NOTE (SPEEDING)": 3,
+    }
+    charges = read_rows(sample_dir("sf0.1"), "charges")
+    charges += [{"crash_id": -n, "charge": text} for text, rows in planted.items() for n in range(rows)]
+    families = offence_families.find_offence_families(tables_of(spark, charges=charges))
+    found = {row.spelling: (row.topic, row.speeding) for row in families.collect()}
+    assert found["HANDHELD PHONE IN USE IN 30 ZONE"] == ("HANDHELD PHONE IN USE", False)
+    assert found["PARKED ON WET ROAD"] == ("PARKED ON WET ROAD", False)
+    assert found["HORN MISUSE"] == ("HORN MISUSE", False)
+    assert found["SEE NOTE (SPEEDING)"] == found["TOO FAST FOR BEND"] == (found["SPEEDING"][0], True)
+    assert found["NONE"] == found["PENDING"] == (None, False)
+    assert 25 <= len(set(found.values())) <= 40
+
+
 # Unusual records
 
 
@@ -333,3 +384,19 @@ def test_planted_contradictions_come_first_but_mere_rarity_does_not(spark, typic
     ranked = sorted(scored.collect(), key=lambda row: -row.score)
     assert sum(row.crash_id == -1 for row in ranked[:20]) == 10
     assert [row.score for row in ranked if row.crash_id == -2] == [0]
+
+
+def test_a_contradiction_in_any_of_a_units_person_rows_is_found(spark, typical_dir):
+    # Records made up for the test: three unscathed units, with fitting or contradicting persons.
+    unit = {"crash_id": -1, "tot_injry_cnt": 0, "death_cnt": 0}
+    unhurt = {"prsn_type_id": "DRIVER", "prsn_injry_sev_id": "UNHURT", "death_cnt": 0}
+    killed = {"prsn_type_id": "OCCUPANT", "prsn_injry_sev_id": "KILLED", "death_cnt": 0}
+    units = read_rows(typical_dir, "units") + [{**unit, "unit_nbr": n} for n in (1, 2, 3)]
+    persons = read_rows(typical_dir, "primary_person") + [
+        {"crash_id": -1, "unit_nbr": unit_nbr, **person}
+        for unit_nbr, person in [(1, unhurt), (2, unhurt), (2, killed), (3, killed)]
+    ]
+    scored = anomalies.score_records(tables_of(spark, units=units, primary_person=persons))
+    fitting, both, contradicting = sorted(scored.where("crash_id = -1").collect())
+    assert both.score == contradicting.score > fitting.score + 5
+    assert "severity=KILLED" in both.reason

@@ -40,6 +40,8 @@ UNKNOWN = "UNKNOWN"
 NONE = "NONE"
 NOT_REPORTED = "NOT REPORTED"
 PLACEHOLDERS = (NA, UNKNOWN, NONE, NOT_REPORTED)
+NO_VALUE = (NA, UNKNOWN, NOT_REPORTED)
+NO_CHARGE = (*PLACEHOLDERS, "PENDING")
 UNKNOWN_LABELS = (NA, UNKNOWN)
 # The records spell the last of these with two spaces.
 UNKNOWN_BODY_STYLES = (NA, UNKNOWN, NOT_REPORTED, "OTHER  (EXPLAIN IN NARRATIVE)")

@@ -12,9 +12,8 @@ from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import age_band, casualties, damage_level
 from wreckoner.operators.joins import join_splittable
-from wreckoner.operators.keyed import first_per_key
 from wreckoner.schema import UNIT_KEY, UNITS
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.scratch import materialise, temporary_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
 RELATED_TRAITS = (
@@ -33,38 +32,39 @@ RECORD_COLUMNS = (*UNIT_KEY, "vin", "report_ts")
 
 
 def describe_records(tables: CrashTables) -> DataFrame:
-    """Every unit record with its own traits and its person's; a trait that is unknown is null."""
-
-    def label(name: str) -> Column:
-        value = F.upper(F.trim(name))
-        return F.when(~value.isin(labels.UNKNOWN, labels.NOT_REPORTED), value)
-
+    """Every unit record with its key and traits as ``unit``; a trait that is unknown is null."""
     outcome = (
         F.when(C.has_deaths(), "DEATH")
         .when(C.has_injuries(), "INJURY")
         .when(casualties() == 0, "NO CASUALTY")
     )
-    units = tables.records(
-        UNITS,
-        *RECORD_COLUMNS,
-        label("veh_make_id").alias("make"),
-        label("veh_body_styl_id").alias("style"),
+    unit = F.struct(
+        *UNIT_KEY,
+        _label("veh_make_id").alias("make"),
+        _label("veh_body_styl_id").alias("style"),
         damage_level().cast("string").alias("damage"),
         outcome.alias("outcome"),
     )
-    person_traits = {
-        "person": label("prsn_type_id"),
-        "airbag": label("prsn_airbag_id"),
-        "restraint": label("prsn_rest_id"),
-        "severity": label("prsn_injry_sev_id"),
-        "licence": label("drvr_lic_cls_id"),
-        "person_deaths": F.col("death_cnt").cast("string"),
-        "age": age_band().cast("string"),
-    }
-    persons = first_per_key(
-        tables.persons.withColumns(person_traits), UNIT_KEY, list(person_traits)
+    return tables.records(UNITS, *RECORD_COLUMNS, unit.alias("unit"))
+
+
+def with_each_person(records: DataFrame, tables: CrashTables) -> DataFrame:
+    """Each different ``unit`` and its traits, beside those of every different row of its person.
+
+    Both sides are cut down to their different traits first, so repeated keys hardly multiply.
+    """
+    persons = tables.persons.select(
+        *UNIT_KEY,
+        _label("prsn_type_id").alias("person"),
+        _label("prsn_airbag_id").alias("airbag"),
+        _label("prsn_rest_id").alias("restraint"),
+        _label("prsn_injry_sev_id").alias("severity"),
+        _label("drvr_lic_cls_id").alias("licence"),
+        F.col("death_cnt").cast("string").alias("person_deaths"),
+        age_band().cast("string").alias("age"),
     )
-    return join_splittable(units, persons, UNIT_KEY, "left")
+    units = records.select("unit").distinct().select("unit", "unit.*")
+    return join_splittable(units, persons.distinct(), UNIT_KEY, "left")
 
 
 def find_surprises(records: DataFrame) -> DataFrame:
@@ -86,10 +86,22 @@ def find_surprises(records: DataFrame) -> DataFrame:
 
 
 def score_records(tables: CrashTables) -> DataFrame:
-    """Every unit record with its summed surprise as ``score``, and the chief ``reason`` for it."""
+    """Every unit record with its summed surprise as ``score``, and the chief ``reason`` for it.
+
+    A unit with several person rows is scored with the one that suits it least.
+    """
     records = materialise(describe_records(tables))
+    with temporary_folder(records.sparkSession) as folder:
+        scored = _score_traits(materialise(with_each_person(records, tables), folder), folder)
+        worst = scored.groupBy("unit").agg(F.max(F.struct("score", "reason")).alias("worst"))
+        worst = materialise(worst)
+    return join_splittable(records, worst, ["unit"]).select(*RECORD_COLUMNS, "worst.*")
+
+
+def _score_traits(records: DataFrame, folder: str) -> DataFrame:
     # Traits take their values from code lists, so Spark finds this table small and broadcasts it.
-    surprises = materialise(find_surprises(records).select(F.xxhash64("mix").alias("mix"), "bits"))
+    surprises = find_surprises(records).select(F.xxhash64("mix").alias("mix"), "bits")
+    surprises = materialise(surprises, folder)
     reasons = {}
     for pair, (one, other) in enumerate(RELATED_TRAITS):
         both_known = F.isnotnull(one) & F.isnotnull(other)
@@ -100,7 +112,12 @@ def score_records(tables: CrashTables) -> DataFrame:
     largest = F.greatest(*reasons)
     reason = F.coalesce(*(F.when(F.col(bits) == largest, text) for bits, text in reasons.items()))
     score = sum(map(F.zeroifnull, reasons))
-    return records.select(*RECORD_COLUMNS, score.alias("score"), reason.alias("reason"))
+    return records.select("unit", score.alias("score"), reason.alias("reason"))
+
+
+def _label(name: str) -> Column:
+    value = F.upper(F.trim(name))
+    return F.when(~value.isin(labels.UNKNOWN, labels.NOT_REPORTED), value)
 
 
 def _mixes() -> list[Column]:

@@ -3,27 +3,29 @@
 The inputs describe the vehicle, its damage and how its person was protected. Crash id, ethnicity,
 injury severity and all casualty counts are deliberately not among them.
 
-Every input is a label from a short list, so the units are counted by their mix of labels and the
+Every input is a label from a code list, so the units are counted by their mix of labels and the
 model is fitted to those counts. Its steps then cost the same however many units there are.
 """
 
-from itertools import chain
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
-from wreckoner.functions.measures import any_row, damage_level
+from wreckoner.functions.measures import any_row, damage_level, sum_or_zero, sum_where
 from wreckoner.operators.keyed import stack
 from wreckoner.schema import UNIT_KEY
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.scratch import materialise, temporary_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
 FIRST_HELD_OUT_YEAR = 2023
-# Labels beyond this many, the rarest, get no weight of their own.
-MAX_TERMS = 500
+# The penalty on squared weights, in units' worth of loss. It pulls rare labels towards no effect.
+PENALTY_UNITS = 4.0
+MAX_ITERATIONS = 500
 NOT_RECORDED = -1
 
 INPUTS = ("damage", "style", "make", "alcohol", "speed", "person", "airbag", "restraint")
@@ -72,31 +74,37 @@ def describe_units(tables: CrashTables, first_held_out_year: int) -> DataFrame:
     )
 
 
-def fit_risk(training: DataFrame) -> Column:
-    """Fit a logistic model to described units, and return it as an expression of the inputs.
+def fit_risk(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit a logistic model to described units, and return a function that adds their ``risk``.
 
-    With no units there is nothing to learn from, and every risk is one half.
+    Every label gets a weight, and one that training never saw has no effect. With no units there is
+    nothing to learn from, and every risk is one half.
     """
     terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in INPUTS))
-    mixes = materialise(training.groupBy(*INPUTS, "hurt").count()).select(
-        terms.alias("terms"), F.col("hurt").cast("double").alias("label"), "count"
-    )
-    if mixes.isEmpty():
-        return F.lit(0.5)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-    encoder = vectorizer.fit(mixes)
-    regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
-    model = regression.fit(encoder.transform(mixes))
-
-    weights = {name: {} for name in INPUTS}
-    for term, weight in zip(encoder.vocabulary, model.coefficients.toArray().tolist()):
-        name, code = term.split("=")
-        weights[name][int(code)] = weight
-    log_odds = F.lit(model.intercept)
-    for name, by_code in weights.items():
-        lookup = F.create_map(*map(F.lit, chain(*by_code.items()))).cast("map<int, double>")
-        log_odds += F.zeroifnull(F.try_element_at(lookup, name))
-    return 1 / (1 + F.exp(-log_odds))
+    with temporary_folder(training.sparkSession) as folder:
+        mixes = materialise(training.groupBy(*INPUTS, "hurt").count(), folder)
+        n_mixes, units, hurt = mixes.agg(
+            F.count("*"), sum_or_zero("count"), sum_where("count", "hurt")
+        ).first()
+        if hurt in (0, units):
+            return lambda rows: rows.withColumn("risk", F.lit(hurt / units if units else 0.5))
+        mixes = mixes.withColumns({"terms": terms, "label": F.col("hurt").cast("double")})
+        room_for_all = min(n_mixes * len(INPUTS), 2**31 - 1)
+        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=room_for_all)
+        encoder = vectorizer.fit(mixes)
+        model = LogisticRegression(
+            weightCol="count",
+            regParam=PENALTY_UNITS / units,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-4,
+        ).fit(encoder.transform(mixes))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} steps")
+    risk = vector_to_array(F.col("probability"))[1]
+    return lambda rows: model.transform(
+        encoder.transform(rows.withColumn("terms", terms))
+    ).withColumn("risk", risk)
 
 
 def score_injury_risk(
@@ -104,8 +112,8 @@ def score_injury_risk(
 ) -> DataFrame:
     """Every unit's ``risk`` by a model of the units before ``first_held_out_year``."""
     units = materialise(describe_units(tables, first_held_out_year))
-    risk = fit_risk(units.where(~F.col("held_out")))
-    return units.select(*UNIT_KEY, "hurt", "held_out", risk.alias("risk"))
+    with_risk = fit_risk(units.where(~F.col("held_out")))
+    return with_risk(units).select(*UNIT_KEY, "hurt", "held_out", "risk")
 
 
 def injury_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Newton's method, for models whose data Spark has reduced to a small table of counts."""
+"""Newton and quasi-Newton steps, for models whose derivatives come from sums made by Spark."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -7,6 +8,8 @@ import numpy as np
 Derivatives = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _MAX_STEPS = 200
+_MAX_GRADIENT_STEPS = 1_000
+_REMEMBERED_STEPS = 40
 _TOLERANCE = 1e-8
 
 
@@ -29,3 +32,38 @@ def minimise(derivatives: Derivatives, size: int) -> np.ndarray:
         if length < _TOLERANCE:
             return point
     raise ArithmeticError(f"the fit did not converge in {_MAX_STEPS} steps")
+
+
+def minimise_by_gradients(derivatives: Derivatives, tolerances: np.ndarray) -> np.ndarray:
+    """A point at which each slope of a strictly convex loss is within its tolerance of zero.
+
+    ``derivatives`` gives the gradient and only the diagonal of the Hessian. The rest of the
+    curvature is inferred from the latest steps (L-BFGS), so memory is linear in the unknowns.
+    """
+    point, history = np.zeros(len(tolerances)), deque(maxlen=_REMEMBERED_STEPS)
+    gradient, diagonal = derivatives(point)
+    step = None
+    for _ in range(_MAX_GRADIENT_STEPS):
+        if (np.abs(gradient) <= tolerances).all():
+            return point
+        if step is None:
+            step = -_divide_by_curvature(gradient, diagonal, history)
+            step /= max(1, np.abs(step).max())
+        new_gradient, new_diagonal = derivatives(point + step)
+        if new_gradient @ step > -0.9 * (gradient @ step):
+            step /= 2
+            continue
+        history.append((step, new_gradient - gradient))
+        point, gradient, diagonal, step = point + step, new_gradient, new_diagonal, None
+    raise ArithmeticError(f"the fit did not converge in {_MAX_GRADIENT_STEPS} steps")
+
+
+def _divide_by_curvature(gradient: np.ndarray, diagonal: np.ndarray, history: deque) -> np.ndarray:
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    direction /= diagonal
+    for step, change in history:
+        direction += (shares.pop() - change @ direction / (step @ change)) * step
+    return direction

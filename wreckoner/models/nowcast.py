@@ -14,21 +14,26 @@ from wreckoner.schema import UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
+# A month with less than this share of the average month's records holds only misdated ones.
+STRAY_SHARE = 0.1
+
 
 def nowcast_units(tables: CrashTables, as_of: date | None = None) -> DataFrame:
     """Per crash month, the units reported by the end of the month ``as_of`` and those expected.
 
-    By default that is the last month with a crash. Reports that came after it take no part in the
-    estimate, and are shown as ``later_units`` to check it against.
+    By default that is the last month with crashes, passing over months that hold only a stray few
+    or lie after the last report. Reports that came after it take no part in the estimate, and are
+    shown as ``later_units`` to check it against.
     """
     month = crash_month().alias("crash_month")
     # A report that is dated before its crash counts as prompt.
     delay = F.greatest(month_number("report_ts") - month_number("crash_ts"), F.lit(0))
     is_dated = F.isnotnull("crash_ts") & F.isnotnull("report_ts")
-    records = tables.records(UNITS, month, delay.alias("delay"), where=is_dated)
+    records = tables.records(UNITS, month, delay.alias("delay"), "report_ts", where=is_dated)
     # From here on the calendar bounds the rows: there is one per month and delay.
-    cells = materialise(records.groupBy("crash_month", "delay").count())
-    last_month = F.lit(as_of) if as_of else cells.agg(F.max("crash_month")).scalar()
+    totals = F.count("*").alias("count"), F.max("report_ts").alias("report_ts")
+    cells = materialise(records.groupBy("crash_month", "delay").agg(*totals))
+    last_month = F.lit(as_of or _last_month(cells)).cast("date")
     cells = cells.withColumn("age", month_number(last_month) - month_number("crash_month"))
 
     is_known = F.col("delay") <= F.col("age")
@@ -44,6 +49,13 @@ def nowcast_units(tables: CrashTables, as_of: date | None = None) -> DataFrame:
     )
 
 
+def _last_month(cells: DataFrame) -> date | None:
+    months = cells.groupBy("crash_month").agg(F.sum("count").alias("units"))
+    is_reported = F.col("crash_month") <= cells.agg(F.to_date(F.max("report_ts"))).scalar()
+    is_filled = F.col("units") >= STRAY_SHARE * months.agg(F.avg("units")).scalar()
+    return months.where(is_reported & is_filled).agg(F.max("crash_month")).first()[0]
+
+
 def _completeness(known: DataFrame) -> DataFrame:
     """For each ``age`` in months, the share of a month's reports that have come by then."""
     came_earlier = sum_where("count", F.col("delay") < F.col("age")) / F.sum("count")

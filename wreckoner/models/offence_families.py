@@ -1,10 +1,10 @@
 """Discovering families of offences in the free-text charges.
 
-The common wordings serve as prototypes. Two of them are related if one has most of the other's
-words, and a family is all prototypes that a chain of relations connects. Wordings with no word in
-common thus meet through the details that follow them: "SPEEDING" and "TOO FAST FOR BEND" both go
-on "# IN # ZONE". Every other wording, however misspelt, joins the prototype whose runs of letters
-it repeats best. The number of families follows from the data, and nothing is random.
+Each wording follows the one commoner wording that it resembles most, if it resembles any enough.
+Misspellings and added remarks thus gather around the usual wording of an *offence*, and since a
+wording follows only one other, no stray charge can tie two offences together. Offences with no word
+in common then meet through the details that are typical of them: many charges of both "SPEEDING"
+and "TOO FAST FOR BEND" go on "# IN # ZONE". Any wording that recurs can found a family.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,113 +14,147 @@ from wreckoner import labels
 from wreckoner.functions.measures import commonest, sum_where
 from wreckoner.operators.components import with_component
 from wreckoner.operators.joins import join_splittable
-from wreckoner.operators.ranking import with_place
+from wreckoner.operators.sequences import sequence_rows
+from wreckoner.operators.skew import find_hot_keys
 from wreckoner.plans.linkage import charge_spellings
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.scratch import materialise, temporary_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
-PROTOTYPE_ONE_IN = 2_000
 RUN_LENGTH = 3
-MIN_RUNS_REPEATED = 0.5
+# A wording follows another if it has this share of the other's runs of letters, weighed by rarity.
+CONTAINS = 0.8
+# Less will do if it holds both ways, and the wording is so much rarer that it may be a slip.
+RESEMBLES, SLIP_SHARE = 0.55, 0.02
+# An offence joins the one that uses a detail most, if these shares of the two have that detail.
+TYPICAL_OF_JOINER, TYPICAL_OF_HOME = 0.1, 0.05
 
 
-def find_offence_families(tables: CrashTables, one_in: int = PROTOTYPE_ONE_IN) -> DataFrame:
-    """Every spelling of a charge with its family, which is null if it resembles none.
+def find_offence_families(tables: CrashTables) -> DataFrame:
+    """Every spelling of a charge with its family.
 
     ``topic_id`` numbers the families by their charges and ``topic`` is the commonest spelling.
-    ``speeding`` marks the families most of whose charges name speed. A wording is a prototype if
-    it recurs and is on one charge in ``one_in``, which bounds the prototypes and the families.
+    ``speeding`` marks the families most of whose charges name speed. Placeholders, texts without
+    words and single charges that resemble no other have a null family.
     """
-    spellings = materialise(charge_spellings(tables).withColumn("wording", _wording("spelling")))
-    wordings = spellings.groupBy("wording").agg(F.sum("charge_rows").alias("charge_rows"))
-    all_rows = spellings.agg(F.sum("charge_rows")).scalar()
-    rows = F.col("charge_rows")
-    prototypes = materialise(
-        wordings.where((F.col("wording") != "") & (rows > 1) & (rows * one_in >= all_rows))
-        .select(F.col("wording").alias("prototype"))
-    )
-    prototypes = with_component(prototypes, "prototype", _related(prototypes))
-    members = materialise(
-        join_splittable(spellings, _nearest(wordings, prototypes), ["wording"], "left")
-    )
+    with temporary_folder(tables.charges.sparkSession) as folder:
+        spellings = charge_spellings(tables).withColumn("wording", _wording(F.col("spelling")))
+        spellings = materialise(spellings, folder)
+        offences = _find_offences(spellings, folder)
+        members = materialise(_look_up(spellings, offences, "wording", "left"), folder)
+        related = with_component(
+            offences.select("offence").distinct(), "offence", _shared_details(members), folder=folder
+        )
+        members = materialise(_look_up(members, related, "offence", "left"))
     names_speed = F.col("spelling").contains(labels.SPEED)
-    families = (
-        members.dropna(subset="family")
-        .groupBy("family")
+    families = materialise(
+        members.dropna(subset="component")
+        .groupBy("component", F.lit(True).alias("all"))
         .agg(
-            F.sum("charge_rows").alias("family_rows"),
+            (-F.sum("charge_rows")).alias("smallness"),
             commonest("spelling", "charge_rows").alias("topic"),
             (sum_where("charge_rows", names_speed) * 2 > F.sum("charge_rows")).alias("speeding"),
         )
     )
-    families = with_place(families, "family_rows", "topic").withColumnRenamed("place", "topic_id")
+    many = find_hot_keys(families, ["all"])
+    families = sequence_rows(families, ["all"], ["smallness", "topic"], many)
+    topic_id = F.col("position").cast("int").alias("topic_id")
     return (
-        members.join(F.broadcast(families), "family", "left")
-        .select("spelling", "charge_rows", "topic_id", "topic", "speeding")
+        _look_up(members, families, "component", "left")
+        .select("spelling", "charge_rows", topic_id, "topic", "speeding")
         .fillna({"speeding": False})
     )
 
 
-def _wording(spelling: str) -> Column:
-    """A spelling's words, with # for each number and without remarks in brackets."""
-    text = F.regexp_replace(spelling, r"\([^()]*\)", " ")
-    text = F.regexp_replace(text, r"\p{N}+", " # ")
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}#]+", " "))
-
-
-def _words(wording: str) -> Column:
-    return F.array_distinct(F.split(wording, " "))
-
-
-def _runs(wording: str) -> Column:
-    """The different runs of letters in a wording's words, their two ends included."""
-    padded = F.concat(F.lit(" "), wording, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{RUN_LENGTH}}}))")))
+def _find_offences(spellings: DataFrame, folder: str) -> DataFrame:
+    """The ``offence`` of each ``wording`` that has one, named by its usual wording."""
+    worded = spellings.where(F.col("wording").rlike(r"\p{L}"))
+    wordings = materialise(worded.groupBy("wording").agg(F.sum("charge_rows").alias("rows")), folder)
+    trees = with_component(wordings, "wording", _followed(wordings, folder), folder=folder)
+    heads = trees.groupBy("component").agg(
+        commonest("wording", "rows").alias("offence"), F.sum("rows").alias("all_rows")
+    )
+    no_charge = F.exists(F.lit(list(labels.NO_CHARGE)), lambda t: F.levenshtein("offence", t, 1) >= 0)
+    offences = heads.where((F.col("all_rows") > 1) & ~no_charge)
+    return _look_up(trees, offences, "component").select("wording", "offence")
 
 
-def _related(prototypes: DataFrame) -> DataFrame:
-    """The pairs of prototypes in which the second has more than half of the first one's words.
+def _followed(wordings: DataFrame, folder: str) -> DataFrame:
+    """Pairs of a wording and the one that it follows.
 
-    There are at most ``one_in`` prototypes, so this join does not grow with the charges.
+    A wording is compared with the commonest holder of each of its words and runs, so the work
+    grows with the length of all wordings, not with their pairs.
     """
-    words = prototypes.select(
-        "prototype",
-        F.size(_words("prototype")).alias("words"),
-        F.explode(_words("prototype")).alias("word"),
+    runs = wordings.withColumn("run", F.explode(_runs("wording")))
+    rarity = F.log1p(wordings.agg(F.sum("rows")).scalar() / F.col("uses"))
+    weights = runs.groupBy("run").agg(F.sum("rows").alias("uses")).withColumn("weight", rarity)
+    described = materialise(
+        _look_up(runs, weights, "run")
+        .groupBy("wording", "rows")
+        .agg(F.sort_array(F.collect_list(F.struct("run", "weight"))).alias("runs")),
+        folder,
     )
+    cues = described.withColumn("cue", F.explode(F.array_union("runs.run", F.split("wording", " "))))
+    holders = cues.groupBy("cue").agg(commonest("wording", "rows").alias("other"))
+    pairs = _look_up(cues, holders, "cue").select("wording", "other").where("wording != other")
+    pairs = _look_up(pairs.distinct(), described, "wording")
+    pairs = _look_up(pairs, described.toDF("other", "other_rows", "other_runs"), "other")
+
+    def weight(some_runs: Column | str) -> Column:
+        return F.aggregate(some_runs, F.lit(0.0), lambda total, run: total + run["weight"])
+
+    shared = F.array_intersect("other_runs", "runs")
+    of_other, of_own = F.col("of_other"), F.col("of_own")
+    may_be_slip = F.col("rows") <= F.ceil(SLIP_SHARE * F.col("other_rows"))
     return (
-        words.join(words.select(F.col("prototype").alias("other"), "word"), "word")
-        .groupBy("prototype", "other", "words")
-        .count()
-        .where(F.col("count") * 2 > F.col("words"))
-        .select("prototype", "other")
+        pairs.withColumn("of_other", weight(shared) / weight("other_runs"))
+        .withColumn("of_own", F.size(shared) / F.size("runs"))
+        .where((of_other >= CONTAINS) | may_be_slip & (F.least(of_other, of_own) >= RESEMBLES))
+        .withColumn("closeness", of_other * of_own)
+        .groupBy("wording")
+        .agg(commonest("other", "closeness"))
     )
 
 
-def _nearest(wordings: DataFrame, prototypes: DataFrame) -> DataFrame:
-    """Each wording's ``family``: that of the nearest prototype, by the cosine of their runs.
+def _shared_details(members: DataFrame) -> DataFrame:
+    """Pairs of an offence and the one that it joins.
 
-    The runs of the few prototypes are broadcast, so that no common run draws all wordings to it.
+    A detail is the words that a charge adds to its offence. Remarks in brackets, such as the rule
+    that is cited, stand beside offences of every kind and do not count as details.
     """
-    index = prototypes.select(
-        F.xxhash64("prototype").alias("prototype"),
-        F.xxhash64("component").alias("family"),
-        F.size(_runs("prototype")).alias("runs"),
-        F.explode(_runs("prototype")).alias("run"),
-    )
-    shared = F.col("count")
+    plain = _wording(F.regexp_replace("spelling", r"\([^()]*\)", " "))
+    detail = F.array_join(F.array_except(F.split(plain, " "), F.split("offence", " ")), " ")
+    charges = members.dropna(subset="offence")
+    sizes = charges.groupBy("offence").agg(F.sum("charge_rows").alias("size"))
+    uses = charges.groupBy("offence", detail.alias("detail")).agg(F.sum("charge_rows").alias("uses"))
+    uses = _look_up(uses.where(F.col("detail").rlike(r"\p{L}") & (F.col("uses") > 1)), sizes, "offence")
+    share = F.col("uses") / F.col("size")
+    homes = uses.where(share >= TYPICAL_OF_HOME).groupBy("detail")
+    homes = homes.agg(commonest("offence", "uses").alias("home"))
     return (
-        wordings.select("wording", F.explode(_runs("wording")).alias("run"))
-        .join(F.broadcast(index), "run")
-        .groupBy("wording", "prototype", "family", "runs")
-        .count()
-        .where(shared >= F.col("runs") * MIN_RUNS_REPEATED)
-        .withColumn("closeness", shared * shared / F.col("runs"))
-        .groupBy("wording")
-        .agg(commonest("family", "closeness").alias("family"))
+        _look_up(uses.where(share >= TYPICAL_OF_JOINER), homes, "detail")
+        .where("home != offence")
+        .groupBy("offence")
+        .agg(commonest("home", "uses"))
     )
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Every key here is as skewed as the charges are, and every table may outgrow a broadcast."""
+    return join_splittable(rows, table, [key], how, may_broadcast=True)
+
+
+def _wording(spelling: Column) -> Column:
+    """A spelling's words, with # for each number."""
+    text = F.regexp_replace(spelling, r"\p{N}+", " # ")
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}#]+", " "))
+
+
+def _runs(wording: str) -> Column:
+    """The different runs of letters in a wording's words, their two ends included."""
+    padded = F.concat(F.lit(" "), wording, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{RUN_LENGTH}}}))")))
+
+
 def charge_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the charges into families, so that speeding is found even where no word says so."""
     return find_offence_families(open_tables(spark, data_dir))

@@ -8,21 +8,19 @@ the scale and keeps an unbeaten make finite.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import casualties, sum_where
-from wreckoner.models.newton import minimise, sigmoid
-from wreckoner.operators.keyed import groups_of_two, stack
-from wreckoner.operators.ranking import with_place
+from wreckoner.models.newton import minimise_by_gradients, sigmoid
+from wreckoner.operators.keyed import groups_of_two
 from wreckoner.schema import CRASH_KEY, UNITS
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.scratch import materialise, temporary_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
-MAX_NEWTON_MAKES = 1_000
+# Every make's expected wins must equal its actual wins to within this share of them.
+TOLERANCE = 1e-11
 
 
 def count_contests(tables: CrashTables) -> DataFrame:
@@ -43,68 +41,42 @@ def count_contests(tables: CrashTables) -> DataFrame:
     )
 
 
-def rate_makes(tables: CrashTables, max_newton_makes: int = MAX_NEWTON_MAKES) -> DataFrame:
+def rate_makes(tables: CrashTables) -> DataFrame:
     """Every make that was in a contest, with its contests, wins and rating.
 
-    With up to ``max_newton_makes`` makes the counts fit in a square matrix, which is solved to
-    full precision. Beyond that the same loss is minimised by distributed gradient steps.
+    The pairs of makes stay in Spark, which sums over them once per step of the fit. Only the model
+    itself, one number per make, is held in memory.
     """
-    contests = materialise(count_contests(tables))
-    won = F.col("veh_make_id") == F.col("winner")
-    totals = (
-        contests.withColumn("veh_make_id", F.explode(F.array("winner", "loser")))
-        .groupBy("veh_make_id")
-        .agg(F.sum("contests").alias("contests"), sum_where("contests", won).alias("wins"))
-    )
-    makes = materialise(
-        with_place(totals, "contests", "veh_make_id").withColumn("index", F.col("place") - 1)
-    )
-    for side in ("winner", "loser"):
-        indices = makes.select(F.col("veh_make_id").alias(side), "index")
-        contests = contests.join(indices, side).drop(side).withColumnRenamed("index", side)
-    size = makes.count()
-    fit = _fit_by_newton if size <= max_newton_makes else _fit_by_gradient
-    ratings = pa.table({"index": np.arange(size), "rating": np.exp(fit(contests, size))})
-    return makes.join(makes.sparkSession.createDataFrame(ratings), "index").select(
-        *totals.columns, "rating"
-    )
+    spark, won = tables.units.sparkSession, F.col("veh_make_id") == F.col("winner")
 
-
-def _fit_by_newton(contests: DataFrame, size: int) -> np.ndarray:
-    counts = contests.toArrow()
-    wins = np.zeros((size, size))
-    wins[counts["winner"].to_numpy(), counts["loser"].to_numpy()] = counts["contests"].to_numpy()
-    played = wins + wins.T
+    def per_make(pairs: DataFrame, *totals: Column) -> pa.Table:
+        sides = pairs.withColumn("veh_make_id", F.explode(F.array("winner", "loser")))
+        return sides.groupBy("veh_make_id").agg(*totals).toArrow().sort_by("veh_make_id")
 
     def derivatives(log_ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        beats, beats_fixed = sigmoid(log_ratings[:, None] - log_ratings), sigmoid(log_ratings)
-        upsets = wins * beats.T
-        gradient = (upsets.T - upsets).sum(axis=1) + 2 * beats_fixed - 1
-        spread = played * beats * beats.T
-        return gradient, np.diag(spread.sum(axis=1) + 2 * beats_fixed * (1 - beats_fixed)) - spread
-
-    return minimise(derivatives, size)
-
-
-def _fit_by_gradient(contests: DataFrame, size: int) -> np.ndarray:
-    """Fit a logistic model whose features are 1 for the winner and -1 for the loser."""
-
-    # Spark has no function that builds a sparse vector. This runs once per pair of makes.
-    @F.udf(VectorUDT(), useArrow=True)
-    def features(winner, loser):
-        return Vectors.sparse(size, {winner: 1.0} if loser is None else {winner: 1.0, loser: -1.0})
-
-    against_fixed = contests.sparkSession.range(size).select(
-        F.col("id").alias("winner"),
-        F.lit(1).alias("contests"),
-        F.explode(F.lit([0.0, 1.0])).alias("label"),
-    )
-    examples = stack([contests.withColumn("label", F.lit(1.0)), against_fixed])
-    regression = LogisticRegression(
-        fitIntercept=False, weightCol="contests", maxIter=1000, tol=1e-14
-    )
-    model = regression.fit(examples.withColumn("features", features("winner", "loser")))
-    return model.coefficients.toArray()
+        """Each make's expected less its actual wins, and how fast that grows with its rating."""
+        ratings = spark.createDataFrame(pa.table([makes[0], np.exp(log_ratings)], ["make", "r"]))
+        pairs = contests.join(ratings.toDF("winner", "r"), "winner")
+        pairs = pairs.join(ratings.toDF("loser", "s"), "loser")
+        upset = F.col("s") / (F.col("r") + F.col("s"))
+        sums = per_make(
+            pairs,
+            F.sum(F.when(won, -upset).otherwise(upset) * F.col("contests")).alias("excess"),
+            F.sum(upset * (1 - upset) * F.col("contests")).alias("slope"),
+        )
+        beats_fixed = sigmoid(log_ratings)
+        return (
+            sums["excess"].to_numpy() + 2 * beats_fixed - 1,
+            sums["slope"].to_numpy() + 2 * beats_fixed * (1 - beats_fixed),
+        )
+
+    with temporary_folder(spark) as folder:
+        contests = materialise(count_contests(tables), folder)
+        makes = per_make(
+            contests, F.sum("contests").alias("contests"), sum_where("contests", won).alias("wins")
+        )
+        fitted = minimise_by_gradients(derivatives, TOLERANCE * (makes["wins"].to_numpy() + 1))
+    return spark.createDataFrame(makes.append_column("rating", [np.exp(fitted)]))
 
 
 def make_protection_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
