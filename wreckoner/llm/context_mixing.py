@@ -25,10 +25,10 @@ from wreckoner.sources.scratch import temporary_folder
 BEFORE, END = b"\xfe" * 8, b"\xff"
 # The mixer is updated after this many bytes of a text.
 STEP_BYTES = 256
-TEXTS_IN_STEP = 48
+TEXTS_IN_STEP = 24
 LOGIT_UNITS = 12
 MAX_LOGIT = 12
-MIXER_RATE, REFINER_RATE = 0.002, 0.02
+MIXER_RATE, REFINER_RATE = 0.004, 0.02
 # The gate tells apart: start of a word, its second byte, later on, and inside a character.
 GATES = 4
 # For each byte and bit from the top, +1 if it is set and -1 if not.
@@ -92,8 +92,8 @@ class MixingModel:
 
 def train_mixing_model(
     docs: DataFrame,
-    orders: Sequence[int] = (1, 2, 4, 6),
-    slot_bits: int = 16,
+    orders: Sequence[int] = (3, 4, 6),
+    slot_bits: int = 17,
     warm_up_docs: int = 2_000,
     warm_up_rounds: int = 3,
 ) -> MixingModel:
