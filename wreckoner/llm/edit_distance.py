@@ -26,6 +26,7 @@ def segment_signatures(
         for shorter_by in range(max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
+        if abs(shift - shorter_by) <= max_edits - segment
     ]
     choices.sort(key=lambda choice: (choice[0], choice[2] != 0))
     signatures = np.zeros((len(lengths), len(choices)), np.uint64)

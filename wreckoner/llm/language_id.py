@@ -78,10 +78,10 @@ def train_languages(
 ) -> LanguageModels:
     """Fit a model per non-null ``lang`` by expectation maximisation over all segmentations.
 
-    A language with more than ``docs_per_language`` documents learns from a sample of about that
-    many; None uses all. Every single byte is added to ``pieces``, so any text can be spelt.
+    Each language learns from a sample of up to about ``docs_per_language`` different texts; None
+    uses all rows. Every single byte is added to ``pieces``, so any text can be spelt.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.select("lang", "text").dropna()
     sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
@@ -94,7 +94,7 @@ def train_languages(
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     if docs_per_language is not None:
         share_of_docs = docs_per_language / F.get(F.lit(list(sizes.values())), language)
-        labelled = labelled.where(lottery("text") < share_of_docs)
+        labelled = labelled.where(lottery("text") < share_of_docs).distinct()
     with temporary_folder(docs.sparkSession) as folder:
         counted = map_blocks(
             labelled.select(language.alias("language"), "text"),

@@ -123,12 +123,13 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step to shared storage and read it back, freeing the disk that its shuffles took."""
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    if conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
+        return materialise(rows, folder)
     conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialise(rows, folder)
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def lottery(*columns: Column | str) -> Column:
