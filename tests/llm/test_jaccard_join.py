@@ -21,23 +21,32 @@ def shingles(text, size):
 
 def test_the_tree_finds_just_the_points_that_pass_the_bound():
     chance, threshold = np.random.default_rng(1), Fraction(4, 5)
-    points = chance.poisson(2, (30, 32))[chance.integers(30, size=700)] + chance.poisson(0.3, (700, 32))
+    points = chance.poisson(2, (30, 32))[
+        chance.integers(30, size=700)
+    ] + chance.poisson(0.3, (700, 32))
     tree = CountTree(points, np.arange(100, 700))
     tree.strike_off(np.arange(50, 200))
     for point in points[:60]:
-        passing = is_similar(np.minimum(points, point).sum(axis=1), point.sum(), points.sum(axis=1), threshold)
-        assert sorted(tree.candidates(point, threshold)) == [n for n in np.flatnonzero(passing) if n >= 200]
+        passing = is_similar(
+            np.minimum(points, point).sum(axis=1), point.sum(), points.sum(axis=1), threshold
+        )
+        assert sorted(tree.candidates(point, threshold)) == [
+            n for n in np.flatnonzero(passing) if n >= 200
+        ]
 
 
 @pytest.mark.parametrize(
-    ("size", "percent", "block_weight"), [(3, 90, 1_000_000), (5, 80, 3_000), (1, 50, 5_000), (2, 100, 3_000)]
+    ("size", "percent", "block_weight"),
+    [(3, 90, 1_000_000), (5, 80, 3_000), (1, 50, 5_000), (2, 100, 3_000)],
 )
 def test_groups_are_those_of_comparing_all_pairs(spark, size, percent, block_weight):
     chance, texts = random.Random(size), ["", "A b", "a B", "a b c"]
     for family, length in enumerate([4, 10, 22, 60, 61, 150]):
         members = [prose(family, length).split()]
         for _ in range(45):
-            members.append(mutate(chance.choice(members), chance.randint(0, 3), prose(9, 50).split(), chance))
+            members.append(
+                mutate(chance.choice(members), chance.randint(0, 3), prose(9, 50).split(), chance)
+            )
         texts += map(" ".join, members)
     chance.shuffle(texts)
     sets = [shingles(text, size) for text in texts]
@@ -47,7 +56,9 @@ def test_groups_are_those_of_comparing_all_pairs(spark, size, percent, block_wei
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     groups = brute_force.components(range(len(sets)), links)
-    result = jaccard_components(documents(spark, enumerate(texts)), size, percent / 100, block_weight)
+    result = jaccard_components(
+        documents(spark, enumerate(texts)), size, percent / 100, block_weight
+    )
     assert_rows(result, [(number, len(sets[number]), group) for number, group in groups.items()])
 
 
@@ -59,9 +70,13 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 def test_a_flood_of_candidates_fills_one_cell_in_bounded_tiles(spark):
     signatures = F.array(F.lit(-1), F.lit(-2), F.col("id")).alias("signatures")
-    items = spark.range(30_000).select(F.col("id").alias("member"), signatures, F.lit(2).alias("n_indexed"))
-    placed = cells.cut_into_blocks(cells.find_cells(items).withColumn("weight", F.lit(1)), 1_000)
-    sizes = [row["count"] for row in cells.tiles_within_blocks(placed).groupBy("tile").count().collect()]
+    items = spark.range(30_000).select(
+        F.col("id").alias("member"), signatures, F.lit(2).alias("n_indexed")
+    )
+    placed = cells.cut_into_blocks(cells.find_cells(items), items, F.lit(1), 1_000, None)
+    sizes = [
+        row["count"] for row in cells.tiles_within_blocks(placed).groupBy("tile").count().collect()
+    ]
     assert sum(sizes) == 30_000 and max(sizes) < 1_200
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.llm.ragged import run_offsets
-from wreckoner.llm.tasks import blocks
+from wreckoner.llm.tasks import blocks, store
 from wreckoner.operators.joins import join_splittable
 
 MEMBER_BITS = 56
@@ -45,10 +45,14 @@ def find_cells(items: DataFrame) -> DataFrame:
     )
 
 
-def cut_into_blocks(members: DataFrame, block_weight: int) -> DataFrame:
-    """Add to rows of ``cell``, ``member`` and ``weight`` their ``block``, and the cell's ``blocks``."""
+def cut_into_blocks(
+    members: DataFrame, items: DataFrame, weight: Column, block_weight: int, folder: str | None
+) -> DataFrame:
+    """Give each ``cell`` its ``blocks``, and each ``member`` its ``block`` and ``weight``."""
+    weights = items.groupBy("member").agg(F.sum(weight).alias("weight"))
+    members = store(join_splittable(members, weights, ["member"]), folder)
     sized = join_splittable(members, _parts_per_cell(members, block_weight, "blocks"), ["cell"])
-    return sized.withColumn("block", F.pmod(F.xxhash64("cell", "member"), "blocks"))
+    return store(sized.withColumn("block", F.pmod(F.xxhash64("cell", "member"), "blocks")), folder)
 
 
 def tiles_within_blocks(placed: DataFrame) -> DataFrame:
@@ -73,15 +77,16 @@ def tiles_across_blocks(placed: DataFrame, unsettled: DataFrame, block_weight: i
 
 def search_tiles(
     tiles: DataFrame,
-    texts: DataFrame,
+    items: DataFrame,
     search: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: str,
+    payload: str = "text",
 ) -> DataFrame:
-    """Give each member its row of ``texts``, and call ``search`` on whole tiles and their offsets."""
+    """Give each member its ``items``, and call ``search`` on whole tiles and their offsets."""
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        for block in blocks(batches):
+        for block in blocks(batches, payload):
             rows = pa.concat_batches([*waiting, block])
             offsets = run_offsets(rows["tile"].to_numpy())[:-1]
             if offsets[-1]:
@@ -90,8 +95,8 @@ def search_tiles(
         for rows in waiting:
             yield search(rows, np.array([0, len(rows)]))
 
-    filled = join_splittable(tiles, texts, ["member"]).drop("member")
-    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(search_partition, schema)
+    filled = join_splittable(tiles, items, ["member"]).repartition("tile")
+    return filled.sortWithinPartitions("tile").mapInArrow(search_partition, schema)
 
 
 def _parts_per_cell(members: DataFrame, block_weight: int, name: str) -> DataFrame:
@@ -104,4 +109,4 @@ def _each_below(count: str) -> Column:
 
 def _tile(wave: Column, probes: bool, indexed: bool) -> list[Column]:
     tile = F.xxhash64("cell", "block", wave).alias("tile")
-    return [tile, F.lit(probes).alias("probes"), F.lit(indexed).alias("indexed")]
+    return [F.col("cell"), tile, F.lit(probes).alias("probes"), F.lit(indexed).alias("indexed")]

@@ -8,22 +8,38 @@ bounding box, that sum bounds the overlap with every set inside the box.
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
-from wreckoner.llm.ragged import owners_of
+from wreckoner.llm.ragged import offsets_of, owners_of
+from wreckoner.llm.words import to_binary
 
 FAN_OUT = 16
-MIN_GROUPS, MAX_GROUPS = 16, 8192
+MIN_GROUPS = 32
 
 
-def count_vectors(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A point per set. About as many groups as a set has tokens keep the bound tight."""
-    sets = len(offsets) - 1
-    groups = int(np.clip(len(tokens) // sets, MIN_GROUPS, MAX_GROUPS))
-    cell = owners_of(offsets) * groups + (tokens.astype(np.uint32) % groups)
-    return np.bincount(cell, minlength=sets * groups).astype(np.int32).reshape(sets, groups)
+def count_vectors(tokens: np.ndarray, offsets: np.ndarray, tokens_per_group: int) -> pa.Array:
+    """A point per set, with a byte for each group. Smaller groups give a tighter bound.
 
+    The number of groups is a power of two, so a larger set's point can be folded onto a smaller's.
+    """
+    needed = np.maximum(MIN_GROUPS, np.diff(offsets) / tokens_per_group)
+    groups = 1 << np.ceil(np.log2(needed)).astype(np.int64)
+    owners, starts = owners_of(offsets), offsets_of(groups)
+    cells = starts[owners] + (tokens.view(np.int64) & groups[owners] - 1)
+    return to_binary(np.bincount(cells, minlength=starts[-1]).astype(np.uint8), starts)
 
-def is_similar(shared: np.ndarray, size: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
+
+def in_one_space(points: list[bytes]) -> np.ndarray:
+    """Count vectors as the rows of a matrix, all folded to the fewest groups that any has."""
+    groups = min(map(len, points))
+    layers = np.frombuffer(b"".join(points), np.uint8).reshape(-1, groups)
+    firsts = offsets_of([len(point) // groups for point in points])[:-1]
+    return np.add.reduceat(layers, firsts, dtype=np.int32)
+
+
+def is_similar(
+    shared: np.ndarray, size: int, others: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Whether sets of these sizes reach a Jaccard ``threshold`` with so many ``shared`` tokens."""
     return shared * threshold.denominator >= (size + others - shared) * threshold.numerator
 

@@ -9,6 +9,7 @@ kept, so a flood of near copies gives as many links as it has members.
 import math
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,15 @@ from wreckoner.llm.cells import (
     tiles_across_blocks,
     tiles_within_blocks,
 )
-from wreckoner.llm.count_tree import CountTree, count_vectors, is_similar
+from wreckoner.llm.count_tree import CountTree, count_vectors, in_one_space, is_similar
 from wreckoner.llm.ragged import offsets_of, ranges, sums, to_lists, to_struct
 from wreckoner.llm.tasks import (
     KEY,
     NO_ID,
     annotate,
     block_udf,
+    fetch_texts,
     key_columns,
-    keyed_texts,
     share,
     store,
     sum_tables,
@@ -47,33 +48,43 @@ TEXT = ["member", "check"]
 # From the top, a shingle's token holds how common it is, how short it is, and a hash.
 SHORTNESS_BITS, HASH_BITS = 6, 54
 FREQUENCY_CELLS = 1 << 21
+# Coarse points are shuffled to screen the cells. Fine ones are made where the texts are verified.
+COARSE_TOKENS_PER_GROUP, FINE_TOKENS_PER_GROUP = 4, 1
 # A text weighs its words and this much more, which bounds a block's texts as well.
 TEXT_WEIGHT = 200
 BLOCK_WEIGHT = 400_000
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_weight: int = BLOCK_WEIGHT
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id it can reach.
 
     Words end at ASCII white space and have A to Z in lower case. A document's set holds its
-    different runs of ``shingle_words`` words, or all its words as one if it has fewer. Two documents
-    link if their Jaccard similarity is at least ``threshold``. One without words links to none.
+    different runs of ``shingle_words`` words, or all its words as one if it has fewer. Two
+    documents link if their Jaccard similarity is at least ``threshold``. One without words links to
+    none. A group in which no row has an id has a null ``component_id``.
     """
     component = F.nullif(F.col("leader._doc"), F.lit(NO_ID)).alias("component_id")
     leaders = _find_leaders(docs, shingle_words, threshold, block_weight)
     return leaders.select("doc_id", "n_shingles", component)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """One row of ``docs`` for each group of :func:`jaccard_components`: that of the smallest id."""
     leaders = _find_leaders(docs, shingle_words, threshold, BLOCK_WEIGHT)
     followers = leaders.where(F.struct(*KEY) != F.col("leader")).select(*KEY)
     return annotate(docs, followers, "left_anti").dropDuplicates(KEY).select("row.*")
 
 
-def _find_leaders(docs: DataFrame, shingle_words: int, threshold: float, block_weight: int) -> DataFrame:
+def _find_leaders(
+    docs: DataFrame, shingle_words: int, threshold: float, block_weight: int
+) -> DataFrame:
     """Every row's ``KEY``, ``doc_id`` and ``n_shingles``, and the smallest key of its group."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -83,14 +94,16 @@ def _find_leaders(docs: DataFrame, shingle_words: int, threshold: float, block_w
         members = store(find_cells(described), folder)
         texts = store(
             described.where(F.col("n_shingles") > 0)
-            .groupBy(*TEXT, "n_words")
+            .groupBy(*TEXT, "n_words", "point")
             .agg(F.min(F.struct(*KEY)).alias("first"))
             .withColumn("node", F.concat_ws(":", *map(F.hex, TEXT))),
             folder,
         )
+        members = store(_screen_cells(members, texts, exact, block_weight, folder), folder)
+        texts = texts.drop("point")
         search = partial(_link_tiles, shingle_words=shingle_words, threshold=exact)
         links = _find_links(docs, texts, members, search, block_weight, folder)
-        grouped = store(with_component(texts, "node", links), folder)
+        grouped = store(with_component(texts, "node", links, folder=folder), folder)
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
         of_texts = join_splittable(grouped, leaders, ["component"]).select(*TEXT, "leader")
         leader = F.coalesce("leader", F.struct(*KEY)).alias("leader")
@@ -98,16 +111,27 @@ def _find_leaders(docs: DataFrame, shingle_words: int, threshold: float, block_w
         return store(rows.select(*KEY, "doc_id", "n_shingles", leader))
 
 
+def _screen_cells(
+    members: DataFrame, texts: DataFrame, threshold: Fraction, block_weight: int, folder: str
+) -> DataFrame:
+    """Drop the members whose count vector rules out their whole cell, before any text is moved."""
+    placed = cut_into_blocks(members, texts, F.length("point") + TEXT_WEIGHT, block_weight, folder)
+    tiles = tiles_within_blocks(placed.where(F.col("blocks") == 1))
+    screen, schema = partial(_screen_tiles, threshold=threshold), "cell bigint, member bigint"
+    passed = search_tiles(tiles, texts.select("member", "point"), screen, schema, payload="point")
+    return passed.union(placed.where(F.col("blocks") > 1).select("cell", "member"))
+
+
 def _find_links(
     docs: DataFrame, texts: DataFrame, members: DataFrame, search, block_weight: int, folder: str
 ) -> DataFrame:
     """Enough links between the nodes of different texts to connect every group."""
     wanted = texts.join(members.select("member").distinct(), "member", "left_semi")
-    fetched = keyed_texts(docs).join(wanted.select("first.*", "member", "node", "n_words"), KEY)
-    candidates = store(fetched.drop(*KEY), folder)
-    weights = candidates.groupBy("member").agg(F.sum(F.col("n_words") + TEXT_WEIGHT).alias("weight"))
-    weighed = store(join_splittable(members, weights, ["member"]), folder)
-    placed = store(cut_into_blocks(weighed, block_weight), folder)
+    wanted = store(wanted.select("first.*", "member", "node", "n_words"), folder)
+    candidates = store(fetch_texts(docs, wanted).drop(*KEY), folder)
+    placed = cut_into_blocks(
+        members, candidates, F.col("n_words") + TEXT_WEIGHT, block_weight, folder
+    )
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return store(search_tiles(tiles, candidates, search, "a string, b string"), folder)
@@ -120,7 +144,7 @@ def _find_links(
     # have nothing to learn from each other, and only the rest must visit as well.
     pivots = divided.where(F.col("member") == F.col("cell"))
     links = links.union(links_in(tiles_across_blocks(divided, pivots, block_weight)))
-    groups = with_component(candidates.select("member", "node"), "node", links)
+    groups = with_component(candidates.select("member", "node"), "node", links, folder=folder)
     labelled = store(join_splittable(divided, groups, ["member"]), folder)
     sizes = labelled.groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component")).alias("largest"))
@@ -141,7 +165,7 @@ def _describe(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
     shared = share(docs.sparkSession, levels)
     describe = block_udf(
         lambda texts: _signatures(texts, shingle_words, threshold, shared.value),
-        "n_words bigint, n_shingles bigint, signatures array<bigint>, n_indexed int",
+        "n_words bigint, n_shingles bigint, signatures array<bigint>, n_indexed int, point binary",
     )
     rows = docs.select(
         *key_columns(),
@@ -179,7 +203,7 @@ def _shingle_sets(
     tokens = shortness << HASH_BITS | mix(tokens) >> 64 - HASH_BITS
     if levels is not None:
         tokens |= levels[_frequency_cells(tokens)].astype(np.uint64) << SHORTNESS_BITS + HASH_BITS
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+    for start, end in pairwise(offsets.tolist()):
         tokens[start:end].sort()
     fresh = np.ones(len(tokens) + 1, bool)
     fresh[1:-1] = tokens[1:] != tokens[:-1]
@@ -187,7 +211,9 @@ def _shingle_sets(
     return tokens[fresh[:-1]], offsets_of(sums(fresh, offsets)), n_words
 
 
-def _signatures(texts: pa.Array, shingle_words: int, threshold: Fraction, levels: np.ndarray) -> pa.Array:
+def _signatures(
+    texts: pa.Array, shingle_words: int, threshold: Fraction, levels: np.ndarray
+) -> pa.Array:
     """Each set's first tokens, tagged with a class of sizes.
 
     A set is indexed for partners of at least its size, which must share more of it, and probes for
@@ -212,16 +238,28 @@ def _signatures(texts: pa.Array, shingle_words: int, threshold: Fraction, levels
         n_shingles=sizes,
         signatures=to_lists(signatures.view(np.int64), offsets_of(counts)[::2]),
         n_indexed=n_indexed.astype(np.int32),
+        point=count_vectors(tokens, offsets, COARSE_TOKENS_PER_GROUP),
     )
 
 
+def _screen_tiles(rows: pa.RecordBatch, tiles: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+    vectors, passed = rows["point"].to_pylist(), np.zeros(len(rows), bool)
+    for start, end in pairwise(tiles):
+        points = in_one_space(vectors[start:end])
+        tree = CountTree(points, np.arange(end - start))
+        for row, point in enumerate(points, start):
+            if not passed[row] and len(near := tree.candidates(point, threshold)) > 1:
+                passed[start + near] = True
+    return rows.select(["cell", "member"]).filter(passed)
+
+
 def _link_tiles(
     rows: pa.RecordBatch, tiles: np.ndarray, shingle_words: int, threshold: Fraction
 ) -> pa.RecordBatch:
     tokens, offsets, _ = _shingle_sets(rows["text"], shingle_words)
     probes, indexed = np.asarray(rows["probes"]), np.asarray(rows["indexed"])
     links = []
-    for start, end in zip(tiles, tiles[1:]):
+    for start, end in pairwise(tiles):
         sets = tokens[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
         found = _spanning_links(*sets, probes[start:end], indexed[start:end], threshold)
         links += [(start + a, start + b) for a, b in found]
@@ -230,16 +268,23 @@ def _link_tiles(
 
 
 def _spanning_links(
-    tokens: np.ndarray, offsets: np.ndarray, probes: np.ndarray, indexed: np.ndarray, threshold: Fraction
+    tokens: np.ndarray,
+    offsets: np.ndarray,
+    probes: np.ndarray,
+    indexed: np.ndarray,
+    threshold: Fraction,
 ) -> list[tuple[int, int]]:
     """A spanning forest of the links between a tile's probing and indexed sets.
 
     Each group is explored from one of its sets. A set that has been reached is struck off, so it is
     never compared again as a partner.
     """
-    points, sizes = count_vectors(tokens, offsets), np.diff(offsets)
+    points = in_one_space(count_vectors(tokens, offsets, FINE_TOKENS_PER_GROUP).to_pylist())
+    sizes = np.diff(offsets)
     of_indexed = CountTree(points, np.flatnonzero(indexed))
-    of_probes = of_indexed if (probes == indexed).all() else CountTree(points, np.flatnonzero(probes))
+    of_probes = of_indexed if (probes == indexed).all() else CountTree(
+        points, np.flatnonzero(probes)
+    )
     reached, links = np.zeros(len(sizes), bool), []
 
     def reach(rows: np.ndarray) -> list[int]:

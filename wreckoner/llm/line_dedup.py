@@ -1,5 +1,6 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or within a few edits."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,7 +33,7 @@ from wreckoner.llm.ragged import (
     slices,
     to_lists,
 )
-from wreckoner.llm.tasks import KEY, annotate, keyed_texts, map_blocks, store
+from wreckoner.llm.tasks import KEY, annotate, fetch_texts, keyed_texts, map_blocks, store
 from wreckoner.operators.joins import join_splittable
 from wreckoner.sources.scratch import temporary_folder
 
@@ -70,7 +71,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 3, chars_per_edit: int = 10) -
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 3, chars_per_edit: int = 10) -> DataFrame:
     """``docs`` with the repeated lines cut from ``text``, less the rows that this leaves blank."""
     repeated = find_repeated_lines(docs, max_edits, chars_per_edit)
-    rows = annotate(docs, repeated).withColumn("row", F.col("row").withField("text", _remaining_text()))
+    rows = annotate(docs, repeated).withColumn(
+        "row", F.col("row").withField("text", _remaining_text())
+    )
     return rows.where(F.isnull("removed_lines") | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
@@ -116,14 +119,13 @@ def _edit_join(
         .groupBy("first._doc", "first._version")
         .agg(F.collect_list(F.struct(*LINE, "size", "first.number")).alias("wanted"))
     )
-    with_text = _using_lines(
-        lambda split: F.transform("wanted", lambda w: w.withField("text", split[w["number"]]))
-    )
-    fetched = annotate(docs.select("doc_id", "text"), wanted, "inner").select(*KEY, F.inline(with_text))
-    texts = store(fetched, folder).withColumn("line", F.struct(*LINE))
-    weights = texts.groupBy("member").agg(F.sum(F.col("size") + LINE_WEIGHT).alias("weight"))
-    weighed = store(join_splittable(members, weights, ["member"]), folder)
-    placed = store(cut_into_blocks(weighed, block_weight), folder)
+
+    def with_text(split: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", split[line["number"]]))
+
+    fetched = fetch_texts(docs, store(wanted, folder))
+    texts = store(fetched.select(*KEY, F.inline(_using_lines("text", with_text))), folder)
+    placed = cut_into_blocks(members, texts, F.col("size") + LINE_WEIGHT, block_weight, folder)
 
     def echoes_in(tiles: DataFrame) -> DataFrame:
         return store(search_tiles(tiles, texts, search, "member bigint, check bigint"), folder)
@@ -137,9 +139,9 @@ def _edit_join(
     return echoes.distinct()
 
 
-def _using_lines(function) -> Column:
-    """Apply a function to the lines of ``row.text``, splitting once however often it reads them."""
-    return F.transform(F.array(F.split("row.text", "\n")), function)[0]
+def _using_lines(text: str, function: Callable[[Column], Column]) -> Column:
+    """Apply a function to the lines of a text, splitting once however often it reads them."""
+    return F.transform(F.array(F.split(text, "\n")), function)[0]
 
 
 def _remaining_text() -> Column:
@@ -147,7 +149,8 @@ def _remaining_text() -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "removed_lines")
         return F.array_join(F.transform(kept, lambda number: split[number]), "\n")
 
-    return F.when(F.isnull("removed_lines"), F.col("row.text")).otherwise(_using_lines(join_kept))
+    shortened = _using_lines("row.text", join_kept)
+    return F.when(F.isnull("removed_lines"), F.col("row.text")).otherwise(shortened)
 
 
 def _code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -201,11 +204,14 @@ def _find_echoes(
 
     echoes = []
     for part in slices(count, PAIRS_AT_ONCE):
-        later, earlier = np.repeat(probes[part], count[part]), indexed[ranges(low[part], count[part])]
+        later = np.repeat(probes[part], count[part])
+        earlier = indexed[ranges(low[part], count[part])]
         in_order = age[earlier] < age[later]
         later, earlier = later[in_order], earlier[in_order]
         limit = np.minimum(max_edits, np.minimum(sizes[later], sizes[earlier]) // chars_per_edit)
-        changed = sum(np.bitwise_count(bits[later] ^ bits[earlier]).astype(int) for bits in parities)
+        changed = sum(
+            np.bitwise_count(bits[later] ^ bits[earlier]).astype(int) for bits in parities
+        )
         close = changed <= BITS_PER_EDIT * limit
         later, earlier, limit = later[close], earlier[close], limit[close].tolist()
         bounds = run_offsets(later)
@@ -213,4 +219,4 @@ def _find_echoes(
             probe = line(later[start])
             if any(within_edits(probe, line(earlier[i]), limit[i]) for i in range(start, end)):
                 echoes.append(later[start])
-    return pa.RecordBatch.from_struct_array(rows["line"].take(pa.array(echoes, pa.int64())))
+    return rows.select(LINE).take(pa.array(echoes, pa.int64()))
