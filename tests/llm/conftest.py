@@ -6,7 +6,9 @@ from tests.llm.corpus import ODD_TEXTS, document_table, prose
 from tests.support import sample_dir
 
 # Names that the operators use for their own columns.
-CLASHING = "row _doc _version found spans member label score size shard removed_lines ids count".split()
+CLASHING = (
+    "row _doc _version found spans member label score size shard removed_lines ids count".split()
+)
 LEAKED = prose(100, 30)
 
 

@@ -26,10 +26,14 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghij") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words)
+    )
 
 
-def mutate(items: Sequence[str], edits: int, alphabet: Sequence[str], chance: random.Random) -> list[str]:
+def mutate(
+    items: Sequence[str], edits: int, alphabet: Sequence[str], chance: random.Random
+) -> list[str]:
     """Insert, delete or replace up to ``edits`` items."""
     items = list(items)
     for _ in range(edits):

@@ -11,7 +11,20 @@ from wreckoner.llm import queries
 from wreckoner.llm.bpe_vocabulary import Vocabulary
 from wreckoner.llm.byte_bpe import SPLIT_PATTERN, Tokenizer
 
-FRAGMENTS = [*"aabe.-=01 \n\t'", "'ll", " the", "ß", "ñ", "日本", "ы", "🚗", " ", "\x1c", "\x85", "<|endoftext|>"]
+FRAGMENTS = [
+    *"aabe.-=01 \n\t'",
+    "'ll",
+    " the",
+    "ß",
+    "ñ",
+    "日本",
+    "ы",
+    "🚗",
+    " ",
+    "\x1c",
+    "\x85",
+    "<|endoftext|>",
+]
 
 
 def jumble(chance, longest):
@@ -35,12 +48,18 @@ def expected_ids(vocabulary):
     return tiktoken.Encoding("expected", **options).encode_ordinary
 
 
-def test_any_text_is_encoded_as_by_merging_and_decodes_to_itself(spark, vocabulary, tokenizer, expected_ids):
+def test_any_text_is_encoded_as_by_merging_and_decodes_to_itself(
+    spark, vocabulary, tokenizer, expected_ids
+):
     chance = random.Random(1)
     tokens = [token.decode(errors="ignore") for token in vocabulary.ranks]
-    glued = "".join(token.strip() + chance.choice(["", "", " "]) for token in chance.sample(tokens, 20_000))
+    glued = "".join(
+        token.strip() + chance.choice(["", "", " "]) for token in chance.sample(tokens, 20_000)
+    )
     texts = [*(jumble(chance, 30) for _ in range(600)), "\n".join(tokens), glued]
-    encoded = documents(spark, enumerate(texts)).select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = documents(spark, enumerate(texts)).select(
+        "doc_id", tokenizer.encode("text").alias("ids")
+    )
     assert_rows(
         encoded.withColumn("bytes", tokenizer.decode("ids")),
         [(number, expected_ids(text), text.encode()) for number, text in enumerate(texts)],
@@ -59,7 +78,9 @@ def test_edits_and_appends_give_the_encoding_of_the_new_text(spark, tokenizer, e
     edited = tokenizer.edit(tokenizer.prefix_table("text"), *map(F.col, ("a", "b", "new")))
     table = tokenizer.append(edited, F.col("more"))
     as_if_new = table == tokenizer.prefix_table(table["text"])
-    assert_rows(rows.coalesce(1).select("n", table["text"], tokenizer.ids(table), as_if_new), expected)
+    assert_rows(
+        rows.coalesce(1).select("n", table["text"], tokenizer.ids(table), as_if_new), expected
+    )
 
 
 def test_digests_are_those_of_the_ids_and_of_the_text(spark, corpus_dir, expected_ids):
@@ -69,7 +90,10 @@ def test_digests_are_those_of_the_ids_and_of_the_text(spark, corpus_dir, expecte
         hashed = (sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
         return doc["doc_id"], len(ids), *hashed
 
-    assert_rows(queries.token_round_trips(spark, corpus_dir), map(digests, read_rows(corpus_dir, "documents")))
+    assert_rows(
+        queries.token_round_trips(spark, corpus_dir),
+        map(digests, read_rows(corpus_dir, "documents")),
+    )
 
 
 def test_a_vocabulary_that_merging_cannot_produce_is_refused():

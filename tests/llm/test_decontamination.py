@@ -12,7 +12,9 @@ from wreckoner.llm.wand import BlockMaxIndex
 def test_wand_retrieves_exactly_what_scoring_every_entry_does(threshold):
     chance = np.random.default_rng(threshold)
     common = 1 / np.arange(1, 81) ** 0.8
-    impacts = (chance.random((300, 80)) < common) * np.ceil(chance.pareto(1.5, (300, 80)) * 8).astype(int)
+    impacts = (
+        (chance.random((300, 80)) < common) * np.ceil(chance.pareto(1.5, (300, 80)) * 8).astype(int)
+    )
     asked = chance.random((200, 80)) < common
     entries, terms = np.nonzero(impacts)
     index = BlockMaxIndex(terms, entries, impacts[entries, terms])
@@ -49,7 +51,9 @@ def test_leaks_are_found_anywhere_and_verified_by_word_order(spark, shard_words)
 
 
 def test_just_the_documents_that_contain_an_item_are_flagged(spark, typical_dir):
-    items = [(item["item_id"], item["text"].casefold()) for item in read_rows(typical_dir, "benchmark")]
+    items = [
+        (item["item_id"], item["text"].casefold()) for item in read_rows(typical_dir, "benchmark")
+    ]
     texts = {doc["doc_id"]: doc["text"].casefold() for doc in read_rows(typical_dir, "documents")}
     found = {doc_id: [i for i, item in items if item in text] for doc_id, text in texts.items()}
     flagged = queries.benchmark_contamination(spark, typical_dir)

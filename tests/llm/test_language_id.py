@@ -33,8 +33,12 @@ def test_the_likelihood_sums_over_all_segmentations(models):
         log_of = dict(zip(VOCABULARY, models.log_probabilities[:, language].tolist()))
         return sum(math.exp(sum(map(log_of.get, way))) for way in segmentations(word.encode()))
 
-    expected = [sum(math.log(likelihood(w, i)) for w in (" ababa", " éx", " ababa")) for i in (0, 1)]
-    assert models.log_likelihoods(pa.array(["Ababa, éx 42 ababa"]))[0] == pytest.approx(expected, 1e-5)
+    expected = [
+        sum(math.log(likelihood(w, i)) for w in (" ababa", " éx", " ababa")) for i in (0, 1)
+    ]
+    assert models.log_likelihoods(
+        pa.array(["Ababa, éx 42 ababa"])
+    )[0] == pytest.approx(expected, 1e-5)
 
 
 def test_an_iteration_counts_each_piece_by_its_posterior(models):
@@ -51,7 +55,9 @@ def test_an_iteration_counts_each_piece_by_its_posterior(models):
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     docs = documents(spark, [(1, "ab", "two"), (2, "ab", "one"), (3, "1 2 …", None)])
     models = train_languages(docs, PIECES, iterations=1)
-    assert_rows(identify_languages(docs, models), [(1, "one", 0.5), (2, "one", 0.5), (3, "und", 0.0)])
+    assert_rows(
+        identify_languages(docs, models), [(1, "one", 0.5), (2, "one", 0.5), (3, "und", 0.0)]
+    )
     assert_rows(keep_identified(docs, models), [])
 
 

@@ -14,7 +14,9 @@ from wreckoner.llm.unigram import unigram_scores
 
 @pytest.fixture(scope="module")
 def model(spark, small_dir):
-    return context_mixing.train_mixing_model(queries.read_table(spark, small_dir).where("doc_id >= 40"))
+    return context_mixing.train_mixing_model(
+        queries.read_table(spark, small_dir).where("doc_id >= 40")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_mixing_beats_each_predictor_and_learning_on_beats_not(model, unseen, mo
     assert adapted < 0.95 * bits_per_byte(model, foreign)
     for only in np.eye(len(model.orders), dtype=np.float32):
         weights = only[:, None, None] * np.ones_like(model.weights)
-        assert mixed < bits_per_byte(replace(model, weights=weights, corrections=0 * model.corrections), unseen)
+        assert mixed < bits_per_byte(
+            replace(model, weights=weights, corrections=0 * model.corrections), unseen
+        )
 
 
 def test_a_score_does_not_depend_on_the_other_texts(model, unseen):
@@ -69,6 +73,8 @@ def test_word_scores_match_their_sql(spark, corpus_dir):
 
 def test_words_that_are_joined_count_like_those_that_are_broadcast(spark, small_dir):
     docs = queries.read_table(spark, small_dir)
-    scores = unigram_scores(docs.union(docs.where("doc_id < 9")), F.col("doc_id") >= 30, common_words=50)
+    scores = unigram_scores(
+        docs.union(docs.where("doc_id < 9")), F.col("doc_id") >= 30, common_words=50
+    )
     expected = run_sql(small_dir, queries_sql.UNIGRAM_SCORES, held_out=list(range(30)))
     assert_rows(scores.drop("_version"), expected)

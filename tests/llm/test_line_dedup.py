@@ -7,7 +7,12 @@ import pytest
 
 from tests.llm.corpus import documents, levenshtein, mutate, prose
 from tests.support import assert_rows
-from wreckoner.llm.edit_distance import BITS_PER_EDIT, bigram_parities, segment_signatures, within_edits
+from wreckoner.llm.edit_distance import (
+    BITS_PER_EDIT,
+    bigram_parities,
+    segment_signatures,
+    within_edits,
+)
 from wreckoner.llm.line_dedup import dedup_lines, find_repeated_lines
 
 
@@ -33,21 +38,34 @@ def test_the_filters_pass_every_similar_pair():
             both = np.array(shorter + longer, np.uint32), np.cumsum([0, len(shorter), len(longer)])
             signatures, offsets, n_indexed = segment_signatures(*both, 3, 10)
             assert set(signatures[: n_indexed[0]]) & set(signatures[offsets[1] :])
-            assert np.bitwise_count(np.bitwise_xor(*bigram_parities(*both).T)).sum() <= BITS_PER_EDIT * distance
+            assert np.bitwise_count(
+                np.bitwise_xor(*bigram_parities(*both).T)
+            ).sum() <= BITS_PER_EDIT * distance
 
 
 @pytest.mark.parametrize("block_weight", [1_000_000, 2_000])
 def test_the_removed_lines_are_those_of_comparing_all_pairs(spark, block_weight):
     chance = random.Random(2)
     originals = [prose(n, 9, "abcñ🚗")[:size] for n, size in enumerate([8, 11, 20, 29, 31, 40])]
-    lines = ["".join(mutate(chance.choice(originals), chance.randint(0, 5), "xé", chance)) for _ in range(240)]
+    lines = [
+        "".join(mutate(chance.choice(originals), chance.randint(0, 5), "xé", chance))
+        for _ in range(240)
+    ]
     expected = defaultdict(list)
     for number, line in enumerate(map(str.strip, lines)):
-        limits = ((other, min(3, len(line) // 10, len(other) // 10)) for other in map(str.strip, lines[:number]))
-        if any(0 < k >= abs(len(line) - len(other)) and levenshtein(line, other) <= k for other, k in limits):
+        limits = (
+            (other, min(3, len(line) // 10, len(other) // 10))
+            for other in map(str.strip, lines[:number])
+        )
+        if any(
+            0 < k >= abs(len(line) - len(other)) and levenshtein(line, other) <= k
+            for other, k in limits
+        ):
             expected[number // 6].append(number % 6)
     docs = documents(spark, [(n, "\n".join(lines[6 * n : 6 * n + 6])) for n in reversed(range(40))])
-    assert_rows(find_repeated_lines(docs, block_weight=block_weight).drop("_version"), expected.items())
+    assert_rows(
+        find_repeated_lines(docs, block_weight=block_weight).drop("_version"), expected.items()
+    )
 
 
 def test_the_first_occurrence_and_all_short_lines_stay(spark):

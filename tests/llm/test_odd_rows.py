@@ -25,11 +25,15 @@ MAY_BE_NULL = {"doc_id", "component_id", "grown_shard", "text"}
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_every_row_gets_a_defined_result(spark, odd_rows, odd_rows_dir, no_rows_dir, job):
-    rows, none = map_concurrently(spark, lambda d: job(spark, d).collect(), [odd_rows_dir, no_rows_dir])
+    rows, none = map_concurrently(
+        spark, lambda d: job(spark, d).collect(), [odd_rows_dir, no_rows_dir]
+    )
     assert none == []
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in odd_rows)
     for row in rows:
         values = row.asDict()
-        assert {name for name, value in values.items() if value is None or value != value} <= MAY_BE_NULL
+        assert {
+            name for name, value in values.items() if value is None or value != value
+        } <= MAY_BE_NULL
         expected = dict(zip((0, 20), EXPECTED[job])).get(row.doc_id, {})
         assert expected == {name: values[name] for name in expected}

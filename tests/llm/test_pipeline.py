@@ -27,7 +27,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         kept.append(sorted(row.doc_id for row in docs.collect()))
     assert kept == [[1, 3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 6], [1, 3]]
     remaining = [(1, texts[1]), (3, prose(3, 50))]
-    assert_rows(docs.select("doc_id", "text", "n_chars", "row"), [(n, t, len(t), "extra") for n, t in remaining])
+    assert_rows(
+        docs.select("doc_id", "text", "n_chars", "row"),
+        [(n, t, len(t), "extra") for n, t in remaining],
+    )
 
 
 @pytest.mark.parametrize(

@@ -6,17 +6,26 @@ from tests.llm.corpus import documents, prose, run_sql
 from tests.support import assert_rows, read_rows
 from wreckoner.llm import queries, queries_sql
 from wreckoner.llm.quality_rules import judge_quality
-from wreckoner.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, read_quantiles
+from wreckoner.llm.quantile_sketch import (
+    RELATIVE_ERROR,
+    build_sketches,
+    merge_sketches,
+    read_quantiles,
+)
 
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 4000), np.zeros(1000))
-    rows = spark.createDataFrame(pd.DataFrame({"all": 0, "part": np.arange(5000) % 7, "value": values}))
+    rows = spark.createDataFrame(
+        pd.DataFrame({"all": 0, "part": np.arange(5000) % 7, "value": values})
+    )
     merged = merge_sketches(build_sketches(rows, ["all", "part"], "value"), ["all"])
     assert_rows(merged, build_sketches(rows, ["all"], "value").collect())
     levels = {"low": 0.1, "middle": 0.5, "high": 0.99}
     exact = np.quantile(values, list(levels.values()), method="inverted_cdf")
-    assert read_quantiles(merged, ["all"], levels).first()[2:] == pytest.approx(exact, rel=RELATIVE_ERROR)
+    assert read_quantiles(merged, ["all"], levels).first()[2:] == pytest.approx(
+        exact, rel=RELATIVE_ERROR
+    )
 
 
 def test_what_fails_in_one_group_passes_where_it_is_usual(spark):
@@ -28,7 +37,9 @@ def test_what_fails_in_one_group_passes_where_it_is_usual(spark):
     rows += [(n, table(n), None, f"site {n}") for n in range(455, 510)]
     rows += [(1000, table(1), "en", "news"), (1001, table(2), "en", "too small to judge alone")]
     rejected = judge_quality(documents(spark, rows)).where("NOT kept")
-    assert_rows(rejected.select("doc_id", "failed_rules"), [(n, ["symbol_share"]) for n in (1000, 1001)])
+    assert_rows(
+        rejected.select("doc_id", "failed_rules"), [(n, ["symbol_share"]) for n in (1000, 1001)]
+    )
 
 
 def test_counts_match_their_sql(spark, corpus_dir):
@@ -38,5 +49,9 @@ def test_counts_match_their_sql(spark, corpus_dir):
 
 def test_verdicts_agree_with_the_quality_labels(spark, typical_dir):
     verdicts = queries.quality_verdicts(spark, typical_dir).where("NOT base_failed").toPandas()
-    kept = verdicts.merge(pd.DataFrame(read_rows(typical_dir, "labels"))).groupby("quality").kept.mean()
+    kept = (
+        verdicts.merge(pd.DataFrame(read_rows(typical_dir, "labels")))
+        .groupby("quality")
+        .kept.mean()
+    )
     assert kept[1] > 0.98 and kept[0] < 0.05

@@ -1,13 +1,15 @@
 import random
 import zlib
+from collections import Counter
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, read_rows
 from wreckoner.llm import queries
-from wreckoner.llm.sharding import assign_shards, shared_line_links
+from wreckoner.llm.sharding import assign_shards, shared_line_links, write_shards
 
 LINKS = "a bigint, b bigint, weight bigint"
 
@@ -43,10 +45,22 @@ def test_propagation_cuts_few_links_and_a_hub_cannot_overfill_its_shard(spark):
 
 def test_copies_that_exceed_a_shard_are_divided(spark):
     docs = documents(spark, [(n, "flood" if n % 3 == 0 else f"{n:05d}") for n in range(6000)])
-    assert_even_and_gapless(assign_shards(docs, spark.createDataFrame([], LINKS), 8).toPandas(), 8, 0.02)
+    assert_even_and_gapless(
+        assign_shards(docs, spark.createDataFrame([], LINKS), 8).toPandas(), 8, 0.02
+    )
 
 
 def test_a_shared_line_links_to_its_first_holder_only(spark):
     one, two = prose(1, 40), prose(2, 40)
     texts = [f"{one}\n{two}", f"{two}\nshort\n{one}", f"short\n{one}", "short", None]
     assert_rows(shared_line_links(documents(spark, enumerate(texts))), [(1, 0, 2), (2, 0, 1)])
+
+
+def test_written_shards_hold_every_row_in_slot_order(spark, odd_rows, tmp_path):
+    docs = documents(spark, odd_rows)
+    assignment = assign_shards(docs, spark.createDataFrame([], LINKS), 2)
+    write_shards(docs, assignment, str(tmp_path / "shards"))
+    shards = [pq.read_table(tmp_path / "shards" / f"shard={n}").to_pydict() for n in range(2)]
+    assert all(shard["slot"] == list(range(len(shard["slot"]))) for shard in shards)
+    written = Counter(row for shard in shards for row in zip(shard["doc_id"], shard["text"]))
+    assert written == Counter(row[:2] for row in odd_rows)

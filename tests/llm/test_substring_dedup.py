@@ -27,7 +27,9 @@ def repeated_marks(texts, reference, size):
         yield [at in marked for at in range(len(words_of(text)))]
 
 
-few_words = st.lists(st.lists(st.sampled_from("abc"), max_size=30).map(" ".join), min_size=1, max_size=4)
+few_words = st.lists(
+    st.lists(st.sampled_from("abc"), max_size=30).map(" ".join), min_size=1, max_size=4
+)
 
 
 @settings(deadline=None, database=None)
@@ -53,7 +55,9 @@ def test_the_same_words_go_wherever_the_shards_are(spark, layout):
     texts += [f"{prose(n, n % 9)} {prose(99, 10 + n % 4)}\n{prose(-n, 12)}" for n in range(1, 60)]
     texts += [" ".join(chance.choices("ab", k=90)), "la " * 13, "lo " * 12, prose(200, 50), None]
     result = remove_repeated_spans(documents(spark, enumerate(texts)), 12, **layout)
-    for row, text, marks in zip(sorted(result.collect()), texts, repeated_marks(texts, texts, 12), strict=True):
+    for row, text, marks in zip(
+        sorted(result.collect()), texts, repeated_marks(texts, texts, 12), strict=True
+    ):
         assert (row.n_words, row.n_removed) == (len(marks), sum(marks))
         assert words_of(row.text) == [word for word, gone in zip(words_of(text), marks) if not gone]
 

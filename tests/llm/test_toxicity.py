@@ -20,9 +20,13 @@ def test_accuracies_and_a_copying_voter_are_found_without_labels():
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
     assert model.prior == pytest.approx(0.2, abs=0.02)
-    assert model.accuracies == pytest.approx([toxic[fired == 1].mean() for fired in votes.T], abs=0.04)
+    assert model.accuracies == pytest.approx(
+        [toxic[fired == 1].mean() for fired in votes.T], abs=0.04
+    )
     assert model.correlations[4, 5] > 0.8 > 0.1 > abs(model.correlations[0, 1])
-    only_the_pair, two_independent = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]]))
+    only_the_pair, two_independent = model.posterior(
+        np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]])
+    )
     assert only_the_pair < 0.1 and two_independent > 0.5
 
 
@@ -39,7 +43,9 @@ def test_the_classifier_learns_a_word_that_no_voter_lists(spark):
     texts = [f"{prose(n, 30)} {'' if n % 6 else 'zorgle ' + known[n % 5]}" for n in range(300)]
     no_labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     model = train_toxicity(documents(spark, enumerate(texts)), no_labels)
-    slur, plain = model.scores(pa.array([f"{prose(-1, 9_000, 'klm')} Zorgle", prose(999, 30)])).to_pylist()
+    slur, plain = (
+        model.scores(pa.array([f"{prose(-1, 9_000, 'klm')} Zorgle", prose(999, 30)])).to_pylist()
+    )
     assert slur > 0.5 > 0.1 > plain
 
 

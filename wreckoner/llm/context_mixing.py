@@ -97,7 +97,7 @@ def train_mixing_model(
     warm_up_docs: int = 2_000,
     warm_up_rounds: int = 3,
 ) -> MixingModel:
-    """Count the contexts of all ``docs``, with a predictor for each of ``orders``, from 1 to 8 bytes.
+    """Count the contexts of all ``docs``, for a predictor per context length in ``orders``.
 
     A predictor has ``2 ** slot_bits`` slots, which bounds the model at 64 bytes a slot. The mixer's
     starting state is where it ends, on average, when it reads about ``warm_up_docs`` of the texts.
@@ -122,7 +122,9 @@ def train_mixing_model(
         np.zeros((8, 2 * MAX_LOGIT), np.float32),
     )
     with temporary_folder(docs.sparkSession) as folder:
-        sample = store(texts.where(lottery("text") * texts.count() < warm_up_docs).distinct(), folder)
+        sample = store(
+            texts.where(lottery("text") * texts.count() < warm_up_docs).distinct(), folder
+        )
         for _ in range(warm_up_rounds):
             model = _warm_up(model, sample)
     return model
@@ -156,7 +158,9 @@ def _warm_up(model: MixingModel, texts: DataFrame) -> MixingModel:
     shared.destroy()
     if not totals[0]:
         return model
-    weights, corrections = np.split((totals[1:] / totals[0]).astype(np.float32), [model.weights.size])
+    weights, corrections = np.split(
+        (totals[1:] / totals[0]).astype(np.float32), [model.weights.size]
+    )
     return replace(
         model,
         weights=weights.reshape(model.weights.shape),
@@ -172,7 +176,9 @@ def _to_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, offsets[:-1] + len(BEFORE), np.diff(offsets) - len(BEFORE)
 
 
-def _cells(history: np.ndarray, byte: np.ndarray, orders: Sequence[int], slot_bits: int) -> Iterator[np.ndarray]:
+def _cells(
+    history: np.ndarray, byte: np.ndarray, orders: Sequence[int], slot_bits: int
+) -> Iterator[np.ndarray]:
     """For each predictor, the table cells of each byte's two halves.
 
     The second half's context includes the first. It is found at a distance that the first half

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wreckoner.llm.ragged import covered, cut, from_lists, owners_of, ranges, run_offsets, to_lists
-from wreckoner.llm.tasks import KEY, annotate, block_udf, key_columns, keyed_texts, map_blocks, share, store
+from wreckoner.llm.tasks import (
+    KEY,
+    annotate,
+    block_udf,
+    key_columns,
+    keyed_texts,
+    map_blocks,
+    share,
+    store,
+)
 from wreckoner.llm.wand import BlockMaxIndex
 from wreckoner.llm.words import sliding_hashes, split_terms
 from wreckoner.operators.joins import join_splittable
@@ -95,8 +104,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row of ``LEAKS`` for each row of ``docs`` and each different item that it contains.
 
-    ``items`` has an integer ``item_id``, a ``question`` and an ``answer``; any may be null. Case and
-    punctuation are ignored. An empty question or answer has overlap 0.
+    ``items`` has an integer ``item_id``, a ``question`` and an ``answer``; any may be null. Case
+    and punctuation are ignored. An empty question or answer has overlap 0.
     """
     spark, schema = docs.sparkSession, from_arrow_schema(LEAKS)
     leaks = [spark.createDataFrame(LEAKS.empty_table(), schema)]
@@ -119,7 +128,7 @@ def find_leaks(
 
 
 def _read_items(items: DataFrame, min_words: int) -> DataFrame:
-    """Each different ``item`` with the hashes of its ``words``, of which the first are ``asked``."""
+    """Each different ``item``, its hashed ``words``, and how many of those are ``asked``."""
 
     def hash_words(texts: pa.Array) -> pa.Array:
         words = split_terms(texts)
@@ -141,7 +150,9 @@ def _part_count() -> Column:
 def _weigh_parts(items: DataFrame, n_parts: int, n_words: int) -> DataFrame:
     """The ``postings`` of every part: BM25 weights as shares of the part's ``FULL_SCORE``."""
     words = items.select(
-        "item", (_part_count() / F.size("words")).alias("pace"), F.posexplode("words").alias("at", "term")
+        "item",
+        (_part_count() / F.size("words")).alias("pace"),
+        F.posexplode("words").alias("at", "term"),
     )
     part = F.floor(F.col("at") * F.col("pace")).alias("part")
     counts = words.groupBy("item", part, "term").agg(F.count("*").alias("tf"))

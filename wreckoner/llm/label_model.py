@@ -55,7 +55,9 @@ def _estimate(votes: np.ndarray, weights: np.ndarray, link_cost: float) -> Label
     voters = np.arange(votes.shape[1])
     outcomes = np.stack([1 - votes, votes]).astype(float)
     # Indexed by label, one voter, its vote, another voter and its vote.
-    joint = np.einsum("yn,ani,bnj->yiajb", weights, outcomes, outcomes, optimize=True) + PSEUDO_COUNT
+    joint = (
+        np.einsum("yn,ani,bnj->yiajb", weights, outcomes, outcomes, optimize=True) + PSEUDO_COUNT
+    )
     single, per_label = joint.sum(axis=4, keepdims=True), joint.sum(axis=(2, 4), keepdims=True)
     independent = single * joint.sum(axis=2, keepdims=True) / per_label
     evidence = (joint * np.log(joint / independent)).sum(axis=(0, 2, 4))

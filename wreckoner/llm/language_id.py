@@ -59,7 +59,9 @@ class LanguageModels:
             joint = self.log_likelihoods(texts)[rows] + self.log_priors
             best[rows] = joint.argmax(axis=1)
             score[rows] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return to_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        return to_struct(
+            lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score
+        )
 
 
 def read_pieces(model_file: str) -> list[bytes]:
@@ -101,7 +103,9 @@ def train_languages(
             _count_words,
             "language int, text binary, count bigint",
         )
-        words = store(counted.groupBy("language", "text").agg(F.sum("count").alias("count")), folder)
+        words = store(
+            counted.groupBy("language", "text").agg(F.sum("count").alias("count")), folder
+        )
         for _ in range(iterations):
             models = _improve(models, words)
     return models
@@ -143,10 +147,12 @@ def _improve(models: LanguageModels, words: DataFrame) -> LanguageModels:
             def weigh(rows: np.ndarray, pieces: np.ndarray) -> np.ndarray:
                 return log_probabilities[pieces, language[rows], None]
 
-            for rows, pieces, chance in _Lattice(shared.value.trie, block["text"][part]).uses(weigh):
+            lattice = _Lattice(shared.value.trie, block["text"][part])
+            for rows, pieces, chance in lattice.uses(weigh):
                 np.add.at(table, pieces * width + language[rows], chance * count[rows])
 
-    counts = sum_tables(words, add_expected_counts, models.log_probabilities.size).reshape(-1, width)
+    cells = models.log_probabilities.size
+    counts = sum_tables(words, add_expected_counts, cells).reshape(-1, width)
     shared.destroy()
     shares = counts / np.maximum(counts.sum(axis=0), 1)
     smoothed = np.log((1 - SMOOTHING) * shares + SMOOTHING / len(shares)).astype(np.float32)
@@ -177,8 +183,10 @@ class _Lattice:
         width = weigh(self.order[:0], self.order[:0]).shape[1]
         forward = np.zeros((self.first_node[-1], width), np.float32)
         for end, edges in self.edges.items():
-            paths = [(rows, self._extend(forward, weigh, end - size, rows, pieces))
-                     for size, rows, pieces in edges]
+            paths = [
+                (rows, self._extend(forward, weigh, end - size, rows, pieces))
+                for size, rows, pieces in edges
+            ]
             # Every byte is a piece, so the first set of edges has all words and can set the scale.
             scale = paths[0][1]
             total = np.ones(scale.shape)
@@ -221,7 +229,9 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _count_words(block: pa.RecordBatch) -> pa.RecordBatch:
     words, word_of, offsets = _distinct_words(block["text"])
     language = np.repeat(block["language"].to_numpy(), np.diff(offsets))
-    pairs, counts = np.unique(word_of.astype(np.int64) * MAX_LANGUAGES + language, return_counts=True)
+    pairs, counts = np.unique(
+        word_of.astype(np.int64) * MAX_LANGUAGES + language, return_counts=True
+    )
     word, language = np.divmod(pairs, MAX_LANGUAGES)
     return pa.record_batch(
         {"language": language.astype(np.int32), "text": words.take(word), "count": counts}

@@ -94,7 +94,10 @@ def judge_quality(
     sketches = store(build_sketches(values, ["language", "group", "rule"], "value"))
     thresholds = store(_thresholds(sketches, rules, tolerance, min_group))
     outside = [
-        F.when(~rule.measure.between(*(F.col("limits")[rule.name][s] for s in ("low", "high"))), rule.name)
+        F.when(
+            ~rule.measure.between(*(F.col("limits")[rule.name][s] for s in ("low", "high"))),
+            rule.name,
+        )
         for rule in rules
     ]
     failed = F.array_compact(F.array(*outside))
@@ -108,7 +111,7 @@ def judge_quality(
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with hashes of its ``language`` and ``group``, its counts and ``base_failed``.
+    """Each ``doc_id`` with its hashed ``language`` and ``group``, its counts and ``base_failed``.
 
     Words end at ASCII white space, and ``word_chars`` counts their code points. Only lines with a
     word count; a duplicate equals an earlier one. ``n_repeat_words`` lie in a run of
@@ -126,7 +129,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def _thresholds(sketches: DataFrame, rules: Sequence[Rule], tolerance: float, min_group: int) -> DataFrame:
+def _thresholds(
+    sketches: DataFrame, rules: Sequence[Rule], tolerance: float, min_group: int
+) -> DataFrame:
     """For each ``group``, a map of ``limits`` from each rule to its ``low`` and ``high``."""
 
     def fences(key: list[str], name: str, least: int) -> DataFrame:
@@ -178,7 +183,9 @@ def _count(texts: pa.Array) -> pa.Array:
         word_chars=count_bytes(starts_character & ~is_space(data)),
         n_symbols=count_bytes(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
         n_dup_lines=np.bincount(owners_of(lines.offsets)[later_lines], minlength=len(texts)),
-        n_repeat_words=sums(covered(repeats, repeats + REPEAT_WINDOW, len(words.starts)), words.offsets),
+        n_repeat_words=sums(
+            covered(repeats, repeats + REPEAT_WINDOW, len(words.starts)), words.offsets
+        ),
         n_lines=lines.counts,
         n_letters=count_bytes(starts_character & in_categories(data, ("L", "M"))),
         n_capitals=count_bytes(starts_character & in_categories(data, ("Lu",))),

@@ -17,7 +17,7 @@ NEGLIGIBLE = 1e-6
 
 
 def build_sketches(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per ``key``, the ``count`` in each ``bucket`` of a value that is not negative. Nulls are skipped."""
+    """Per ``key``, the ``count`` in each ``bucket`` of a value from 0 up. Nulls are skipped."""
     steps = F.log(F.greatest(F.col(value) / NEGLIGIBLE, F.lit(1.0))) / math.log(GROWTH)
     return rows.where(F.isnotnull(value)).groupBy(*key, F.ceil(steps).alias("bucket")).count()
 
@@ -27,12 +27,16 @@ def merge_sketches(sketches: DataFrame, key: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*key, "bucket").agg(F.sum("count").alias("count"))
 
 
-def read_quantiles(sketches: DataFrame, key: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def read_quantiles(
+    sketches: DataFrame, key: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
     """Per ``key``, the ``count`` of values and a column for each named quantile."""
     whole = Window.partitionBy(*key)
     reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
     middle = F.pow(F.lit(GROWTH), "bucket") * (2 * NEGLIGIBLE / (GROWTH + 1))
     value = F.when(F.col("bucket") > 0, middle).otherwise(0.0)
-    quantiles = (F.min(F.when(F.col("reached") >= at, value)).alias(name) for name, at in levels.items())
+    quantiles = (
+        F.min(F.when(F.col("reached") >= at, value)).alias(name) for name, at in levels.items()
+    )
     ranked = sketches.withColumn("reached", reached)
     return ranked.groupBy(*key).agg(F.sum("count").alias("count"), *quantiles)

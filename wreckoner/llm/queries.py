@@ -63,7 +63,7 @@ def document_languages(
 
 
 def repeated_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all runs of 35 words that occur twice, with a digest of each document's other words."""
+    """Remove all runs of 35 words that occur twice, with a digest of the words that remain."""
     cut = remove_repeated_spans(read_table(spark, data_dir), min_words=35)
     words = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -32,9 +32,11 @@ FROM split LEFT JOIN kept USING (doc_id)
 QUALITY_COUNTS = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS.format("text")} AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF len({_WORDS.format("line")}) > 0] AS lines
+           [line FOR line IN string_split(whole, chr(10))
+            IF len({_WORDS.format("line")}) > 0] AS lines
     FROM documents),
-repeats AS (SELECT doc_id, count(*) AS n FROM ({_repeated_places(8, "doc_id, run")}) GROUP BY doc_id)
+repeats AS (
+    SELECT doc_id, count(*) AS n FROM ({_repeated_places(8, "doc_id, run")}) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
@@ -46,7 +48,8 @@ FROM split LEFT JOIN repeats USING (doc_id)
 UNIGRAM_SCORES = f"""
 WITH tokens AS (SELECT doc_id, unnest(list_append({_LOWER_WORDS}, ' ')) AS token FROM documents),
 counts AS (
-    SELECT token, count(*) AS c FROM tokens WHERE NOT list_contains($held_out, doc_id) GROUP BY token)
+    SELECT token, count(*) AS c FROM tokens
+    WHERE NOT list_contains($held_out, doc_id) GROUP BY token)
 SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known,
        (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
        sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
@@ -55,8 +58,9 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 2], ' ')
-                                  FOR i IN range(1, greatest(len(words) - 2, sign(len(words))) + 1)]) AS shingles
+    SELECT doc_id, list_distinct([
+               array_to_string(words[i:i + 2], ' ')
+               FOR i IN range(1, greatest(len(words) - 2, sign(len(words))) + 1)]) AS shingles
     FROM (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents)),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
@@ -66,5 +70,6 @@ links AS (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckoner.llm.tasks import store
-from wreckoner.operators.joins import join_splittable
+from wreckoner.operators.joins import join_reduced, join_splittable
 from wreckoner.sources.scratch import temporary_folder
 
 # Requests are tallied per pair of shards and level of gain, and that tally is fetched.
@@ -55,21 +55,16 @@ def assign_shards(
     """
     if not 0 < n_shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id",
-        (F.octet_length(text).cast("bigint") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text"),
-    )
+    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text")
+    rows = docs.select("doc_id", *_size_and_checksum(), digest)
     with temporary_folder(docs.sparkSession) as folder:
         rows = store(rows, folder)
         even_share = (rows.agg(F.sum("size")).first()[0] or 1) / n_shards
         rows = store(_with_node(rows, even_share), folder)
         edges = store(_edges_between_nodes(rows, links), folder)
         strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-        nodes = rows.groupBy("node").agg(F.sum("size").alias("size")).join(strengths, "node", "left")
-        nodes = store(nodes, folder)
+        sizes = rows.groupBy("node").agg(F.sum("size").alias("size"))
+        nodes = store(join_reduced(sizes, strengths, ["node"], "left"), folder)
         heavy, linked = F.col("size") > HEAVY * even_share, F.isnotnull("strength")
 
         placed = _place_heavy(nodes.where(heavy), n_shards)
@@ -79,13 +74,36 @@ def assign_shards(
             granted = _grant(requests, _loads(placed, n_shards), even_share * (1 + slack))
             if granted is None:
                 break
-            moved = placed.join(granted.select("node", "target"), "node", "left")
-            placed = store(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"), folder)
+            moved = join_reduced(placed, granted.select("node", "target"), ["node"], "left")
+            moved = moved.withColumn("shard", F.coalesce("target", "shard"))
+            placed = store(moved.drop("target"), folder)
         placed = _fill_up(placed, nodes.where(~heavy & ~linked), n_shards)
 
         sharded = store(join_splittable(rows, placed.select("node", "shard"), ["node"]), folder)
-        slotted = _with_running_total(sharded, F.lit(1), ["doc_id", "text"], F.col("shard"), n_shards)
-        return store(slotted.select("doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot")))
+        slotted = _with_running_total(
+            sharded, F.lit(1), ["doc_id", "text"], F.col("shard"), n_shards
+        )
+        return store(
+            slotted.select("doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot"))
+        )
+
+
+def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
+    """Fill a new ``path`` with a Parquet folder per shard, holding its texts in slot order.
+
+    A shard is written by as many tasks as its size needs.
+    """
+    key = F.struct("doc_id", "size", "text_crc32").alias("key")
+    texts = docs.select("doc_id", "text", *_size_and_checksum()).select(key, "text").distinct()
+    rows = join_splittable(assignment.select(key, "shard", "slot"), texts, ["key"])
+    rows = rows.select("shard", "slot", "key.doc_id", "text").orderBy("shard", "slot")
+    rows.write.partitionBy("shard").parquet(path)
+
+
+def _size_and_checksum() -> list[Column]:
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("bigint") + 1
+    return [size.alias("size"), F.crc32(text).alias("text_crc32")]
 
 
 def _with_node(rows: DataFrame, even_share: float) -> DataFrame:
@@ -95,7 +113,7 @@ def _with_node(rows: DataFrame, even_share: float) -> DataFrame:
     # Fewer groups than there are shards can exceed a share.
     oversized = rows.groupBy("text").agg(parts.alias("parts")).dropna()
     node = F.xxhash64("text", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return rows.join(F.broadcast(oversized), "text", "left").select(*rows.columns, node.alias("node"))
+    return rows.join(F.broadcast(oversized), "text", "left").withColumn("node", node).drop("parts")
 
 
 def _edges_between_nodes(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -111,7 +129,10 @@ def _edges_between_nodes(rows: DataFrame, links: DataFrame) -> DataFrame:
     return (
         reduce(resolve, "ab", links.select("a", "b", "weight"))
         .where("node_a != node_b AND weight > 0")
-        .select(F.inline(F.array(direction("node_a", "node_b"), direction("node_b", "node_a"))), "weight")
+        .select(
+            F.inline(F.array(direction("node_a", "node_b"), direction("node_b", "node_a"))),
+            "weight",
+        )
         .groupBy("node", "neighbour")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -129,7 +150,9 @@ def _place_heavy(nodes: DataFrame, n_shards: int) -> DataFrame:
     for size in heavy["size"].to_pylist():
         shards.append(loads.argmin())
         loads[shards[-1]] += size
-    return nodes.sparkSession.createDataFrame(heavy.append_column("shard", pa.array(shards, pa.int32())))
+    return nodes.sparkSession.createDataFrame(
+        heavy.append_column("shard", pa.array(shards, pa.int32()))
+    )
 
 
 def _fill_up(placed: DataFrame, nodes: DataFrame, n_shards: int) -> DataFrame:
@@ -146,7 +169,7 @@ def _fill_up(placed: DataFrame, nodes: DataFrame, n_shards: int) -> DataFrame:
 def _with_running_total(
     rows: DataFrame, amount: Column, key: list[str], group: Column, n_groups: int
 ) -> DataFrame:
-    """Add the ``amount`` that comes ``before`` each row of a group, in a scrambled order of ``key``.
+    """Add the ``amount`` that comes ``before`` each row of a group, in scrambled ``key`` order.
 
     Rows are totalled within a fixed number of buckets, and only the buckets' sums are lined up.
     """
@@ -159,10 +182,16 @@ def _with_running_total(
     starts = (
         rows.groupBy("group", "bucket")
         .agg(F.sum("amount").alias("amount"))
-        .select("group", "bucket", sum_before(Window.partitionBy("group").orderBy("bucket")).alias("start"))
+        .select(
+            "group",
+            "bucket",
+            sum_before(Window.partitionBy("group").orderBy("bucket")).alias("start"),
+        )
     )
     within = sum_before(Window.partitionBy("group", "bucket").orderBy(*key))
-    return rows.join(F.broadcast(starts), ["group", "bucket"]).withColumn("before", F.col("start") + within)
+    return rows.join(F.broadcast(starts), ["group", "bucket"]).withColumn(
+        "before", F.col("start") + within
+    )
 
 
 def _requests(placed: DataFrame, edges: DataFrame, round_number: int, n_shards: int) -> DataFrame:
@@ -182,17 +211,21 @@ def _requests(placed: DataFrame, edges: DataFrame, round_number: int, n_shards:
     )
     at_home = F.col("target") == F.col("shard")
     choices = (
-        pulls.join(placed.hint("merge"), "node")
+        join_reduced(pulls, placed, ["node"])
         .groupBy("node", "size", "shard")
         .agg(
-            F.max(F.when(~at_home & (F.col("top") > rank), F.struct("pull", "top", "target"))).alias("best"),
+            F.max(
+                F.when(~at_home & (F.col("top") > rank), F.struct("pull", "top", "target"))
+            ).alias("best"),
             F.zeroifnull(F.max(F.when(at_home, F.col("pull")))).alias("hold"),
         )
     )
     gain, lots = F.col("best.pull") - F.col("hold"), max(1, REQUEST_LOTS // n_shards**2)
     level = F.least(F.floor(F.log2(gain + 1)), F.lit(GAIN_LEVELS - 1))
     priority = level * lots + F.pmod(luck, F.lit(lots))
-    return choices.where(gain > 0).select("node", "size", "shard", "best.target", priority.alias("priority"))
+    return choices.where(gain > 0).select(
+        "node", "size", "shard", "best.target", priority.alias("priority")
+    )
 
 
 def _grant(requests: DataFrame, loads: np.ndarray, capacity: float) -> DataFrame | None:
@@ -210,5 +243,7 @@ def _grant(requests: DataFrame, loads: np.ndarray, capacity: float) -> DataFrame
             return requests.join(F.broadcast(lots), lot, "left_semi")
         for shard in np.flatnonzero(excess > 0):
             arriving = np.flatnonzero(granted & (targets == shard))
-            granted[arriving[: np.searchsorted(np.cumsum(sizes[arriving]), excess[shard]) + 1]] = False
+            granted[arriving[: np.searchsorted(np.cumsum(sizes[arriving]), excess[shard]) + 1]] = (
+                False
+            )
     return None

@@ -35,7 +35,16 @@ from wreckoner.llm.ragged import (
     true_runs_within,
 )
 from wreckoner.llm.suffix_automaton import SuffixAutomaton
-from wreckoner.llm.tasks import KEY, annotate, block_udf, fetch_texts, keyed_texts, map_blocks, share, store
+from wreckoner.llm.tasks import (
+    KEY,
+    annotate,
+    block_udf,
+    fetch_texts,
+    keyed_texts,
+    map_blocks,
+    share,
+    store,
+)
 from wreckoner.llm.words import Spans, sliding_hashes, split_words, window_starts
 from wreckoner.operators.joins import join_splittable
 from wreckoner.sources.scratch import temporary_folder
@@ -58,9 +67,9 @@ def remove_repeated_spans(
     """Cut out each word that lies in a run of ``min_words`` which also starts anywhere else.
 
     Words end at ASCII white space and are compared unchanged. All occurrences go, also those in one
-    document or in repeated rows. Returns ``doc_id``, ``n_words``, ``n_removed``, the maximal removed
-    ``spans`` as half-open ranges of word numbers from 0, and the remaining ``text`` in its own
-    layout. The other arguments decide where the work is done, never what comes out.
+    document or in repeated rows. Returns ``doc_id``, ``n_words``, ``n_removed``, the maximal
+    removed ``spans`` as half-open ranges of word numbers from 0, and the remaining ``text`` in its
+    own layout. The other arguments decide where the work is done, never what comes out.
     """
     with temporary_folder(docs.sparkSession) as folder:
         occurrences = _candidate_passages(docs, min_words, crowded_passages, folder)
@@ -91,10 +100,12 @@ def remove_repeated_spans(
         f"n_words bigint, n_removed bigint, spans {SPANS}, text string",
     )
     rows = annotate(docs.select("doc_id", "text"), spans)
-    return rows.select("row.doc_id", cut_out("row.text", "spans").alias("cut")).select("doc_id", "cut.*")
+    return rows.withColumn("cut", cut_out("row.text", "spans")).select("row.doc_id", "cut.*")
 
 
-def _candidate_passages(docs: DataFrame, min_words: int, crowded_passages: int, folder: str) -> DataFrame:
+def _candidate_passages(
+    docs: DataFrame, min_words: int, crowded_passages: int, folder: str
+) -> DataFrame:
     """Every occurrence of a passage whose anchor occurs again, with its ``text``."""
     with temporary_folder(docs.sparkSession) as short_lived:
         located = store(
@@ -106,7 +117,9 @@ def _candidate_passages(docs: DataFrame, min_words: int, crowded_passages: int,
             short_lived,
         )
         crowded = F.count_distinct("variant") > crowded_passages
-        recurring = located.groupBy("anchor").agg(F.count("*").alias("count"), crowded.alias("crowded"))
+        recurring = located.groupBy("anchor").agg(
+            F.count("*").alias("count"), crowded.alias("crowded")
+        )
         wanted = store(
             join_splittable(located, recurring.where(F.col("count") > 1), ["anchor"])
             .groupBy(*KEY)
@@ -116,7 +129,8 @@ def _candidate_passages(docs: DataFrame, min_words: int, crowded_passages: int,
     passages = map_blocks(
         fetch_texts(docs, wanted),
         partial(_read_passages, min_words=min_words),
-        "_doc bigint, _version int, anchor bigint, crowded boolean, start int, size int, text string",
+        "_doc bigint, _version int, anchor bigint, crowded boolean, "
+        "start int, size int, text string",
     )
     anchor = F.when(F.col("crowded"), F.xxhash64(F.lit(1), "text")).otherwise(F.col("anchor"))
     return store(passages.withColumns({"anchor": anchor, "passage": F.xxhash64("text")}), folder)
@@ -127,7 +141,9 @@ def _assign_shards(
 ) -> DataFrame:
     """Add a ``shard`` per anchor. Those to broadcast are negative, and hold the busiest anchors."""
     budget = broadcast_shards * shard_words
-    anchors = reference.groupBy("anchor").agg(F.sum("size").alias("words"), F.avg("copies").alias("use"))
+    anchors = reference.groupBy("anchor").agg(
+        F.sum("size").alias("words"), F.avg("copies").alias("use")
+    )
     busiest_first = [F.desc("use"), "anchor"]
     filled = F.sum("words").over(Window.orderBy(*busiest_first))
     busiest = (
@@ -157,7 +173,9 @@ def _automaton_of(shard: pa.Table) -> SuffixAutomaton:
 def _match_own_passages(shard: pa.Table, min_words: int) -> pa.Table:
     words = split_words(shard["text"].combine_chunks())
     rows, first, last = _maximal_spans(_automaton_of(shard).repeated_words(words, min_words), words)
-    return pa.table({**{name: shard[name].take(rows) for name in PASSAGE}, "first": first, "last": last})
+    return pa.table(
+        {**{name: shard[name].take(rows) for name in PASSAGE}, "first": first, "last": last}
+    )
 
 
 def _maximal_spans(marked: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,6 +186,7 @@ def _maximal_spans(marked: np.ndarray, words: Spans) -> tuple[np.ndarray, np.nda
 
 
 def _locate_passages(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Each passage's anchor, place and ``variant``: a short hash that tells passages apart."""
     words, anchor_words = split_words(block["text"]), max(1, 2 * min_words // 5)
     grams = sliding_hashes(words.hashes(), anchor_words)
     # With the position in the low bits, a window's minimum is the leftmost of its smallest hashes.
@@ -182,11 +201,12 @@ def _locate_passages(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     docs, starts = np.searchsorted(offsets, runs[:-1], "right") - 1, windows[runs[:-1]]
     sizes = np.diff(runs) + min_words - 1
     running = np.concatenate([[0], np.cumsum(grams.view(np.int64))])
+    variants = running[starts + sizes - anchor_words + 1] - running[starts]
     return pa.record_batch(
         {
             **{name: block[name].take(docs) for name in KEY},
             "anchor": grams[anchor_at[runs[:-1]]].view(np.int64),
-            "variant": (running[starts + sizes - anchor_words + 1] - running[starts]).astype(np.int32),
+            "variant": variants.astype(np.int32),
             "start": (starts - words.offsets[docs]).astype(np.int32),
             "size": sizes.astype(np.int32),
         }
@@ -218,7 +238,9 @@ def _read_passages(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     )
 
 
-def _cut_out(texts: pa.Array, found: pa.Array, automata: list[SuffixAutomaton], min_words: int) -> pa.Array:
+def _cut_out(
+    texts: pa.Array, found: pa.Array, automata: list[SuffixAutomaton], min_words: int
+) -> pa.Array:
     """Add what the broadcast automata match to the spans already ``found``, and remove them all."""
     words = split_words(texts)
     spans, offsets = from_lists(found)

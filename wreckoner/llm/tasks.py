@@ -39,7 +39,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def annotate(
     docs: DataFrame, facts: DataFrame, how: str = "left", *, may_broadcast: bool = False
 ) -> DataFrame:
-    """Join ``facts`` by ``KEY``. The documents' columns are packed in ``row``, safe from clashes."""
+    """Join ``facts`` by ``KEY``. The given columns are packed in ``row``, so none clashes."""
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
     return join_reduced(rows, facts, KEY, how, may_broadcast=may_broadcast)
 
@@ -54,7 +54,9 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = wanted.groupBy(word).agg(F.bit_or(mark).alias("_bits"))
     marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return join_reduced(keyed_texts(docs).join(F.broadcast(bitmap), marked, "left_semi"), wanted, KEY)
+    return join_reduced(
+        keyed_texts(docs).join(F.broadcast(bitmap), marked, "left_semi"), wanted, KEY
+    )
 
 
 def blocks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """A toxicity classifier trained by weak supervision.
 
 Many noisy voters judge every training document. A generative model weighs them by how they agree,
-and turns each document's votes into a chance that it is toxic. A linear classifier learns from those
-chances, and so picks up terms that no voter lists.
+and turns each document's votes into a chance that it is toxic. A linear classifier learns from
+those chances, and so picks up terms that no voter lists.
 """
 
 from collections.abc import Mapping
@@ -40,7 +40,7 @@ COUNTED_USES = 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of some ``terms`` in ascending order, and the voters that they were learned from."""
+    """The ``weights`` of some ``terms`` in ascending order, and the voters behind them."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -66,9 +66,9 @@ def train_toxicity(
     """Learn from ``docs``, of which ``labels`` may mark some ``doc_id`` as ``toxic``, 0 or 1.
 
     Null labels are ignored, and of conflicting ones 1 holds. The label model is fitted on the votes
-    of all documents. Lexicons are mined from a sample of at most ``sample_docs`` labelled documents,
-    and the classifier is fitted on those and on about as many others. With no sign of either class
-    to learn from, every text gets the same score.
+    of all documents. Lexicons are mined from a sample of at most ``sample_docs`` labelled
+    documents, and the classifier is fitted on those and on about as many others. With no sign of
+    either class to learn from, every text gets the same score.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("int")).alias("label"))
@@ -148,7 +148,9 @@ def _fit_classifier(examples: DataFrame, folder: str) -> tuple[np.ndarray, np.nd
 
     # An uncertain example counts towards both labels, each by its chance.
     both = F.array(outcome(1.0, F.col("chance")), outcome(0.0, 1 - F.col("chance")))
-    weighed = vectors.groupBy("features").agg(both.alias("both")).select("features", F.inline("both"))
+    weighed = (
+        vectors.groupBy("features").agg(both.alias("both")).select("features", F.inline("both"))
+    )
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=PENALTY_DOCS / n_examples,

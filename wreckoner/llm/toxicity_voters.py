@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckoner.llm.ragged import offsets_of, owners_of, ranges, run_offsets, sums, to_lists, to_struct
+from wreckoner.llm.ragged import (
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    sums,
+    to_lists,
+    to_struct,
+)
 from wreckoner.llm.tasks import block_udf, map_blocks, share
 from wreckoner.llm.words import Spans, split_terms, to_bytes
 
@@ -27,7 +35,7 @@ PATTERNS = {
 }
 # A word is a term, and so is each stem of it: its first bytes, which catch its other inflections.
 SHORTEST_STEM, LONGEST_STEM = 4, 8
-# A passing use can be innocent. Using a term twice, and for this share of the words, is another term.
+# A passing use can be innocent. Repeated uses that make this share of the words are a further term.
 HABIT_SHARE = 0.005
 # A term is held as a hash, whose two lowest bits mark stems and habits.
 STEM, HABIT = 1, 2
@@ -69,7 +77,7 @@ def lexicon_of(words: str) -> np.ndarray:
 def find_terms(
     texts: pa.Array, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and each of its terms, or of those ``wanted``: its number, the term, the uses."""
+    """Rows of a text's number, a term and its uses, for all terms or only those ``wanted``."""
     words = split_terms(texts)
     encoded = words.values().dictionary_encode()
     terms, offsets = _terms_of_words(encoded.dictionary)
@@ -103,7 +111,7 @@ def terms_among(wanted: np.ndarray, text: Column | str) -> Column:
 
 
 def term_rates(examples: DataFrame) -> DataFrame:
-    """Each ``term`` that recurs, the ``count`` of its examples and their mean ``chance`` as ``rate``."""
+    """Each recurring ``term``, its ``count`` of examples and their mean ``chance`` as ``rate``."""
 
     def total(block: pa.RecordBatch) -> pa.RecordBatch:
         docs, terms, _ = find_terms(block["text"])
@@ -112,7 +120,9 @@ def term_rates(examples: DataFrame) -> DataFrame:
         return pa.record_batch({"term": terms, "count": counts, "chance": chances})
 
     return (
-        map_blocks(examples.select("text", "chance"), total, "term bigint, count bigint, chance double")
+        map_blocks(
+            examples.select("text", "chance"), total, "term bigint, count bigint, chance double"
+        )
         .groupBy("term")
         .agg(F.sum("count").alias("count"), (F.sum("chance") / F.sum("count")).alias("rate"))
         .where(F.col("count") > 1)

@@ -8,7 +8,7 @@ DEAD, ROOT = 0, 1
 
 
 class SuffixTrie:
-    """The entries spelt backwards. A step takes half a byte, which keeps the table dense and small."""
+    """The entries spelt backwards. A step takes half a byte, which keeps the table small."""
 
     def __init__(self, entries: Sequence[bytes]):
         children: dict[int, int] = {}

@@ -16,7 +16,9 @@ from wreckoner.sources.scratch import temporary_folder
 COMMON_WORDS = 1 << 19
 
 
-def unigram_scores(docs: DataFrame, training: Column, common_words: int = COMMON_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: Column, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Per ``KEY``: ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 ``base_score``.
 
     Tokens are a text's words, with A to Z in lower case, and then one end mark. A token that the
@@ -34,7 +36,9 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = COMMON
         n_words, n_kinds = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         is_common = F.col("count") >= _common_from(counts, common_words)
         common = counts.where(is_common).toArrow()
-        table = share(docs.sparkSession, pd.Series(*(common[n].to_numpy() for n in ("count", "word"))))
+        table = share(
+            docs.sparkSession, pd.Series(*(common[n].to_numpy() for n in ("count", "word")))
+        )
         look_up = block_udf(
             lambda texts: _score_common(texts, table.value),
             "n_words bigint, n_common bigint, common_sum double, rare array<bigint>",
@@ -51,7 +55,9 @@ def unigram_scores(docs: DataFrame, training: Column, common_words: int = COMMON
         of_common = rows.groupBy(*KEY, "n_words", "n_common").agg(
             F.max("common_sum").alias("common_sum"), F.count("*").alias("repeats")
         )
-        n_rare, rare_sum = (F.zeroifnull(name) / F.col("repeats") for name in ("n_rare", "rare_sum"))
+        n_rare, rare_sum = (
+            F.zeroifnull(name) / F.col("repeats") for name in ("n_rare", "rare_sum")
+        )
         n_tokens, total, end_known = F.col("n_words") + 1, n_words + n_ends, min(1, n_ends)
         numerators = F.col("common_sum") + rare_sum + float(np.log10(n_ends + 1))
         denominator = float(np.log10(total + n_kinds + end_known + 1))
@@ -82,7 +88,9 @@ def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(block: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch(pc.value_counts(_hash_words(block["text"])[0]).flatten(), ["word", "count"])
+    return pa.record_batch(
+        pc.value_counts(_hash_words(block["text"])[0]).flatten(), ["word", "count"]
+    )
 
 
 def _score_common(texts: pa.Array, counts: pd.Series) -> pa.Array:

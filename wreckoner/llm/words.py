@@ -47,7 +47,8 @@ class Spans(NamedTuple):
             more = eights[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]
             hashes[longer] = mix(hashes[longer] ^ more)
             longer = longer[left > 8]
-        view, bounds = memoryview(self.data), zip(starts[longer].tolist(), self.ends[longer].tolist())
+        view = memoryview(self.data)
+        bounds = zip(starts[longer].tolist(), self.ends[longer].tolist())
         hashes[longer] = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in bounds]
         return hashes
 
