@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. An empty one drops none."""
+    """Drop the documents that contain an item of the folder's benchmark, if it has any."""
     return drop_contaminated(docs, split_answers(read_table(spark, sf_dir, "benchmark")))
 
 
@@ -47,7 +47,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     tokenizer = Tokenizer(spark, Vocabulary.read(tokenizer_file(RANK_FILE)))
     original = F.coalesce("text", F.lit("")).cast("binary")
     encoded = docs.select(
-        "doc_id", "lang", "source", F.xxhash64(original).alias("digest"), tokenizer.encode("text").alias("token_ids")
+        "doc_id",
+        "lang",
+        "source",
+        F.xxhash64(original).alias("digest"),
+        tokenizer.encode("text").alias("token_ids"),
     )
     return encoded.select(
         "doc_id",
