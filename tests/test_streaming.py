@@ -8,7 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, read_rows, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    read_rows,
+    rows_of,
+    settings,
+)
 from wreckoner.catalogue import entry_points
 from wreckoner.schema import TABLES, UNITS
 from wreckoner.streaming import monitors, monitors_sql
@@ -98,6 +106,44 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, fee
     assert state.customMetrics["numDroppedDuplicateRows"] < 1000
 
 
+def test_a_batch_reads_only_the_persons_near_its_crashes(spark):
+    persons = spark.range(400_000).selectExpr(
+        "id AS crash_id",
+        "1 AS unit_nbr",
+        "'DRIVER' AS prsn_type_id",
+        "'CLASS C' AS drvr_lic_cls_id",
+    )
+    batch = spark.createDataFrame([(7, 1), (9, 1), (399_000, 1)], "crash_id long, unit_nbr int")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        alerts = monitors.join_stored(batch, monitors.file_licensed_drivers(persons))
+        assert len(alerts.collect()) == 3
+    scan = alerts._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 3 < scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_hot_unit_key_is_matched_by_several_tasks(spark):
+    def arrivals(count, key, charge):
+        labels = ("citation_nbr", *monitors.VEHICLE_COLUMNS)
+        return spark.range(count, numPartitions=8).selectExpr(
+            f"{key} AS crash_id",
+            "1 AS unit_nbr",
+            f"{charge} AS charge",
+            *(f"string(id) AS {n}" for n in labels),
+        )
+
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    earlier = arrivals(6000, "if(id % 3 = 0, 0, id)", "string(NULL)")
+    with settings(spark, tiny_partitions):
+        matches = monitors.match_speeding_units(arrivals(2, "id", "'SPEED'"), earlier)
+        assert len(matches.collect()) == 2001
+        assert "skew=true" in executed_plan(matches)
+
+
 def test_a_missing_input_is_an_error_rather_than_an_empty_stream(feed):
     with pytest.raises(AnalysisException, match="units.parquet"):
         feed.run(monitors.stream_load_units)

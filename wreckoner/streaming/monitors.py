@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import any_row, report_delay, sum_or_zero
+from wreckoner.operators.joins import join_splittable
 from wreckoner.operators.keyed import stack
 from wreckoner.operators.ranking import with_place
 from wreckoner.plans.amendments import is_deletion, winning_amendments
 from wreckoner.plans.analyses import MALE_DEATH_THRESHOLD, casualties_per_make
 from wreckoner.schema import COUNT_COLUMNS, CRASH_KEY, PERSONS, UNIT_KEY, UNITS
-from wreckoner.sources.scratch import materialise
+from wreckoner.sources.scratch import materialise, temporary_folder
 from wreckoner.sources.tables import open_tables
-from wreckoner.streaming.arrivals import ArrivingTables, crash_block, first_arrivals
+from wreckoner.streaming.arrivals import ArrivingTables, first_arrivals
+from wreckoner.streaming.history import near_crashes_of
 from wreckoner.streaming.runner import StreamRun
 
 LATE_AFTER_HOURS = 720
+CHARGE_COLUMNS = ("charge", "citation_nbr")
+VEHICLE_COLUMNS = ("veh_make_id", "veh_color_id", "veh_lic_state_id")
 
 
 def flag_male_fatalities(
@@ -34,17 +38,27 @@ def flag_male_fatalities(
     )
 
 
-def alert_hit_and_runs(tables: ArrivingTables, persons_on_file: DataFrame) -> DataFrame:
-    """One alert per arriving hit-and-run vehicle whose driver is on file as licensed."""
-    # Reduced once, rather than again for every batch.
-    licensed = materialise(
-        persons_on_file.where(C.is_driver() & C.has_licence_class())
+def file_licensed_drivers(persons: DataFrame, folder: str | None = None) -> DataFrame:
+    """The licence class of each unit's driver, stored in order of crash for every batch to use."""
+    licensed = (
+        persons.where(C.is_driver() & C.has_licence_class())
         .groupBy(*UNIT_KEY)
         .agg(F.min("drvr_lic_cls_id").alias("drvr_lic_cls_id"))
     )
+    return materialise(licensed.orderBy(*UNIT_KEY), folder)
+
+
+def fleeing_vehicles(tables: ArrivingTables) -> DataFrame:
+    """Each hit-and-run vehicle of a unit when it first arrives."""
     fled = tables.units.where(C.is_hit_and_run()).select(*UNIT_KEY, "vin").dropna()
-    # Spark broadcasts a batch that is small, and then the persons on file need no shuffle.
-    return first_arrivals(fled, "*").join(licensed, list(UNIT_KEY))
+    return first_arrivals(fled, "*")
+
+
+def join_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join a batch by unit key to a stored table, reading only the ranges that it touches."""
+    return join_splittable(
+        stored.where(near_crashes_of(batch)), batch, UNIT_KEY, may_broadcast=True
+    )
 
 
 def track_females(tables: ArrivingTables) -> DataFrame:
@@ -79,19 +93,25 @@ def total_daily_casualties(
     )
 
 
-def match_speeding_units(tables: ArrivingTables) -> DataFrame:
-    """Each speeding charge with its vehicle, as soon as both have arrived.
+def speeding_charges_and_vehicles(tables: ArrivingTables) -> DataFrame:
+    """Both sides as one stream without repeats. The rows that have a ``charge`` are the charges."""
+    charges = tables.charges.where(C.is_speeding_charge()).select(*UNIT_KEY, *CHARGE_COLUMNS)
+    both = stack([charges, tables.units.select(*UNIT_KEY, *VEHICLE_COLUMNS)])
+    return first_arrivals(both.dropna(subset=UNIT_KEY), "*")
+
 
-    Both sides lose their repeats before the join, so copies never multiply each other.
-    """
+def match_speeding_units(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a speeding charge and its vehicle that the ``new`` rows complete."""
 
-    def side(rows: DataFrame, *columns: str) -> DataFrame:
-        keyed = rows.select(*UNIT_KEY, *columns).dropna(subset=UNIT_KEY)
-        return first_arrivals(keyed, "*").withColumn("block", crash_block())
+    def charges(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("charge")).drop(*VEHICLE_COLUMNS)
 
-    speeding = side(tables.charges.where(C.is_speeding_charge()), "charge", "citation_nbr")
-    vehicles = side(tables.units, "veh_make_id", "veh_color_id", "veh_lic_state_id")
-    return speeding.join(vehicles, ["block", *UNIT_KEY]).drop("block")
+    def vehicles(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull("charge")).drop(*CHARGE_COLUMNS)
+
+    by_charge = join_stored(charges(new), vehicles(earlier.union(new)))
+    by_vehicle = join_stored(vehicles(new), charges(earlier))
+    return by_charge.unionByName(by_vehicle).select(*new.columns)
 
 
 def follow_amendments(tables: ArrivingTables) -> DataFrame:
@@ -124,9 +144,12 @@ def stream_hit_and_run_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Raise an alert for each arriving hit-and-run vehicle with a licensed driver on file."""
-    on_file = open_tables(spark, data_dir).persons
-    alerts = alert_hit_and_runs(ArrivingTables(spark, data_dir), on_file)
-    return StreamRun(spark, work_dir, poll_every).append(alerts)
+    fled = fleeing_vehicles(ArrivingTables(spark, data_dir))
+    with temporary_folder(spark) as folder:
+        on_file = file_licensed_drivers(open_tables(spark, data_dir).persons, folder)
+        return StreamRun(spark, work_dir, poll_every).append_matches(
+            fled, lambda new, _: join_stored(new, on_file).select(*fled.columns, "drvr_lic_cls_id")
+        )
 
 
 def stream_no_female_crashes(
@@ -159,8 +182,8 @@ def stream_speeding_units(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Match speeding charges to their vehicles, whichever of the two arrives first."""
-    matches = match_speeding_units(ArrivingTables(spark, data_dir))
-    return StreamRun(spark, work_dir, poll_every).append(matches)
+    both = speeding_charges_and_vehicles(ArrivingTables(spark, data_dir))
+    return StreamRun(spark, work_dir, poll_every).append_matches(both, match_speeding_units)
 
 
 def stream_unit_amendments(

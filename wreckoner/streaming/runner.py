@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wreckoner.session import is_local
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.stored_table import StoredTable
+from wreckoner.streaming.history import BatchLog
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +33,7 @@ class StreamRun:
     """One run of a streaming job, which keeps its table and its progress under ``work_dir``.
 
     Without a ``poll_every``, such as ``"1 minute"``, the run takes in what has arrived and ends.
-    Each of the three ways of writing returns the stored table once the run has ended.
+    Each of the ways of writing returns the stored table once the run has ended.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class StreamRun:
         self._poll_every = poll_every
         work_dir = work_dir or scratch_folder(spark)
         self._table_path = f"{work_dir}/table"
+        self._arrivals_path = f"{work_dir}/arrivals"
         self._progress_path = f"{work_dir}/progress"
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -49,6 +51,25 @@ class StreamRun:
         self._run(rows.writeStream.format("parquet").option("path", self._table_path))
         return self._spark.read.schema(rows.schema).parquet(self._table_path)
 
+    def append_matches(
+        self, rows: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Log each batch of ``rows``, and add what ``match`` makes of it and of the earlier ones.
+
+        ``match`` is ordinary batch code, so its joins can skip stored rows and split hot keys,
+        which a join of streams cannot.
+        """
+        arrivals = BatchLog(self._spark, self._arrivals_path, rows.schema)
+        nothing = self._spark.read.schema(rows.schema).parquet()
+        table = BatchLog(self._spark, self._table_path, match(nothing, nothing).schema)
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            new = arrivals.write(batch.sortWithinPartitions("crash_id"), number)
+            table.write(match(new, arrivals.read(before=number)), number)
+
+        self._run(rows.writeStream.foreachBatch(take_in))
+        return table.read()
+
     def upsert(
         self, groups: DataFrame, key: Sequence[str], deleted: str | None = None
     ) -> DataFrame:
