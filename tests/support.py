@@ -52,7 +52,9 @@ def local_session() -> SparkSession:
 def sample_dir(scale: str) -> str:
     folder = os.environ.get("TEST_DATA_DIR")
     if not folder:
-        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the samples {scale}", pytrace=False)
+        pytest.fail(
+            f"set TEST_DATA_DIR to the folder that holds the samples {scale}", pytrace=False
+        )
     return os.path.join(folder, scale)
 
 

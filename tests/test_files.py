@@ -78,3 +78,13 @@ def test_csv_is_the_default_and_every_file_has_a_header(spark, tmp_path):
 def test_a_failed_write_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="no good"):
         files.write_table(spark.range(1).where(F.raise_error("no good").isNull()), str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "value", ["if(id = 900, raise_error('no good'), id)", "array(id)"], ids=["row", "type"]
+)
+def test_a_fault_while_writing_leaves_the_earlier_result(spark, tmp_path, value):
+    files.write_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="no good|ARRAY"):
+        files.write_table(spark.range(1000).selectExpr(f"{value} AS id"), str(tmp_path))
+    assert_rows(files.read_table(spark, str(tmp_path), "id long"), zip(range(3)))

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, rows_of, settings
 from wreckoner.operators import joins, skew
+from wreckoner.operators.repeats import fingerprint
 
 # What a cluster would face: no side small enough to broadcast, and no partitions to merge.
 AT_SCALE = {
@@ -87,3 +88,10 @@ def test_pairs_are_counted_without_being_listed(spark):
 
     pairs = joins.count_pairs(side("a"), side("b"), ["key"])
     assert_rows(pairs, [(7, a, b, 500_000**2) for a in (0, 1) for b in (0, 1)])
+
+
+def test_hot_and_usual_keys_count_each_fingerprint_once(rows, lookup):
+    doubled = rows.union(rows)
+    left = doubled.select("key", (F.col("id") % 2).alias("odd"), *fingerprint(doubled))
+    expected = rows.join(lookup, "key").groupBy("key", F.col("id") % 2, "value").count()
+    assert_rows(joins.count_pairs(left, lookup, ["key"], rows_per_task=100), expected.collect())

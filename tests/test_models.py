@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, read_rows, rows_of, run_sql, sample_dir, tables_of, write_data_dir
+from tests.support import (
+    assert_rows,
+    read_rows,
+    rows_of,
+    run_sql,
+    sample_dir,
+    tables_of,
+    write_data_dir,
+)
 from wreckoner.labels import UNKNOWN_BODY_STYLES
 from wreckoner.models import (
     anomalies,
@@ -349,13 +357,18 @@ def test_stray_rare_bracketed_and_empty_charges_land_where_they_belong(spark):
         "SEE NOTE (SPEEDING)": 3,
     }
     charges = read_rows(sample_dir("sf0.1"), "charges")
-    charges += [{"crash_id": -n, "charge": text} for text, rows in planted.items() for n in range(rows)]
+    charges += [
+        {"crash_id": -n, "charge": text} for text, rows in planted.items() for n in range(rows)
+    ]
     families = offence_families.find_offence_families(tables_of(spark, charges=charges))
     found = {row.spelling: (row.topic, row.speeding) for row in families.collect()}
     assert found["HANDHELD PHONE IN USE IN 30 ZONE"] == ("HANDHELD PHONE IN USE", False)
     assert found["PARKED ON WET ROAD"] == ("PARKED ON WET ROAD", False)
     assert found["HORN MISUSE"] == ("HORN MISUSE", False)
-    assert found["SEE NOTE (SPEEDING)"] == found["TOO FAST FOR BEND"] == (found["SPEEDING"][0], True)
+    assert found["SEE NOTE (SPEEDING)"] == found["TOO FAST FOR BEND"] == (
+        found["SPEEDING"][0],
+        True,
+    )
     assert found["NONE"] == found["PENDING"] == (None, False)
     assert 25 <= len(set(found.values())) <= 40
 

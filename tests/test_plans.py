@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, rows_of, settings
+from wreckoner.operators import joins
 from wreckoner.plans import analyses
 from wreckoner.plans.report import QUERIED_TABLES
 from wreckoner.sources.tables import CrashTables, open_tables
@@ -48,7 +49,21 @@ def test_filters_and_column_choice_reach_the_scan(plan_at_scale):
     assert "ReadSchema: struct<vin:string,veh_body_styl_id:string>" in plan
 
 
-def test_building_the_analyses_starts_no_job(spark, typical_dir):
+@pytest.mark.parametrize(
+    ("analysis", "most"), [(analyses.ETHNICITIES, 2), (analyses.SPEEDING_MAKES, 5)]
+)
+def test_few_shuffles_move_a_row_per_unit(spark, typical_dir, analysis, most):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answer = analysis.answer(open_tables(spark, typical_dir))
+        answer.collect()
+    final_plan = executed_plan(answer).partition("== Initial Plan ==")[0]
+    assert 0 < final_plan.count("- Exchange hashpartitioning(crash_id") <= most
+
+
+def test_building_the_analyses_starts_no_job_but_the_search_for_hot_keys(
+    spark, typical_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *_: None)
     opened = open_tables(spark, typical_dir)
     tables = CrashTables.of(**{spec.name: opened[spec.name] for spec in QUERIED_TABLES})
     tracker = spark.sparkContext.statusTracker()

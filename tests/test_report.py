@@ -1,12 +1,22 @@
 """The whole application, from a configuration file to ten written answers."""
 
+import os
 from dataclasses import replace
 
 import pytest
 import yaml
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    rows_of,
+    run_sql,
+    sample_dir,
+    settings,
+    tables_of,
+)
 from wreckoner import cli
 from wreckoner.config import (
     ANALYSIS_NUMBERS,
@@ -19,6 +29,7 @@ from wreckoner.plans import analyses_sql, details_sql
 from wreckoner.plans.report import (
     AnalysisError,
     answer_by_year,
+    dated_records,
     run_report,
     with_crash_year,
     write_report,
@@ -89,9 +100,34 @@ def test_a_failed_analysis_spares_the_others_and_a_rerun_completes(spark, small_
     assert finished_after_a_failure() == everything
 
 
-def test_years_too_many_to_broadcast_give_the_same_reports(spark, awkward_dir):
-    dated = with_crash_year(open_tables(spark, awkward_dir), max_broadcast=10)
-    assert_matches_sql(answer_by_year(dated), awkward_dir, REPORT_BY_YEAR)
+def test_crash_years_are_not_broadcast_unless_spark_finds_them_small(spark, awkward_dir):
+    tables = open_tables(spark, awkward_dir)
+    years = tables.units.select("crash_id", F.lit(2022).alias("crash_year"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in executed_plan(dated_records(tables, DAMAGES, years))
+        assert_matches_sql(answer_by_year(with_crash_year(tables)), awkward_dir, REPORT_BY_YEAR)
+
+
+def test_answers_written_as_csv_keep_padded_and_null_labels(spark, tmp_path):
+    unit = {"unit_nbr": 1, "veh_color_id": "RED", "veh_lic_state_id": "TX"}
+    person = {"unit_nbr": 1, "prsn_ethnicity_id": "A", "drvr_lic_type_id": "DRIVER LICENSE"}
+    labels = dict(enumerate([None, "  ", " VAN ", "VAN"]))
+    tables = tables_of(
+        spark,
+        units=[
+            {"crash_id": n, "veh_make_id": s, "veh_body_styl_id": s, **unit}
+            for n, s in labels.items()
+        ],
+        primary_person=[{"crash_id": n, **person} for n in labels],
+        charges=[{"crash_id": n, "unit_nbr": 1, "charge": "SPEED"} for n in labels],
+    )
+    outputs = ReportOutputs({n: str(tmp_path / str(n)) for n in (7, 10)}, "csv")
+    styles = [(7, place, label) for place, label in labels.items() if label]
+    makes = [(10, place + 1, label) for place, label in labels.items()]
+    for _ in ("written", "overwritten"):
+        assert_rows(
+            write_report(tables, outputs).select("analysis", "place", "label"), styles + makes
+        )
 
 
 def test_the_output_format_is_csv_unless_named(report_settings):
@@ -120,6 +156,16 @@ def test_an_output_may_not_overwrite_an_input(report_settings):
         replace(config, inputs={"units": "data/units.csv"}, outputs=ReportOutputs({1: "data"}))
 
 
+@pytest.mark.parametrize(
+    "spelling", ["{}/records", "file://{}/records", "{}/x/../records", "{}/link"]
+)
+def test_an_input_is_protected_however_the_output_is_spelt(spark, tmp_path, spelling):
+    (tmp_path / "link").symlink_to(tmp_path / "records")
+    inputs = {"units": os.path.relpath(tmp_path / "records" / "units.csv")}
+    with pytest.raises(ConfigError, match="overwrite"):
+        run_report(spark, ReportConfig(inputs, ReportOutputs({1: spelling.format(tmp_path)})))
+
+
 def test_command_line_writes_only_the_chosen_analyses(spark, small_dir, config_file, tmp_path):
     cli.main(["report", config_file, "--only", "2"])
     assert [path.name for path in tmp_path.glob("out*")] == ["out2"]

@@ -90,8 +90,9 @@ def _report(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     config, spark = ReportConfig.from_yaml(options.config), start_session(dict(options.conf))
-    tables = load_tables(spark, config.inputs, config.csv_options)
     paths = {spec.name: table_path(options.data_dir, spec.name) for spec in RECORD_TABLES}
+    refuse_overwrite(paths.values(), config.inputs.values(), spark)
+    tables = load_tables(spark, config.inputs, config.csv_options)
     map_concurrently(spark, lambda name: write_table(tables[name], paths[name], "parquet"), paths)
     tables.summary().show()
 
@@ -109,12 +110,14 @@ def _run(options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value}
     for name in arguments.keys() - accepted.keys():
         raise ConfigError(f"{options.job} takes no --{name.replace('_', '-')}")
+    spark = start_session(dict(options.conf))
     if options.output:
-        refuse_overwrite([options.output], (table_path(options.data_dir, name) for name in TABLES))
+        inputs = (table_path(options.data_dir, name) for name in TABLES)
+        refuse_overwrite([options.output], inputs, spark)
     writes_itself = "output_path" in accepted
     if writes_itself:
         arguments |= {"output_path": options.output, "file_format": options.format}
-    result = job(start_session(dict(options.conf)), options.data_dir, **arguments)
+    result = job(spark, options.data_dir, **arguments)
     if not options.output:
         result.show(SHOWN_ROWS)
     elif not writes_itself:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import permutations, product
@@ -9,8 +10,10 @@ from pathlib import Path, PurePosixPath
 from typing import Any
 
 import yaml
+from pyspark.sql import SparkSession
 
 from wreckoner import schema
+from wreckoner.sources.scratch import qualified_path
 
 # The keys of INPUT_FILE_PATHS, and the table that each one names.
 INPUT_KEYS = {
@@ -23,6 +26,9 @@ INPUT_KEYS = {
 }
 ANALYSIS_NUMBERS = range(1, 11)
 
+# A path as it was given, and the place that it names.
+_Located = tuple[str, PurePosixPath]
+
 
 class ConfigError(ValueError):
     """The configuration lacks a setting or contradicts itself."""
@@ -36,8 +42,11 @@ class ReportOutputs:
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
-        for output, other in permutations(self.paths.values(), 2):
-            refuse_overwrite([output], [other])
+        self.refuse_overlap()
+
+    def refuse_overlap(self, spark: SparkSession | None = None) -> None:
+        """Fail if one output would overwrite another, as :func:`refuse_overwrite` judges it."""
+        _refuse_nested(permutations(_locate(self.paths.values(), spark), 2))
 
     @staticmethod
     def under(folder: str, file_format: str = "parquet") -> ReportOutputs:
@@ -92,10 +101,27 @@ class ReportConfig:
         return replace(self, outputs=replace(self.outputs, paths=paths))
 
 
-def refuse_overwrite(outputs: Iterable[str], others: Iterable[str]) -> None:
-    """Fail if overwriting one of the ``outputs`` would remove one of the ``others``."""
-    for output, other in product(outputs, others):
-        if PurePosixPath(other).is_relative_to(output):
+def refuse_overwrite(
+    outputs: Iterable[str], others: Iterable[str], spark: SparkSession | None = None
+) -> None:
+    """Fail if overwriting one of the ``outputs`` would remove one of the ``others``.
+
+    With a session, paths are compared as its file systems resolve them, however they are spelt.
+    Without one, only their spelling can be compared.
+    """
+    _refuse_nested(product(_locate(outputs, spark), _locate(others, spark)))
+
+
+def _locate(paths: Iterable[str], spark: SparkSession | None) -> list[_Located]:
+    return [
+        (path, PurePosixPath(qualified_path(spark, path) if spark else posixpath.normpath(path)))
+        for path in paths
+    ]
+
+
+def _refuse_nested(pairs: Iterable[tuple[_Located, _Located]]) -> None:
+    for (output, outer), (other, inner) in pairs:
+        if inner.is_relative_to(outer):
             raise ConfigError(f"the output {output} would overwrite {other}")
 
 

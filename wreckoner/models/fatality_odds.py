@@ -25,10 +25,10 @@ _SCHEMA = pa.schema({"term": pa.string(), "drivers": pa.int64(), "odds_ratio": p
 
 def count_outcomes(tables: CrashTables) -> DataFrame:
     """The drivers and the deaths for every combination of the terms that occurs."""
-    units = tables.records(
+    units = tables.fingerprinted(
         UNITS, *UNIT_KEY, *(holds().alias(term) for term, holds in UNIT_TERMS.items())
     )
-    drivers = tables.records(
+    drivers = tables.fingerprinted(
         PERSONS,
         *UNIT_KEY,
         *(holds().alias(term) for term, holds in PERSON_TERMS.items()),

@@ -42,7 +42,10 @@ def find_offence_families(tables: CrashTables) -> DataFrame:
         offences = _find_offences(spellings, folder)
         members = materialise(_look_up(spellings, offences, "wording", "left"), folder)
         related = with_component(
-            offences.select("offence").distinct(), "offence", _shared_details(members), folder=folder
+            offences.select("offence").distinct(),
+            "offence",
+            _shared_details(members),
+            folder=folder,
         )
         members = materialise(_look_up(members, related, "offence", "left"))
     names_speed = F.col("spelling").contains(labels.SPEED)
@@ -68,12 +71,16 @@ def find_offence_families(tables: CrashTables) -> DataFrame:
 def _find_offences(spellings: DataFrame, folder: str) -> DataFrame:
     """The ``offence`` of each ``wording`` that has one, named by its usual wording."""
     worded = spellings.where(F.col("wording").rlike(r"\p{L}"))
-    wordings = materialise(worded.groupBy("wording").agg(F.sum("charge_rows").alias("rows")), folder)
+    wordings = materialise(
+        worded.groupBy("wording").agg(F.sum("charge_rows").alias("rows")), folder
+    )
     trees = with_component(wordings, "wording", _followed(wordings, folder), folder=folder)
     heads = trees.groupBy("component").agg(
         commonest("wording", "rows").alias("offence"), F.sum("rows").alias("all_rows")
     )
-    no_charge = F.exists(F.lit(list(labels.NO_CHARGE)), lambda t: F.levenshtein("offence", t, 1) >= 0)
+    no_charge = F.exists(
+        F.lit(list(labels.NO_CHARGE)), lambda t: F.levenshtein("offence", t, 1) >= 0
+    )
     offences = heads.where((F.col("all_rows") > 1) & ~no_charge)
     return _look_up(trees, offences, "component").select("wording", "offence")
 
@@ -93,7 +100,9 @@ def _followed(wordings: DataFrame, folder: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("run", "weight"))).alias("runs")),
         folder,
     )
-    cues = described.withColumn("cue", F.explode(F.array_union("runs.run", F.split("wording", " "))))
+    cues = described.withColumn(
+        "cue", F.explode(F.array_union("runs.run", F.split("wording", " ")))
+    )
     holders = cues.groupBy("cue").agg(commonest("wording", "rows").alias("other"))
     pairs = _look_up(cues, holders, "cue").select("wording", "other").where("wording != other")
     pairs = _look_up(pairs.distinct(), described, "wording")
@@ -125,8 +134,12 @@ def _shared_details(members: DataFrame) -> DataFrame:
     detail = F.array_join(F.array_except(F.split(plain, " "), F.split("offence", " ")), " ")
     charges = members.dropna(subset="offence")
     sizes = charges.groupBy("offence").agg(F.sum("charge_rows").alias("size"))
-    uses = charges.groupBy("offence", detail.alias("detail")).agg(F.sum("charge_rows").alias("uses"))
-    uses = _look_up(uses.where(F.col("detail").rlike(r"\p{L}") & (F.col("uses") > 1)), sizes, "offence")
+    uses = charges.groupBy("offence", detail.alias("detail")).agg(
+        F.sum("charge_rows").alias("uses")
+    )
+    uses = _look_up(
+        uses.where(F.col("detail").rlike(r"\p{L}") & (F.col("uses") > 1)), sizes, "offence"
+    )
     share = F.col("uses") / F.col("size")
     homes = uses.where(share >= TYPICAL_OF_HOME).groupBy("detail")
     homes = homes.agg(commonest("offence", "uses").alias("home"))

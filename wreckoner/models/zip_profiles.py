@@ -25,8 +25,8 @@ SEEDS = (1, 2, 3)
 
 def measure_zips(tables: CrashTables, min_persons: int = MIN_PERSONS) -> DataFrame:
     """The four shares of every ZIP code with enough pairs of a person and a unit."""
-    persons = tables.records(PERSONS, *UNIT_KEY, "drvr_zip", where=F.isnotnull("drvr_zip"))
-    units = tables.records(
+    persons = tables.fingerprinted(PERSONS, *UNIT_KEY, "drvr_zip", where=F.isnotnull("drvr_zip"))
+    units = tables.fingerprinted(
         UNITS, *UNIT_KEY, *(holds().alias(name) for name, holds in SHARES.items())
     )
     return (

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.operators.repeats import FINGERPRINT
 from wreckoner.operators.skew import ROWS_PER_SHARE, find_hot_keys, has_hot_key
 
 
@@ -69,9 +70,22 @@ def join_salted(
     its lookup rows are copied to each. The salt is a hash of the row, so a retried task places
     its rows as before. Exact copies share a salt, and are left for adaptive execution to split.
     """
+    hot_keys = find_hot_keys(rows, on, rows_per_salt)
+    return join_spreading(rows, lookup, on, hot_keys, how, may_broadcast=may_broadcast)
+
+
+def join_spreading(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot_keys: DataFrame | None,
+    how: str = "inner",
+    *,
+    may_broadcast: bool = False,
+) -> DataFrame:
+    """:func:`join_salted` with the ``hot_keys`` given, for rows too costly to compute twice."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    hot_keys = find_hot_keys(rows, on, rows_per_salt)
     if hot_keys is None:
         return join_splittable(rows, lookup, on, how, may_broadcast=may_broadcast)
     salts = F.coalesce("_shares", F.lit(1))
@@ -85,16 +99,35 @@ def join_salted(
     return joined.drop("_salt")
 
 
-def count_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def count_pairs(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_SHARE
+) -> DataFrame:
     """The inner join in counted form: ``pairs`` tells how many joined rows a row stands for.
 
     Each side is counted by its columns first and the counts are multiplied, so a key with many
     rows on both sides never has its pairs spelt out. Beside the key, pass only flags and labels.
+    Rows that carry a fingerprint count once per fingerprint.
+
+    One shuffle on the key serves to deduplicate, count and join. A key with more than about
+    ``rows_per_task`` rows takes a shuffle for each step instead, which spreads it over all tasks.
     """
-    left = left.groupBy(*left.columns).agg(F.count("*").alias("_left_rows"))
-    right = right.groupBy(*right.columns).agg(F.count("*").alias("_right_rows"))
+    sides = [side.dropna(subset=on) for side in (left, right)]
+    hot_keys = find_hot_keys(sides[0].select(*on).union(sides[1].select(*on)), on, rows_per_task)
+    if hot_keys is None:
+        return _multiply_counts(*(side.repartition(*on) for side in sides), on)
+    usual = (side.join(hot_keys, has_hot_key(on), "left_anti").repartition(*on) for side in sides)
+    hot = (side.join(hot_keys, has_hot_key(on), "left_semi") for side in sides)
+    return _multiply_counts(*usual, on).union(_multiply_counts(*hot, on))
+
+
+def _multiply_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        if set(FINGERPRINT) <= set(rows.columns):
+            rows = rows.distinct().drop(*FINGERPRINT)
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
     return (
-        join_reduced(left, right, on)
+        join_reduced(counted(left, "_left_rows"), counted(right, "_right_rows"), on)
         .withColumn("pairs", F.col("_left_rows") * F.col("_right_rows"))
         .drop("_left_rows", "_right_rows")
     )

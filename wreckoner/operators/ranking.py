@@ -44,20 +44,19 @@ def rank_band(
     return top_k(totals, last, measure, label, by).where(F.col("place") >= first)
 
 
-def keep_top_members(
-    rows: DataFrame, totals: DataFrame, k: int, measure: str, label: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Keep the rows whose ``label`` is among the top ``k`` of ``totals``.
+def keep_listed(rows: DataFrame, lists: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
+    """Keep the rows in which each of the ``columns`` holds a ``label`` of the list named for it.
 
-    A null label can take a place but matches no row. The list is broadcast, as it has at most
-    ``k`` entries per ranking.
+    ``lists`` holds top-k rankings told apart by ``list_name``, so it is small enough to broadcast,
+    and one broadcast serves all of them. A null label can take a place but matches no row.
     """
-    members = top_k(totals, k, measure, label, by).select(
-        *(F.col(name).alias(f"_top_{name}") for name in (label, *by))
+    entries = lists.dropna(subset="label").select(
+        F.struct("list_name", "label", *by).alias("_entry")
     )
-    same_ranking = [F.col(name).eqNullSafe(F.col(f"_top_{name}")) for name in by]
-    same_label = F.col(label) == F.col(f"_top_{label}")
-    return rows.join(F.broadcast(members), [same_label, *same_ranking], "left_semi")
+    for name, column in columns.items():
+        entry = F.struct(F.lit(name).alias("list_name"), F.col(column).alias("label"), *by)
+        rows = rows.join(F.broadcast(entries), entry == F.col("_entry"), "left_semi")
+    return rows
 
 
 def with_shared_place(totals: DataFrame, count: str) -> DataFrame:

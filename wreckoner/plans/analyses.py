@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from wreckoner import labels
 from wreckoner.functions import conditions as C
-from wreckoner.functions.measures import casualties, numeric_state
+from wreckoner.functions.measures import any_row, casualties, numeric_state
 from wreckoner.operators.joins import count_pairs, join_reduced, keep_matching
 from wreckoner.operators.keyed import first_per_key, groups_without, keys_in_both, stack
-from wreckoner.operators.ranking import keep_top_members, rank_band, top_k
+from wreckoner.operators.ranking import keep_listed, rank_band, top_k
 from wreckoner.schema import CRASH_KEY, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.files import publish
 from wreckoner.sources.tables import CrashTables, open_tables
@@ -98,8 +98,8 @@ def rank_makes_by_injuries(
 def persons_per_style_and_ethnicity(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of a person and a unit, counted by known body style and known ethnicity."""
     style, ethnicity = "veh_body_styl_id", "prsn_ethnicity_id"
-    units = tables.records(UNITS, *UNIT_KEY, *by, style, where=C.has_known_body_style())
-    persons = tables.records(PERSONS, *UNIT_KEY, ethnicity, where=C.has_known_ethnicity())
+    units = tables.fingerprinted(UNITS, *UNIT_KEY, *by, style, where=C.has_known_body_style())
+    persons = tables.fingerprinted(PERSONS, *UNIT_KEY, ethnicity, where=C.has_known_ethnicity())
     pairs = count_pairs(units, persons, UNIT_KEY)
     return pairs.groupBy(*by, style, ethnicity).agg(F.sum("pairs").alias("persons"))
 
@@ -156,17 +156,56 @@ def _count_units(units: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     return units.groupBy(*by, label).agg(F.count("*").alias("unit_count"))
 
 
-def charged_units_per_state(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
-    """Units with any charge, by licence state. Numeric codes are not states."""
-    units = _label_units(tables.units.where(numeric_state().isNull()), "veh_lic_state_id", by)
-    charged = join_reduced(units, tables.charges.select(*UNIT_KEY).distinct(), UNIT_KEY)
-    return _count_units(charged, "veh_lic_state_id", by)
+def units_per_state_and_colour(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
+    """The ``unit_count`` of each ``label`` in two lists, which one pass over the units fills.
+
+    The list "state" counts units with any charge by licence state; numeric codes are not states.
+    The list "colour" counts all units of a recorded colour.
+    """
+    is_state = numeric_state().isNull()
+    units = tables.units.select(
+        *UNIT_KEY,
+        *by,
+        is_state.alias("has_state"),
+        F.when(is_state, F.col("veh_lic_state_id")).alias("state"),
+        F.when(C.has_colour(), F.col("veh_color_id")).alias("colour"),
+    )
+    charges = tables.charges.select(*UNIT_KEY, F.lit(True).alias("charged")).dropna()
+    labelled = (
+        stack([units, charges])
+        .groupBy(*UNIT_KEY)
+        .agg(
+            (any_row("has_state") & any_row("charged")).alias("counts_for_state"),
+            *(F.min(name).alias(name) for name in ("state", "colour", *by)),
+        )
+        .unpivot([*by, "counts_for_state"], ["state", "colour"], "list_name", "label")
+    )
+    counts = F.when(F.col("list_name") == "state", F.col("counts_for_state"))
+    return _count_units(
+        labelled.where(counts.otherwise(F.isnotnull("label"))), "label", [*by, "list_name"]
+    )
 
 
-def units_per_colour(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
+def charged_units_per_state(tables: CrashTables) -> DataFrame:
+    """Units with any charge, by licence state."""
+    states = units_per_state_and_colour(tables).where(F.col("list_name") == "state")
+    return states.select(F.col("label").alias("veh_lic_state_id"), "unit_count")
+
+
+def units_per_colour(tables: CrashTables) -> DataFrame:
     """Units of a recorded colour, by colour."""
-    units = _label_units(tables.units.where(C.has_colour()), "veh_color_id", by)
-    return _count_units(units, "veh_color_id", by)
+    colours = units_per_state_and_colour(tables).where(F.col("list_name") == "colour")
+    return colours.select(F.col("label").alias("veh_color_id"), "unit_count")
+
+
+def rank_states_and_colours(
+    tables: CrashTables, by: Sequence[str] = (), *, top_states: int, top_colours: int
+) -> DataFrame:
+    """The first places of both lists of :func:`units_per_state_and_colour`."""
+    totals, longer = units_per_state_and_colour(tables, by), max(top_states, top_colours)
+    length = F.when(F.col("list_name") == "state", top_states).otherwise(top_colours)
+    ranked = top_k(totals, longer, "unit_count", "label", [*by, "list_name"])
+    return ranked.where(F.col("place") <= length)
 
 
 def speeding_units_per_make(
@@ -182,9 +221,8 @@ def speeding_units_per_make(
         tables.persons.where(C.has_driving_licence()),
         UNIT_KEY,
     )
-    states, colours = charged_units_per_state(tables, by), units_per_colour(tables, by)
-    units = keep_top_members(tables.units, states, top_states, "unit_count", "veh_lic_state_id", by)
-    units = keep_top_members(units, colours, top_colours, "unit_count", "veh_color_id", by)
+    lists = rank_states_and_colours(tables, by, top_states=top_states, top_colours=top_colours)
+    units = keep_listed(tables.units, lists, by, state="veh_lic_state_id", colour="veh_color_id")
     units = keep_matching(units, speeders, UNIT_KEY, may_broadcast=True)
     return _count_units(_label_units(units, "veh_make_id", by), "veh_make_id", by)
 

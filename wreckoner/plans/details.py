@@ -7,8 +7,8 @@ from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import any_row, casualties, sum_where
 from wreckoner.operators.joins import count_pairs, join_reduced, join_splittable, keep_matching
-from wreckoner.operators.keyed import flag_keys, stack
-from wreckoner.operators.ranking import ranking_window, top_k, with_place
+from wreckoner.operators.keyed import flag_keys
+from wreckoner.operators.ranking import ranking_window, with_place
 from wreckoner.plans import analyses
 from wreckoner.schema import CRASH_KEY, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.tables import CrashTables, open_tables
@@ -56,8 +56,8 @@ def list_two_wheelers(tables: CrashTables) -> DataFrame:
 def rate_airbag_fatalities(tables: CrashTables) -> DataFrame:
     """The death rate of car drivers by make and airbag status."""
     died = C.was_killed().alias("died")
-    drivers = tables.records(PERSONS, *UNIT_KEY, "prsn_airbag_id", died, where=C.is_driver())
-    cars = tables.records(UNITS, *UNIT_KEY, "veh_make_id", where=C.is_car())
+    drivers = tables.fingerprinted(PERSONS, *UNIT_KEY, "prsn_airbag_id", died, where=C.is_driver())
+    cars = tables.fingerprinted(UNITS, *UNIT_KEY, "veh_make_id", where=C.is_car())
     return (
         count_pairs(cars, drivers, UNIT_KEY)
         .groupBy("veh_make_id", "prsn_airbag_id")
@@ -168,19 +168,8 @@ def list_top_states_and_colours(
     top_colours: int = analyses.TOP_COLOURS,
 ) -> DataFrame:
     """The states with most charged units and the commonest colours, as two named lists."""
-
-    def top_list(name: str, totals: DataFrame, k: int, label: str) -> DataFrame:
-        return top_k(totals, k, "unit_count", label).select(
-            F.lit(name).alias("list_name"), "place", F.col(label).alias("label"), "unit_count"
-        )
-
-    states, colours = analyses.charged_units_per_state(tables), analyses.units_per_colour(tables)
-    return stack(
-        [
-            top_list("state", states, top_states, "veh_lic_state_id"),
-            top_list("colour", colours, top_colours, "veh_color_id"),
-        ]
-    )
+    lists = analyses.rank_states_and_colours(tables, top_states=top_states, top_colours=top_colours)
+    return lists.select("list_name", "place", "label", "unit_count")
 
 
 def rank_all_speeding_makes(tables: CrashTables) -> DataFrame:

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wreckoner.config import ReportConfig, ReportOutputs
-from wreckoner.operators.joins import join_salted
+from wreckoner.config import ReportConfig, ReportOutputs, refuse_overwrite
+from wreckoner.operators.joins import join_spreading
 from wreckoner.operators.keyed import stack
+from wreckoner.operators.skew import find_hot_keys
 from wreckoner.plans.amendments import AmendedUnits
 from wreckoner.plans.analyses import ANALYSES, Analysis
 from wreckoner.schema import CHARGES, CRASH_KEY, DAMAGES, PERSONS, UNITS, TableSpec
@@ -27,8 +28,6 @@ from wreckoner.sources.tables import CrashTables, open_tables
 logger = logging.getLogger(__name__)
 
 QUERIED_TABLES = (UNITS, PERSONS, CHARGES, DAMAGES)
-# The years of this many crashes take about 300 MB in an executor's memory.
-MAX_BROADCAST_CRASHES = 8_000_000
 
 
 class AnalysisError(RuntimeError):
@@ -37,6 +36,7 @@ class AnalysisError(RuntimeError):
 
 def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     """Load the configured CSV tables and write the ten answers."""
+    refuse_overwrite(config.outputs.paths.values(), config.inputs.values(), spark)
     with temporary_folder(spark) as folder:
         tables = load_tables(spark, config.inputs, config.csv_options, folder)
         return write_report(tables, config.outputs)
@@ -57,29 +57,31 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
         logger.info("wrote analysis %d to %s", analysis.number, path)
         return _report_rows(analysis, _with_written_place(analysis, written))
 
+    outputs.refuse_overlap(tables.units.sparkSession)
     wanted = [analysis for analysis in ANALYSES if analysis.number in outputs.paths]
     return stack(map_concurrently(tables.units.sparkSession, write, wanted))
 
 
-def with_crash_year(
-    tables: CrashTables, folder: str | None = None, max_broadcast: int = MAX_BROADCAST_CRASHES
-) -> CrashTables:
+def with_crash_year(tables: CrashTables, folder: str | None = None) -> CrashTables:
     """The queried tables with a ``crash_year``: that of the crash's earliest time, else null.
 
-    The years of up to ``max_broadcast`` crashes are broadcast and looked up during each scan.
-    Beyond that, each table is joined to them once, salted for the catch-all crash, and stored
-    under ``folder``.
+    Each table is deduplicated and dated once, and stored under ``folder`` for all ten analyses.
     """
     crash_year = F.year(F.min("crash_ts")).alias("crash_year")
     years = materialise(tables.units.groupBy("crash_id").agg(crash_year), folder)
-    if years.count() <= max_broadcast:
-        return CrashTables(lambda name: tables[name].join(F.broadcast(years), "crash_id", "left"))
 
-    def date(spec: TableSpec) -> tuple[str, DataFrame]:
-        dated = join_salted(tables[spec.name], years, CRASH_KEY, "left")
-        return spec.name, materialise(dated, folder)
+    def store(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, materialise(dated_records(tables, spec, years), folder)
 
-    return CrashTables.of(**dict(map_concurrently(years.sparkSession, date, QUERIED_TABLES)))
+    dated = dict(map_concurrently(years.sparkSession, store, QUERIED_TABLES))
+    return CrashTables(dated.__getitem__, deduplicated=True)
+
+
+def dated_records(tables: CrashTables, spec: TableSpec, years: DataFrame) -> DataFrame:
+    """The required columns of a table's records with their year, salted for the catch-all crash."""
+    hot_keys = find_hot_keys(tables[spec.name], CRASH_KEY)
+    records = tables.records(spec, *spec.required)
+    return join_spreading(records, years, CRASH_KEY, hot_keys, "left", may_broadcast=True)
 
 
 def answer_by_year(dated: CrashTables) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wreckoner.functions.text import column_named
-from wreckoner.sources.scratch import scratch_folder
+from wreckoner.sources.scratch import hadoop_path, materialise, scratch_folder, temporary_folder
 
 # Text formats would cut times to milliseconds. Binary formats ignore these options.
 _TEXT_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(
@@ -59,15 +60,35 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "csv", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "csv",
+    partition_by: Sequence[str] = (),
+    **options: str | bool,
 ) -> None:
     """Replace whatever ``path`` holds with ``rows``, in any format that Spark can write.
 
-    Every CSV file starts with a header. CSV loses the outer white space of text, does not tell
-    an empty text from null, and cannot hold a row whose only column is null.
+    Spark empties the path before it computes a row. Where there is an earlier result, the rows are
+    therefore computed and the format is tried out elsewhere first; only a fault while they are then
+    copied can lose it.
+
+    Every CSV file starts with a header. Unless ``options`` say otherwise, CSV loses the outer white
+    space of text, does not tell an empty text from null, and drops a row whose only column is null.
     """
-    writer = rows.write.format(file_format).mode("overwrite").options(**_TEXT_OPTIONS)
-    writer.save(path, partitionBy=list(partition_by) or None, partitionOverwriteMode="static")
+
+    def save(table: DataFrame, place: str) -> None:
+        writer = (
+            table.write.format(file_format).mode("overwrite").options(**_TEXT_OPTIONS | options)
+        )
+        writer.save(place, partitionBy=list(partition_by) or None, partitionOverwriteMode="static")
+
+    file_system, location = hadoop_path(rows.sparkSession, path)
+    if not file_system.exists(location):
+        save(rows, path)
+        return
+    with temporary_folder(rows.sparkSession) as folder:
+        save(rows.limit(0), f"{folder}/trial")
+        save(materialise(rows, folder), path)
 
 
 def read_table(
@@ -86,9 +107,11 @@ def publish(
 ) -> DataFrame:
     """Overwrite ``path`` with ``rows`` and return what it then holds.
 
-    Without a path the table goes to a scratch folder.
+    Without a path the table goes to a scratch folder. As CSV, text keeps its outer spaces, and a
+    single column is quoted so that a null in it is no blank line.
     """
     path = path or f"{scratch_folder(rows.sparkSession)}/table"
-    write_table(rows, path, file_format, partition_by)
+    quote_all = len(rows.columns) - len(partition_by) == 1
+    write_table(rows, path, file_format, partition_by, quoteAll=quote_all, **_KEEP_SPACES)
     written = read_table(rows.sparkSession, path, rows.schema, file_format)
     return written.select(*rows.columns) if partition_by else written

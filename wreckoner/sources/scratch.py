@@ -1,5 +1,6 @@
 """Working folders that every executor can reach and that outlive any one of them."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """One spelling for all names of a place: absolute, with its scheme and without local links."""
+    file_system, location = hadoop_path(spark, path)
+    scheme, _, rest = file_system.makeQualified(location).toString().partition(":")
+    return f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without it."""
     context = spark.sparkContext
@@ -25,7 +33,10 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wreckoner-"))
+    own_folder = tempfile.mkdtemp(prefix="wreckoner-")
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

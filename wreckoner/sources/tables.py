@@ -8,7 +8,7 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wreckoner import schema
-from wreckoner.operators.repeats import select_once
+from wreckoner.operators.repeats import fingerprint, select_once
 
 
 class CrashTables:
@@ -46,6 +46,16 @@ class CrashTables:
         rows = self[spec.name] if where is None else self[spec.name].where(where)
         return rows.select(*columns) if self._deduplicated else select_once(rows, *columns)
 
+    def fingerprinted(
+        self, spec: schema.TableSpec, *columns: Column | str, where: Column | None = None
+    ) -> DataFrame:
+        """As :meth:`records`, but with any repeats left in and marked by a fingerprint.
+
+        This is for an operator that can remove them in a shuffle which it needs anyway.
+        """
+        rows = self[spec.name] if where is None else self[spec.name].where(where)
+        return rows.select(*columns, *([] if self._deduplicated else fingerprint(rows)))
+
     @property
     def units(self) -> DataFrame:
         return self[schema.UNITS.name]
