@@ -1,6 +1,8 @@
 """Wider breakdowns of the records, beyond the ten standing questions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import chain, combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckoner import labels
@@ -31,50 +33,28 @@ def cube_casualties(tables: CrashTables) -> DataFrame:
     """Units, crashes and casualties for every subset of state, make and body style.
 
     ``rolled_up`` has a bit set for each dimension that is left out, the last one being bit 0.
-    A distinct count under ``cube()`` would shuffle each row once per subset. Instead, one row of
-    a crash is marked in each cell that the crash touches, and marks add up like any measure.
+    Rows are totalled per cell and crash first, and those totals are then counted. Both steps
+    combine before their shuffle, and the catch-all crash is spread over all its cells.
     """
-    measures = ("unit_rows", "injuries", "deaths")
+    subsets = chain(*(combinations(CUBE_DIMENSIONS, n) for n in range(len(CUBE_DIMENSIONS) + 1)))
     per_crash = (
         tables.records(UNITS, "crash_id", *CUBE_DIMENSIONS, *COUNT_COLUMNS)
-        .groupBy("crash_id", *CUBE_DIMENSIONS)
+        .groupingSets([["crash_id", *subset] for subset in subsets], "crash_id", *CUBE_DIMENSIONS)
         .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
             F.count("*").alias("unit_rows"),
             F.sum("tot_injry_cnt").alias("injuries"),
             F.sum("death_cnt").alias("deaths"),
         )
     )
-    marks = {f"first_{rolled_up}": mark for rolled_up, mark in sorted(_first_in_cell().items())}
-    totals = [sum_or_zero(name).alias(name) for name in (*measures, *marks)]
-    finest = per_crash.withColumns(marks).groupBy(*CUBE_DIMENSIONS).agg(*totals)
-    return (
-        finest.cube(*CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *totals)
-        .withColumn("crashes", F.get(F.array(*marks), "rolled_up"))
-        .select("rolled_up", *CUBE_DIMENSIONS, "unit_rows", "crashes", "injuries", "deaths")
+    return per_crash.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
+        F.sum("unit_rows").alias("unit_rows"),
+        F.count("crash_id").alias("crashes"),
+        sum_or_zero("injuries").alias("injuries"),
+        sum_or_zero("deaths").alias("deaths"),
     )
 
 
-def _first_in_cell() -> dict[int, Column]:
-    """By ``rolled_up``: 1 on the first row of a crash in each cell, else 0.
-
-    Every subset of three dimensions leads one of their three rotations, so three sorts serve all
-    eight. The windows stay small, as a crash has at most one row per combination of labels.
-    """
-    marks = {}
-    for turn in range(len(CUBE_DIMENSIONS)):
-        order = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
-        in_crash = Window.partitionBy("crash_id").orderBy(*order)
-        same_cell = F.col("crash_id").eqNullSafe(F.lag("crash_id").over(in_crash))
-        rolled_up = 2 ** len(order) - 1
-        marks[rolled_up] = ~same_cell
-        for name in order:
-            same_cell &= F.col(name).eqNullSafe(F.lag(name).over(in_crash))
-            rolled_up -= 2 ** CUBE_DIMENSIONS[::-1].index(name)
-            marks[rolled_up] = ~same_cell
-    return {cell: (mark & F.isnotnull("crash_id")).cast("int") for cell, mark in marks.items()}
-
-
 def follow_monthly_casualties(tables: CrashTables) -> DataFrame:
     """Crashes, alcohol and deaths per state and month, and the crashes a year before."""
     months = Window.partitionBy("veh_lic_state_id").orderBy(month_number("crash_month"))

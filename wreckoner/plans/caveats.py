@@ -8,6 +8,7 @@ from wreckoner.functions.measures import commonest
 from wreckoner.functions.text import normalised
 from wreckoner.operators.joins import join_reduced, join_salted
 from wreckoner.operators.keyed import groups_without, stack
+from wreckoner.operators.repeats import select_once
 from wreckoner.operators.sequences import sequence_rows
 from wreckoner.operators.skew import find_hot_keys
 from wreckoner.schema import CRASH_KEY, RECORD_TABLES, UNIT_KEY, TableSpec
@@ -16,23 +17,41 @@ from wreckoner.sources.tables import CrashTables, open_tables
 
 
 def split_pooled_crashes(tables: CrashTables) -> DataFrame:
-    """The separate crashes that are filed under one id, told apart and numbered by their time.
+    """The separate crashes that are filed under one id, numbered in the order of their units.
 
     Reports without a case number all get one catch-all id, which every analysis that counts
-    crashes then takes for a single crash.
+    crashes then takes for a single crash. Its units are numbered on, so a new episode starts
+    wherever a unit's earliest time differs from that of the last dated unit before it. An undated
+    unit stays with the episode before it, or with the first. Rows without a unit number have no
+    place in that order, and are counted in one row of their own with a null ``episode_nbr``.
     """
-    timed = tables.units.select(*UNIT_KEY, "crash_ts").dropna()
-    spans = timed.groupBy("crash_id").agg((F.min("crash_ts") < F.max("crash_ts")).alias("pooled"))
-    pooled = join_salted(timed, spans.where("pooled"), CRASH_KEY, "left_semi", may_broadcast=True)
-    episodes = materialise(
-        pooled.groupBy("crash_id", "crash_ts").agg(
-            F.count_distinct("unit_nbr").alias("unit_count"),
+    is_pooled = F.min("crash_ts") < F.max("crash_ts")
+    pools = tables.units.groupBy("crash_id").agg(is_pooled.alias("pooled")).where("pooled")
+    rows = join_salted(tables.units, pools, CRASH_KEY, "left_semi", may_broadcast=True)
+    time = F.min(F.when(F.isnotnull("unit_nbr"), F.col("crash_ts"))).alias("crash_ts")
+    units = materialise(
+        select_once(rows, *UNIT_KEY, "crash_ts")
+        .groupBy(*UNIT_KEY)
+        .agg(time, F.count("*").alias("unit_rows"))
+    )
+    hot_keys = find_hot_keys(units, CRASH_KEY)
+    dated = sequence_rows(units.dropna(), CRASH_KEY, ["unit_nbr", "crash_ts"], hot_keys)
+    starts = ~F.col("crash_ts").eqNullSafe(F.col("previous.crash_ts"))
+    marked = dated.select(*units.columns, starts.alias("starts")).unionByName(
+        units.where(F.isnull("crash_ts")).withColumn("starts", F.lit(False))
+    )
+    episode = F.greatest(F.col("flagged_before") + F.col("starts").cast("int"), F.lit(1))
+    return (
+        sequence_rows(marked, CRASH_KEY, ["unit_nbr"], hot_keys, F.col("starts"))
+        .groupBy("crash_id", F.when(F.isnotnull("unit_nbr"), episode).alias("episode_nbr"))
+        .agg(
+            F.min("crash_ts").alias("crash_ts"),
+            F.count("unit_nbr").alias("unit_count"),
             F.min("unit_nbr").alias("first_unit_nbr"),
             F.max("unit_nbr").alias("last_unit_nbr"),
+            F.sum("unit_rows").alias("unit_rows"),
         )
     )
-    numbered = sequence_rows(episodes, CRASH_KEY, ["crash_ts"], find_hot_keys(episodes, CRASH_KEY))
-    return numbered.select(*episodes.columns, F.col("position").alias("episode_nbr"))
 
 
 def bound_no_female_crashes(tables: CrashTables) -> DataFrame:

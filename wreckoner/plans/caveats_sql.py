@@ -4,11 +4,22 @@ from wreckoner.plans.analyses_sql import CRASHES_WITHOUT_FEMALE
 from wreckoner.schema import RECORD_TABLES
 
 POOLED_CRASH_EPISODES = """
-SELECT crash_id, crash_ts, count(DISTINCT unit_nbr) AS unit_count,
-       min(unit_nbr) AS first_unit_nbr, max(unit_nbr) AS last_unit_nbr,
-       row_number() OVER (PARTITION BY crash_id ORDER BY crash_ts) AS episode_nbr
-FROM units WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL AND crash_ts IS NOT NULL
-GROUP BY 1, 2 QUALIFY count(*) OVER (PARTITION BY crash_id) > 1
+WITH pooled_units AS (
+    SELECT crash_id, unit_nbr, min(crash_ts) FILTER (unit_nbr IS NOT NULL) AS time, count(*) AS n
+    FROM (SELECT DISTINCT * FROM units)
+    WHERE crash_id IN (SELECT crash_id FROM units GROUP BY 1 HAVING count(DISTINCT crash_ts) > 1)
+    GROUP BY 1, 2),
+marked AS (
+    SELECT *, time IS NOT NULL AND time IS DISTINCT FROM
+              lag(time IGNORE NULLS) OVER (PARTITION BY crash_id ORDER BY unit_nbr) AS starts
+    FROM pooled_units),
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY crash_id ORDER BY unit_nbr) AS started
+    FROM marked)
+SELECT crash_id, CASE WHEN unit_nbr IS NOT NULL THEN greatest(started, 1) END AS episode_nbr,
+       min(time) AS crash_ts, count(unit_nbr) AS unit_count, min(unit_nbr) AS first_unit_nbr,
+       max(unit_nbr) AS last_unit_nbr, sum(n)::BIGINT AS unit_rows
+FROM numbered GROUP BY 1, 2
 """
 
 NO_FEMALE_STATE_BOUNDS = f"""
