@@ -23,6 +23,8 @@ from wreckoner.plans import (
     marts_sql,
     quality,
     quality_sql,
+    releases,
+    releases_sql,
     report,
     report_sql,
 )
@@ -36,6 +38,7 @@ STATEMENTS = {
     breakdowns: breakdowns_sql,
     quality: quality_sql,
     marts: marts_sql,
+    releases: releases_sql,
     extracts: extracts_sql,
     report: report_sql,
     amendments: amendments_sql,
@@ -43,11 +46,18 @@ STATEMENTS = {
     monitors: monitors_sql,
 }
 
+# These are compared with plain Python instead. Any other job without a statement is an error.
+WITHOUT_SQL = (
+    report.report_from_raw_files,
+    linkage.linked_crash_groups,
+    linkage.charge_spelling_groups,
+)
+
 CASES = [
     pytest.param(job, getattr(statements, name.upper()), id=name)
     for module, statements in STATEMENTS.items()
     for name, job in entry_points(module).items()
-    if hasattr(statements, name.upper())
+    if job not in WITHOUT_SQL
 ]
 
 

@@ -28,6 +28,7 @@ from wreckoner.plans import (
     linkage,
     marts,
     quality,
+    releases,
     report,
 )
 from wreckoner.sources import deliveries
@@ -43,6 +44,7 @@ JOB_MODULES = (
     caveats,
     breakdowns,
     marts,
+    releases,
     quality,
     amendments,
     linkage,
