@@ -18,21 +18,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from wreckoner.llm.ragged import longest_first, to_lists, to_struct
 from wreckoner.llm.tasks import block_udf, lottery, share, store, sum_tables
-from wreckoner.llm.words import GOLDEN, MIXERS, eight_byte_view, split_words, to_bytes
+from wreckoner.llm.words import GOLDEN, eight_byte_view, mix, split_words, to_bytes
 from wreckoner.sources.scratch import temporary_folder
 
 # Neither byte occurs in UTF-8. They stand before and after every text.
 BEFORE, END = b"\xfe" * 8, b"\xff"
 # The mixer is updated after this many bytes of a text.
 STEP_BYTES = 256
-TEXTS_IN_STEP = 24
+TEXTS_IN_STEP = 32
 LOGIT_UNITS = 12
 MAX_LOGIT = 12
 MIXER_RATE, REFINER_RATE = 0.004, 0.02
-# The gate tells apart: start of a word, its second byte, later on, and inside a character.
+MAX_NUDGE = 0.2
+# The longest text of a block sets its number of steps, so large blocks waste least.
+BLOCK_BYTES = 9 << 20
+
+_BYTES = np.arange(256, dtype=np.uint64)
+# For each byte and bit from the top, +1 if it is set and -1 if not. A last row of 0 is no byte.
+SIGNS = np.zeros((257, 8), np.float32)
+SIGNS[:256] = np.unpackbits(_BYTES.astype(np.uint8)[:, None], axis=1) * 2.0 - 1
+# For each byte, what leads from a context's slot to the cells of its two halves, 32 bits for each.
+# The second half's context includes the first, which therefore sends it to another slot.
+HALVES = _BYTES >> 4 | (mix((_BYTES >> 4) + 1) << 4 | _BYTES & 15) << 32
+# By the last byte and the one before: 0 starts a word, 1 follows that, 2 later, 3 mid-character.
 GATES = 4
-# For each byte and bit from the top, +1 if it is set and -1 if not.
-SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+GATE_AFTER = np.full((256, 256), 2, np.uint8)
+GATE_AFTER[:, [0x20, BEFORE[0]]] = 1
+GATE_AFTER[0xC0:] = 3
+GATE_AFTER[[0x20, BEFORE[0]]] = 0
 
 
 @dataclass(frozen=True)
@@ -41,7 +54,7 @@ class MixingModel:
 
     ``logits`` holds, per predictor, slot and half byte, the four logits on the way to that half
     byte, as signed bytes packed in one number. ``weights`` is indexed by predictor, gate and bit,
-    and ``corrections`` by bit and the mixer's rounded logit.
+    and ``corrections`` by the mixer's rounded logit.
     """
 
     orders: tuple[int, ...]
@@ -69,25 +82,29 @@ class MixingModel:
 
     def _step(self, data, places, inside, weights, corrections) -> np.ndarray:
         """Score one stretch of each of a few texts in nats, then learn from it in place."""
-        n_texts, byte, history = len(places), data[places], eight_byte_view(data)[places - 8]
-        cells = np.stack(list(_cells(history, byte, self.orders, self.slot_bits)))
-        inputs = self.logits.take(cells).view(np.int8) * np.float32(1 / LOGIT_UNITS)
-        gates, text = _gates(history), np.arange(n_texts)[:, None]
-        chosen = weights.reshape(len(weights), -1, 8).take(text * GATES + gates, axis=1)
-        mixed = np.einsum("ptbk,ptbk->tbk", chosen, inputs).clip(0.5 - MAX_LOGIT, MAX_LOGIT - 0.5)
-
-        rows = (text[:, :, None] * 8 + np.arange(8)) * 2 * MAX_LOGIT
-        knots = rows + (mixed + MAX_LOGIT).astype(np.int32)
-        signs, counted = SIGNS.take(byte, axis=0), inside[:, :, None].astype(np.float32)
-        odds_against = np.exp((mixed + corrections.take(knots)) * -signs) * counted
-        errors = signs * odds_against / (1 + odds_against)
-
-        gate_of_byte = (gates[:, None, :] == np.arange(GATES)[:, None]).astype(np.float32)
-        weights += np.clip(MIXER_RATE * (gate_of_byte @ (inputs * errors)), -0.1, 0.1)
-        nudges = np.bincount(knots.ravel(), errors.ravel(), corrections.size)
-        corrections += np.clip(REFINER_RATE * nudges, -0.5, 0.5).reshape(corrections.shape)
-        np.clip(corrections, -MAX_LOGIT, MAX_LOGIT, out=corrections)
-        return np.log(1 + odds_against).reshape(n_texts, -1).sum(axis=1)
+        byte, history = data.take(places), eight_byte_view(data)[places - 8]
+        inputs = np.empty((len(self.orders), *places.shape, 8), np.float32)
+        for number, cells in enumerate(_cells(history, byte, self.orders, self.slot_bits)):
+            inputs[number] = self.logits[number].take(cells).view(np.int8).reshape(inputs.shape[1:])
+        gates = GATE_AFTER.take((history >> 48).view(np.int64))
+        text = np.arange(len(places))[:, None]
+        by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 8)
+        mixed = np.einsum("ptbk,ptbk->tbk", by_gate.take(text * GATES + gates, axis=1), inputs)
+        mixed.clip(0.5 - MAX_LOGIT, MAX_LOGIT - 0.5, out=mixed)
+
+        knots = (mixed + MAX_LOGIT).astype(np.int64)
+        knots += text[:, :, None] * 2 * MAX_LOGIT
+        signs = SIGNS.take(np.where(inside, byte, np.int64(256)), axis=0)
+        chances = 1 / (1 + np.exp(-signs * (mixed + corrections.take(knots))))
+        errors = signs * (1 - chances)
+
+        inputs *= errors
+        gate_of_byte = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype("f")
+        weights += (MIXER_RATE / LOGIT_UNITS * (gate_of_byte @ inputs)).clip(-MAX_NUDGE, MAX_NUDGE)
+        nudges = REFINER_RATE * np.bincount(knots.ravel(), errors.ravel(), corrections.size)
+        corrections += nudges.clip(-MAX_NUDGE, MAX_NUDGE).reshape(corrections.shape)
+        corrections.clip(-MAX_LOGIT, MAX_LOGIT, out=corrections)
+        return -(inside[:, None].astype("f") @ np.log(chances)).sum(axis=(1, 2))
 
 
 def train_mixing_model(
@@ -109,17 +126,18 @@ def train_mixing_model(
         data, _, _ = _to_stream(block["text"])
         coded = np.flatnonzero(data[:-8] != BEFORE[0])
         for places in np.array_split(coded, len(coded) // (1 << 16) + 1):
-            for cells in _cells(eight_byte_view(data)[places - 8], data[places], orders, slot_bits):
-                np.add.at(table, cells.ravel(), 1.0)
+            found = _cells(eight_byte_view(data)[places - 8], data[places], orders, slot_bits)
+            for counts, cells in zip(table.reshape(len(orders), -1), found):
+                np.add.at(counts, cells, 1.0)
 
     texts = docs.select("text")
     counts = sum_tables(texts, count_contexts, len(orders) * 16 << slot_bits)
     model = MixingModel(
         tuple(orders),
         slot_bits,
-        np.concatenate([_path_logits(table) for table in counts.reshape(len(orders), -1, 16)]),
+        np.stack([_path_logits(table) for table in counts.reshape(len(orders), -1, 16)]),
         np.full((len(orders), GATES, 8), 1 / len(orders), np.float32),
-        np.zeros((8, 2 * MAX_LOGIT), np.float32),
+        np.zeros(2 * MAX_LOGIT, np.float32),
     )
     with temporary_folder(docs.sparkSession) as folder:
         sample = store(
@@ -142,7 +160,8 @@ def mixing_score(model: MixingModel, text: Column | str) -> Column:
         sizes, bits, _, _ = shared.value.read(texts)
         return to_struct(score=-bits * math.log10(2), n_bytes=sizes, bits_per_byte=bits / sizes)
 
-    return block_udf(score, "score double, n_bytes bigint, bits_per_byte double")(text)
+    returns = "score double, n_bytes bigint, bits_per_byte double"
+    return block_udf(score, returns, BLOCK_BYTES)(text)
 
 
 def _warm_up(model: MixingModel, texts: DataFrame) -> MixingModel:
@@ -179,23 +198,12 @@ def _to_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _cells(
     history: np.ndarray, byte: np.ndarray, orders: Sequence[int], slot_bits: int
 ) -> Iterator[np.ndarray]:
-    """For each predictor, the table cells of each byte's two halves.
-
-    The second half's context includes the first. It is found at a distance that the first half
-    sets, which saves hashing again.
-    """
-    high, last_cell = (byte >> 4).astype(np.int64), (16 << slot_bits) - 1
-    low = (high + 1) * (int(MIXERS[0]) >> 40 | 1) << 4 & last_cell | byte & 15
-    for number, order in enumerate(orders):
-        hashed = ((history >> 64 - 8 * order) + np.uint64(1)) * GOLDEN
-        slot = (hashed >> 64 - slot_bits).view(np.int64) + (number << slot_bits) << 4
-        yield np.stack([slot | high, slot ^ low], axis=-1)
-
-
-def _gates(history: np.ndarray) -> np.ndarray:
-    last, before_last = (history >> 56).astype(np.uint8), (history >> 48).astype(np.uint8)
-    at_start, at_second = ((byte == 0x20) | (byte == BEFORE[0]) for byte in (last, before_last))
-    return np.select([at_start, last >= 0xC0, at_second], [0, 3, 1], 2)
+    """For each predictor, the cells of its table for the two halves of each byte in turn."""
+    both = np.uint64(1 << 32 | 1)
+    halves = (HALVES & both * ((16 << slot_bits) - 1)).take(byte)
+    for order in orders:
+        slots = (history >> 64 - 8 * order) * GOLDEN >> 64 - slot_bits
+        yield (slots * (both * 16) ^ halves).view(np.uint32).astype(np.int64)
 
 
 def _path_logits(counts: np.ndarray) -> np.ndarray:
