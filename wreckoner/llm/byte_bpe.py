@@ -14,24 +14,25 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.llm.bpe_vocabulary import Vocabulary
-from wreckoner.llm.ragged import from_lists, offsets_of, ranges, slices, to_lists, to_struct
+from wreckoner.llm.ragged import from_lists, offsets_of, to_lists, to_struct
 from wreckoner.llm.tasks import block_udf, share
+from wreckoner.llm.words import to_binary, to_bytes
 
 # The split pattern of the GPT-2 family: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PREFIX_TABLE = "text string, last_tokens array<int>"
-# Matches are Python objects only for this much text at a time.
-SPLIT_BYTES = 1 << 16
+# The larger a block, the more of its words are repeats that need no work of their own.
+BLOCK_BYTES = 9 << 20
 
 
 class Tokenizer:
-    """Column functions for one vocabulary. Each match of ``pattern`` is encoded on its own.
+    """Column functions for one vocabulary. Each match of ``SPLIT_PATTERN`` is encoded on its own.
 
     There are no special tokens. A null text, table or list of ids counts as an empty one.
     """
 
-    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        self._coder = share(spark, _Coder(vocabulary, regex.compile(pattern)))
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
+        self._coder = share(spark, _Coder(vocabulary, regex.compile(SPLIT_PATTERN)))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
@@ -41,11 +42,15 @@ class Tokenizer:
         """The bytes that ids stand for. Null ids are skipped, and unknown ones fail the job."""
         return self._apply("decode", "binary", ids)
 
-    def prefix_table(self, text: Column | str) -> Column:
-        """A text with the last token of each of its byte prefixes, from which edits can start.
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and what they are ``decoded`` to.
 
-        The pattern must match every character of the text, as the default does.
+        Selecting both :meth:`encode` and its :meth:`decode` would make Spark encode the text twice.
         """
+        return self._apply("round_trip", "ids array<int>, decoded binary", text)
+
+    def prefix_table(self, text: Column | str) -> Column:
+        """A text with the last token of each of its byte prefixes, from which edits can start."""
         return self._apply("prefix_table", PREFIX_TABLE, text)
 
     def edit(self, table: Column, start: Column, end: Column, replacement: Column) -> Column:
@@ -67,8 +72,11 @@ class Tokenizer:
 
     def _apply(self, method: str, returns: str, *columns: Column | str) -> Column:
         coder = self._coder
-        call = block_udf(lambda *arrays: getattr(coder.value, method)(*arrays), returns, 4 << 20)
-        return call(*columns)
+
+        def call(*arrays: pa.Array) -> pa.Array:
+            return getattr(coder.value, method)(*arrays)
+
+        return block_udf(call, returns, BLOCK_BYTES)(*columns)
 
 
 @dataclass(frozen=True)
@@ -79,18 +87,21 @@ class _Coder:
     pattern: regex.Pattern
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces, piece_of, offsets = self._split(texts)
-        ids = self.read_ids(to_lists(*self.vocabulary.last_tokens(pieces)))
-        return _concatenate(ids, piece_of, offsets)
+        words, word_of, offsets = _different_words(texts)
+        return _concatenate(self.read_ids(self._tables(words)), word_of, offsets)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         values, offsets = from_lists(ids)
         tokens = self.vocabulary.tokens.take(values).fill_null(b"")
         return pc.binary_join(to_lists(tokens, offsets), b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return to_struct(ids=ids, decoded=self.decode(ids))
+
     def prefix_table(self, texts: pa.Array) -> pa.Array:
-        pieces, piece_of, offsets = self._split(texts)
-        tables = _concatenate(to_lists(*self.vocabulary.last_tokens(pieces)), piece_of, offsets)
+        words, word_of, offsets = _different_words(texts)
+        tables = _concatenate(self._tables(words), word_of, offsets)
         return to_struct(text=texts.fill_null(""), last_tokens=tables)
 
     def read_ids(self, tables: pa.Array) -> pa.Array:
@@ -121,19 +132,32 @@ class _Coder:
             known = []
         return mended + table[tail:]
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The different matches, the number of every match, and each text's offset."""
-        texts, chunks, counts = texts.fill_null(""), [], []
-        for part in slices(pc.binary_length(texts).to_numpy(), SPLIT_BYTES):
-            matches = [self.pattern.findall(t, concurrent=False) for t in texts[part].to_pylist()]
-            chunks.append(pa.array(list(chain.from_iterable(matches)), pa.string()))
-            counts += map(len, matches)
-        encoded = pa.concat_arrays(chunks).dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy(), offsets_of(counts)
+    def _tables(self, texts: pa.Array) -> pa.Array:
+        """The last tokens of each text. Its matches cover it, so their tables make its own."""
+        matches = (self.pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        pieces = pa.array(list(chain.from_iterable(matches)), pa.string())
+        table, _ = self.vocabulary.last_tokens(pieces)
+        return to_lists(table, offsets_of(pc.binary_length(texts).to_numpy()))
+
+
+def _different_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts into words: the different ones, the number of every word, and each text's offset.
+
+    A space beside a visible ASCII character always starts a match of the pattern, and the matches
+    on either side do not depend on the other. Cutting there lets equal words be encoded once.
+    """
+    data, offsets = to_bytes(texts)
+    visible = (data > 0x20) & (data < 0x7F)
+    cuts = (data == 0x20) & (np.roll(visible, 1) | np.roll(visible, -1))
+    cuts[offsets[1:] - 1] = False
+    cuts[offsets] = True
+    starts = np.flatnonzero(cuts)
+    encoded = to_binary(data, starts).dictionary_encode()
+    words = encoded.dictionary.cast(pa.string())
+    return words, encoded.indices.to_numpy(), np.searchsorted(starts, offsets)
 
 
 def _concatenate(lists: pa.Array, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each text, the ``chosen`` lists between its offsets as one list."""
-    values, starts = from_lists(lists)
-    sizes = np.diff(starts)[chosen]
-    return to_lists(values.to_numpy()[ranges(starts[chosen], sizes)], offsets_of(sizes)[offsets])
+    taken = lists.take(chosen)
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)

@@ -74,12 +74,12 @@ def token_round_trips(
 ) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded bytes."""
     tokenizer = Tokenizer(spark, Vocabulary.read(tokenizer_file(RANK_FILE, tokenizer_dir)))
-    encoded = read_table(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, data_dir).withColumn("coded", tokenizer.round_trip("text"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
