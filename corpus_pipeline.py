@@ -46,20 +46,13 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's ``token_ids``, none for a null text, and whether they decode to its text."""
     tokenizer = Tokenizer(spark, Vocabulary.read(tokenizer_file(RANK_FILE)))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    encoded = docs.select(
+    return docs.withColumn("coded", tokenizer.round_trip("text")).select(
         "doc_id",
         "lang",
         "source",
-        F.xxhash64(original).alias("digest"),
-        tokenizer.encode("text").alias("token_ids"),
-    )
-    return encoded.select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        (F.xxhash64(tokenizer.decode("token_ids")) == F.col("digest")).alias("round_trips"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == original).alias("round_trips"),
     )
 
 
