@@ -1,39 +1,40 @@
-"""Threshold retrieval from an inverted index by block-max WAND.
+"""Threshold retrieval from an inverted index by block-max WAND (Ding and Suel, 2011).
 
-See Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011. The threshold
-is fixed here, so queries are independent and a whole batch of them moves its cursors in step.
+All posting lists are cut into blocks at the same entries (Dimopoulos, Nepomnyachiy and Suel, 2013).
+One sum of block maxima then tells which blocks a query can skip, and WAND pivots through the rest.
+The threshold is fixed, so blocks and queries are independent and all move their cursors in step.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wreckoner.llm.ragged import cut, owners_of, run_offsets
+from wreckoner.llm.ragged import offsets_of, owners_of, ranges, run_offsets, slices, sums
 
-POSTINGS_PER_BLOCK = 16
+ENTRIES_PER_BLOCK = 8
+BOUNDS_AT_ONCE = 1 << 18
 
 
 class BlockMaxIndex:
-    """Posting lists of entries in ascending order, with the highest impact of each list and block.
+    """Posting lists of entries in ascending order, with the highest impact in each of their blocks.
 
     Impacts are whole numbers, so that bounds and scores add up without rounding.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray):
         vocabulary, terms = np.unique(terms, return_inverse=True)
-        self.vocabulary, self.end = pa.array(vocabulary), int(entries.max()) + 1
-        # Every list closes with a posting of no impact past the last entry, where its cursor stops.
-        closing = self._key(np.arange(len(vocabulary)), self.end)
-        keys = np.concatenate([self._key(terms, entries), closing])
+        self.vocabulary = pa.array(vocabulary)
+        self.n_ranges = int(entries.max()) // ENTRIES_PER_BLOCK + 1
+        keys = terms * self.n_ranges * ENTRIES_PER_BLOCK + entries
         order = np.argsort(keys)
-        self.keys = keys[order]
-        self.impacts = np.concatenate([impacts, np.zeros_like(closing)])[order]
-        terms, self.entries = np.divmod(self.keys, self.end + 1)
-        lists = run_offsets(terms)
-        _, block_starts, block_ends = cut(lists[:-1], lists[1:], POSTINGS_PER_BLOCK)
-        self.list_starts, self.list_max = lists[:-1], np.maximum.reduceat(self.impacts, lists[:-1])
-        self.block_keys = self.keys[block_ends - 1]
-        self.block_max = np.maximum.reduceat(self.impacts, block_starts)
+        self.keys, self.entries, self.impacts = keys[order], entries[order], impacts[order]
+        self.block_offsets = run_offsets(self.keys // ENTRIES_PER_BLOCK)
+        firsts = self.block_offsets[:-1]
+        self.block_max = np.maximum.reduceat(self.impacts, firsts)
+        self.block_range = self.entries[firsts] // ENTRIES_PER_BLOCK
+        self.term_offsets = run_offsets(terms[order][firsts])
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's list, or -1 if it has none."""
@@ -44,43 +45,48 @@ class BlockMaxIndex:
 
         A query is the set of term numbers that stand beside its number in ``queries``.
         """
-        pairs = np.sort(queries * len(self.vocabulary) + terms)
-        queries, terms = np.divmod(pairs[run_offsets(pairs)[:-1]], len(self.vocabulary))
-        cursors, found = self.list_starts[terms], [np.zeros((0, 3), np.int64)]
-        while True:
-            kept = self._viable_cursors(queries, terms, cursors, threshold)
-            if not len(kept):
-                return np.concatenate(found)
-            queries, terms, cursors = queries[kept], terms[kept], cursors[kept]
-            entries, offsets = self.entries[cursors], run_offsets(queries)
-            firsts, query_of = offsets[:-1], owners_of(offsets)
+        pairs = np.sort(queries << 32 | terms)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        queries, terms = pairs >> 32, pairs.astype(np.uint32)
+        offsets, n_blocks = run_offsets(queries), np.diff(self.term_offsets)[terms]
+        per_query, found = sums(n_blocks, offsets), [np.zeros((0, 3), np.int64)]
+        for part in slices(per_query + self.n_ranges, BOUNDS_AT_ONCE):
+            rows = slice(offsets[part.start], offsets[part.stop])
+            blocks = ranges(self.term_offsets[terms[rows]], n_blocks[rows])
+            # A search is one query within one range of entries.
+            searches = np.repeat(np.arange(part.stop - part.start) * self.n_ranges, per_query[part])
+            searches += self.block_range[blocks]
+            live = (np.bincount(searches, self.block_max[blocks]) >= threshold)[searches]
+            hits = self._pivot_through(searches[live], blocks[live], threshold)
+            for search, entry, score in hits:
+                query = queries[offsets[part.start + search // self.n_ranges]]
+                found.append(np.column_stack([query, entry, score]))
+        return np.concatenate(found)
+
+    def _pivot_through(
+        self, searches: np.ndarray, blocks: np.ndarray, threshold: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """WAND with a cursor in each block of each search. Yields searches, entries and scores."""
+        cursors = self.block_offsets[blocks]
+        while len(cursors):
+            order = np.argsort(searches << 32 | self.entries[cursors])
+            searches, blocks, cursors = searches[order], blocks[order], cursors[order]
+            entries, offsets = self.entries[cursors], run_offsets(searches)
+            firsts, search_of = offsets[:-1], owners_of(offsets)
 
-            # The pivot is the first entry that the lists up to it could lift to the threshold.
-            reach = np.concatenate([[0], np.cumsum(self.list_max[terms])])
+            # The pivot is the first entry that the cursors up to it could lift to the threshold.
+            # It is scored once they all stand on it.
+            reach = offsets_of(self.block_max[blocks])
             pivots = entries[np.searchsorted(reach, reach[firsts] + threshold) - 1]
-            leading = entries <= pivots[query_of]
-            lead, lead_query = np.flatnonzero(leading), query_of[leading]
-            lead_firsts = run_offsets(lead_query)[:-1]
-            blocks = np.searchsorted(self.block_keys, self._key(terms[lead], pivots[lead_query]))
-            promising = np.add.reduceat(self.block_max[blocks], lead_firsts) >= threshold
             aligned = entries[firsts] == pivots
-            scores = np.add.reduceat(self.impacts[cursors[lead]], lead_firsts)
-            hits = promising & aligned & (scores >= threshold)
-            found.append(np.column_stack([queries[firsts], pivots, scores])[hits])
-
-            # If the blocks fall short, nothing can score until one ends or another list joins in.
-            block_end = np.minimum.reduceat(self.block_keys[blocks] % (self.end + 1), lead_firsts)
-            next_list = np.minimum.reduceat(np.where(leading, self.end, entries), firsts)
-            targets = np.where(promising, pivots + aligned, np.minimum(block_end + 1, next_list))
-            cursors[lead] = np.searchsorted(self.keys, self._key(terms[lead], targets[lead_query]))
-
-    def _viable_cursors(self, queries, terms, cursors, threshold: int) -> np.ndarray:
-        """The unfinished cursors of the queries that can still score, by query and entry."""
-        entries = self.entries[cursors]
-        unfinished = entries < self.end
-        potential = np.bincount(queries, self.list_max[terms] * unfinished)
-        kept = np.flatnonzero(unfinished & (potential[queries] >= threshold))
-        return kept[np.argsort(self._key(queries[kept], entries[kept]))]
+            scores = sums(self.impacts[cursors] * (entries == pivots[search_of]), offsets)
+            hits = aligned & (scores >= threshold)
+            yield searches[firsts[hits]], pivots[hits], scores[hits]
 
-    def _key(self, major: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
-        return major * (self.end + 1) + entries
+            lag = (pivots + aligned)[search_of] - entries
+            behind = np.flatnonzero(lag > 0)
+            cursors[behind] = np.searchsorted(self.keys, self.keys[cursors[behind]] + lag[behind])
+            unfinished = cursors < self.block_offsets[blocks + 1]
+            viable = sums(self.block_max[blocks] * unfinished, offsets) >= threshold
+            kept = unfinished & viable[search_of]
+            searches, blocks, cursors = searches[kept], blocks[kept], cursors[kept]
