@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from wreckoner.operators.repeats import FINGERPRINT
 from wreckoner.operators.skew import ROWS_PER_SHARE, find_hot_keys, has_hot_key
@@ -38,10 +39,16 @@ def join_splittable(
     """Join so that adaptive execution can split a partition that turns out too large.
 
     Spark splits only joins that have a shuffle to themselves, and an aggregation or a second
-    join on the same key would share it. A redundant extra join key prevents the sharing. This
-    costs no pass over the data, which suits keys that are evenly spread as a rule.
+    join on the same key would share it. Joining on a key that is spelt differently prevents the
+    sharing. This costs no pass over the data, which suits keys that are evenly spread as a rule.
     """
-    route = F.hash(F.col(on[0]).cast("string"))
+    first = on[0]
+    if all(side.schema[first].dataType == LongType() for side in (left, right)):
+        # Inverting a number adds nothing to the shuffle, and leaves Spark its fastest sort.
+        inverted = {first: F.bitwise_not(first)}
+        left, right = left.withColumns(inverted), right.withColumns(inverted)
+        return join_reduced(left, right, on, how, may_broadcast=may_broadcast).withColumns(inverted)
+    route = F.hash(F.col(first).cast("string"))
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     joined = join_reduced(left, right, [*on, "_route"], how, may_broadcast=may_broadcast)
     return joined.drop("_route")
