@@ -50,7 +50,7 @@ def cut_into_blocks(
 ) -> DataFrame:
     """Give each ``cell`` its ``blocks``, and each ``member`` its ``block`` and ``weight``."""
     weights = items.groupBy("member").agg(F.sum(weight).alias("weight"))
-    members = store(join_splittable(members, weights, ["member"]), folder)
+    members = join_splittable(members, weights, ["member"])
     sized = join_splittable(members, _parts_per_cell(members, block_weight, "blocks"), ["cell"])
     return store(sized.withColumn("block", F.pmod(F.xxhash64("cell", "member"), "blocks")), folder)
 
@@ -60,6 +60,13 @@ def tiles_within_blocks(placed: DataFrame) -> DataFrame:
     return placed.select("member", *_tile(F.lit(-1), probes=True, indexed=True))
 
 
+def with_pivot_in_every_block(placed: DataFrame) -> DataFrame:
+    """Repeat each cell's pivot in all its blocks, so that it can connect them."""
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    homes = F.when(F.col("member") == F.col("cell"), everywhere).otherwise(F.array("block"))
+    return placed.withColumn("block", F.explode(homes))
+
+
 def tiles_across_blocks(placed: DataFrame, unsettled: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which the ``unsettled`` rows of ``placed`` probe the other blocks of their cells."""
     waves = _parts_per_cell(unsettled, block_weight, "waves")

@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.llm.cells import (
@@ -24,6 +24,7 @@ from wreckoner.llm.cells import (
     search_tiles,
     tiles_across_blocks,
     tiles_within_blocks,
+    with_pivot_in_every_block,
 )
 from wreckoner.llm.count_tree import CountTree, count_vectors, in_one_space, is_similar
 from wreckoner.llm.ragged import offsets_of, ranges, sums, to_lists, to_struct
@@ -48,6 +49,7 @@ TEXT = ["member", "check"]
 # From the top, a shingle's token holds how common it is, how short it is, and a hash.
 SHORTNESS_BITS, HASH_BITS = 6, 54
 FREQUENCY_CELLS = 1 << 21
+SIGN_BIT = -(2**63)
 # Coarse points are shuffled to screen the cells. Fine ones are made where the texts are verified.
 COARSE_TOKENS_PER_GROUP, FINE_TOKENS_PER_GROUP = 4, 1
 # A text weighs its words and this much more, which bounds a block's texts as well.
@@ -68,7 +70,7 @@ def jaccard_components(
     documents link if their Jaccard similarity is at least ``threshold``. One without words links to
     none. A group in which no row has an id has a null ``component_id``.
     """
-    component = F.nullif(F.col("leader._doc"), F.lit(NO_ID)).alias("component_id")
+    component = F.nullif(_doc_of_node("leader"), F.lit(NO_ID)).alias("component_id")
     leaders = _find_leaders(docs, shingle_words, threshold, block_weight)
     return leaders.select("doc_id", "n_shingles", component)
 
@@ -78,14 +80,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each group of :func:`jaccard_components`: that of the smallest id."""
     leaders = _find_leaders(docs, shingle_words, threshold, BLOCK_WEIGHT)
-    followers = leaders.where(F.struct(*KEY) != F.col("leader")).select(*KEY)
+    followers = leaders.where(_node() != F.col("leader")).select(*KEY)
     return annotate(docs, followers, "left_anti").dropDuplicates(KEY).select("row.*")
 
 
 def _find_leaders(
     docs: DataFrame, shingle_words: int, threshold: float, block_weight: int
 ) -> DataFrame:
-    """Every row's ``KEY``, ``doc_id`` and ``n_shingles``, and the smallest key of its group."""
+    """Every row's ``KEY``, ``doc_id`` and ``n_shingles``, and its group's ``leader`` node."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -96,21 +98,30 @@ def _find_leaders(
             described.where(F.col("n_shingles") > 0)
             .groupBy(*TEXT, "n_words", "point")
             .agg(F.min(F.struct(*KEY)).alias("first"))
-            .withColumn("node", F.concat_ws(":", *map(F.hex, TEXT))),
+            .select(*TEXT, "n_words", "point", "first.*")
+            .withColumn("node", _node()),
             folder,
         )
         members = store(_screen_cells(members, texts, exact, block_weight, folder), folder)
         texts = texts.drop("point")
         search = partial(_link_tiles, shingle_words=shingle_words, threshold=exact)
         links = _find_links(docs, texts, members, search, block_weight, folder)
-        grouped = store(with_component(texts, "node", links, folder=folder), folder)
-        leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-        of_texts = join_splittable(grouped, leaders, ["component"]).select(*TEXT, "leader")
-        leader = F.coalesce("leader", F.struct(*KEY)).alias("leader")
+        of_texts = with_component(texts.select(*TEXT, "node"), "node", links, folder=folder)
+        leader = F.coalesce("component", _node()).alias("leader")
         rows = join_splittable(described, of_texts, TEXT, "left")
         return store(rows.select(*KEY, "doc_id", "n_shingles", leader))
 
 
+def _node() -> Column:
+    """The ``KEY`` as one text that sorts like the ids, so that the first document leads."""
+    unsigned = F.col("_doc").bitwiseXOR(SIGN_BIT)
+    return F.concat(F.lpad(F.hex(unsigned), 16, "0"), F.hex("_version"))
+
+
+def _doc_of_node(node: str) -> Column:
+    return F.conv(F.substring(node, 1, 16), 16, -10).cast("bigint").bitwiseXOR(SIGN_BIT)
+
+
 def _screen_cells(
     members: DataFrame, texts: DataFrame, threshold: Fraction, block_weight: int, folder: str
 ) -> DataFrame:
@@ -127,8 +138,8 @@ def _find_links(
 ) -> DataFrame:
     """Enough links between the nodes of different texts to connect every group."""
     wanted = texts.join(members.select("member").distinct(), "member", "left_semi")
-    wanted = store(wanted.select("first.*", "member", "node", "n_words"), folder)
-    candidates = store(fetch_texts(docs, wanted).drop(*KEY), folder)
+    wanted = store(wanted.select(*KEY, "member", "node", "n_words"), folder)
+    candidates = store(fetch_texts(docs, wanted).dropDuplicates(KEY).drop(*KEY), folder)
     placed = cut_into_blocks(
         members, candidates, F.col("n_words") + TEXT_WEIGHT, block_weight, folder
     )
@@ -136,20 +147,19 @@ def _find_links(
     def links_in(tiles: DataFrame) -> DataFrame:
         return store(search_tiles(tiles, candidates, search, "a string, b string"), folder)
 
-    links = links_in(tiles_within_blocks(placed))
+    links = links_in(tiles_within_blocks(with_pivot_in_every_block(placed)))
     divided = placed.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return links
-    # A pivot that visits every block usually joins them up. Members of a cell's largest group then
-    # have nothing to learn from each other, and only the rest must visit as well.
-    pivots = divided.where(F.col("member") == F.col("cell"))
-    links = links.union(links_in(tiles_across_blocks(divided, pivots, block_weight)))
+    # Members of a cell's largest group have nothing to learn from each other. Only the rest go on.
     groups = with_component(candidates.select("member", "node"), "node", links, folder=folder)
     labelled = store(join_splittable(divided, groups, ["member"]), folder)
     sizes = labelled.groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component")).alias("largest"))
     strays = join_splittable(labelled, largest, ["cell"]).where("component != largest.component")
     strays = store(strays.select(*divided.columns), folder)
+    if strays.isEmpty():
+        return links
     return links.union(links_in(tiles_across_blocks(divided, strays, block_weight)))
 
 

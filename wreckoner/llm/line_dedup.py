@@ -123,7 +123,7 @@ def _edit_join(
     def with_text(split: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", split[line["number"]]))
 
-    fetched = fetch_texts(docs, store(wanted, folder))
+    fetched = fetch_texts(docs, store(wanted, folder)).dropDuplicates(KEY)
     texts = store(fetched.select(*KEY, F.inline(_using_lines("text", with_text))), folder)
     placed = cut_into_blocks(members, texts, F.col("size") + LINE_WEIGHT, block_weight, folder)
 
