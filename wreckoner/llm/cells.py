@@ -23,6 +23,9 @@ from wreckoner.operators.joins import join_splittable
 MEMBER_BITS = 56
 MEMBER_MASK = (1 << MEMBER_BITS) - 1
 
+# Takes the rows of some whole tiles, and the offset of each tile among them.
+TileSearch = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+
 
 def find_cells(items: DataFrame) -> DataFrame:
     """Each ``cell`` that has at least two members, with a row per ``member``.
@@ -85,11 +88,11 @@ def tiles_across_blocks(placed: DataFrame, unsettled: DataFrame, block_weight: i
 def search_tiles(
     tiles: DataFrame,
     items: DataFrame,
-    search: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    search: TileSearch,
     schema: str,
     payload: str = "text",
 ) -> DataFrame:
-    """Give each member its ``items``, and call ``search`` on whole tiles and their offsets."""
+    """Give each member its ``items``, and ``search`` the tiles, a few at a time."""
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []

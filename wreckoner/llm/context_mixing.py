@@ -39,7 +39,7 @@ SIGNS = np.zeros((257, 8), np.float32)
 SIGNS[:256] = np.unpackbits(_BYTES.astype(np.uint8)[:, None], axis=1) * 2.0 - 1
 # For each byte, what leads from a context's slot to the cells of its two halves, 32 bits for each.
 # The second half's context includes the first, which therefore sends it to another slot.
-HALVES = _BYTES >> 4 | (mix((_BYTES >> 4) + 1) << 4 | _BYTES & 15) << 32
+HALVES = (_BYTES >> 4) | (((mix((_BYTES >> 4) + 1) << 4) | (_BYTES & 15)) << 32)
 # By the last byte and the one before: 0 starts a word, 1 follows that, 2 later, 3 mid-character.
 GATES = 4
 GATE_AFTER = np.full((256, 256), 2, np.uint8)
@@ -80,7 +80,14 @@ class MixingModel:
         back = np.argsort(order)
         return sizes, costs[back] / math.log(2), weights[:, back], corrections[back]
 
-    def _step(self, data, places, inside, weights, corrections) -> np.ndarray:
+    def _step(
+        self,
+        data: np.ndarray,
+        places: np.ndarray,
+        inside: np.ndarray,
+        weights: np.ndarray,
+        corrections: np.ndarray,
+    ) -> np.ndarray:
         """Score one stretch of each of a few texts in nats, then learn from it in place."""
         byte, history = data.take(places), eight_byte_view(data)[places - 8]
         inputs = np.empty((len(self.orders), *places.shape, 8), np.float32)
@@ -131,7 +138,7 @@ def train_mixing_model(
                 np.add.at(counts, cells, 1.0)
 
     texts = docs.select("text")
-    counts = sum_tables(texts, count_contexts, len(orders) * 16 << slot_bits)
+    counts = sum_tables(texts, count_contexts, (len(orders) * 16) << slot_bits)
     model = MixingModel(
         tuple(orders),
         slot_bits,
@@ -199,11 +206,11 @@ def _cells(
     history: np.ndarray, byte: np.ndarray, orders: Sequence[int], slot_bits: int
 ) -> Iterator[np.ndarray]:
     """For each predictor, the cells of its table for the two halves of each byte in turn."""
-    both = np.uint64(1 << 32 | 1)
-    halves = (HALVES & both * ((16 << slot_bits) - 1)).take(byte)
+    both = np.uint64((1 << 32) | 1)
+    halves = (HALVES & (both * ((16 << slot_bits) - 1))).take(byte)
     for order in orders:
-        slots = (history >> 64 - 8 * order) * GOLDEN >> 64 - slot_bits
-        yield (slots * (both * 16) ^ halves).view(np.uint32).astype(np.int64)
+        slots = ((history >> (64 - 8 * order)) * GOLDEN) >> (64 - slot_bits)
+        yield ((slots * (both * 16)) ^ halves).view(np.uint32).astype(np.int64)
 
 
 def _path_logits(counts: np.ndarray) -> np.ndarray:

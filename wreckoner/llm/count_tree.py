@@ -25,7 +25,7 @@ def count_vectors(tokens: np.ndarray, offsets: np.ndarray, tokens_per_group: int
     needed = np.maximum(MIN_GROUPS, np.diff(offsets) / tokens_per_group)
     groups = 1 << np.ceil(np.log2(needed)).astype(np.int64)
     owners, starts = owners_of(offsets), offsets_of(groups)
-    cells = starts[owners] + (tokens.view(np.int64) & groups[owners] - 1)
+    cells = starts[owners] + (tokens.view(np.int64) & (groups[owners] - 1))
     return to_binary(np.bincount(cells, minlength=starts[-1]).astype(np.uint8), starts)
 
 
@@ -87,5 +87,5 @@ def _pack(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return rows
     widest = np.ptp(points[rows], axis=0).argmax()
     rows = rows[np.argsort(points[rows, widest], kind="stable")]
-    half = 1 << (len(rows) - 1).bit_length() - 1
+    half = 1 << ((len(rows) - 1).bit_length() - 1)
     return np.concatenate([_pack(points, rows[:half]), _pack(points, rows[half:])])

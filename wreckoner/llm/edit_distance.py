@@ -52,7 +52,7 @@ def bigram_parities(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """256 bits per line, as four rows, of which an edit changes at most ``BITS_PER_EDIT``."""
     previous = np.roll(characters, 1).astype(np.uint64)
     previous[offsets[:-1]] = 0
-    bits = ((previous * GOLDEN + characters) * MIXERS[0] >> 56).astype(np.int64)
+    bits = (((previous * GOLDEN + characters) * MIXERS[0]) >> 56).astype(np.int64)
     counts = np.zeros((len(offsets) - 1) * 256, np.uint8)
     np.add.at(counts, owners_of(offsets) * 256 + bits, np.uint8(1))
     return np.packbits(counts & 1).view(np.uint64).reshape(-1, 4).T.copy()
@@ -70,28 +70,28 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     columns, rows = sorted(_without_common_ends(first, second), key=len)
     if len(rows) <= limit:
         return True
-    band, lowest = (1 << 2 * limit + 1) - 1, 1 << 2 * limit
+    band, lowest = (1 << (2 * limit + 1)) - 1, 1 << (2 * limit)
     # Bit b stands for the row b - limit below the main diagonal. The corner lies on `goal`.
     distance = len(rows) - len(columns)
-    goal = 1 << limit + distance
-    rising, falling = band >> limit << limit, 0
+    goal = 1 << (limit + distance)
+    rising, falling = (band >> limit) << limit, 0
     # For each character, where in the band it stood when it last entered, and in which column.
     places: dict[int, tuple[int, int]] = {}
     for column in range(-limit, len(columns)):
         if column + limit < len(rows):
             bits, entered = places.get(rows[column + limit], (0, column))
-            places[rows[column + limit]] = bits >> column - entered | lowest, column
+            places[rows[column + limit]] = (bits >> (column - entered)) | lowest, column
         if column < 0:
             continue
         bits, entered = places.get(columns[column], (0, column))
-        equal = bits >> column - entered
-        level = (((equal & rising) + rising ^ rising) | equal | falling) & band
+        equal = bits >> (column - entered)
+        level = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
         distance += not level & goal
         if distance > limit:
             return False
         rising_across, falling_across = falling | ~(level | rising), level & rising
-        falling = level >> 1 & rising_across
-        rising = (falling_across | ~(level >> 1 | rising_across)) & band
+        falling = (level >> 1) & rising_across
+        rising = (falling_across | ~((level >> 1) | rising_across)) & band
     return True
 
 
@@ -108,14 +108,16 @@ class _Substrings:
         return (self.sums[ends] - self.sums[starts]) * self.powers[-1 - starts] * self.unscale
 
 
-def _layout(lengths: np.ndarray, max_edits: int, chars_per_edit: int):
+def _layout(
+    lengths: np.ndarray, max_edits: int, chars_per_edit: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The edits that lines of these lengths allow, and how much of them the segments span.
 
     The span is the length rounded down to four significant bits. Neighbouring lengths then mostly
     share their segments' places, which halves the probes.
     """
     dropped = np.maximum(0, np.frexp(lengths)[1] - 4)
-    return np.minimum(max_edits, lengths // chars_per_edit), lengths >> dropped << dropped
+    return np.minimum(max_edits, lengths // chars_per_edit), (lengths >> dropped) << dropped
 
 
 def _without_common_ends(first: np.ndarray, second: np.ndarray) -> tuple[list[int], list[int]]:

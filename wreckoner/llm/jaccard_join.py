@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.llm.cells import (
     MEMBER_MASK,
+    TileSearch,
     cut_into_blocks,
     find_cells,
     search_tiles,
@@ -134,7 +135,12 @@ def _screen_cells(
 
 
 def _find_links(
-    docs: DataFrame, texts: DataFrame, members: DataFrame, search, block_weight: int, folder: str
+    docs: DataFrame,
+    texts: DataFrame,
+    members: DataFrame,
+    search: TileSearch,
+    block_weight: int,
+    folder: str,
 ) -> DataFrame:
     """Enough links between the nodes of different texts to connect every group."""
     wanted = texts.join(members.select("member").distinct(), "member", "left_semi")
@@ -188,7 +194,7 @@ def _describe(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
 
 
 def _frequency_cells(tokens: np.ndarray) -> np.ndarray:
-    return tokens.view(np.int64) & FREQUENCY_CELLS - 1
+    return tokens.view(np.int64) & (FREQUENCY_CELLS - 1)
 
 
 def _shingle_sets(
@@ -210,9 +216,9 @@ def _shingle_sets(
         length += sizes.take(at, mode="clip") * inside
         at += 1
     shortness = np.maximum(0, (1 << SHORTNESS_BITS) - 1 - length).astype(np.uint64)
-    tokens = shortness << HASH_BITS | mix(tokens) >> 64 - HASH_BITS
+    tokens = (shortness << HASH_BITS) | (mix(tokens) >> (64 - HASH_BITS))
     if levels is not None:
-        tokens |= levels[_frequency_cells(tokens)].astype(np.uint64) << SHORTNESS_BITS + HASH_BITS
+        tokens |= levels[_frequency_cells(tokens)].astype(np.uint64) << (SHORTNESS_BITS + HASH_BITS)
     for start, end in pairwise(offsets.tolist()):
         tokens[start:end].sort()
     fresh = np.ones(len(tokens) + 1, bool)
@@ -239,7 +245,7 @@ def _signatures(
     n_probing = sizes - smallest_partner + 1
     n_indexed = sizes - share_of_size(2 * threshold / (1 + threshold)) + 1
     class_width = max(0.1, -4 * math.log(threshold))
-    classes = (np.log(np.column_stack([np.maximum(1, sizes), smallest_partner])) // class_width)
+    classes = np.log(np.column_stack([np.maximum(1, sizes), smallest_partner])) // class_width
     counts = np.column_stack([n_probing, n_probing * (classes[:, 0] != classes[:, 1])]).ravel()
     tags = np.repeat(classes.ravel().astype(np.uint64) * GOLDEN, counts)
     signatures = mix(tokens[ranges(np.repeat(offsets[:-1], 2), counts)] + tags)

@@ -5,7 +5,7 @@ ways of cutting it into pieces, so each language is free to segment a word as su
 spans two words, and a block of texts therefore needs the forward algorithm once per different word.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,9 @@ LATTICE_CELLS = 1 << 20
 # The share of each language's probability that is spread evenly, for pieces it has not shown.
 SMOOTHING = 1e-3
 
+# Gives a row of log probabilities for each edge, from the numbers of its word and its piece.
+Weigh = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModels:
@@ -162,8 +165,7 @@ def _improve(models: LanguageModels, words: DataFrame) -> LanguageModels:
 class _Lattice:
     """All segmentations of some words: a node per word and prefix, an edge per piece.
 
-    Nodes are laid out by prefix size, so that all words advance one byte per step. A ``weigh``
-    function gives a row of log probabilities for each edge, from its word's and piece's numbers.
+    Nodes are laid out by prefix size, so that all words advance one byte per step.
     """
 
     def __init__(self, trie: SuffixTrie, words: pa.Array):
@@ -178,7 +180,7 @@ class _Lattice:
             for end, count in enumerate(active, 1)
         }
 
-    def forward(self, weigh) -> np.ndarray:
+    def forward(self, weigh: Weigh) -> np.ndarray:
         """For every node, the log of the summed probability of all the paths that reach it."""
         width = weigh(self.order[:0], self.order[:0]).shape[1]
         forward = np.zeros((self.first_node[-1], width), np.float32)
@@ -195,7 +197,7 @@ class _Lattice:
             forward[self.first_node[end] : self.first_node[end + 1]] = scale + np.log(total)
         return forward
 
-    def uses(self, weigh) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def uses(self, weigh: Weigh) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Edges as word, piece and the chance that the word's segmentation takes that edge."""
         forward = self.forward(weigh)
         visited = np.zeros(len(forward))
@@ -208,7 +210,9 @@ class _Lattice:
                 visited[self.first_node[end - size] + rows] += chance
                 yield self.order[rows], pieces, chance
 
-    def _extend(self, forward, weigh, start: int, rows: np.ndarray, pieces: np.ndarray):
+    def _extend(
+        self, forward: np.ndarray, weigh: Weigh, start: int, rows: np.ndarray, pieces: np.ndarray
+    ) -> np.ndarray:
         return forward.take(self.first_node[start] + rows, 0) + weigh(self.order[rows], pieces)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.llm.cells import (
     MEMBER_MASK,
+    TileSearch,
     cut_into_blocks,
     find_cells,
     search_tiles,
@@ -111,7 +113,12 @@ def find_repeated_lines(
 
 
 def _edit_join(
-    docs: DataFrame, lines: DataFrame, members: DataFrame, search, block_weight: int, folder: str
+    docs: DataFrame,
+    lines: DataFrame,
+    members: DataFrame,
+    search: TileSearch,
+    block_weight: int,
+    folder: str,
 ) -> DataFrame:
     """The echoes: lines that first occur after a similar but different line."""
     wanted = (
@@ -214,8 +221,7 @@ def _find_echoes(
         )
         close = changed <= BITS_PER_EDIT * limit
         later, earlier, limit = later[close], earlier[close], limit[close].tolist()
-        bounds = run_offsets(later)
-        for start, end in zip(bounds, bounds[1:]):
+        for start, end in pairwise(run_offsets(later)):
             probe = line(later[start])
             if any(within_edits(probe, line(earlier[i]), limit[i]) for i in range(start, end)):
                 echoes.append(later[start])

@@ -162,7 +162,7 @@ def _fence(rule: Rule, tolerance: float) -> Column:
 def _count(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     data, offsets = to_terminated_bytes(texts)
-    starts_character = data & 0xC0 != 0x80
+    starts_character = (data & 0xC0) != 0x80
 
     line_ends = np.flatnonzero(data == ord("\n"))
     line_starts = np.concatenate([[0], line_ends[:-1] + 1])

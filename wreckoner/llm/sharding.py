@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wreckoner.llm.tasks import store
@@ -176,7 +176,7 @@ def _with_running_total(
     bucket = F.pmod(F.xxhash64(*key), F.lit(RUNNING_BUCKETS // n_groups))
     rows = rows.withColumns({"group": group, "bucket": bucket, "amount": amount})
 
-    def sum_before(window) -> Column:
+    def sum_before(window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     starts = (

@@ -84,7 +84,7 @@ def train_toxicity(
         voted = texts.select("doc_id", votes).join(labels, "doc_id", "left")
         tally = voted.groupBy("votes", "label").count().toArrow()
         tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
-        ballots = tally["votes"].to_numpy()[:, None] >> np.arange(len(voters.names)) & 1
+        ballots = (tally["votes"].to_numpy()[:, None] >> np.arange(len(voters.names))) & 1
         known = tally["label"].cast(pa.float64()).fill_null(np.nan).to_numpy()
         label_model = fit_label_model(ballots, tally["count"].to_numpy(), known)
 

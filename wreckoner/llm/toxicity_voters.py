@@ -71,7 +71,7 @@ class Voters:
 def lexicon_of(words: str) -> np.ndarray:
     """The terms that stand for some whole words."""
     _, terms, _ = find_terms(pa.array([words]))
-    return terms[terms & (STEM | HABIT) == 0]
+    return terms[(terms & (STEM | HABIT)) == 0]
 
 
 def find_terms(
@@ -88,12 +88,12 @@ def find_terms(
     word_of = encoded.indices.to_numpy()
     counts = np.diff(offsets)[word_of]
     docs = np.repeat(owners_of(words.offsets), counts)
-    pairs = np.sort(docs << 32 | term_of[ranges(offsets[word_of], counts)])
+    pairs = np.sort((docs << 32) | term_of[ranges(offsets[word_of], counts)])
     runs = run_offsets(pairs)
     pairs, uses = pairs[runs[:-1]], np.diff(runs)
     forms = 1 + (uses >= np.maximum(2, HABIT_SHARE * words.counts[pairs >> 32]))
     pairs, uses = np.repeat(pairs, forms), np.repeat(uses, forms)
-    terms = different[pairs.astype(np.uint32)] | HABIT * ranges(0, forms)
+    terms = different[pairs.astype(np.uint32)] | (HABIT * ranges(0, forms))
     kept = slice(None) if wanted is None else np.isin(terms, wanted)
     return pairs[kept] >> 32, terms[kept], uses[kept]
 
@@ -144,7 +144,7 @@ def mine_lexicons(examples: DataFrame) -> dict[str, np.ndarray]:
     lexicons = {}
     for is_stem, kind in enumerate(["words", "stems"]):
         for left_out in range(MINING_FOLDS + 1):
-            rows = (terms & STEM == is_stem) & (texts % MINING_FOLDS != left_out)
+            rows = ((terms & STEM) == is_stem) & (texts % MINING_FOLDS != left_out)
             lexicons[f"mined_{kind}_{left_out}"] = _cover(terms[rows], texts[rows], uses[rows])
     return lexicons
 
@@ -174,4 +174,4 @@ def _terms_of_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.repeat(bounds[:-1], counts)
     ends = np.where(place > 0, starts + SHORTEST_STEM - 1 + place, np.repeat(bounds[1:], counts))
     hashes = Spans(data, starts, ends, offsets).hashes().view(np.int64)
-    return hashes << 2 | STEM * (place > 0), offsets
+    return (hashes << 2) | (STEM * (place > 0)), offsets

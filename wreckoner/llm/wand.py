@@ -45,7 +45,7 @@ class BlockMaxIndex:
 
         A query is the set of term numbers that stand beside its number in ``queries``.
         """
-        pairs = np.sort(queries << 32 | terms)
+        pairs = np.sort((queries << 32) | terms)
         pairs = pairs[run_offsets(pairs)[:-1]]
         queries, terms = pairs >> 32, pairs.astype(np.uint32)
         offsets, n_blocks = run_offsets(queries), np.diff(self.term_offsets)[terms]
@@ -69,7 +69,7 @@ class BlockMaxIndex:
         """WAND with a cursor in each block of each search. Yields searches, entries and scores."""
         cursors = self.block_offsets[blocks]
         while len(cursors):
-            order = np.argsort(searches << 32 | self.entries[cursors])
+            order = np.argsort((searches << 32) | self.entries[cursors])
             searches, blocks, cursors = searches[order], blocks[order], cursors[order]
             entries, offsets = self.entries[cursors], run_offsets(searches)
             firsts, search_of = offsets[:-1], owners_of(offsets)

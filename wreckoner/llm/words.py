@@ -13,7 +13,7 @@ from wreckoner.llm.ragged import offsets_of, ranges, true_runs
 # The multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << (8 * count)) - 1 for count in range(9)], np.uint64)
 # Longer spans are hashed one by one, which is quicker for them.
 SHORT_SPAN_BYTES = 40
 
