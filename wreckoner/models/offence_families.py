@@ -117,7 +117,7 @@ def _followed(wordings: DataFrame, folder: str) -> DataFrame:
     return (
         pairs.withColumn("of_other", weight(shared) / weight("other_runs"))
         .withColumn("of_own", F.size(shared) / F.size("runs"))
-        .where((of_other >= CONTAINS) | may_be_slip & (F.least(of_other, of_own) >= RESEMBLES))
+        .where((of_other >= CONTAINS) | (may_be_slip & (F.least(of_other, of_own) >= RESEMBLES)))
         .withColumn("closeness", of_other * of_own)
         .groupBy("wording")
         .agg(commonest("other", "closeness"))
