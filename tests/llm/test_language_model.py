@@ -30,11 +30,10 @@ def bits_per_byte(model, texts):
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
-    data = np.frombuffer(b"".join(b"and the " + bytes([byte]) for byte in range(256)), np.uint8)
-    places = np.arange(8, len(data), 9)[:, None]
+    history = np.full((256, 4), int.from_bytes(b"and the ", "little"), np.uint64)
     weights = np.repeat(model.weights[:, None], 256, axis=1)
     corrections = np.repeat(model.corrections[None], 256, axis=0)
-    costs = model._step(data, places, np.ones(places.shape, bool), weights, corrections)
+    costs = model._step(history, model.spellings, model.spellings >= 0, weights, corrections)
     assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 

@@ -1,7 +1,7 @@
 """Scoring texts by online logistic mixing of bit predictors, as the PAQ compressors do.
 
-Each predictor looks at a hashed context of the preceding bytes and says how likely the next bit is
-to be 1; its counts are gathered from the whole training corpus. A mixer adds the predictors' logits
+Each predictor looks at a hashed context of the preceding bytes and says how likely the next bit
+is; its counts are gathered from the whole training corpus. A mixer adds the predictors' logits
 with weights that a gate selects, and a refining map corrects the sum. Weights and map go on
 learning while a text is read. Each text starts from the same state and is scored before it is
 learned from, so its score is a true probability that no other scored row can change.
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wreckoner.llm.byte_code import N_SYMBOLS, spell, spell_bytes
 from wreckoner.llm.ragged import longest_first, to_lists, to_struct
 from wreckoner.llm.tasks import block_udf, lottery, share, store, sum_tables
 from wreckoner.llm.words import GOLDEN, eight_byte_view, mix, split_words, to_bytes
@@ -23,28 +24,24 @@ from wreckoner.sources.scratch import temporary_folder
 
 # Neither byte occurs in UTF-8. They stand before and after every text.
 BEFORE, END = b"\xfe" * 8, b"\xff"
-# The mixer is updated after this many bytes of a text.
-STEP_BYTES = 256
+# The mixer is updated after this many symbols of a text.
+STEP_SYMBOLS = 320
 TEXTS_IN_STEP = 32
+SPELT_AT_ONCE = 1 << 15
 LOGIT_UNITS = 12
 MAX_LOGIT = 12
-MIXER_RATE, REFINER_RATE = 0.004, 0.02
+MIXER_RATE, REFINER_RATE = 0.004, 0.01
 MAX_NUDGE = 0.2
-# The longest text of a block sets its number of steps, so large blocks waste least.
-BLOCK_BYTES = 9 << 20
-
-_BYTES = np.arange(256, dtype=np.uint64)
-# For each byte and bit from the top, +1 if it is set and -1 if not. A last row of 0 is no byte.
-SIGNS = np.zeros((257, 8), np.float32)
-SIGNS[:256] = np.unpackbits(_BYTES.astype(np.uint8)[:, None], axis=1) * 2.0 - 1
-# For each byte, what leads from a context's slot to the cells of its two halves, 32 bits for each.
-# The second half's context includes the first, which therefore sends it to another slot.
-HALVES = (_BYTES >> 4) | (((mix((_BYTES >> 4) + 1) << 4) | (_BYTES & 15)) << 32)
-# By the last byte and the one before: 0 starts a word, 1 follows that, 2 later, 3 mid-character.
+# The longest text of a block sets its number of steps, so blocks here are larger.
+BLOCK_BYTES = 9 << 19
+
+# What leads from a context's slot to a symbol's cell. Each node of the code goes to another slot.
+_SYMBOLS = np.arange(N_SYMBOLS, dtype=np.uint64)
+CELL_OF_SYMBOL = ((mix(_SYMBOLS >> 4) << 4) | (_SYMBOLS & 15)).view(np.int64)
+# The gates are a word's first byte, its second, a later one, and a byte's later symbols.
 GATES = 4
 GATE_AFTER = np.full((256, 256), 2, np.uint8)
 GATE_AFTER[:, [0x20, BEFORE[0]]] = 1
-GATE_AFTER[0xC0:] = 3
 GATE_AFTER[[0x20, BEFORE[0]]] = 0
 
 
@@ -52,66 +49,71 @@ GATE_AFTER[[0x20, BEFORE[0]]] = 0
 class MixingModel:
     """The predictors, and the state from which the mixer starts on each text.
 
-    ``logits`` holds, per predictor, slot and half byte, the four logits on the way to that half
-    byte, as signed bytes packed in one number. ``weights`` is indexed by predictor, gate and bit,
-    and ``corrections`` by the mixer's rounded logit.
+    ``logits`` holds, per predictor and cell, the logit in favour of each of a symbol's four bits,
+    as signed bytes packed in one number. ``weights`` is indexed by predictor, gate and bit.
+    ``corrections`` is indexed by the mixer's rounded logit, and is odd, so chances still sum to 1.
     """
 
     orders: tuple[int, ...]
     slot_bits: int
+    spellings: np.ndarray
     logits: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per text: its coded bytes, its cost in bits, and its final weights and corrections."""
-        data, starts, sizes = _to_stream(texts)
-        order, active = longest_first(-(-sizes // STEP_BYTES))
+        data, starts, ends = _to_stream(texts)
+        places, symbols = map(np.concatenate, zip(*_spell_stream(data, self.spellings)))
+        firsts, lasts = (np.searchsorted(places, edge.astype(np.int32)) for edge in (starts, ends))
+        order, active = longest_first(-((firsts - lasts) // STEP_SYMBOLS))
+        firsts, lasts = firsts[order, None], lasts[order, None]
         weights = np.repeat(self.weights[:, None], len(order), axis=1)
         corrections = np.repeat(self.corrections[None], len(order), axis=0)
         costs = np.zeros(len(order))
         for step, count in enumerate(active):
-            within = step * STEP_BYTES + np.arange(STEP_BYTES)
+            within = step * STEP_SYMBOLS + np.arange(STEP_SYMBOLS)
             for first in range(0, count, TEXTS_IN_STEP):
                 part = slice(first, min(count, first + TEXTS_IN_STEP))
-                inside = within < sizes[order[part], None]
-                places = starts[order[part], None] + within * inside
-                costs[part] += self._step(data, places, inside, weights[:, part], corrections[part])
+                at = firsts[part] + within
+                history = eight_byte_view(data)[places.take(at, mode="clip") - np.int64(8)]
+                stretch = history, symbols.take(at, mode="clip"), at < lasts[part]
+                costs[part] += self._step(*stretch, weights[:, part], corrections[part])
         back = np.argsort(order)
-        return sizes, costs[back] / math.log(2), weights[:, back], corrections[back]
+        return ends - starts, costs[back] / math.log(2), weights[:, back], corrections[back]
 
     def _step(
         self,
-        data: np.ndarray,
-        places: np.ndarray,
+        history: np.ndarray,
+        symbols: np.ndarray,
         inside: np.ndarray,
         weights: np.ndarray,
         corrections: np.ndarray,
     ) -> np.ndarray:
         """Score one stretch of each of a few texts in nats, then learn from it in place."""
-        byte, history = data.take(places), eight_byte_view(data)[places - 8]
-        inputs = np.empty((len(self.orders), *places.shape, 8), np.float32)
-        for number, cells in enumerate(_cells(history, byte, self.orders, self.slot_bits)):
-            inputs[number] = self.logits[number].take(cells).view(np.int8).reshape(inputs.shape[1:])
-        gates = GATE_AFTER.take((history >> 48).view(np.int64))
-        text = np.arange(len(places))[:, None]
-        by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 8)
-        mixed = np.einsum("ptbk,ptbk->tbk", by_gate.take(text * GATES + gates, axis=1), inputs)
-        mixed.clip(0.5 - MAX_LOGIT, MAX_LOGIT - 0.5, out=mixed)
-
-        knots = (mixed + MAX_LOGIT).astype(np.int64)
-        knots += text[:, :, None] * 2 * MAX_LOGIT
-        signs = SIGNS.take(np.where(inside, byte, np.int64(256)), axis=0)
-        chances = 1 / (1 + np.exp(-signs * (mixed + corrections.take(knots))))
-        errors = signs * (1 - chances)
+        inputs = np.empty((len(self.orders), *symbols.shape, 4), np.float32)
+        for number, cells in enumerate(_cells(history, symbols, self.orders, self.slot_bits)):
+            inputs[number] = (self.logits[number].take(cells) * inside)[..., None].view(np.int8)
+        gates = GATE_AFTER.take((history >> 48).view(np.int64)) | ((symbols >= 16) * np.uint8(3))
+        text = np.arange(len(symbols))[:, None]
+        by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 4)
+        mixed = np.einsum("ptsb,ptsb->tsb", by_gate.take(text * GATES + gates, axis=1), inputs)
+        mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
+
+        knots = np.rint(mixed).astype(np.int64)
+        knots += text[:, :, None] * corrections.shape[1] + MAX_LOGIT
+        mixed += corrections.take(knots)
+        odds = np.exp(mixed, out=mixed)
+        errors = 1 / (1 + odds)
 
         inputs *= errors
-        gate_of_byte = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype("f")
-        weights += (MIXER_RATE / LOGIT_UNITS * (gate_of_byte @ inputs)).clip(-MAX_NUDGE, MAX_NUDGE)
-        nudges = REFINER_RATE * np.bincount(knots.ravel(), errors.ravel(), corrections.size)
-        corrections += nudges.clip(-MAX_NUDGE, MAX_NUDGE).reshape(corrections.shape)
+        by_symbol = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype("f")
+        weights += (MIXER_RATE / LOGIT_UNITS * (by_symbol @ inputs)).clip(-MAX_NUDGE, MAX_NUDGE)
+        nudges = np.bincount(knots.ravel(), errors.ravel(), corrections.size)
+        nudges = REFINER_RATE * nudges.reshape(corrections.shape)
+        corrections += (nudges - nudges[:, ::-1]).clip(-MAX_NUDGE, MAX_NUDGE)
         corrections.clip(-MAX_LOGIT, MAX_LOGIT, out=corrections)
-        return -(inside[:, None].astype("f") @ np.log(chances)).sum(axis=(1, 2))
+        return -(inside[:, None].astype("f") @ np.log(odds * errors)).sum(axis=(1, 2))
 
 
 def train_mixing_model(
@@ -125,30 +127,34 @@ def train_mixing_model(
 
     A predictor has ``2 ** slot_bits`` slots, which bounds the model at 64 bytes a slot. The mixer's
     starting state is where it ends, on average, when it reads about ``warm_up_docs`` of the texts.
+    They also choose the code in which bytes are spelt as bits.
     """
     if not all(1 <= order <= 8 for order in orders):
         raise ValueError("a context has from 1 to 8 bytes")
 
+    def count_bytes(table: np.ndarray, block: pa.RecordBatch) -> None:
+        table += np.bincount(_to_stream(block["text"])[0], minlength=256)
+
     def count_contexts(table: np.ndarray, block: pa.RecordBatch) -> None:
         data, _, _ = _to_stream(block["text"])
-        coded = np.flatnonzero(data[:-8] != BEFORE[0])
-        for places in np.array_split(coded, len(coded) // (1 << 16) + 1):
-            found = _cells(eight_byte_view(data)[places - 8], data[places], orders, slot_bits)
+        for places, symbols in _spell_stream(data, spellings):
+            found = _cells(eight_byte_view(data)[places - np.int64(8)], symbols, orders, slot_bits)
             for counts, cells in zip(table.reshape(len(orders), -1), found):
                 np.add.at(counts, cells, 1.0)
 
     texts = docs.select("text")
-    counts = sum_tables(texts, count_contexts, (len(orders) * 16) << slot_bits)
-    model = MixingModel(
-        tuple(orders),
-        slot_bits,
-        np.stack([_path_logits(table) for table in counts.reshape(len(orders), -1, 16)]),
-        np.full((len(orders), GATES, 8), 1 / len(orders), np.float32),
-        np.zeros(2 * MAX_LOGIT, np.float32),
-    )
     with temporary_folder(docs.sparkSession) as folder:
-        sample = store(
-            texts.where(lottery("text") * texts.count() < warm_up_docs).distinct(), folder
+        drawn = lottery("text") * texts.count() < warm_up_docs
+        sample = store(texts.where(drawn).distinct(), folder)
+        spellings = spell_bytes(sum_tables(sample, count_bytes, 256))
+        counts = sum_tables(texts, count_contexts, (len(orders) * 16) << slot_bits)
+        model = MixingModel(
+            tuple(orders),
+            slot_bits,
+            spellings,
+            np.stack([_path_logits(table) for table in counts.reshape(len(orders), -1, 16)]),
+            np.full((len(orders), GATES, 4), 1 / len(orders), np.float32),
+            np.zeros(2 * MAX_LOGIT + 1, np.float32),
         )
         for _ in range(warm_up_rounds):
             model = _warm_up(model, sample)
@@ -164,7 +170,9 @@ def mixing_score(model: MixingModel, text: Column | str) -> Column:
     shared = share(SparkSession.active(), model)
 
     def score(texts: pa.Array) -> pa.Array:
-        sizes, bits, _, _ = shared.value.read(texts)
+        # Unlike an unpickled array, numpy's own lies in huge pages, which suits random reads.
+        local = replace(shared.value, logits=shared.value.logits.copy())
+        sizes, bits, _, _ = local.read(texts)
         return to_struct(score=-bits * math.log10(2), n_bytes=sizes, bits_per_byte=bits / sizes)
 
     returns = "score double, n_bytes bigint, bits_per_byte double"
@@ -195,29 +203,39 @@ def _warm_up(model: MixingModel, texts: DataFrame) -> MixingModel:
 
 
 def _to_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all texts as they are coded, and where each starts and how many it has."""
+    """The bytes of all texts as they are coded, and where each starts and ends."""
     words = split_words(pc.ascii_lower(texts))
     spaced = pc.binary_join(to_lists(words.values(), words.offsets), b" ")
     data, offsets = to_bytes(pc.binary_join_element_wise(BEFORE, spaced, END, b""))
-    return data, offsets[:-1] + len(BEFORE), np.diff(offsets) - len(BEFORE)
+    return data, offsets[:-1] + len(BEFORE), offsets[1:]
+
+
+def _spell_stream(
+    data: np.ndarray, spellings: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and symbols of a stream's texts, a little at a time."""
+    spellings = spellings.copy()
+    spellings[BEFORE[0]] = -1
+    for start in range(0, len(data) - 8, SPELT_AT_ONCE):
+        places, symbols = spell(data[:-8][start : start + SPELT_AT_ONCE], spellings)
+        yield places + start, symbols
 
 
 def _cells(
-    history: np.ndarray, byte: np.ndarray, orders: Sequence[int], slot_bits: int
+    history: np.ndarray, symbols: np.ndarray, orders: Sequence[int], slot_bits: int
 ) -> Iterator[np.ndarray]:
-    """For each predictor, the cells of its table for the two halves of each byte in turn."""
-    both = np.uint64((1 << 32) | 1)
-    halves = (HALVES & (both * ((16 << slot_bits) - 1))).take(byte)
+    """For each predictor, its cell for each symbol, given the eight bytes before it."""
+    within = (CELL_OF_SYMBOL & ((16 << slot_bits) - 1)).take(symbols)
     for order in orders:
         slots = ((history >> (64 - 8 * order)) * GOLDEN) >> (64 - slot_bits)
-        yield ((slots * (both * 16)) ^ halves).view(np.uint32).astype(np.int64)
+        yield (slots.view(np.int64) << 4) ^ within
 
 
 def _path_logits(counts: np.ndarray) -> np.ndarray:
-    """From each slot's counts of the sixteen half bytes, the packed logits of their bits."""
+    """From each slot's counts of its sixteen symbols, the packed logits of their bits."""
     logits = np.zeros((len(counts), 16, 4), np.int8)
     for bit in range(4):
-        zeros, ones = counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3).transpose(2, 0, 1)
-        stretched = np.rint(np.log((ones + 0.4) / (zeros + 0.4)) * LOGIT_UNITS).clip(-127, 127)
-        logits[:, :, bit] = np.repeat(stretched, 16 >> bit, axis=1)
+        sides = np.log(counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) + 0.4)
+        stretched = np.rint((sides - sides[:, :, ::-1]) * LOGIT_UNITS).clip(-127, 127)
+        logits[:, :, bit] = np.repeat(stretched.reshape(len(counts), -1), 8 >> bit, axis=1)
     return logits.view(np.uint32).ravel()
