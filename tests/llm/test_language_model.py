@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import run_sql
+from tests.llm.corpus import documents, prose, run_sql
 from tests.support import assert_rows, read_rows
 from wreckoner.llm import context_mixing, queries, queries_sql
 from wreckoner.llm.unigram import unigram_scores
@@ -61,6 +61,36 @@ def test_a_score_does_not_depend_on_the_other_texts(model, unseen):
     assert model.read(pa.array(texts))[1] == pytest.approx(alone, rel=1e-5)
 
 
+def test_unseen_contexts_borrow_no_counts_from_others(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 2_000)) for n in range(20)])
+    model = context_mixing.train_mixing_model(docs)
+    monkeypatch.setattr(context_mixing, "MIXER_RATE", 0)
+    monkeypatch.setattr(context_mixing, "REFINER_RATE", 0)
+    # Training saw none of these letters, so their order can make no difference.
+    letters = prose(1, 50, "qrstuvwxyz").replace(" ", "")
+    forwards, backwards = model.read(pa.array([f"zz{letters}", f"zz{letters[::-1]}"]))[1]
+    assert forwards == pytest.approx(backwards, rel=1e-5)
+
+
+@pytest.mark.parametrize("common_slots", [0, 5_000])
+def test_contexts_that_are_joined_count_like_those_that_are_broadcast(
+    spark, small_dir, model, unseen, common_slots, monkeypatch
+):
+    monkeypatch.setattr("wreckoner.llm.context_counts.BUCKET_BYTES", 20_000)
+    training = queries.read_table(spark, small_dir).where("doc_id >= 40").repartition(3)
+    divided = context_mixing.train_mixing_model(training, common_slots=common_slots)
+    assert len(divided.common.slots) <= common_slots
+    assert len(divided.common.slots) + divided.rare.rows.count() == len(model.common.slots)
+
+    texts = [*unseen, None, "", "日本語"]
+    scores = context_mixing.mixing_scores(documents(spark, enumerate(texts)), divided)
+    sizes, bits, _, _ = model.read(pa.array(texts))
+    found = [row.bits_per_byte for row in scores.orderBy("doc_id").collect()]
+    assert found == pytest.approx(bits / sizes, rel=1e-5)
+    with pytest.raises(ValueError, match="joined"):
+        divided.read(pa.array(texts))
+
+
 def test_word_scores_match_their_sql(spark, corpus_dir):
     scores = queries.language_model_scores(spark, corpus_dir).toPandas()
     held_out = scores.doc_id[scores.held_out].tolist()

@@ -8,17 +8,30 @@ learned from, so its score is a true probability that no other scored row can ch
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wreckoner.llm.byte_code import N_SYMBOLS, spell, spell_bytes
-from wreckoner.llm.ragged import longest_first, to_lists, to_struct
-from wreckoner.llm.tasks import block_udf, lottery, share, store, sum_tables
+from wreckoner.llm.context_counts import (
+    COMMON_SLOTS,
+    LOGIT_UNITS,
+    SLOT_BITS,
+    CellLogits,
+    RareSlots,
+    SlotLogits,
+    count_contexts,
+)
+from wreckoner.llm.ragged import longest_first, to_lists
+from wreckoner.llm.tasks import KEY, blocks, key_columns, lottery, share, store, sum_tables
 from wreckoner.llm.words import GOLDEN, eight_byte_view, mix, split_words, to_bytes
 from wreckoner.sources.scratch import temporary_folder
 
@@ -28,16 +41,16 @@ BEFORE, END = b"\xfe" * 8, b"\xff"
 STEP_SYMBOLS = 320
 TEXTS_IN_STEP = 32
 SPELT_AT_ONCE = 1 << 15
-LOGIT_UNITS = 12
 MAX_LOGIT = 12
 MIXER_RATE, REFINER_RATE = 0.004, 0.01
 MAX_NUDGE = 0.2
 # The longest text of a block sets its number of steps, so blocks here are larger.
 BLOCK_BYTES = 9 << 19
 
-# What leads from a context's slot to a symbol's cell. Each node of the code goes to another slot.
-_SYMBOLS = np.arange(N_SYMBOLS, dtype=np.uint64)
-CELL_OF_SYMBOL = ((mix(_SYMBOLS >> 4) << 4) | (_SYMBOLS & 15)).view(np.int64)
+# Per order, what leads from a context to a symbol's cell. Each node of the code has its own slot.
+_SYMBOLS, _ORDERS = np.arange(N_SYMBOLS, dtype=np.uint64), np.arange(9, dtype=np.uint64)[:, None]
+_SALTS = mix((_ORDERS << 8) | (_SYMBOLS >> 4)) >> (64 - SLOT_BITS)
+CELL_OF_SYMBOL = ((_SALTS << 4) | (_SYMBOLS & 15)).view(np.int64)
 # The gates are a word's first byte, its second, a later one, and a byte's later symbols.
 GATES = 4
 GATE_AFTER = np.full((256, 256), 2, np.uint8)
@@ -49,20 +62,26 @@ GATE_AFTER[[0x20, BEFORE[0]]] = 0
 class MixingModel:
     """The predictors, and the state from which the mixer starts on each text.
 
-    ``logits`` holds, per predictor and cell, the logit in favour of each of a symbol's four bits,
-    as signed bytes packed in one number. ``weights`` is indexed by predictor, gate and bit.
+    The predictors' slots are either ``common`` and held here, or ``rare`` and stored until the
+    application ends. A task gets what its texts need of the latter as ``joined``. Where no
+    predictor has seen the context, all give the ``fallback``: the logits of the byte frequencies.
+    ``weights`` is indexed by predictor, gate and bit.
     ``corrections`` is indexed by the mixer's rounded logit, and is odd, so chances still sum to 1.
     """
 
     orders: tuple[int, ...]
-    slot_bits: int
     spellings: np.ndarray
-    logits: np.ndarray
+    common: SlotLogits
+    rare: RareSlots | None
+    fallback: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    joined: CellLogits | None = None
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per text: its coded bytes, its cost in bits, and its final weights and corrections."""
+        if self.rare is not None:
+            raise ValueError("some of this model's contexts must be joined: use mixing_scores")
         data, starts, ends = _to_stream(texts)
         places, symbols = map(np.concatenate, zip(*_spell_stream(data, self.spellings)))
         firsts, lasts = (np.searchsorted(places, edge.astype(np.int32)) for edge in (starts, ends))
@@ -82,6 +101,18 @@ class MixingModel:
         back = np.argsort(order)
         return ends - starts, costs[back] / math.log(2), weights[:, back], corrections[back]
 
+    def _predict(self, history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Per predictor and symbol, the logits in favour of its bits, as packed signed bytes."""
+        cells = _cells(history, symbols, self.orders)
+        logits, absent = self.common.look_up(cells)
+        if self.joined is not None:
+            logits[absent], unseen = self.joined.look_up(cells.take(absent))
+            absent = absent.take(unseen)
+        logits = logits.reshape(len(self.orders), -1)
+        unknown = np.flatnonzero(np.bincount(absent % symbols.size) == len(self.orders))
+        logits[:, unknown] = self.fallback.take(symbols.take(unknown))
+        return logits.reshape(-1, *symbols.shape)
+
     def _step(
         self,
         history: np.ndarray,
@@ -91,9 +122,8 @@ class MixingModel:
         corrections: np.ndarray,
     ) -> np.ndarray:
         """Score one stretch of each of a few texts in nats, then learn from it in place."""
-        inputs = np.empty((len(self.orders), *symbols.shape, 4), np.float32)
-        for number, cells in enumerate(_cells(history, symbols, self.orders, self.slot_bits)):
-            inputs[number] = (self.logits[number].take(cells) * inside)[..., None].view(np.int8)
+        logits = self._predict(history, symbols) * inside
+        inputs = logits[..., None].view(np.int8).astype(np.float32)
         gates = GATE_AFTER.take((history >> 48).view(np.int64)) | ((symbols >= 16) * np.uint8(3))
         text = np.arange(len(symbols))[:, None]
         by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 4)
@@ -119,13 +149,14 @@ class MixingModel:
 def train_mixing_model(
     docs: DataFrame,
     orders: Sequence[int] = (3, 4, 6),
-    slot_bits: int = 17,
+    common_slots: int = COMMON_SLOTS,
     warm_up_docs: int = 2_000,
     warm_up_rounds: int = 3,
 ) -> MixingModel:
     """Count the contexts of all ``docs``, for a predictor per context length in ``orders``.
 
-    A predictor has ``2 ** slot_bits`` slots, which bounds the model at 64 bytes a slot. The mixer's
+    Every context has its own counts. At most ``common_slots`` slots are broadcast and all others
+    are joined, which does not change the result. The mixer's
     starting state is where it ends, on average, when it reads about ``warm_up_docs`` of the texts.
     They also choose the code in which bytes are spelt as bits.
     """
@@ -135,62 +166,101 @@ def train_mixing_model(
     def count_bytes(table: np.ndarray, block: pa.RecordBatch) -> None:
         table += np.bincount(_to_stream(block["text"])[0], minlength=256)
 
-    def count_contexts(table: np.ndarray, block: pa.RecordBatch) -> None:
-        data, _, _ = _to_stream(block["text"])
-        for places, symbols in _spell_stream(data, spellings):
-            found = _cells(eight_byte_view(data)[places - np.int64(8)], symbols, orders, slot_bits)
-            for counts, cells in zip(table.reshape(len(orders), -1), found):
-                np.add.at(counts, cells, 1.0)
-
     texts = docs.select("text")
     with temporary_folder(docs.sparkSession) as folder:
-        drawn = lottery("text") * texts.count() < warm_up_docs
-        sample = store(texts.where(drawn).distinct(), folder)
-        spellings = spell_bytes(sum_tables(sample, count_bytes, 256))
-        counts = sum_tables(texts, count_contexts, (len(orders) * 16) << slot_bits)
+        n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        sample = store(texts.where(lottery("text") * n_texts < warm_up_docs).distinct(), folder)
+        frequencies = sum_tables(sample, count_bytes, 256)
+        spellings = spell_bytes(frequencies)
+        cells_of = partial(_text_cells, orders=orders, spellings=spellings)
+        common, rare = count_contexts(texts, cells_of, n_bytes or 0, common_slots)
         model = MixingModel(
             tuple(orders),
-            slot_bits,
             spellings,
-            np.stack([_path_logits(table) for table in counts.reshape(len(orders), -1, 16)]),
+            common,
+            None if rare.rows.isEmpty() else rare,
+            _fallback(frequencies, spellings),
             np.full((len(orders), GATES, 4), 1 / len(orders), np.float32),
             np.zeros(2 * MAX_LOGIT + 1, np.float32),
         )
-        for _ in range(warm_up_rounds):
-            model = _warm_up(model, sample)
+        with _reading(sample, model) as read_blocks:
+            for _ in range(warm_up_rounds):
+                model = _warm_up(model, read_blocks)
     return model
 
 
-def mixing_score(model: MixingModel, text: Column | str) -> Column:
-    """A text's log10 probability as ``score``, with its ``n_bytes`` and ``bits_per_byte``.
+def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
+    """Each row's ``doc_id`` and ``KEY``, with its log10 ``score``, ``n_bytes``, ``bits_per_byte``.
 
     What is coded is the text's words, with A to Z in lower case and one space between them, and
     then an end mark. A null or empty text is that mark alone.
     """
-    shared = share(SparkSession.active(), model)
 
-    def score(texts: pa.Array) -> pa.Array:
-        # Unlike an unpickled array, numpy's own lies in huge pages, which suits random reads.
-        local = replace(shared.value, logits=shared.value.logits.copy())
-        sizes, bits, _, _ = local.read(texts)
-        return to_struct(score=-bits * math.log10(2), n_bytes=sizes, bits_per_byte=bits / sizes)
-
-    returns = "score double, n_bytes bigint, bits_per_byte double"
-    return block_udf(score, returns, BLOCK_BYTES)(text)
+    def score(local: MixingModel, rows: pa.Table) -> pa.Table:
+        sizes, bits, _, _ = local.read(rows["text"].combine_chunks())
+        scores = {"score": -bits * math.log10(2), "n_bytes": sizes, "bits_per_byte": bits / sizes}
+        return pa.table({**{name: rows[name] for name in ("doc_id", *KEY)}, **scores})
+
+    texts = docs.select("doc_id", *key_columns(), "text")
+    names = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
+    with _reading(texts, model) as read_blocks:
+        returns = f"{names}, score double, n_bytes bigint, bits_per_byte double"
+        return store(read_blocks(score, returns))
+
+
+@contextmanager
+def _reading(texts: DataFrame, model: MixingModel) -> Iterator[Callable[..., DataFrame]]:
+    """A way to map each block of ``texts``, any number of times, with a model that can read it."""
+
+    def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(blocks(batches, block_bytes=BLOCK_BYTES), first):
+            yield block.append_column("block", pa.array(np.full(len(block), number)))
+
+    def rare_cells(block: pa.Array) -> Iterator[np.ndarray]:
+        local = shared.value
+        return map(local.common.absent, _text_cells(block, local.orders, local.spellings))
+
+    def read_in_place(function: Callable[..., pa.Table], returns: str) -> DataFrame:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, block_bytes=BLOCK_BYTES):
+                yield from function(shared.value, pa.table(block)).to_batches()
+
+        return texts.mapInArrow(read, returns)
+
+    def read_joined(function: Callable[..., pa.Table], returns: str) -> DataFrame:
+        def read(rows: pa.Table, found: pa.Table) -> pa.Table:
+            return function(replace(shared.value, joined=CellLogits(found)), rows)
+
+        both = numbered.groupBy("block").cogroup(fetched.groupBy("block"))
+        return both.applyInArrow(read, returns)
+
+    shared = share(texts.sparkSession, replace(model, rare=None))
+    if model.rare is None:
+        yield read_in_place
+    else:
+        with temporary_folder(texts.sparkSession) as folder:
+            schema = texts.withColumn("block", F.lit(0).cast("bigint")).schema
+            numbered = store(texts.mapInArrow(number_blocks, schema), folder)
+            fetched = store(model.rare.fetch(numbered, rare_cells), folder)
+            yield read_joined
+    shared.destroy()
 
 
-def _warm_up(model: MixingModel, texts: DataFrame) -> MixingModel:
+def _warm_up(model: MixingModel, read_blocks: Callable[..., DataFrame]) -> MixingModel:
     """The model that starts where reading these texts ends, long texts counting for more."""
-    shared = share(texts.sparkSession, model)
+    start = {"weights": model.weights, "corrections": model.corrections}
 
-    def add_states(table: np.ndarray, block: pa.RecordBatch) -> None:
-        sizes, _, weights, corrections = shared.value.read(block["text"])
+    def sum_states(local: MixingModel, rows: pa.Table) -> pa.Table:
+        sizes, _, weights, corrections = replace(local, **start).read(rows["text"].combine_chunks())
         states = np.tensordot(sizes, weights, (0, 1)), np.tensordot(sizes, corrections, (0, 0))
-        table += np.concatenate([[sizes.sum()], *map(np.ravel, states)])
+        totals = np.concatenate([[sizes.sum()], *map(np.ravel, states)])
+        return pa.table({"place": np.arange(len(totals)), "total": totals})
 
-    totals = sum_tables(texts, add_states, 1 + model.weights.size + model.corrections.size)
-    shared.destroy()
-    if not totals[0]:
+    summed = read_blocks(sum_states, "place bigint, total double").groupBy("place").sum("total")
+    with temporary_folder(summed.sparkSession) as folder:
+        totals = np.array([total for _, total in sorted(store(summed, folder).collect())])
+    if not len(totals):
         return model
     weights, corrections = np.split(
         (totals[1:] / totals[0]).astype(np.float32), [model.weights.size]
@@ -202,6 +272,14 @@ def _warm_up(model: MixingModel, texts: DataFrame) -> MixingModel:
     )
 
 
+def _fallback(frequencies: np.ndarray, spellings: np.ndarray) -> np.ndarray:
+    """Each symbol's packed logits without any context, from the add-one counts of the bytes."""
+    counts = frequencies.astype(np.int64) + 1
+    counts[BEFORE[0]] = 1
+    spelt, symbols = spell(np.arange(256), spellings)
+    return SlotLogits.of_counts(symbols, counts[spelt]).look_up(np.arange(N_SYMBOLS))[0]
+
+
 def _to_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all texts as they are coded, and where each starts and ends."""
     words = split_words(pc.ascii_lower(texts))
@@ -221,21 +299,19 @@ def _spell_stream(
         yield places + start, symbols
 
 
-def _cells(
-    history: np.ndarray, symbols: np.ndarray, orders: Sequence[int], slot_bits: int
+def _text_cells(
+    texts: pa.Array, orders: Sequence[int], spellings: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """For each predictor, its cell for each symbol, given the eight bytes before it."""
-    within = (CELL_OF_SYMBOL & ((16 << slot_bits) - 1)).take(symbols)
-    for order in orders:
-        slots = ((history >> (64 - 8 * order)) * GOLDEN) >> (64 - slot_bits)
-        yield (slots.view(np.int64) << 4) ^ within
-
-
-def _path_logits(counts: np.ndarray) -> np.ndarray:
-    """From each slot's counts of its sixteen symbols, the packed logits of their bits."""
-    logits = np.zeros((len(counts), 16, 4), np.int8)
-    for bit in range(4):
-        sides = np.log(counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) + 0.4)
-        stretched = np.rint((sides - sides[:, :, ::-1]) * LOGIT_UNITS).clip(-127, 127)
-        logits[:, :, bit] = np.repeat(stretched.reshape(len(counts), -1), 8 >> bit, axis=1)
-    return logits.view(np.uint32).ravel()
+    """The cells of all symbols of some texts, a little at a time."""
+    data, _, _ = _to_stream(texts)
+    for places, symbols in _spell_stream(data, spellings):
+        yield _cells(eight_byte_view(data)[places - np.int64(8)], symbols, orders)
+
+
+def _cells(history: np.ndarray, symbols: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """For one predictor after another, its cell for each symbol, given the eight bytes before."""
+    cells = np.empty((len(orders), *symbols.shape), np.int64)
+    for row, order in zip(cells, orders):
+        slots = ((history >> (64 - 8 * order)) * GOLDEN) >> (64 - SLOT_BITS)
+        np.bitwise_xor(slots.view(np.int64) << 4, CELL_OF_SYMBOL[order].take(symbols), out=row)
+    return cells.ravel()

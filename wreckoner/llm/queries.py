@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.llm.bpe_vocabulary import Vocabulary
 from wreckoner.llm.byte_bpe import Tokenizer
-from wreckoner.llm.context_mixing import mixing_score, train_mixing_model
+from wreckoner.llm.context_mixing import mixing_scores, train_mixing_model
 from wreckoner.llm.decontamination import flag_contaminated, split_answers
 from wreckoner.llm.jaccard_join import jaccard_components
 from wreckoner.llm.language_id import identify_languages, read_pieces, train_languages
@@ -108,8 +108,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word counts, learned from six sevenths."""
     docs, held_out = read_table(spark, data_dir), in_fold(2, 7)
-    mixed = mixing_score(train_mixing_model(docs.where(~held_out)), "text").alias("mixed")
-    scored = docs.select("doc_id", *key_columns(), mixed).join(unigram_scores(docs, ~held_out), KEY)
+    mixed = mixing_scores(docs, train_mixing_model(docs.where(~held_out)))
+    scored = mixed.join(unigram_scores(docs, ~held_out), KEY)
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),
@@ -117,8 +117,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_known",
         "train_tokens",
         "base_score",
-        "mixed.score",
-        "mixed.bits_per_byte",
+        "score",
+        "bits_per_byte",
     )
 
 

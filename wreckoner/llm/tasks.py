@@ -59,10 +59,12 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def blocks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], by: str = "text", block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks ``by`` the size of one column."""
     for batch in batches:
-        for part in slices(_sizes(batch[by]), BLOCK_BYTES):
+        for part in slices(_sizes(batch[by]), block_bytes):
             yield batch[part]
 
 
