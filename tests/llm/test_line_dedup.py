@@ -57,7 +57,8 @@ def test_the_removed_lines_are_those_of_comparing_all_pairs(spark, block_weight)
             (other, min(3, len(line) // 10, len(other) // 10))
             for other in map(str.strip, lines[:number])
         )
-        if any(
+        is_copy = any(map(str.isalnum, line)) and line in map(str.strip, lines[:number])
+        if is_copy or any(
             0 < k >= abs(len(line) - len(other)) and levenshtein(line, other) <= k
             for other, k in limits
         ):
@@ -68,7 +69,7 @@ def test_the_removed_lines_are_those_of_comparing_all_pairs(spark, block_weight)
     )
 
 
-def test_the_first_occurrence_and_all_short_lines_stay(spark):
+def test_the_first_occurrence_blank_lines_and_braces_stay(spark):
     long_line = prose(1, 20_000)
     texts = [
         f"All rights reserved\n\n}}\n{long_line}\n\n}}\n  All rights reserved\r",
@@ -83,3 +84,13 @@ def test_the_first_occurrence_and_all_short_lines_stay(spark):
             (2, 1, 1, [0], ""),
         ],
     )
+
+
+def test_short_lines_go_as_exact_repeats_only(spark):
+    texts = ["Menu\n}\n42\nMenu\n\n日本\n----------", " Menu\r\nMenu.\n}\n\n42\n日本\n----------"]
+    assert_rows(
+        dedup_lines(documents(spark, enumerate(texts))).select("doc_id", "removed_lines", "text"),
+        [(0, [3], "Menu\n}\n42\n\n日本\n----------"), (1, [0, 4, 5, 6], "Menu.\n}\n")],
+    )
+    flood = dedup_lines(documents(spark, [(1, "\n".join(["Top"] * 200))]))
+    assert_rows(flood.select("n_removed", "text"), [(199, "Top")])

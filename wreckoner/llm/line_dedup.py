@@ -87,7 +87,8 @@ def find_repeated_lines(
     Lines end at line feeds, are compared without their outer white space, and are ordered by
     document and then by number. A line goes if any earlier line, removed or not, is similar: at
     most one edit away per ``chars_per_edit`` characters of the shorter, up to ``max_edits``. Lines
-    too short to allow an edit, such as blank lines and braces, always stay.
+    too short to allow an edit go only as exact repeats. Those of them without a letter or digit,
+    such as blank lines and braces, always stay.
     """
     limits = {"max_edits": max_edits, "chars_per_edit": chars_per_edit}
     with temporary_folder(docs.sparkSession) as folder:
@@ -166,15 +167,20 @@ def _code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe_lines(block: pa.RecordBatch, max_edits: int, chars_per_edit: int) -> pa.RecordBatch:
-    """A row per line that is long enough. Of a block's equal lines, only one has signatures."""
+    """A row per line that may go.
+
+    Only lines that allow an edit have signatures, and of a block's equal lines only one.
+    """
     lines, offsets = from_lists(pc.split_pattern(block["text"], "\n"))
     lines = pc.ascii_trim_whitespace(lines)
     sizes = pc.utf8_length(lines).to_numpy()
-    long_enough = np.flatnonzero(sizes >= chars_per_edit)
-    lines, docs = lines.take(long_enough), owners_of(offsets)[long_enough]
+    has_word = np.asarray(pc.match_substring_regex(lines, r"[\p{L}\p{N}]"))
+    compared = np.flatnonzero((sizes >= chars_per_edit) | has_word)
+    lines, docs, sizes = lines.take(compared), owners_of(offsets)[compared], sizes[compared]
     digests = b"".join(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_pylist()))
     member, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     fresh = np.sort(np.unique(check, return_index=True)[1])
+    fresh = fresh[sizes[fresh] >= chars_per_edit]
     signatures, bounds, indexed = segment_signatures(
         *_code_points(lines.take(fresh)), max_edits, chars_per_edit
     )
@@ -183,10 +189,10 @@ def _describe_lines(block: pa.RecordBatch, max_edits: int, chars_per_edit: int)
     return pa.record_batch(
         {
             **{name: block[name].take(docs) for name in KEY},
-            "number": (long_enough - offsets[docs]).astype(np.int32),
+            "number": (compared - offsets[docs]).astype(np.int32),
             "member": member & MEMBER_MASK,
             "check": check.copy(),
-            "size": sizes[long_enough].astype(np.int32),
+            "size": sizes.astype(np.int32),
             "signatures": to_lists(signatures.view(np.int64), offsets_of(n_signatures)),
             "n_indexed": n_indexed,
         }
