@@ -50,6 +50,36 @@ def test_leaks_are_found_anywhere_and_verified_by_word_order(spark, shard_words)
     )
 
 
+def test_a_long_quote_is_a_leak_however_small_its_share(spark):
+    words = prose(1, 300).split()
+    items = spark.createDataFrame(
+        [(1, " ".join(words[:225]), " ".join(words[225:]))],
+        "item_id int, question string, answer string",
+    )
+    excerpts = [words[:130], words[50:63], words[219:232], words[50:62]]
+    texts = [f"{prose(2, 120)} {' '.join(excerpt)} {prose(3, 90)}" for excerpt in excerpts]
+    halves = [" ".join(words[:10]), " ".join(words[10:20])]
+    leaks = find_leaks(documents(spark, enumerate(texts + halves)), items)
+    assert_rows(
+        leaks.where("score > 0").select("_doc", "question_overlap", "answer_overlap"),
+        [(0, 130 / 225, 0.0), (1, 13 / 225, 0.0), (2, 6 / 225, 7 / 75)],
+    )
+
+
+def test_an_answer_or_a_question_alone_is_a_leak(spark):
+    answer, question = prose(1, 10), prose(2, 9)
+    items = spark.createDataFrame(
+        [(1, prose(3, 45), answer), (2, question, prose(4, 50))],
+        "item_id int, question string, answer string",
+    )
+    texts = [f"{prose(5, 70)} {side} {prose(6, 70)}" for side in (answer, question)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), items)
+    assert_rows(
+        leaks.select("_doc", "item_id", "question_overlap", "answer_overlap"),
+        [(0, 1, 0.0, 1.0), (1, 2, 1.0, 0.0)],
+    )
+
+
 def test_just_the_documents_that_contain_an_item_are_flagged(spark, typical_dir):
     items = [
         (item["item_id"], item["text"].casefold()) for item in read_rows(typical_dir, "benchmark")

@@ -1,8 +1,8 @@
 """Finding the training documents into which the items of a benchmark have leaked.
 
 The items are indexed by BM25, and every passage of every document is a query. Whatever scores a
-set share of an item's own score is retrieved, and then verified by the order of its words. The
-corpus is only scanned: the index goes to it, in shards of bounded size.
+set share of an item's own score, or is quoted at length, is retrieved, and then verified by the
+order of its words. The corpus is only scanned: the index goes to it, in shards of bounded size.
 """
 
 import math
@@ -10,13 +10,24 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wreckoner.llm.ragged import covered, cut, from_lists, owners_of, ranges, run_offsets, to_lists
+from wreckoner.llm.ragged import (
+    covered,
+    cut,
+    from_lists,
+    owners_of,
+    ranges,
+    run_offsets,
+    slices,
+    sums,
+    to_lists,
+)
 from wreckoner.llm.tasks import (
     KEY,
     annotate,
@@ -28,16 +39,17 @@ from wreckoner.llm.tasks import (
     store,
 )
 from wreckoner.llm.wand import BlockMaxIndex
-from wreckoner.llm.words import sliding_hashes, split_terms
+from wreckoner.llm.words import sliding_hashes, split_terms, window_starts
 from wreckoner.operators.joins import join_splittable
 from wreckoner.sources.scratch import temporary_folder
 
-# Items are indexed in parts of at most this many words. A passage is twice as long and the next one
-# starts halfway through it, so a leaked part lies wholly within one.
+# Questions and answers are indexed apart, in parts of at most this many words. A passage is twice as
+# long and the next one starts halfway through it, so a leaked part lies wholly within one.
 PART_WORDS = 64
 BM25_K1, BM25_B = 1.2, 0.75
 FULL_SCORE = 1_000_000
 SHARD_WORDS = 1_000_000
+MATCHES_AT_ONCE = 1 << 20
 LEAKS = pa.schema(
     {
         "_doc": pa.int64(),
@@ -58,12 +70,14 @@ class LeakRule:
     gives itself. The overlap of a question or answer is the share of its words that lie in runs of
     ``gram_words`` which the retrieved passages have too. The item has leaked if either overlap
     reaches ``min_overlap`` and ``min_words`` words are matched in all; a shorter item never has.
+    It has also leaked, whatever its score and overlaps, if ``quote_words`` of it stand in a row.
     """
 
     min_score: float = 0.4
     gram_words: int = 3
     min_overlap: float = 0.6
     min_words: int = 8
+    quote_words: int = 13
 
 
 def split_answers(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -111,11 +125,12 @@ def find_leaks(
     leaks = [spark.createDataFrame(LEAKS.empty_table(), schema)]
     with temporary_folder(spark) as folder:
         items = store(_read_items(items, rule.min_words), folder)
-        n_parts, n_words = items.agg(F.sum(_part_count()), F.sum(F.size("words"))).first()
+        sides = _split_sides(items)
+        n_parts, n_words = sides.agg(F.sum(_part_count()), F.sum(F.size("words"))).first()
         if not n_parts:
             return leaks[0]
         n_shards = math.ceil(n_words / shard_words)
-        parts = store(_weigh_parts(items, n_parts, n_words), folder)
+        parts = store(_weigh_parts(sides, n_parts, n_words), folder)
         for shard in range(n_shards):
             in_shard = F.pmod("item", F.lit(n_shards)) == shard
             chosen = items.where(in_shard).toArrow()
@@ -143,18 +158,26 @@ def _read_items(items: DataFrame, min_words: int) -> DataFrame:
     return rows.distinct().where(F.size("words") >= min_words).withColumn("item", F.xxhash64("*"))
 
 
+def _split_sides(items: DataFrame) -> DataFrame:
+    """The ``words`` of each ``side`` of an ``item`` that has any: its question and its answer."""
+    answer = F.slice("words", F.col("asked") + 1, F.size("words"))
+    sides = F.posexplode(F.array(F.slice("words", 1, "asked"), answer)).alias("side", "words")
+    return items.select("item", sides).where(F.size("words") > 0)
+
+
 def _part_count() -> Column:
     return F.ceil(F.size("words") / PART_WORDS)
 
 
-def _weigh_parts(items: DataFrame, n_parts: int, n_words: int) -> DataFrame:
+def _weigh_parts(sides: DataFrame, n_parts: int, n_words: int) -> DataFrame:
     """The ``postings`` of every part: BM25 weights as shares of the part's ``FULL_SCORE``."""
-    words = items.select(
+    words = sides.select(
         "item",
+        "side",
         (_part_count() / F.size("words")).alias("pace"),
         F.posexplode("words").alias("at", "term"),
     )
-    part = F.floor(F.col("at") * F.col("pace")).alias("part")
+    part = (2 * F.floor(F.col("at") * F.col("pace")) + F.col("side")).alias("part")
     counts = words.groupBy("item", part, "term").agg(F.count("*").alias("tf"))
     spread = counts.groupBy("term").agg(F.count("*").alias("df"))
     in_part, tf, df = Window.partitionBy("item", "part"), F.col("tf"), F.col("df")
@@ -175,6 +198,37 @@ def _scan(index: Broadcast, block: pa.RecordBatch) -> pa.RecordBatch:
     return index.value.leaks(block)
 
 
+class _SharedRuns:
+    """Tells which texts have the ``needed`` number of an item's words, in runs of ``size``."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, size: int, needed: np.ndarray):
+        starts, _ = window_starts(offsets, size)
+        hashes = sliding_hashes(words, size)[starts]
+        order = np.argsort(hashes)
+        self.starts, self.offsets = starts[order], run_offsets(hashes[order])
+        self.runs = pd.Index(hashes[order][self.offsets[:-1]])
+        self.size, self.needed, self.item_of_word = size, needed, owners_of(offsets)
+
+    def pairs(self, words: np.ndarray, offsets: np.ndarray, sections: np.ndarray) -> np.ndarray:
+        """Each match as section * items + item. A run counts for the section where it starts."""
+        at, _ = window_starts(offsets, self.size)
+        runs = self.runs.get_indexer(sliding_hashes(words, self.size)[at])
+        owners = np.searchsorted(sections, at[runs >= 0], "right") - 1
+        owners, runs = np.divmod(np.unique((owners << 32) | runs[runs >= 0]), 1 << 32)
+        sizes, bounds = self.offsets[runs + 1] - self.offsets[runs], run_offsets(owners)
+        n_items, found = len(self.needed), [np.zeros(0, np.int64)]
+        for part in slices(sums(sizes, bounds), MATCHES_AT_ONCE):
+            rows = slice(bounds[part.start], bounds[part.stop])
+            starts = self.starts[ranges(self.offsets[runs[rows]], sizes[rows])]
+            places = np.sort(np.repeat(owners[rows] << 32, sizes[rows]) | starts)
+            new_words = np.diff(places, prepend=-self.size).clip(max=self.size)
+            pairs = (places >> 32) * n_items + self.item_of_word[places.astype(np.uint32)]
+            firsts = run_offsets(pairs)
+            pairs = pairs[firsts[:-1]]
+            found.append(pairs[sums(new_words, firsts) >= self.needed[pairs % n_items]])
+        return np.concatenate(found)
+
+
 class _Shard:
     """Some items, and the index of their parts."""
 
@@ -187,42 +241,70 @@ class _Shard:
         postings, offsets = from_lists(parts["postings"].combine_chunks())
         terms, impacts = (field.to_numpy() for field in postings.flatten())
         self.index = BlockMaxIndex(terms, owners_of(offsets), impacts)
+        # A side that is shorter than a gram can match without sharing one.
+        sides = np.stack([self.asked, np.diff(self.offsets) - self.asked])
+        needed = rule.min_words - (sides * (sides < rule.gram_words)).sum(axis=0)
+        self.grams = _SharedRuns(self.words, self.offsets, rule.gram_words, needed)
+        self.quotes = _SharedRuns(self.words, self.offsets, rule.quote_words, np.ones_like(needed))
 
     def leaks(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """Query every passage of a block, and verify what each document has retrieved."""
-        words = split_terms(block["text"])
+        """Query the passages of a block, and verify what each document has retrieved.
+
+        Short answers score well by chance, so a document is skipped if it shares too few grams
+        with every item to pass verification. That does not change the result.
+        """
+        words, n_items = split_terms(block["text"]), len(self.item_ids)
         hashes = words.hashes()
         doc_of, starts, ends = cut(words.offsets[:-1], words.offsets[1:], PART_WORDS, PART_WORDS)
         terms = self.index.term_numbers(hashes.view(np.int64))
         known = np.flatnonzero(terms >= 0)
         first = np.searchsorted(known, starts)
         sizes = np.searchsorted(known, ends) - first
-        passages, parts, scores = self.index.retrieve(
-            np.repeat(np.arange(len(starts)), sizes),
-            terms[known[ranges(first, sizes)]],
-            max(1, round(self.rule.min_score * FULL_SCORE)),
-        ).T
-        pairs = doc_of[passages] * len(self.item_ids) + self.item_of_part[parts]
+
+        def retrieve(passages: np.ndarray, min_score: float) -> np.ndarray:
+            return self.index.retrieve(
+                np.repeat(passages, sizes[passages]),
+                terms[known[ranges(first[passages], sizes[passages])]],
+                max(1, round(min_score * FULL_SCORE)),
+            )
+
+        def pairs_of(owners: np.ndarray, parts: np.ndarray) -> np.ndarray:
+            return owners * n_items + self.item_of_part[parts]
+
+        if self.grams.needed.min() > 0:
+            possible = self.grams.pairs(hashes, words.offsets, words.offsets[:-1])
+            asking = np.flatnonzero(np.isin(doc_of, possible // n_items))
+            found = retrieve(asking, self.rule.min_score)
+            found = found[np.isin(pairs_of(doc_of[found[:, 0]], found[:, 1]), possible)]
+        else:
+            found = retrieve(np.arange(len(starts)), self.rule.min_score)
+        quotes = self.quotes.pairs(hashes, words.offsets, starts)
+        quoted = set((doc_of[quotes // n_items] * n_items + quotes % n_items).tolist())
+        missed = np.setdiff1d(quotes, pairs_of(found[:, 0], found[:, 1]))
+        faint = retrieve(np.unique(missed // n_items), 0)
+        faint = faint[np.isin(pairs_of(faint[:, 0], faint[:, 1]), missed)]
+        passages, parts, scores = np.concatenate([found, faint]).T
+        pairs = pairs_of(doc_of[passages], parts)
         order = np.argsort(pairs)
         bounds, rows = run_offsets(pairs[order]), []
         for hits in (order[start:end] for start, end in zip(bounds, bounds[1:])):
-            doc, item = divmod(pairs[hits[0]], len(self.item_ids))
+            doc, item = divmod(pairs[hits[0]], n_items)
             around = passages[hits]
             seen = hashes[np.unique(ranges(starts[around], ends[around] - starts[around]))]
-            if overlaps := self._verify(item, seen):
+            if overlaps := self._verify(item, seen, pairs[hits[0]] in quoted):
                 key = [block[name][doc].as_py() for name in KEY]
                 score = min(1.0, scores[hits].max() / FULL_SCORE)
                 rows.append(dict(zip(LEAKS.names, [*key, self.item_ids[item], score, *overlaps])))
         return pa.RecordBatch.from_pylist(rows, LEAKS)
 
-    def _verify(self, item: int, seen: np.ndarray) -> list[float] | None:
+    def _verify(self, item: int, seen: np.ndarray, quoted: bool) -> list[float] | None:
         """The overlaps of an item's question and answer with some words, if they make a leak."""
         words = self.words[self.offsets[item] : self.offsets[item + 1]]
         sides = np.split(words, [self.asked[item]])
         matched = [self._matched_words(side, seen) for side in sides]
         overlaps = [count / max(1, len(side)) for count, side in zip(matched, sides)]
         leaked = max(overlaps) >= self.rule.min_overlap and sum(matched) >= self.rule.min_words
-        return overlaps if leaked else None
+        return overlaps if leaked or quoted else None
 
     def _matched_words(self, words: np.ndarray, seen: np.ndarray) -> int:
         size = min(self.rule.gram_words, len(words))
