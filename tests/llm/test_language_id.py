@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, read_rows
 from wreckoner.llm import queries
 from wreckoner.llm.language_id import identify_languages, keep_identified, train_languages
@@ -61,6 +61,15 @@ def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     assert_rows(keep_identified(docs, models), [])
 
 
+def test_a_flood_of_copies_does_not_shrink_the_sample(spark):
+    different = [(n, prose(n, 5), "one") for n in range(60)]
+    plain, flooded = (
+        train_languages(documents(spark, rows), PIECES, docs_per_language=30, iterations=1)
+        for rows in (different, different + different[:1] * 3_000)
+    )
+    assert flooded.log_probabilities == pytest.approx(plain.log_probabilities)
+
+
 def test_the_end_of_a_long_text_counts(spark, models):
     docs = documents(spark, [(1, "abab " * 20_000 + "éé bé " * 30_000)])
     assert identify_languages(docs, models).first().lang_pred == "two"

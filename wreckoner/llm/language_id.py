@@ -87,7 +87,9 @@ def train_languages(
     uses all rows. Every single byte is added to ``pieces``, so any text can be spelt.
     """
     labelled = docs.select("lang", "text").dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
+    totals = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    totals = sorted(totals.limit(MAX_LANGUAGES + 1).collect())
+    sizes = {lang: n_rows for lang, n_rows, _ in totals}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))})
@@ -98,8 +100,9 @@ def train_languages(
         return models
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     if docs_per_language is not None:
-        share_of_docs = docs_per_language / F.get(F.lit(list(sizes.values())), language)
-        labelled = labelled.where(lottery("text") < share_of_docs).distinct()
+        # Copies of a text are drawn together, so they must not lower the rate.
+        n_texts = F.get(F.lit([different for _, _, different in totals]), language)
+        labelled = labelled.where(lottery("text") < docs_per_language / n_texts).distinct()
     with temporary_folder(docs.sparkSession) as folder:
         counted = map_blocks(
             labelled.select(language.alias("language"), "text"),
