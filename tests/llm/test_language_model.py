@@ -107,3 +107,18 @@ def test_words_that_are_joined_count_like_those_that_are_broadcast(spark, small_
     )
     expected = run_sql(small_dir, queries_sql.UNIGRAM_SCORES, held_out=list(range(30)))
     assert_rows(scores.drop("_version"), expected)
+
+
+def test_every_text_shapes_the_code_and_the_starting_state(spark):
+    texts = [prose(n, 4) + chr(0x100 + n) for n in range(5_000)]
+    model = context_mixing.train_mixing_model(documents(spark, enumerate(texts)), warm_up_rounds=1)
+    frequencies = np.bincount(list("".join(texts).encode()), minlength=256)
+    used = np.flatnonzero(frequencies)
+    commonest_first = used[np.argsort(model.spellings[used].max(axis=1))]
+    assert (np.diff(frequencies[commonest_first]) <= 0).all()
+
+    even = np.full_like(model.weights, 1 / len(model.orders))
+    cold = replace(model, weights=even, corrections=0 * model.corrections)
+    sizes, _, weights, corrections = cold.read(pa.array(texts))
+    assert model.weights == pytest.approx(np.average(weights, 1, sizes), abs=1e-6)
+    assert model.corrections == pytest.approx(np.average(corrections, 0, sizes), abs=1e-6)

@@ -31,7 +31,7 @@ from wreckoner.llm.context_counts import (
     count_contexts,
 )
 from wreckoner.llm.ragged import longest_first, to_lists
-from wreckoner.llm.tasks import KEY, blocks, key_columns, lottery, share, store, sum_tables
+from wreckoner.llm.tasks import KEY, blocks, key_columns, share, store, sum_tables
 from wreckoner.llm.words import GOLDEN, eight_byte_view, mix, split_words, to_bytes
 from wreckoner.sources.scratch import temporary_folder
 
@@ -150,42 +150,38 @@ def train_mixing_model(
     docs: DataFrame,
     orders: Sequence[int] = (3, 4, 6),
     common_slots: int = COMMON_SLOTS,
-    warm_up_docs: int = 2_000,
     warm_up_rounds: int = 3,
 ) -> MixingModel:
     """Count the contexts of all ``docs``, for a predictor per context length in ``orders``.
 
     Every context has its own counts. At most ``common_slots`` slots are broadcast and all others
-    are joined, which does not change the result. The mixer's
-    starting state is where it ends, on average, when it reads about ``warm_up_docs`` of the texts.
-    They also choose the code in which bytes are spelt as bits.
+    are joined, which does not change the result. The bytes of all texts choose the code in which
+    they are spelt as bits. The mixer's starting state is where it ends, on average, when it reads
+    every different text, which it does ``warm_up_rounds`` times.
     """
     if not all(1 <= order <= 8 for order in orders):
         raise ValueError("a context has from 1 to 8 bytes")
 
     def count_bytes(table: np.ndarray, block: pa.RecordBatch) -> None:
-        table += np.bincount(_to_stream(block["text"])[0], minlength=256)
+        table += np.bincount(_to_stream(block["text"])[0][:-8], minlength=256)
 
     texts = docs.select("text")
-    with temporary_folder(docs.sparkSession) as folder:
-        n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        sample = store(texts.where(lottery("text") * n_texts < warm_up_docs).distinct(), folder)
-        frequencies = sum_tables(sample, count_bytes, 256)
-        spellings = spell_bytes(frequencies)
-        cells_of = partial(_text_cells, orders=orders, spellings=spellings)
-        common, rare = count_contexts(texts, cells_of, n_bytes or 0, common_slots)
-        model = MixingModel(
-            tuple(orders),
-            spellings,
-            common,
-            None if rare.rows.isEmpty() else rare,
-            _fallback(frequencies, spellings),
-            np.full((len(orders), GATES, 4), 1 / len(orders), np.float32),
-            np.zeros(2 * MAX_LOGIT + 1, np.float32),
-        )
-        with _reading(sample, model) as read_blocks:
-            for _ in range(warm_up_rounds):
-                model = _warm_up(model, read_blocks)
+    frequencies = sum_tables(texts, count_bytes, 256)
+    spellings = spell_bytes(frequencies)
+    cells_of = partial(_text_cells, orders=orders, spellings=spellings)
+    common, rare = count_contexts(texts, cells_of, int(frequencies.sum()), common_slots)
+    model = MixingModel(
+        tuple(orders),
+        spellings,
+        common,
+        None if rare.rows.isEmpty() else rare,
+        _fallback(frequencies, spellings),
+        np.full((len(orders), GATES, 4), 1 / len(orders), np.float32),
+        np.zeros(2 * MAX_LOGIT + 1, np.float32),
+    )
+    with _reading(texts.distinct(), model) as read_blocks:
+        for _ in range(warm_up_rounds):
+            model = _warm_up(model, read_blocks)
     return model
 
 
