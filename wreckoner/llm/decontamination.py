@@ -43,8 +43,8 @@ from wreckoner.llm.words import sliding_hashes, split_terms, window_starts
 from wreckoner.operators.joins import join_splittable
 from wreckoner.sources.scratch import temporary_folder
 
-# Questions and answers are indexed apart, in parts of at most this many words. A passage is twice as
-# long and the next one starts halfway through it, so a leaked part lies wholly within one.
+# Questions and answers are indexed apart, in parts of at most this many words. A passage is twice
+# as long and the next one starts halfway through it, so a leaked part lies wholly within one.
 PART_WORDS = 64
 BM25_K1, BM25_B = 1.2, 0.75
 FULL_SCORE = 1_000_000
