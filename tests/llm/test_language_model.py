@@ -122,3 +122,15 @@ def test_every_text_shapes_the_code_and_the_starting_state(spark):
     sizes, _, weights, corrections = cold.read(pa.array(texts))
     assert model.weights == pytest.approx(np.average(weights, 1, sizes), abs=1e-6)
     assert model.corrections == pytest.approx(np.average(corrections, 0, sizes), abs=1e-6)
+
+
+def test_a_shorter_context_is_looked_up_only_where_the_longer_one_is_rare(spark, monkeypatch):
+    texts = [prose(1, 50)] * 30 + [prose(2, 50)]
+    docs = documents(spark, enumerate(texts))
+    model = context_mixing.train_mixing_model(docs, common_slots=1_200, warm_up_rounds=0)
+    texts, absent, asked = pa.array(texts), model.common.absent, []
+    cells = np.concatenate(list(context_mixing._text_cells(texts, model.orders, model.spellings)))
+    monkeypatch.setattr(model.common, "absent", lambda some: asked.extend(some) or absent(some))
+    rare = np.concatenate(list(context_mixing._rare_cells(texts, model)))
+    assert sorted(rare) == sorted(cells[~np.isin(cells >> 4, model.common.slots)])
+    assert 0 < len(rare) < len(asked) < len(cells) / 2

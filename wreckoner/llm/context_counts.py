@@ -64,8 +64,8 @@ class SlotLogits:
         return self.logits.take((rows << 4) | (cells & 15)), np.flatnonzero(rows < 0)
 
     def absent(self, cells: np.ndarray) -> np.ndarray:
-        """The cells whose slots are not here."""
-        return cells[self.index.find(cells >> 4) < 0]
+        """The places of the cells whose slots are not here."""
+        return np.flatnonzero(self.index.find(cells >> 4) < 0)
 
     def __reduce__(self):
         # Unlike an unpickled array, numpy's own lies in huge pages, which suits random reads.

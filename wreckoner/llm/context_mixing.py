@@ -214,8 +214,7 @@ def _reading(texts: DataFrame, model: MixingModel) -> Iterator[Callable[..., Dat
             yield block.append_column("block", pa.array(np.full(len(block), number)))
 
     def rare_cells(block: pa.Array) -> Iterator[np.ndarray]:
-        local = shared.value
-        return map(local.common.absent, _text_cells(block, local.orders, local.spellings))
+        return _rare_cells(block, shared.value)
 
     def read_in_place(function: Callable[..., pa.Table], returns: str) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,6 +303,22 @@ def _text_cells(
         yield _cells(eight_byte_view(data)[places - np.int64(8)], symbols, orders)
 
 
+def _rare_cells(texts: pa.Array, model: MixingModel) -> Iterator[np.ndarray]:
+    """The cells of some texts whose slots are not among the model's common ones.
+
+    A context is at least as common as any longer one that ends in it, so it is looked up only where
+    the next longer one is rare.
+    """
+    data, _, _ = _to_stream(texts)
+    for places, symbols in _spell_stream(data, model.spellings):
+        history = eight_byte_view(data)[places - np.int64(8)]
+        for order in sorted(model.orders, reverse=True):
+            cells = _cells(history, symbols, [order])
+            absent = model.common.absent(cells)
+            yield cells.take(absent)
+            history, symbols = history.take(absent), symbols.take(absent)
+
+
 def _cells(history: np.ndarray, symbols: np.ndarray, orders: Sequence[int]) -> np.ndarray:
     """For one predictor after another, its cell for each symbol, given the eight bytes before."""
     cells = np.empty((len(orders), *symbols.shape), np.int64)
