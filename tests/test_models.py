@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import (
     assert_rows,
+    executed_plan,
     read_rows,
     rows_of,
     run_sql,
@@ -339,6 +340,21 @@ def test_speeding_is_found_under_other_words_and_through_typos(spark):
     )
 
 
+def test_wordings_are_compared_without_broadcasting_them(spark, monkeypatch):
+    plans, with_component = [], offence_families.with_component
+
+    def noting_plan(nodes, node, edges, **options):
+        plans.append(executed_plan(edges))
+        return with_component(nodes, node, edges, **options)
+
+    monkeypatch.setattr(offence_families, "with_component", noting_plan)
+    texts = ["RAN RED LIGHT"] * 5 + ["RAN RED LIGHT TWICE"]
+    charges = [{"crash_id": n, "charge": text} for n, text in enumerate(texts)]
+    families = offence_families.find_offence_families(tables_of(spark, charges=charges))
+    assert_rows(families.select("charge_rows", "topic"), [(5, texts[0]), (1, texts[0])])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_speeding_family_is_complete_and_pure(spark, typical_dir):
     charges = offence_families.charge_topics(spark, typical_dir).toPandas()
     meant = charges.spelling.str.contains("SPEED|SPD |TOO FAST|IN CHECK|WET ROAD|ROAD CREW| ZONE")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wreckoner import labels
 from wreckoner.functions.measures import commonest, sum_where
 from wreckoner.operators.components import with_component
-from wreckoner.operators.joins import join_splittable
+from wreckoner.operators.joins import join_splittable, keep_matching
 from wreckoner.operators.sequences import sequence_rows
 from wreckoner.operators.skew import find_hot_keys
 from wreckoner.plans.linkage import charge_spellings
@@ -71,10 +71,11 @@ def find_offence_families(tables: CrashTables) -> DataFrame:
 def _find_offences(spellings: DataFrame, folder: str) -> DataFrame:
     """The ``offence`` of each ``wording`` that has one, named by its usual wording."""
     worded = spellings.where(F.col("wording").rlike(r"\p{L}"))
-    wordings = materialise(
-        worded.groupBy("wording").agg(F.sum("charge_rows").alias("rows")), folder
-    )
-    trees = with_component(wordings, "wording", _followed(wordings, folder), folder=folder)
+    wordings = worded.groupBy("wording").agg(F.sum("charge_rows").alias("rows"))
+    # Ids rise with the wordings, so a tie goes to the same one by either.
+    wordings = wordings.orderBy("wording").withColumn("id", F.monotonically_increasing_id())
+    wordings = materialise(wordings, folder)
+    trees = with_component(wordings, "id", _followed(wordings, folder), folder=folder)
     heads = trees.groupBy("component").agg(
         commonest("wording", "rows").alias("offence"), F.sum("rows").alias("all_rows")
     )
@@ -86,40 +87,46 @@ def _find_offences(spellings: DataFrame, folder: str) -> DataFrame:
 
 
 def _followed(wordings: DataFrame, folder: str) -> DataFrame:
-    """Pairs of a wording and the one that it follows.
+    """Pairs of a wording's ``id`` and that of the one that it follows.
 
     A wording is compared with the commonest holder of each of its words and runs, so the work
-    grows with the length of all wordings, not with their pairs.
+    grows with the length of all wordings, not with their pairs. A row per word or run carries only
+    the id, as a copy of the wording in each would cost the square of its length.
     """
-    runs = wordings.withColumn("run", F.explode(_runs("wording")))
+    wordings = wordings.withColumn("runs", _runs("wording"))
+    runs = wordings.select("id", "rows", F.explode("runs").alias("run"))
     rarity = F.log1p(wordings.agg(F.sum("rows")).scalar() / F.col("uses"))
     weights = runs.groupBy("run").agg(F.sum("rows").alias("uses")).withColumn("weight", rarity)
-    described = materialise(
-        _look_up(runs, weights, "run")
-        .groupBy("wording", "rows")
-        .agg(F.sort_array(F.collect_list(F.struct("run", "weight"))).alias("runs")),
-        folder,
-    )
-    cues = described.withColumn(
-        "cue", F.explode(F.array_union("runs.run", F.split("wording", " ")))
-    )
-    holders = cues.groupBy("cue").agg(commonest("wording", "rows").alias("other"))
-    pairs = _look_up(cues, holders, "cue").select("wording", "other").where("wording != other")
-    pairs = _look_up(pairs.distinct(), described, "wording")
-    pairs = _look_up(pairs, described.toDF("other", "other_rows", "other_runs"), "other")
+    cue = F.explode(F.array_union("runs", F.split("wording", " ")))
+    cues = wordings.select("id", "rows", cue.alias("cue"))
+    holders = cues.groupBy("cue").agg(commonest("id", "rows").alias("other"))
+    pairs = _look_up(cues, holders, "cue").select("id", "other").where("id != other")
+    pairs = materialise(pairs.distinct(), folder)
 
     def weight(some_runs: Column | str) -> Column:
         return F.aggregate(some_runs, F.lit(0.0), lambda total, run: total + run["weight"])
 
-    shared = F.array_intersect("other_runs", "runs")
+    held = keep_matching(runs.toDF("other", "other_rows", "run"), pairs, ["other"])
+    others = (
+        _look_up(held, weights, "run")
+        .groupBy("other", "other_rows")
+        .agg(F.sort_array(F.collect_list(F.struct("run", "weight"))).alias("other_runs"))
+        .withColumn("other_weight", weight("other_runs"))
+    )
+    # No wording has a bar in it, so a run is found in this list only as a whole.
+    listed = F.array_join("runs", "|").alias("listed")
+    own = wordings.select("id", "rows", F.size("runs").alias("n_runs"), listed)
+    pairs = _look_up(_look_up(pairs, own, "id"), others, "other")
+
+    shared = F.filter("other_runs", lambda run: F.col("listed").contains(run["run"]))
     of_other, of_own = F.col("of_other"), F.col("of_own")
     may_be_slip = F.col("rows") <= F.ceil(SLIP_SHARE * F.col("other_rows"))
     return (
-        pairs.withColumn("of_other", weight(shared) / weight("other_runs"))
-        .withColumn("of_own", F.size(shared) / F.size("runs"))
+        pairs.withColumn("of_other", weight(shared) / F.col("other_weight"))
+        .withColumn("of_own", F.size(shared) / F.col("n_runs"))
         .where((of_other >= CONTAINS) | (may_be_slip & (F.least(of_other, of_own) >= RESEMBLES)))
         .withColumn("closeness", of_other * of_own)
-        .groupBy("wording")
+        .groupBy("id")
         .agg(commonest("other", "closeness"))
     )
 
@@ -153,7 +160,7 @@ def _shared_details(members: DataFrame) -> DataFrame:
 
 def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Every key here is as skewed as the charges are, and every table may outgrow a broadcast."""
-    return join_splittable(rows, table, [key], how, may_broadcast=True)
+    return join_splittable(rows, table, [key], how)
 
 
 def _wording(spelling: Column) -> Column:
