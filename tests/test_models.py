@@ -7,6 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -182,6 +183,16 @@ def test_even_the_rarest_of_many_makes_moves_the_risk(spark):
     assert risks.risk[risks.hurt].min() > 0.7 and risks.risk[~risks.hurt].max() < 0.3
 
 
+def test_risk_is_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    units = [
+        {"crash_id": n, "unit_nbr": 1, "veh_make_id": "AB"[n % 2], "tot_injry_cnt": n % 2}
+        for n in range(40)
+    ]
+    scores = injury_risk.score_injury_risk(tables_of(spark, units=units))
+    assert_rows(scores.selectExpr("crash_id", "risk > 0.5"), [(n, n % 2 == 1) for n in range(40)])
+
+
 def test_risk_is_zero_if_nobody_was_ever_hurt(spark):
     tables = tables_of(spark, units=[{"crash_id": 1, "unit_nbr": 1}])
     assert_rows(injury_risk.score_injury_risk(tables), [(1, 1, False, False, 0.0)])

@@ -9,7 +9,7 @@ model is fitted to those counts. Its steps then cost the same however many units
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,6 +101,10 @@ def fit_risk(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
         ).fit(encoder.transform(mixes))
         if model.summary.totalIterations >= MAX_ITERATIONS:
             raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} steps")
+        # The training summary holds the session, which cannot be sent to tasks once it has been
+        # used to observe metrics. A model that is saved and loaded comes without the summary.
+        model.save(f"{folder}/model")
+        model = LogisticRegressionModel.load(f"{folder}/model")
     risk = vector_to_array(F.col("probability"))[1]
     return lambda rows: model.transform(
         encoder.transform(rows.withColumn("terms", terms))
