@@ -16,10 +16,20 @@ FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
 
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """What ``rows.distinct().select(*columns)`` returns, for a fraction of the shuffle."""
+    return without_repeats(select_marked(rows, *columns))
+
+
+def select_marked(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some ``columns`` of the rows, with a fingerprint unless the repeats are already removed."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         # Spark's hash cannot tell where the nulls stand inside an array or a struct.
         return rows.distinct().select(*columns)
-    return rows.select(*columns, *fingerprint(rows)).distinct().drop(*FINGERPRINT)
+    return rows.select(*columns, *fingerprint(rows))
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Rows that carry a fingerprint once each and without it, and any others as they are."""
+    return rows.distinct().drop(*FINGERPRINT) if set(FINGERPRINT) <= set(rows.columns) else rows
 
 
 def fingerprint(rows: DataFrame) -> list[Column]:

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +43,24 @@ def find_hot_keys(
 def has_hot_key(key: Sequence[str]) -> Column:
     """The condition for joining the hot keys. Within a struct, a null key matches as well."""
     return F.struct(*key) == F.col("_hot_key")
+
+
+def summarise_by_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    rows_per_task: int,
+) -> DataFrame:
+    """What ``summarise(rows)`` returns, given that all its groupings and joins include ``key``.
+
+    One shuffle on the key serves all its steps. Spark would size the tasks by compressed bytes,
+    however many groups these turn into; here more rows make more tasks, not larger ones. A hot key
+    takes a shuffle for each step instead, which spreads it. ``rows`` is read several times.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / rows_per_task))
+    hot_keys = find_hot_keys(rows, key)
+    if hot_keys is None:
+        return summarise(rows.repartition(tasks, *key))
+    usual, hot = (rows.join(hot_keys, has_hot_key(key), how) for how in ("left_anti", "left_semi"))
+    return summarise(usual.repartition(tasks, *key)).union(summarise(hot))

@@ -1,7 +1,5 @@
 """Wider breakdowns of the records, beyond the ten standing questions."""
 
-from itertools import chain, combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,31 +20,40 @@ from wreckoner.operators.itemsets import frequent_itemsets
 from wreckoner.operators.joins import join_reduced, join_salted, join_splittable
 from wreckoner.operators.keyed import flag_keys, groups_of_two, stack
 from wreckoner.operators.ranking import top_k, with_place, with_shared_place
+from wreckoner.operators.repeats import without_repeats
+from wreckoner.operators.skew import summarise_by_key
 from wreckoner.schema import COUNT_COLUMNS, CRASH_KEY, FACTOR_COLUMNS, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables, open_tables
 
 CUBE_DIMENSIONS = ("veh_lic_state_id", "veh_make_id", "veh_body_styl_id")
+CUBE_ROWS_PER_TASK = 100_000
 
 
 def cube_casualties(tables: CrashTables) -> DataFrame:
     """Units, crashes and casualties for every subset of state, make and body style.
 
     ``rolled_up`` has a bit set for each dimension that is left out, the last one being bit 0.
-    Rows are totalled per cell and crash first, and those totals are then counted. Both steps
-    combine before their shuffle, and the catch-all crash is spread over all its cells.
+    Rows are totalled per cell and crash first, a bounded number of them in each task, and those
+    totals are then counted. The catch-all crash is spread over all its cells.
     """
-    subsets = chain(*(combinations(CUBE_DIMENSIONS, n) for n in range(len(CUBE_DIMENSIONS) + 1)))
-    per_crash = (
-        tables.records(UNITS, "crash_id", *CUBE_DIMENSIONS, *COUNT_COLUMNS)
-        .groupingSets([["crash_id", *subset] for subset in subsets], "crash_id", *CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+    subsets = F.explode(F.lit(list(range(1 << len(CUBE_DIMENSIONS)))))
+    cell = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+
+    def total_crashes(rows: DataFrame) -> DataFrame:
+        # Grouping sets would make Spark forget that a crash's rows are already in one task.
+        in_cells = without_repeats(rows).withColumn("rolled_up", subsets).withColumns(cell)
+        return in_cells.groupBy("crash_id", "rolled_up", *CUBE_DIMENSIONS).agg(
             F.count("*").alias("unit_rows"),
             F.sum("tot_injry_cnt").alias("injuries"),
             F.sum("death_cnt").alias("deaths"),
         )
-    )
+
+    units = tables.fingerprinted(UNITS, "crash_id", *CUBE_DIMENSIONS, *COUNT_COLUMNS)
+    per_crash = summarise_by_key(units, CRASH_KEY, total_crashes, CUBE_ROWS_PER_TASK)
     return per_crash.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
         F.sum("unit_rows").alias("unit_rows"),
         F.count("crash_id").alias("crashes"),

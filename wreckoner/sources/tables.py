@@ -8,7 +8,7 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wreckoner import schema
-from wreckoner.operators.repeats import fingerprint, select_once
+from wreckoner.operators.repeats import select_marked, select_once
 
 
 class CrashTables:
@@ -54,7 +54,7 @@ class CrashTables:
         This is for an operator that can remove them in a shuffle which it needs anyway.
         """
         rows = self[spec.name] if where is None else self[spec.name].where(where)
-        return rows.select(*columns, *([] if self._deduplicated else fingerprint(rows)))
+        return rows.select(*columns) if self._deduplicated else select_marked(rows, *columns)
 
     @property
     def units(self) -> DataFrame:
