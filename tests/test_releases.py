@@ -60,6 +60,21 @@ def test_cleaning_accounts_for_every_row_and_can_be_run_again(spark, tmp_path):
         releases.clean_record_tables(spark, data_dir, data_dir)
 
 
+def test_only_units_with_several_rows_are_compared(spark, tmp_path, monkeypatch):
+    compared, latest_versions = [], releases._latest_versions
+
+    def counting(versions):
+        compared.append(versions.count())
+        return latest_versions(versions)
+
+    monkeypatch.setattr(releases, "_latest_versions", counting)
+    units = [{"crash_id": n, "unit_nbr": 1, "vin": "A"} for n in range(200)]
+    units += [units[0] | {"vin": " a"}, units[1] | {"report_ts": datetime(2022, 1, 1)}]
+    account = releases.clean_tables(tables_of(spark, units=units), str(tmp_path / "clean"))
+    assert_rows(account.where("table_name = 'units'"), [("units", 202, 1, 0, 0, 1, 1, 200, 3199)])
+    assert compared == [3]
+
+
 def test_vins_merge_along_chains_but_only_through_a_shared_known_make(spark):
     def vin(end):
         return end.rjust(17, "A")

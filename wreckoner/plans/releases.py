@@ -13,6 +13,7 @@ from wreckoner.functions.text import column_named, normalised
 from wreckoner.operators.components import with_component
 from wreckoner.operators.edits import one_replacement_patterns
 from wreckoner.operators.joins import join_reduced, join_splittable
+from wreckoner.operators.key_filter import flag_likely
 from wreckoner.operators.keyed import flag_keys, stack
 from wreckoner.schema import PERSONS, RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
 from wreckoner.session import map_concurrently
@@ -74,12 +75,13 @@ def clean_tables(tables: CrashTables, output_dir: str, file_format: str = "parqu
     """
     spark = tables.units.sparkSession
     with temporary_folder(spark) as folder:
-        units = materialise(tables.units.select(*UNIT_KEY).dropna().distinct(), folder)
+        keys = tables.units.dropna(subset=UNIT_KEY).groupBy(*UNIT_KEY).count()
+        keys = materialise(keys, folder)
 
         def clean(spec: TableSpec) -> tuple[tuple, DataFrame]:
-            judged = _with_fault(tables[spec.name], spec, units, folder)
+            judged = materialise(_clean_rows(_with_fault(tables[spec.name], spec, keys)), folder)
             account = _clean_table(
-                judged, spec, table_path(output_dir, spec.name), file_format, folder
+                judged, spec, keys, table_path(output_dir, spec.name), file_format, folder
             )
             return account, _set_aside(judged, spec)
 
@@ -88,40 +90,70 @@ def clean_tables(tables: CrashTables, output_dir: str, file_format: str = "parqu
     return spark.createDataFrame(list(accounts), CLEANING_ACCOUNT)
 
 
-def _with_fault(rows: DataFrame, spec: TableSpec, units: DataFrame, folder: str) -> DataFrame:
+def _with_fault(rows: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
     """Add ``_fault``: why a row cannot be kept, or null."""
     fault = F.when(C.any_column(spec.key, F.isnull), "null_key")
     if spec is UNITS:
         return rows.withColumn("_fault", fault)
-    joined = join_splittable(rows, flag_keys(units, spec.key, "_known"), spec.key, "left")
+    known = keys.select(*UNIT_KEY, F.lit(True).alias("_known"))
+    if spec.key != UNIT_KEY:
+        known = flag_keys(keys, spec.key, "_known")
+    joined = join_splittable(rows, known, spec.key, "left")
     fault = fault.when(F.isnull("_known"), "orphan").alias("_fault")
-    return materialise(joined.select(*map(column_named, rows.columns), fault), folder)
+    return joined.select(*map(column_named, rows.columns), fault)
+
+
+def _clean_rows(judged: DataFrame) -> DataFrame:
+    """Clean the texts, count those ``_changed``, and keep a faulty row as it was ``_delivered``."""
+    columns = judged.drop("_fault").dtypes
+    names = [name for name, data_type in columns if data_type == "string"]
+    whole = F.struct(*(column_named(name) for name, _ in columns))
+    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    # Spelt out for every column, the cleaning makes more code than the JVM is willing to compile.
+    texts = F.array(*map(column_named, names)).cast("array<string>")
+    same = F.zip_with(texts, "_cleaned", lambda before, after: before.eqNullSafe(after))
+    results = {
+        **{name: F.col("_cleaned")[place] for place, name in enumerate(names)},
+        "_changed": F.size(F.array_remove(same, True)),
+        "_delivered": F.when(F.isnotnull("_fault"), F.to_json(whole, exact)),
+    }
+    cleaned = F.transform(F.transform(texts, normalised), _null_if_void)
+    return judged.withColumn("_cleaned", cleaned).withColumns(results).drop("_cleaned")
 
 
 def _clean_table(
-    judged: DataFrame, spec: TableSpec, path: str, file_format: str, folder: str
+    judged: DataFrame, spec: TableSpec, keys: DataFrame, path: str, file_format: str, folder: str
 ) -> tuple:
     """Write one clean table, and return its row of ``CLEANING_ACCOUNT``."""
-    texts = [name for name, data_type in judged.drop("_fault").dtypes if data_type == "string"]
-    cleaned = {name: _clean_text(column_named(name)) for name in texts}
     rows_read, changed, null_keys, orphans = judged.agg(
         F.count("*"),
-        _count_cells([~column_named(name).eqNullSafe(text) for name, text in cleaned.items()]),
+        sum_or_zero("_changed"),
         F.count_if(F.col("_fault") == "null_key"),
         F.count_if(F.col("_fault") == "orphan"),
     ).first()
-    rows = judged.where(F.isnull("_fault")).drop("_fault").withColumns(cleaned).distinct()
-    versions = materialise(rows, folder) if spec is UNITS else None
-    written = publish(rows if versions is None else _latest_versions(versions), path, file_format)
+    rows = judged.where(F.isnull("_fault")).drop("_fault", "_changed", "_delivered")
+    rows, superseded = _settle_units(rows, keys, folder) if spec is UNITS else (rows.distinct(), 0)
+    written = publish(rows, path, file_format)
     nulls = _count_cells([column_named(name).isNull() for name in written.columns])
     kept, null_values = written.agg(F.count("*"), nulls).first()
-    superseded = 0 if versions is None else versions.count() - kept
     repeated = rows_read - null_keys - orphans - superseded - kept
     return (
         spec.name, rows_read, changed, null_keys, orphans, repeated, superseded, kept, null_values
     )
 
 
+def _settle_units(units: DataFrame, keys: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """One row per unit, and how many different rows that supersedes.
+
+    Most units have a single row, which needs no comparison and is not shuffled.
+    """
+    units = flag_likely(units, keys.where(F.col("count") > 1), UNIT_KEY, "_repeats")
+    versions = materialise(units.where("_repeats").drop("_repeats").distinct(), folder)
+    superseded = versions.count() - versions.select(*UNIT_KEY).distinct().count()
+    single = units.where(~F.col("_repeats")).drop("_repeats")
+    return single.union(_latest_versions(versions)), superseded
+
+
 def _latest_versions(units: DataFrame) -> DataFrame:
     """One row per unit: the last reported, then the fullest, then the greatest by its values."""
     filled = sum(column_named(name).isNotNull().cast("int") for name in units.columns)
@@ -130,17 +162,15 @@ def _latest_versions(units: DataFrame) -> DataFrame:
 
 
 def _set_aside(judged: DataFrame, spec: TableSpec) -> DataFrame:
-    delivered = F.struct(*map(column_named, judged.drop("_fault").columns))
-    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return judged.dropna(subset="_fault").select(
         F.lit(spec.name).alias("table_name"),
         F.col("_fault").alias("reason"),
-        F.to_json(delivered, exact).alias("record"),
+        F.col("_delivered").alias("record"),
     )
 
 
-def _clean_text(text: Column) -> Column:
-    return F.when(~normalised(text).isin("", *labels.NO_VALUE), normalised(text))
+def _null_if_void(text: Column) -> Column:
+    return F.when(~text.isin("", *labels.NO_VALUE), text)
 
 
 def _count_cells(conditions: list[Column]) -> Column:
