@@ -1,9 +1,10 @@
 """What jobs hold in a task and move between tasks, which decides how far they scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, executed_plan
-from wreckoner.plans import breakdowns
+from tests.support import assert_rows, executed_plan, settings, shuffle_total
+from wreckoner.plans import breakdowns, quality
 from wreckoner.schema import UNITS
 from wreckoner.sources.tables import CrashTables
 
@@ -39,3 +40,23 @@ def test_more_units_make_more_tasks_of_the_cube_and_a_huge_crash_counts_once(spa
     assert_rows(cube, expected.select(*cube.columns).collect())
     tasks = max(41, spark.sparkContext.defaultParallelism)
     assert f", {tasks}), REPARTITION_BY_NUM" in executed_plan(cube)
+
+
+@pytest.fixture
+def few_conflicts(spark):
+    """Many units, of which the first has a differing row and the first four have an equal one."""
+    units = many_units(spark, 5_000).union(many_units(spark, 4))
+    return CrashTables.of(units=units.union(many_units(spark, 1, vin="'A'")), primary_person=units)
+
+
+def test_only_rows_of_repeated_keys_are_shuffled_to_find_conflicts(spark, few_conflicts):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        conflicts = quality.find_key_conflicts(few_conflicts)
+        assert_rows(conflicts, [("units", 0, 0, 2, "vin")])
+    assert 0 < shuffle_total(conflicts, "shuffleRecordsWritten") < 100
+
+
+def test_a_full_key_filter_changes_no_conflict(few_conflicts, monkeypatch):
+    monkeypatch.setattr("wreckoner.operators.key_filter.FILTER_WORDS", 1)
+    monkeypatch.setattr("wreckoner.operators.key_filter.BITS_PER_KEY", 1)
+    assert_rows(quality.find_key_conflicts(few_conflicts), [("units", 0, 0, 2, "vin")])

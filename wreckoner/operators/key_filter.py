@@ -10,10 +10,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.operators.joins import join_splittable
+from wreckoner.sources.scratch import materialise
+
 FILTER_WORDS = 1 << 19
 BITS_PER_KEY = 4
 
 
+def keep_few_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key occurs in ``others``. Null keys match nothing."""
+    keys = materialise(others.select(*on).distinct())
+    likely = flag_likely(rows, keys, on, "_likely").where("_likely").drop("_likely")
+    return join_splittable(likely, keys, on, "left_semi")
+
+
 def flag_likely(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a ``flag`` that is true for all rows whose key is in ``others``, and false for most else.
 

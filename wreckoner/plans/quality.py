@@ -10,7 +10,8 @@ from wreckoner import labels
 from wreckoner.functions import conditions as C
 from wreckoner.functions.measures import sum_or_zero, sum_where
 from wreckoner.functions.text import column_named
-from wreckoner.operators.joins import join_reduced, keep_matching
+from wreckoner.operators.joins import join_reduced
+from wreckoner.operators.key_filter import keep_few_matching
 from wreckoner.operators.keyed import stack
 from wreckoner.schema import CRASH_KEY, DAMAGES, PERSONS, RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
 from wreckoner.sources.tables import CrashTables, open_tables
@@ -29,11 +30,11 @@ def find_key_conflicts(tables: CrashTables) -> DataFrame:
 
     def conflicts(spec: TableSpec) -> DataFrame:
         rows = tables[spec.name]
-        # Few keys repeat. Finding them first spares the other rows a comparison of all columns.
+        # Few keys repeat. Finding them first spares the other rows a shuffle of all columns.
         repeated = rows.groupBy(*UNIT_KEY).count().where(F.col("count") > 1)
         differing = [name_if_differing(name) for name in sorted(rows.columns, key=str.lower)]
         return (
-            keep_matching(rows, repeated, UNIT_KEY, may_broadcast=True)
+            keep_few_matching(rows, repeated, UNIT_KEY)
             .distinct()
             .groupBy(F.lit(spec.name).alias("table_name"), *UNIT_KEY)
             .agg(
