@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, executed_plan, settings, shuffle_total
-from wreckoner.plans import breakdowns, quality
+from tests.support import assert_rows, executed_plan, settings, shuffle_total, tables_of
+from wreckoner.plans import breakdowns, details, quality
 from wreckoner.schema import UNITS
 from wreckoner.sources.tables import CrashTables
 
@@ -60,3 +60,14 @@ def test_a_full_key_filter_changes_no_conflict(few_conflicts, monkeypatch):
     monkeypatch.setattr("wreckoner.operators.key_filter.FILTER_WORDS", 1)
     monkeypatch.setattr("wreckoner.operators.key_filter.BITS_PER_KEY", 1)
     assert_rows(quality.find_key_conflicts(few_conflicts), [("units", 0, 0, 2, "vin")])
+
+
+def test_drivers_are_paired_by_one_sort_a_side_and_no_hash_table_of_units(spark):
+    key = {"crash_id": 1, "unit_nbr": 1}
+    car = key | {"veh_body_styl_id": "CAR", "veh_make_id": "A"}
+    driver = key | {"prsn_type_id": "DRIVER"}
+    units, persons = [car, car, car | {"vin": "B"}], [driver, driver, driver | {"death_cnt": 1}]
+    rates = details.rate_airbag_fatalities(tables_of(spark, units=units, primary_person=persons))
+    plan = executed_plan(rates)
+    assert "HashAggregate(keys=[crash_id" not in plan and plan.count("Sort [") == 2
+    assert_rows(rates, [("A", None, 4, 2, 0.5)])

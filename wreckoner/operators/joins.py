@@ -8,11 +8,11 @@ for a right side that keeps only a small share of its table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wreckoner.operators.repeats import FINGERPRINT
+from wreckoner.operators.repeats import FINGERPRINT, without_repeats
 from wreckoner.operators.skew import ROWS_PER_SHARE, find_hot_keys, has_hot_key
 
 
@@ -115,26 +115,38 @@ def count_pairs(
     rows on both sides never has its pairs spelt out. Beside the key, pass only flags and labels.
     Rows that carry a fingerprint count once per fingerprint.
 
-    One shuffle on the key serves to deduplicate, count and join. A key with more than about
-    ``rows_per_task`` rows takes a shuffle for each step instead, which spreads it over all tasks.
+    One shuffle and one sort of each side serve to deduplicate, count and join. A key with more than
+    about ``rows_per_task`` rows takes a shuffle for each step instead, which spreads it over all
+    tasks.
     """
     sides = [side.dropna(subset=on) for side in (left, right)]
     hot_keys = find_hot_keys(sides[0].select(*on).union(sides[1].select(*on)), on, rows_per_task)
     if hot_keys is None:
-        return _multiply_counts(*(side.repartition(*on) for side in sides), on)
-    usual = (side.join(hot_keys, has_hot_key(on), "left_anti").repartition(*on) for side in sides)
-    hot = (side.join(hot_keys, has_hot_key(on), "left_semi") for side in sides)
+        return _multiply_counts(*(_count_sorted(side, on) for side in sides), on)
+    usual = (_count_sorted(s.join(hot_keys, has_hot_key(on), "left_anti"), on) for s in sides)
+    hot = (_count_spread(s.join(hot_keys, has_hot_key(on), "left_semi")) for s in sides)
     return _multiply_counts(*usual, on).union(_multiply_counts(*hot, on))
 
 
-def _multiply_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        if set(FINGERPRINT) <= set(rows.columns):
-            rows = rows.distinct().drop(*FINGERPRINT)
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+def _count_sorted(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Count equal rows in the order that the join needs. Grouping would add four hash tables."""
+    marks = [name for name in FINGERPRINT if name in rows.columns]
+    labels = [name for name in rows.columns if name not in (*on, *marks)]
+    alike = Window.partitionBy(*on, *labels).orderBy(*(marks or on))
+    so_far = (F.dense_rank() if marks else F.row_number()).over(alike).cast("bigint")
+    following = F.lead(on[0]).over(alike)
+    counted = rows.repartition(*on).withColumns({"_rows": so_far, "_next": following})
+    return counted.where(F.isnull("_next")).drop("_next", *marks)
+
+
+def _count_spread(rows: DataFrame) -> DataFrame:
+    rows = without_repeats(rows)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
 
+
+def _multiply_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     return (
-        join_reduced(counted(left, "_left_rows"), counted(right, "_right_rows"), on)
-        .withColumn("pairs", F.col("_left_rows") * F.col("_right_rows"))
-        .drop("_left_rows", "_right_rows")
+        join_reduced(left, right.withColumnRenamed("_rows", "_partners"), on)
+        .withColumn("pairs", F.col("_rows") * F.col("_partners"))
+        .drop("_rows", "_partners")
     )
