@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, settings, shuffle_total, tables_of
-from wreckoner.plans import breakdowns, details, quality
+from wreckoner.plans import breakdowns, details, quality, releases
 from wreckoner.schema import UNITS
 from wreckoner.sources.tables import CrashTables
 
@@ -71,3 +71,20 @@ def test_drivers_are_paired_by_one_sort_a_side_and_no_hash_table_of_units(spark)
     plan = executed_plan(rates)
     assert "HashAggregate(keys=[crash_id" not in plan and plan.count("Sort [") == 2
     assert_rows(rates, [("A", None, 4, 2, 0.5)])
+
+
+def test_a_vehicles_records_are_moved_once_for_its_votes_and_once_for_its_totals(spark):
+    units = many_units(spark, 2_000, vin="left(md5(string(id)), 17)", veh_make_id="'A'")
+    vehicles = releases.master_vehicles(CrashTables.of(units=units))
+    assert [row[2:] for row in vehicles.collect()] == [("A", None, None, 1, 1)] * 2_000
+    assert 0 < shuffle_total(vehicles, "shuffleRecordsWritten") <= 2 * 2_000
+
+
+def test_a_vehicle_with_most_of_the_records_is_settled_like_the_others(spark):
+    vin, make = "repeat(if(id < 6, 'A', 'B'), 17)", "if(id % 3 = 0, 'X', 'Y')"
+    units = many_units(spark, 120_000, vin=vin, veh_make_id=make)
+    vehicles = releases.master_vehicles(CrashTables.of(units=units))
+    assert_rows(
+        vehicles.select("vins", "veh_make_id", "unit_rows", "crashes"),
+        [("A" * 17, "Y", 6, 3), ("B" * 17, "Y", 119_994, 59_997)],
+    )

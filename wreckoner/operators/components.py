@@ -29,7 +29,7 @@ def with_component(
     edges_per_task: int = EDGES_PER_TASK,
     folder: str | None = None,
 ) -> DataFrame:
-    """Add ``component`` to one row per ``node``: the smallest node that it can reach.
+    """Add ``component`` to each row: the smallest node that its ``node`` can reach.
 
     ``edges`` has two columns of the nodes' type. A node without edges is its own component. Of all
     the tables made on the way, only the final labels are kept, under ``folder``.

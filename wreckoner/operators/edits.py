@@ -12,7 +12,7 @@ parts but never too few.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.operators.joins import keep_matching
+from wreckoner.operators.key_filter import keep_few_matching
 
 
 def one_edit_patterns(texts: DataFrame, column: str) -> DataFrame:
@@ -52,7 +52,7 @@ def _expand_shared(parts: DataFrame, text: Column, width: Column, positions: Col
     shared = parts.groupBy("_outside").count().where(F.col("count") > 1)
     gap = F.col("gap")
     return (
-        keep_matching(parts, shared, ["_outside"], may_broadcast=True)
+        keep_few_matching(parts, shared, ["_outside"])
         .withColumn("gap", F.explode(positions))
         .withColumn("rest", F.concat(F.left(text, gap - 1), F.right(text, width - gap)))
     )

@@ -15,6 +15,7 @@ from wreckoner.operators.edits import one_replacement_patterns
 from wreckoner.operators.joins import join_reduced, join_splittable
 from wreckoner.operators.key_filter import flag_likely
 from wreckoner.operators.keyed import flag_keys, stack
+from wreckoner.operators.skew import summarise_by_key
 from wreckoner.schema import PERSONS, RECORD_TABLES, UNIT_KEY, UNITS, TableSpec
 from wreckoner.session import map_concurrently
 from wreckoner.sources.files import publish, write_table
@@ -30,6 +31,7 @@ PERSON_OUTCOMES = (
     "death_cnt",
 )
 VEHICLE_LABELS = ("veh_make_id", "veh_body_styl_id", "veh_color_id")
+VEHICLE_ROWS_PER_TASK = 125_000
 CLEANING_ACCOUNT = (
     "table_name string, rows_read bigint, changed_values bigint, null_key_rows bigint, "
     "orphan_rows bigint, repeated_rows bigint, superseded_rows bigint, rows_kept bigint, "
@@ -193,11 +195,16 @@ def master_vehicles(tables: CrashTables) -> DataFrame:
         edges = one_replacement_patterns(makes, "vin", C.VIN_LENGTH).select(
             F.min("vin").over(Window.partitionBy("gap", "rest", "veh_make_id")), "vin"
         )
-        vehicles = with_component(records.select("vin").distinct(), "vin", edges, folder=folder)
-        records = materialise(join_splittable(records, vehicles, ["vin"]))
+        records = materialise(with_component(records, "vin", edges, folder=folder))
+    return summarise_by_key(records, ["component"], _settle_vehicles, VEHICLE_ROWS_PER_TASK)
 
+
+def _settle_vehicles(records: DataFrame) -> DataFrame:
+    """One row for the records of each ``component``."""
     fields = ("vin", *VEHICLE_LABELS)
-    votes = records.unpivot("component", list(fields), "field", "value").dropna()
+    # Unpivoting would make Spark forget that a vehicle's records are already in one task.
+    ballot = F.array(*(F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in fields))
+    votes = records.select("component", F.inline(ballot)).dropna(subset="value")
     votes = votes.groupBy("component", "field", "value").count()
 
     def winner(field: str) -> Column:
