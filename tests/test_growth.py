@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, executed_plan, settings, shuffle_total, tables_of
 from wreckoner.plans import breakdowns, details, quality, releases
 from wreckoner.schema import UNITS
+from wreckoner.sources import loading
 from wreckoner.sources.tables import CrashTables
 
 
@@ -88,3 +89,19 @@ def test_a_vehicle_with_most_of_the_records_is_settled_like_the_others(spark):
         vehicles.select("vins", "veh_make_id", "unit_rows", "crashes"),
         [("A" * 17, "Y", 6, 3), ("B" * 17, "Y", 119_994, 59_997)],
     )
+
+
+def test_loading_shuffles_less_than_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr(loading, "materialise", lambda rows, folder: rows)
+    units = many_units(spark, 1_000, **dict.fromkeys(UNITS.label_columns, "id % 50"))
+    loaded, plain = loading._store_counted(units, None), units.groupBy(*units.columns).count()
+    assert_rows(loaded, plain.collect())
+    assert 0 < shuffle_total(loaded, "dataSize") < 0.6 * shuffle_total(plain, "dataSize")
+
+
+def test_loading_tells_apart_rows_whose_texts_would_join_alike(spark):
+    # These texts with control characters are made up for the test.
+    texts = [None, "", " ", "a", "a\x1f", "\x1fa", "\x1f", "\x1e", "é"]
+    rows = [(first, 1, second) for first in texts for second in texts]
+    loaded = loading._store_counted(spark.createDataFrame(rows * 2, ["a.b", "n", "c"]), None)
+    assert_rows(loaded, [(*row, 2) for row in rows])

@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 CsvOptions = Mapping[str, str | bool]
 
 _COPIES = "_copies"
+_SEPARATOR, _NO_TEXT = "\x1f", "\x1e"
 # Spark's errors for a differing header have no stable class, but all of them say this.
 _HEADER_MISMATCH = "CSV header"
 _PATTERN_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -117,15 +118,40 @@ class CsvInput:
 
 
 def _store_counted(rows: DataFrame, folder: str | None) -> DataFrame:
-    counted = rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias(_COPIES))
     try:
-        return materialise(counted, folder)
+        return materialise(_count_copies(rows), folder)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise InputError(error.getMessageParameters()["errorMessage"]) from error
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Every different row with its number of copies, comparing all columns in full.
+
+    In a shuffle a short text takes up twice its length, so a row's texts travel joined into one.
+    Those of a row that has one of the joining marks in it travel as they are.
+    """
+    names = [name for name, data_type in rows.dtypes if data_type == "string"]
+    others = [column_named(name) for name in rows.columns if name not in names]
+    texts = F.array(*map(column_named, names))
+    whole = F.concat_ws("", *map(column_named, names))
+    has_mark = whole.contains(_SEPARATOR) | whole.contains(_NO_TEXT)
+    joined = F.concat_ws(_SEPARATOR, *(F.coalesce(column_named(n), F.lit(_NO_TEXT)) for n in names))
+    counted = rows.groupBy(
+        *others, F.when(~has_mark, joined).alias("_joined"), F.when(has_mark, texts).alias("_apart")
+    ).agg(F.count("*").alias(_COPIES))
+
+    def restored(name: str) -> Column:
+        if name not in names:
+            return column_named(name)
+        apart, part = (F.col(array)[names.index(name)] for array in ("_apart", "_parts"))
+        return F.when(part != _NO_TEXT, part).otherwise(apart).alias(name)
+
+    split = counted.withColumn("_parts", F.split("_joined", _SEPARATOR))
+    return split.select(*map(restored, rows.columns), _COPIES)
+
+
 def _group_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Split an input into sets of files that share a header, by an unparsed pass over the text."""
     lines = spark.read.text(path)
