@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -6,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, run_sql
+from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql
 from tests.support import assert_rows, read_rows
-from wreckoner.llm import context_mixing, queries, queries_sql
+from wreckoner.llm import context_counts, context_mixing, queries, queries_sql
 from wreckoner.llm.unigram import unigram_scores
 
 
@@ -134,3 +135,45 @@ def test_a_shorter_context_is_looked_up_only_where_the_longer_one_is_rare(spark,
     rare = np.concatenate(list(context_mixing._rare_cells(texts, model)))
     assert sorted(rare) == sorted(cells[~np.isin(cells >> 4, model.common.slots)])
     assert 0 < len(rare) < len(asked) < len(cells) / 2
+
+
+def test_what_is_coded_is_the_lower_case_words_with_one_space_between():
+    texts = [*ODD_TEXTS, " \t\r\n", "\x0b A\x0c\x0cÉ \n b\x1c\xa0c ", "\x00 \x00"]
+    data, starts, ends = context_mixing._to_stream(pa.array(texts))
+    expected = [b" ".join((text or "").encode().lower().split()) + b"\xff" for text in texts]
+    assert [data[start:end].tobytes() for start, end in zip(starts, ends)] == expected
+
+
+def test_a_stray_end_mark_does_not_split_a_text(model):
+    # The broken UTF-8 is made up for the test.
+    texts = pa.array([b"one \xff two", b"three", b"\xfe\xff"]).view(pa.string())
+    alone = [model.read(texts[place : place + 1])[1][0] for place in range(len(texts))]
+    assert model.read(texts)[1] == pytest.approx(alone, rel=1e-5)
+
+
+@pytest.mark.parametrize("orders", [(3, 4, 6), (1,), (7, 2), (2, 8)])
+def test_counting_by_grams_gives_the_counts_of_all_cells(model, unseen, orders, monkeypatch):
+    monkeypatch.setattr(context_mixing, "GRAMS_AT_ONCE", 1_000)
+    monkeypatch.setattr(context_counts, "CELLS_AT_ONCE", 5_000)
+    texts = pa.array([*unseen, *ODD_TEXTS, *unseen[:5]])
+    cells = np.concatenate(list(context_mixing._text_cells(texts, orders, model.spellings)))
+    batches = [pa.record_batch({"text": texts})]
+    tallies = context_mixing._count_cells(batches, orders, model.spellings)
+    found, counts = context_counts.add_tallies(*tallies)
+    assert dict(zip(found.tolist(), counts.tolist())) == Counter(cells.tolist())
+
+
+def test_a_context_that_was_just_met_is_not_searched_for_again(model, monkeypatch):
+    look_up, asked = model.common.look_up, []
+    monkeypatch.setattr(model.common, "look_up", lambda some: asked.extend(some) or look_up(some))
+    text = f"{prose(7, 50)} " * 100
+    model.read(pa.array([text]))
+    assert len(asked) < len(text) / 5
+
+
+def test_forgetting_recent_contexts_changes_no_score(model, unseen, monkeypatch):
+    monkeypatch.setattr(context_counts, "RECENT_BITS", 4)
+    forgetful = replace(model, recent=context_counts.RecentLogits(len(model.orders)))
+    scores = [each.read(pa.array(unseen))[1].tolist() for each in (model, model, forgetful)]
+    monkeypatch.setattr(forgetful.recent, "look_up", lambda cells, find: find(range(len(cells))))
+    assert scores == [forgetful.read(pa.array(unseen))[1].tolist()] * 3

@@ -9,6 +9,7 @@ import numpy as np
 # The symbols that lead on to the nodes 1 to 16. Node 0 is the root.
 ESCAPES = [*range(12, 16), *range(68, 80)]
 N_SYMBOLS = 16 * (len(ESCAPES) + 1)
+MAX_SYMBOLS = 3
 
 
 def spell_bytes(counts: np.ndarray) -> np.ndarray:
@@ -27,4 +28,4 @@ def spell(data: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """For each symbol of some bytes, the place of its byte and the symbol itself."""
     padded = spellings.take(data, axis=0).ravel()
     used = np.flatnonzero(padded >= 0)
-    return (used >> 2).astype(np.int32), padded.take(used)
+    return used >> 2, padded.take(used)

@@ -25,6 +25,7 @@ COMMON_SLOTS = 1 << 20
 BUCKET_BYTES = 1 << 19
 CELLS_AT_ONCE = 1 << 21
 CELLS_PER_BATCH = 1 << 17
+RECENT_BITS = 21
 
 # A symbol is a path through 15 forks. For each of its bits: the fork, and the side taken there.
 _BITS, _LEAVES = np.arange(4), np.arange(16)[:, None]
@@ -34,6 +35,7 @@ LOGIT_UNITS = 12
 # Gives the cells of some texts, a few at a time.
 CellsOf = Callable[[pa.Array], Iterator[np.ndarray]]
 Tally = tuple[np.ndarray, np.ndarray]
+TalliesOf = Callable[[Iterator[pa.RecordBatch]], Iterator[Tally]]
 NO_TALLY = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
@@ -56,7 +58,7 @@ class SlotLogits:
     @classmethod
     def of_counts(cls, cells: np.ndarray, counts: np.ndarray) -> "SlotLogits":
         """From the positive counts of some cells, which may repeat."""
-        return cls.of_rows(pa.Table.from_batches(_slot_rows(*_add(NO_TALLY, (cells, counts)))))
+        return cls.of_rows(pa.Table.from_batches(_slot_rows(*add_tallies((cells, counts)))))
 
     def look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's four logits as packed signed bytes, and which cells are absent and get 0."""
@@ -86,6 +88,36 @@ class CellLogits:
         return self.logits.take(rows), np.flatnonzero(rows < 0)
 
 
+class RecentLogits:
+    """What all predictors gave for the cells that this process met last, in a table of fixed size.
+
+    It spares a search per predictor and changes no result. A copy that is sent on starts empty.
+    """
+
+    def __init__(self, n_predictors: int):
+        self.n_predictors = n_predictors
+        # A row is a cell and its logits. Numpy fetches rows of 16 or 32 bytes fastest.
+        self.rows = np.zeros((1 << RECENT_BITS, 1 << (n_predictors + 1).bit_length()), np.int32)
+        # An unused row reads as cell 0, which is sought only in the first.
+        self.rows[0] = -1
+
+    def look_up(self, cells: np.ndarray, find: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each predictor's packed logits. ``find`` gives those of the cells at some places."""
+        homes = (cells >> (SLOT_BITS + 4 - RECENT_BITS)) ^ (cells & 15)
+        rows = self.rows.take(homes, axis=0, mode="clip")
+        new = np.flatnonzero(rows.view(np.int64)[:, 0] != cells)
+        found = np.empty((len(new), rows.shape[1]), np.int32)
+        found.view(np.int64)[:, 0] = cells.take(new)
+        found[:, 2 : 2 + self.n_predictors] = find(new).T
+        whole = f"V{4 * rows.shape[1]}"
+        rows.view(whole).put(new, found.view(whole))
+        self.rows.view(whole).put(homes.take(new), found.view(whole))
+        return rows[:, 2 : 2 + self.n_predictors].T.copy()
+
+    def __reduce__(self):
+        return type(self), (self.n_predictors,)
+
+
 @dataclass(frozen=True)
 class RareSlots:
     """The stored ``slot`` and ``forks`` of the contexts that are not broadcast."""
@@ -99,7 +131,7 @@ class RareSlots:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, runs in _runs_by("block", batches):
-                for cells, _ in _tally(runs, cells_of):
+                for cells, _ in tally_cells(runs, cells_of):
                     for rows in _to_buckets(shift, cells=cells):
                         yield rows.append_column("block", pa.array(np.full(len(rows), block)))
 
@@ -128,19 +160,19 @@ class RareSlots:
 
 
 def count_contexts(
-    texts: DataFrame, cells_of: CellsOf, n_bytes: int, common_slots: int = COMMON_SLOTS
+    texts: DataFrame, tallies_of: TalliesOf, n_bytes: int, common_slots: int = COMMON_SLOTS
 ) -> tuple[SlotLogits, RareSlots]:
     """Count every cell of ``n_bytes`` of text, and fetch at most ``common_slots`` of the slots."""
     shift = SLOT_BITS - (n_bytes // BUCKET_BYTES).bit_length()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, counts in _tally(batches, cells_of):
+        for cells, counts in tallies_of(batches):
             yield from _to_buckets(shift, cells=cells, counts=counts)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in _runs_by("bucket", batches):
             parts = ([run[n].flatten().to_numpy() for n in ("cells", "counts")] for run in runs)
-            yield from _slot_rows(*reduce(_add, parts, NO_TALLY))
+            yield from _slot_rows(*reduce(add_tallies, parts, NO_TALLY))
 
     slots = store(
         texts.mapInArrow(count, "bucket bigint, cells array<bigint>, counts array<bigint>")
@@ -200,14 +232,14 @@ def _runs_by(
     return groupby(pieces, lambda piece: piece[name][0].as_py())
 
 
-def _tally(batches: Iterable[pa.RecordBatch], cells_of: CellsOf) -> Iterator[Tally]:
+def tally_cells(batches: Iterable[pa.RecordBatch], cells_of: CellsOf) -> Iterator[Tally]:
     """Sorted cells and their counts. A tally that is full is handed on, and a new one begun."""
 
     def with_waiting() -> Tally:
         cells = np.concatenate([NO_TALLY[0], *waiting])
         cells.sort()
         offsets = run_offsets(cells)
-        return _add(tally, (cells[offsets[:-1]], np.diff(offsets)))
+        return add_tallies(tally, (cells[offsets[:-1]], np.diff(offsets)))
 
     tally, waiting, n_waiting = NO_TALLY, [], 0
     for cells in (cells for block in blocks(batches) for cells in cells_of(block["text"])):
@@ -221,12 +253,17 @@ def _tally(batches: Iterable[pa.RecordBatch], cells_of: CellsOf) -> Iterator[Tal
     yield with_waiting()
 
 
-def _add(first: Tally, second: Tally) -> Tally:
-    cells, counts = map(np.concatenate, zip(first, second))
+def add_tallies(*tallies: Tally) -> Tally:
+    """One sorted tally from cells and counts in any order."""
+    cells, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(cells, kind="stable")
-    cells = cells.take(order)
+    return sum_runs(cells.take(order), counts.take(order))
+
+
+def sum_runs(cells: np.ndarray, counts: np.ndarray) -> Tally:
+    """Each run of equal cells once, with the sum of its counts."""
     offsets = run_offsets(cells)
-    return cells.take(offsets[:-1]), np.diff(offsets_of(counts.take(order)).take(offsets))
+    return cells.take(offsets[:-1]), np.diff(offsets_of(counts).take(offsets))
 
 
 def _to_buckets(shift: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:

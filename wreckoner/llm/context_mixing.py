@@ -16,30 +16,39 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.llm.byte_code import N_SYMBOLS, spell, spell_bytes
+from wreckoner.llm.byte_code import MAX_SYMBOLS, N_SYMBOLS, spell, spell_bytes
 from wreckoner.llm.context_counts import (
     COMMON_SLOTS,
     LOGIT_UNITS,
     SLOT_BITS,
     CellLogits,
     RareSlots,
+    RecentLogits,
     SlotLogits,
+    Tally,
+    add_tallies,
     count_contexts,
+    sum_runs,
+    tally_cells,
 )
-from wreckoner.llm.ragged import longest_first, to_lists
+from wreckoner.llm.ragged import longest_first
 from wreckoner.llm.tasks import KEY, blocks, key_columns, share, store, sum_tables
-from wreckoner.llm.words import GOLDEN, eight_byte_view, mix, split_words, to_bytes
+from wreckoner.llm.words import GOLDEN, LOW_BYTES, eight_byte_view, mix, to_bytes
 from wreckoner.sources.scratch import temporary_folder
 
 # Neither byte occurs in UTF-8. They stand before and after every text.
 BEFORE, END = b"\xfe" * 8, b"\xff"
+FOLDED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 # The mixer is updated after this many symbols of a text.
 STEP_SYMBOLS = 320
-TEXTS_IN_STEP = 32
+# Many texts are predicted together, and then mixed in groups that fit the processor's cache.
+TEXTS_IN_STEP, TEXTS_IN_MIX = 256, 32
+GRAMS_AT_ONCE = 1 << 19
 SPELT_AT_ONCE = 1 << 15
 MAX_LOGIT = 12
 MIXER_RATE, REFINER_RATE = 0.004, 0.01
@@ -65,6 +74,7 @@ class MixingModel:
     The predictors' slots are either ``common`` and held here, or ``rare`` and stored until the
     application ends. A task gets what its texts need of the latter as ``joined``. Where no
     predictor has seen the context, all give the ``fallback``: the logits of the byte frequencies.
+    ``recent`` holds the predictions that were last looked up.
     ``weights`` is indexed by predictor, gate and bit.
     ``corrections`` is indexed by the mixer's rounded logit, and is odd, so chances still sum to 1.
     """
@@ -76,33 +86,47 @@ class MixingModel:
     fallback: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    recent: RecentLogits
     joined: CellLogits | None = None
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text: its coded bytes, its cost in bits, and its final weights and corrections."""
+    def read(
+        self, texts: pa.Array, scoring: bool = True
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: its coded bytes, its cost in bits, and its final weights and corrections.
+
+        Without ``scoring`` the mixer learns just the same, but the costs are left at 0.
+        """
         if self.rare is not None:
             raise ValueError("some of this model's contexts must be joined: use mixing_scores")
         data, starts, ends = _to_stream(texts)
-        places, symbols = map(np.concatenate, zip(*_spell_stream(data, self.spellings)))
-        firsts, lasts = (np.searchsorted(places, edge.astype(np.int32)) for edge in (starts, ends))
-        order, active = longest_first(-((firsts - lasts) // STEP_SYMBOLS))
-        firsts, lasts = firsts[order, None], lasts[order, None]
+        history, symbols, offsets = _stretches(data, ends, self.spellings)
+        order, active = longest_first(-(-np.diff(offsets) // STEP_SYMBOLS))
+        firsts, lasts = offsets[order], offsets[order + 1]
+        first_few = np.tri(STEP_SYMBOLS, dtype=bool)
         weights = np.repeat(self.weights[:, None], len(order), axis=1)
         corrections = np.repeat(self.corrections[None], len(order), axis=0)
         costs = np.zeros(len(order))
         for step, count in enumerate(active):
-            within = step * STEP_SYMBOLS + np.arange(STEP_SYMBOLS)
             for first in range(0, count, TEXTS_IN_STEP):
                 part = slice(first, min(count, first + TEXTS_IN_STEP))
-                at = firsts[part] + within
-                history = eight_byte_view(data)[places.take(at, mode="clip") - np.int64(8)]
-                stretch = history, symbols.take(at, mode="clip"), at < lasts[part]
-                costs[part] += self._step(*stretch, weights[:, part], corrections[part])
+                at = firsts[part] + step * STEP_SYMBOLS
+                inside = first_few.take(lasts[part] - at - 1, axis=0, mode="clip")
+                state = weights[:, part], corrections[part]
+                costs[part] += self._step(history[at], symbols[at], inside, *state, scoring)
         back = np.argsort(order)
         return ends - starts, costs[back] / math.log(2), weights[:, back], corrections[back]
 
     def _predict(self, history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Per predictor and symbol, the logits in favour of its bits, as packed signed bytes."""
+        """Per predictor and symbol, the logits in favour of its bits, as packed signed bytes.
+
+        The longest context holds all the others, so its cell settles what every predictor says.
+        """
+        return self.recent.look_up(
+            _cells(history, symbols, [max(self.orders)]),
+            lambda places: self._look_up(history.take(places), symbols.take(places)),
+        ).reshape(-1, *symbols.shape)
+
+    def _look_up(self, history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         cells = _cells(history, symbols, self.orders)
         logits, absent = self.common.look_up(cells)
         if self.joined is not None:
@@ -111,7 +135,7 @@ class MixingModel:
         logits = logits.reshape(len(self.orders), -1)
         unknown = np.flatnonzero(np.bincount(absent % symbols.size) == len(self.orders))
         logits[:, unknown] = self.fallback.take(symbols.take(unknown))
-        return logits.reshape(-1, *symbols.shape)
+        return logits
 
     def _step(
         self,
@@ -120,30 +144,21 @@ class MixingModel:
         inside: np.ndarray,
         weights: np.ndarray,
         corrections: np.ndarray,
+        scoring: bool = True,
     ) -> np.ndarray:
-        """Score one stretch of each of a few texts in nats, then learn from it in place."""
-        logits = self._predict(history, symbols) * inside
-        inputs = logits[..., None].view(np.int8).astype(np.float32)
+        """Score one stretch of each of some texts in nats, then learn from it in place."""
+        logits = self._predict(history, symbols)
+        if not inside.all():
+            logits *= inside.astype(np.int32)
         gates = GATE_AFTER.take((history >> 48).view(np.int64)) | ((symbols >= 16) * np.uint8(3))
-        text = np.arange(len(symbols))[:, None]
-        by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 4)
-        mixed = np.einsum("ptsb,ptsb->tsb", by_gate.take(text * GATES + gates, axis=1), inputs)
-        mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
-
-        knots = np.rint(mixed).astype(np.int64)
-        knots += text[:, :, None] * corrections.shape[1] + MAX_LOGIT
-        mixed += corrections.take(knots)
-        odds = np.exp(mixed, out=mixed)
-        errors = 1 / (1 + odds)
-
-        inputs *= errors
-        by_symbol = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype("f")
-        weights += (MIXER_RATE / LOGIT_UNITS * (by_symbol @ inputs)).clip(-MAX_NUDGE, MAX_NUDGE)
-        nudges = np.bincount(knots.ravel(), errors.ravel(), corrections.size)
-        nudges = REFINER_RATE * nudges.reshape(corrections.shape)
-        corrections += (nudges - nudges[:, ::-1]).clip(-MAX_NUDGE, MAX_NUDGE)
-        corrections.clip(-MAX_LOGIT, MAX_LOGIT, out=corrections)
-        return -(inside[:, None].astype("f") @ np.log(odds * errors)).sum(axis=(1, 2))
+        costs = np.zeros(len(symbols), np.float32)
+        for first in range(0, len(symbols), TEXTS_IN_MIX):
+            part = slice(first, first + TEXTS_IN_MIX)
+            odds, errors = _mix(logits[:, part], gates[part], weights[:, part], corrections[part])
+            if scoring:
+                nats = inside[part, None].astype("f") @ np.log(odds * errors)
+                costs[part] = -nats.sum(axis=(1, 2))
+        return costs
 
 
 def train_mixing_model(
@@ -168,8 +183,8 @@ def train_mixing_model(
     texts = docs.select("text")
     frequencies = sum_tables(texts, count_bytes, 256)
     spellings = spell_bytes(frequencies)
-    cells_of = partial(_text_cells, orders=orders, spellings=spellings)
-    common, rare = count_contexts(texts, cells_of, int(frequencies.sum()), common_slots)
+    tallies_of = partial(_count_cells, orders=orders, spellings=spellings)
+    common, rare = count_contexts(texts, tallies_of, int(frequencies.sum()), common_slots)
     model = MixingModel(
         tuple(orders),
         spellings,
@@ -178,6 +193,7 @@ def train_mixing_model(
         _fallback(frequencies, spellings),
         np.full((len(orders), GATES, 4), 1 / len(orders), np.float32),
         np.zeros(2 * MAX_LOGIT + 1, np.float32),
+        RecentLogits(len(orders)),
     )
     with _reading(texts.distinct(), model) as read_blocks:
         for _ in range(warm_up_rounds):
@@ -247,7 +263,8 @@ def _warm_up(model: MixingModel, read_blocks: Callable[..., DataFrame]) -> Mixin
     start = {"weights": model.weights, "corrections": model.corrections}
 
     def sum_states(local: MixingModel, rows: pa.Table) -> pa.Table:
-        sizes, _, weights, corrections = replace(local, **start).read(rows["text"].combine_chunks())
+        texts = rows["text"].combine_chunks()
+        sizes, _, weights, corrections = replace(local, **start).read(texts, scoring=False)
         states = np.tensordot(sizes, weights, (0, 1)), np.tensordot(sizes, corrections, (0, 0))
         totals = np.concatenate([[sizes.sum()], *map(np.ravel, states)])
         return pa.table({"place": np.arange(len(totals)), "total": totals})
@@ -267,6 +284,34 @@ def _warm_up(model: MixingModel, read_blocks: Callable[..., DataFrame]) -> Mixin
     )
 
 
+def _mix(
+    logits: np.ndarray, gates: np.ndarray, weights: np.ndarray, corrections: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bit's odds and the chance of its opposite, from which the mixer then learns in place."""
+    inputs = logits[..., None].view(np.int8).astype(np.float32)
+    text = np.arange(len(gates))[:, None]
+    by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 4)
+    mixed = np.einsum("ptsb,ptsb->tsb", by_gate.take(text * GATES + gates, axis=1), inputs)
+    mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
+
+    rounded = np.rint(mixed)
+    rounded += (text[:, :, None] * corrections.shape[1] + MAX_LOGIT).astype(np.float32)
+    knots = rounded.astype(np.int64)
+    mixed += corrections.take(knots, mode="clip", out=rounded)
+    odds = np.exp(mixed, out=mixed)
+    errors = np.reciprocal(np.add(odds, 1, out=rounded), out=rounded)
+
+    inputs *= errors
+    by_symbol = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).view(np.int8)
+    slopes = by_symbol.astype(np.float32) @ inputs
+    weights += (MIXER_RATE / LOGIT_UNITS * slopes).clip(-MAX_NUDGE, MAX_NUDGE)
+    nudges = np.bincount(knots.ravel(), errors.ravel(), corrections.size)
+    nudges = REFINER_RATE * nudges.reshape(corrections.shape)
+    corrections += (nudges - nudges[:, ::-1]).clip(-MAX_NUDGE, MAX_NUDGE)
+    corrections.clip(-MAX_LOGIT, MAX_LOGIT, out=corrections)
+    return odds, errors
+
+
 def _fallback(frequencies: np.ndarray, spellings: np.ndarray) -> np.ndarray:
     """Each symbol's packed logits without any context, from the add-one counts of the bytes."""
     counts = frequencies.astype(np.int64) + 1
@@ -277,21 +322,42 @@ def _fallback(frequencies: np.ndarray, spellings: np.ndarray) -> np.ndarray:
 
 def _to_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all texts as they are coded, and where each starts and ends."""
-    words = split_words(pc.ascii_lower(texts))
-    spaced = pc.binary_join(to_lists(words.values(), words.offsets), b" ")
-    data, offsets = to_bytes(pc.binary_join_element_wise(BEFORE, spaced, END, b""))
-    return data, offsets[:-1] + len(BEFORE), offsets[1:]
+    trimmed = pc.ascii_trim_whitespace(texts).cast(pa.binary()).fill_null(b"")
+    data, offsets = to_bytes(pc.binary_join_element_wise(BEFORE, trimmed, END, b""))
+    data = np.frombuffer(bytearray(data).translate(FOLDED), np.uint8)
+    spaces = data == 0x20
+    repeated = np.flatnonzero(spaces[:-1] & spaces[1:])
+    offsets -= np.searchsorted(repeated, offsets)
+    return np.delete(data, repeated), offsets[:-1] + len(BEFORE), offsets[1:]
 
 
 def _spell_stream(
     data: np.ndarray, spellings: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places and symbols of a stream's texts, a little at a time."""
+    """The eight bytes before each symbol of a stream's texts, and the symbol, a few at a time."""
     spellings = spellings.copy()
     spellings[BEFORE[0]] = -1
-    for start in range(0, len(data) - 8, SPELT_AT_ONCE):
-        places, symbols = spell(data[:-8][start : start + SPELT_AT_ONCE], spellings)
-        yield places + start, symbols
+    for start in range(0, len(data) - 16, SPELT_AT_ONCE):
+        part = slice(start, start + SPELT_AT_ONCE)
+        places, symbols = spell(data[8:-8][part], spellings)
+        yield eight_byte_view(data)[part].copy().take(places), symbols
+
+
+def _stretches(
+    data: np.ndarray, ends: np.ndarray, spellings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A step's histories and symbols from each symbol of a stream on, and each text's offset."""
+    room, size = MAX_SYMBOLS * len(data) + STEP_SYMBOLS, 0
+    history, symbols = np.zeros(room, np.uint64), np.zeros(room, np.int16)
+    for before, spelt in _spell_stream(data, spellings):
+        history[size : size + len(spelt)], symbols[size : size + len(spelt)] = before, spelt
+        size += len(spelt)
+    # The last step runs over, and must meet no cell but those that were joined for this stream.
+    for each in history, symbols:
+        each[size : size + STEP_SYMBOLS] = each[0]
+    marks = np.flatnonzero(symbols[:size] == spellings[END[0]].max())
+    offsets = np.append(0, marks[np.searchsorted(np.flatnonzero(data == END[0]), ends - 1)] + 1)
+    return *(sliding_window_view(each, STEP_SYMBOLS) for each in (history, symbols)), offsets
 
 
 def _text_cells(
@@ -299,8 +365,44 @@ def _text_cells(
 ) -> Iterator[np.ndarray]:
     """The cells of all symbols of some texts, a little at a time."""
     data, _, _ = _to_stream(texts)
-    for places, symbols in _spell_stream(data, spellings):
-        yield _cells(eight_byte_view(data)[places - np.int64(8)], symbols, orders)
+    for history, symbols in _spell_stream(data, spellings):
+        yield _cells(history, symbols, orders)
+
+
+def _count_cells(
+    batches: Iterator[pa.RecordBatch], orders: Sequence[int], spellings: np.ndarray
+) -> Iterator[Tally]:
+    """Tallies of the cells of all symbols of some texts.
+
+    A *gram* is a byte with its longest context. Where that fits in eight bytes, grams are counted
+    first, and only the different ones are spelt and hashed for each predictor.
+    """
+
+    def grams_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        eights = eight_byte_view(_to_stream(texts)[0])[:-8]
+        for start in range(0, len(eights), SPELT_AT_ONCE):
+            some = eights[start : start + SPELT_AT_ONCE]
+            yield (some & ~LOW_BYTES[7 - max(orders)]).view(np.int64)
+
+    if max(orders) == 8:
+        yield from tally_cells(batches, partial(_text_cells, orders=orders, spellings=spellings))
+        return
+    for grams, counts in tally_cells(batches, grams_of):
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            part = slice(start, start + GRAMS_AT_ONCE)
+            yield add_tallies(*_gram_cells(grams[part], counts[part], orders, spellings))
+
+
+def _gram_cells(
+    grams: np.ndarray, counts: np.ndarray, orders: Sequence[int], spellings: np.ndarray
+) -> Iterator[Tally]:
+    """Each predictor's cells and counts. Sorted grams that end alike stand side by side."""
+    coded = grams.view(np.uint64) >> 56 != BEFORE[0]
+    grams, counts = grams[coded].view(np.uint64), counts[coded]
+    for order in sorted(orders, reverse=True):
+        grams, counts = sum_runs(grams & ~LOW_BYTES[7 - order], counts)
+        places, symbols = spell((grams >> 56).astype(np.uint8), spellings)
+        yield _cells(grams.take(places) << 8, symbols, [order]), counts.take(places)
 
 
 def _rare_cells(texts: pa.Array, model: MixingModel) -> Iterator[np.ndarray]:
@@ -310,8 +412,7 @@ def _rare_cells(texts: pa.Array, model: MixingModel) -> Iterator[np.ndarray]:
     the next longer one is rare.
     """
     data, _, _ = _to_stream(texts)
-    for places, symbols in _spell_stream(data, model.spellings):
-        history = eight_byte_view(data)[places - np.int64(8)]
+    for history, symbols in _spell_stream(data, model.spellings):
         for order in sorted(model.orders, reverse=True):
             cells = _cells(history, symbols, [order])
             absent = model.common.absent(cells)
