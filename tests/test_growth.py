@@ -1,11 +1,16 @@
 """What jobs hold in a task and move between tasks, which decides how far they scale."""
 
+from contextlib import nullcontext
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, settings, shuffle_total, tables_of
-from wreckoner.plans import breakdowns, details, quality, releases
-from wreckoner.schema import UNITS
+from wreckoner import session
+from wreckoner.config import ReportOutputs
+from wreckoner.plans import analyses, breakdowns, details, quality, releases, report
+from wreckoner.schema import RECORD_TABLES, UNITS
 from wreckoner.sources import loading
 from wreckoner.sources.tables import CrashTables
 
@@ -105,3 +110,61 @@ def test_loading_tells_apart_rows_whose_texts_would_join_alike(spark):
     rows = [(first, 1, second) for first in texts for second in texts]
     loaded = loading._store_counted(spark.createDataFrame(rows * 2, ["a.b", "n", "c"]), None)
     assert_rows(loaded, [(*row, 2) for row in rows])
+
+
+@pytest.fixture
+def one_core(spark, monkeypatch):
+    """A session in which only their size divides inputs among tasks, of at most 20 kB each."""
+    monkeypatch.setattr(session, "TASK_BYTES", 20_000, raising=False)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield spark
+
+
+def test_a_large_input_is_loaded_in_small_tasks_and_stored_compactly(
+    one_core, tmp_path, monkeypatch
+):
+    paths = {spec.name: str(tmp_path / spec.name) for spec in RECORD_TABLES}
+    for spec in RECORD_TABLES:
+        rows = [f"{n % 20_000},1" for n in range(30_000)] if spec is UNITS else []
+        (tmp_path / spec.name).write_text("\n".join([",".join(spec.columns), *rows]))
+    count_copies, tasks = loading._count_copies, []
+
+    def counting_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return count_copies(rows)
+
+    monkeypatch.setattr(loading, "_count_copies", counting_tasks)
+    units = loading.load_tables(one_core, paths).units
+    assert_rows(units.select("crash_id", "unit_nbr"), [(n, 1) for n in range(20_000)])
+    assert max(tasks) > 10
+    assert all(name.endswith(".zstd.parquet") for name in units.inputFiles())
+
+
+def test_the_report_reads_a_large_table_in_small_tasks(one_core, tmp_path, monkeypatch):
+    path, tasks = str(tmp_path / "units"), []
+    units = many_units(one_core, 10_000, vin="md5(string(id))", veh_body_styl_id="'MOTORCYCLE'")
+    units.write.parquet(path)
+
+    tables = CrashTables.of(units=one_core.read.parquet(path))
+
+    def counting_tasks(tables, by):
+        tasks.append(tables.units.rdd.getNumPartitions())
+        return analyses.count_two_wheelers(tables, by)
+
+    analysis = replace(analyses.TWO_WHEELERS, compute=counting_tasks)
+    monkeypatch.setattr(report, "ANALYSES", [analysis])
+    outputs = ReportOutputs.under(str(tmp_path / "report"), "parquet")
+    assert_rows(report.write_report(tables, outputs), [(2, 1, None, None, 10_000)])
+    assert tasks[0] > 10
+
+
+@pytest.mark.parametrize("fails", [False, True])
+@pytest.mark.parametrize(("own", "used"), [("1m", "1m"), ("1g", "16777216")])
+def test_small_tasks_keep_a_smaller_size_and_leave_the_session_as_it_was(spark, own, used, fails):
+    scan, shuffle = session.TASK_SIZE_SETTINGS
+    with settings(spark, {scan: own}):
+        with pytest.raises(OSError) if fails else nullcontext(), session.small_tasks(spark):
+            assert (spark.conf.get(scan), spark.conf.get(shuffle)) == (used, "16777216")
+            if fails:
+                raise OSError
+        assert (spark.conf.get(scan), spark.conf.get(shuffle, None)) == (own, None)

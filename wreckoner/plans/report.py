@@ -18,7 +18,7 @@ from wreckoner.operators.skew import find_hot_keys
 from wreckoner.plans.amendments import AmendedUnits
 from wreckoner.plans.analyses import ANALYSES, Analysis
 from wreckoner.schema import CHARGES, CRASH_KEY, DAMAGES, PERSONS, UNITS, TableSpec
-from wreckoner.session import map_concurrently
+from wreckoner.session import map_concurrently, small_tasks
 from wreckoner.sources.deliveries import load_deliveries, write_quarantine
 from wreckoner.sources.files import publish
 from wreckoner.sources.loading import load_tables
@@ -57,9 +57,11 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
         logger.info("wrote analysis %d to %s", analysis.number, path)
         return _report_rows(analysis, _with_written_place(analysis, written))
 
-    outputs.refuse_overlap(tables.units.sparkSession)
+    spark = tables.units.sparkSession
+    outputs.refuse_overlap(spark)
     wanted = [analysis for analysis in ANALYSES if analysis.number in outputs.paths]
-    return stack(map_concurrently(tables.units.sparkSession, write, wanted))
+    with small_tasks(spark):
+        return stack(map_concurrently(spark, write, wanted))
 
 
 def with_crash_year(tables: CrashTables, folder: str | None = None) -> CrashTables:

@@ -1,7 +1,8 @@
 """Starting a Spark session and sharing it between independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,12 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TASK_BYTES = 16 << 20
+TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to the cluster's own settings."""
@@ -32,6 +39,37 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size the tasks of the jobs in a block by ``TASK_BYTES``, unless the session asks for less.
+
+    Spark sizes tasks by compressed bytes, and records of codes and labels take up some twenty times
+    that in a hash table or a sort. At Spark's own sizes, tasks spill most of a large table to disk.
+    """
+
+    def is_larger(name: str) -> bool:
+        as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        size = spark.conf.get(name, None)
+        return size is None or as_bytes(size) > TASK_BYTES
+
+    return overriding(spark, dict.fromkeys(filter(is_larger, TASK_SIZE_SETTINGS), str(TASK_BYTES)))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

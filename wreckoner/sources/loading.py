@@ -20,7 +20,7 @@ from wreckoner.functions.measures import sum_or_zero
 from wreckoner.functions.text import INTEGER_TYPES, column_named, parse_integer
 from wreckoner.operators.keyed import stack
 from wreckoner.schema import RECORD_TABLES, TableSpec
-from wreckoner.session import map_concurrently
+from wreckoner.session import map_concurrently, overriding, small_tasks
 from wreckoner.sources.files import read_csv
 from wreckoner.sources.scratch import materialise
 from wreckoner.sources.tables import CrashTables
@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 CsvOptions = Mapping[str, str | bool]
 
 _COPIES = "_copies"
+_STORED_AS = {"spark.sql.parquet.compression.codec": "zstd"}
 _SEPARATOR, _NO_TEXT = "\x1f", "\x1e"
 # Spark's errors for a differing header have no stable class, but all of them say this.
 _HEADER_MISMATCH = "CSV header"
@@ -74,7 +75,8 @@ def load_tables(
     inputs = map_concurrently(
         spark, lambda spec: CsvInput(spark, spec, paths.get(spec.name), csv_options), RECORD_TABLES
     )
-    counted = map_concurrently(spark, lambda table: table.load(folder), inputs)
+    with small_tasks(spark), overriding(spark, _STORED_AS):
+        counted = map_concurrently(spark, lambda table: table.load(folder), inputs)
     return LoadedTables({spec.name: rows for spec, rows in zip(RECORD_TABLES, counted)})
 
 
