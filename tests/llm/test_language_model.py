@@ -1,3 +1,5 @@
+import cProfile
+import pstats
 import random
 from collections import Counter
 from dataclasses import replace
@@ -177,3 +179,45 @@ def test_forgetting_recent_contexts_changes_no_score(model, unseen, monkeypatch)
     scores = [each.read(pa.array(unseen))[1].tolist() for each in (model, model, forgetful)]
     monkeypatch.setattr(forgetful.recent, "look_up", lambda cells, find: find(range(len(cells))))
     assert scores == [forgetful.read(pa.array(unseen))[1].tolist()] * 3
+
+
+def test_the_slots_of_one_bucket_are_found_as_quickly_as_any_others():
+    draws = np.random.default_rng(1)
+    forks = draws.integers(-127, 128, (2_000, 15), np.int8)
+
+    def calls(varying_bits):
+        slots = draws.integers(0, 1 << varying_bits, 2_500)
+        table, profile = context_counts.SlotLogits(slots[:2_000], forks), cProfile.Profile()
+        logits, absent = profile.runcall(table.look_up, slots << 4)
+        assert (logits[:2_000, None].view(np.int8) == forks[:, [0, 1, 3, 7]]).all()
+        assert absent.tolist() == list(range(2_000, 2_500)) and not logits[absent].any()
+        return pstats.Stats(profile).total_calls
+
+    assert calls(context_counts.SLOT_BITS - 16) < 2 * calls(context_counts.SLOT_BITS)
+
+
+def test_a_cell_that_was_joined_twice_is_found():
+    cells = np.random.default_rng(1).integers(0, 1 << 62, 1_001)
+    logits = np.arange(1, 1_001, dtype=np.int32)
+    table = context_counts.CellLogits(pa.table({"cells": [cells[1:]] * 2, "logits": [logits] * 2}))
+    found, absent = table.look_up(cells)
+    assert (found.tolist(), absent.tolist()) == (list(range(1_001)), [0])
+
+
+def test_one_search_shows_that_all_symbols_of_a_byte_are_common(spark, monkeypatch):
+    text = prose(1, 500, "abcdefghijklmnopqrstuvwxyz0123456789")
+    model = context_mixing.train_mixing_model(documents(spark, [(1, text)]), warm_up_rounds=0)
+    absent, asked = model.common.absent, []
+    monkeypatch.setattr(model.common, "absent", lambda some: asked.extend(some) or absent(some))
+    assert not any(map(len, context_mixing._rare_cells(pa.array([text]), model)))
+    assert len(asked) == len(text) + 1
+
+
+def test_many_stretches_of_a_long_text_are_predicted_together(model, monkeypatch):
+    texts = pa.array([prose(1, 300), prose(2, 20_000), None, prose(3, 3_000)])
+    look_up, calls = model.recent.look_up, []
+    monkeypatch.setattr(model.recent, "look_up", lambda *given: calls.append(1) or look_up(*given))
+    together = model.read(texts)
+    assert len(calls) < 10
+    monkeypatch.setattr(context_mixing, "STRETCHES_AT_ONCE", 1)
+    assert all(map(np.array_equal, together, model.read(texts)))

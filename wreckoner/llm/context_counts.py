@@ -11,13 +11,14 @@ from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.llm.ragged import from_lists, offsets_of, owners_of, run_offsets, slices, to_lists
 from wreckoner.llm.tasks import blocks, store
-from wreckoner.llm.words import to_binary, to_bytes
+from wreckoner.llm.words import GOLDEN, to_binary, to_bytes
 
 SLOT_BITS = 59
 COMMON_SLOTS = 1 << 20
@@ -26,6 +27,8 @@ BUCKET_BYTES = 1 << 19
 CELLS_AT_ONCE = 1 << 21
 CELLS_PER_BATCH = 1 << 17
 RECENT_BITS = 21
+# So many recent predictions fit the processor's cache.
+RECENT_AT_ONCE = 1 << 13
 
 # A symbol is a path through 15 forks. For each of its bits: the fork, and the side taken there.
 _BITS, _LEAVES = np.arange(4), np.arange(16)[:, None]
@@ -43,17 +46,21 @@ class SlotLogits:
     """The logits of all symbols in some slots, from the logit of a zero at each of their forks."""
 
     def __init__(self, slots: np.ndarray, forks: np.ndarray):
-        self.slots, self.forks, self.index = slots, forks, _HashIndex(slots, SLOT_BITS)
+        self.slots, self.forks, self.index = slots, forks, _HashIndex(slots)
         logits = np.zeros((len(slots) + 1, 64), np.int8)
-        forks[self.index.order].take(FORKS.ravel(), axis=1, out=logits[:-1], mode="clip")
+        forks.take(FORKS.ravel(), axis=1, out=logits[:-1], mode="clip")
         logits *= (1 - 2 * SIDES.ravel()).astype(np.int8)
         self.logits = logits.view(np.int32).ravel()
 
     @classmethod
     def of_rows(cls, rows: pa.Table) -> "SlotLogits":
         """From rows of ``slot`` and ``forks``."""
-        forks = to_bytes(rows["forks"].combine_chunks())[0][:-8]
-        return cls(rows["slot"].to_numpy(), forks.view(np.int8).reshape(-1, 15))
+        return cls(rows["slot"].to_numpy(), _forks_of(rows))
+
+    @classmethod
+    def of_lists(cls, rows: pa.Table) -> "SlotLogits":
+        """From rows of several ``slots`` each, and of their ``forks`` one after another."""
+        return cls(rows["slots"].combine_chunks().flatten().to_numpy(), _forks_of(rows))
 
     @classmethod
     def of_counts(cls, cells: np.ndarray, counts: np.ndarray) -> "SlotLogits":
@@ -62,12 +69,14 @@ class SlotLogits:
 
     def look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's four logits as packed signed bytes, and which cells are absent and get 0."""
-        rows = self.index.find(cells >> 4)
-        return self.logits.take((rows << 4) | (cells & 15)), np.flatnonzero(rows < 0)
+        rows, absent = self.index.find(cells >> 4)
+        rows <<= 4
+        rows |= cells & 15
+        return self.logits.take(rows, mode="wrap"), absent
 
     def absent(self, cells: np.ndarray) -> np.ndarray:
         """The places of the cells whose slots are not here."""
-        return np.flatnonzero(self.index.find(cells >> 4) < 0)
+        return self.index.find(cells >> 4)[1]
 
     def __reduce__(self):
         # Unlike an unpickled array, numpy's own lies in huge pages, which suits random reads.
@@ -79,13 +88,12 @@ class CellLogits:
 
     def __init__(self, rows: pa.Table):
         cells, logits = (rows[n].combine_chunks().flatten().to_numpy() for n in ("cells", "logits"))
-        self.index = _HashIndex(cells, SLOT_BITS + 4)
-        self.logits = np.append(logits[self.index.order], np.int32(0))
+        self.index, self.logits = _HashIndex(cells), np.append(logits, np.int32(0))
 
     def look_up(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """As :meth:`SlotLogits.look_up`. A cell is absent if training never saw its context."""
-        rows = self.index.find(cells)
-        return self.logits.take(rows), np.flatnonzero(rows < 0)
+        rows, absent = self.index.find(cells)
+        return self.logits.take(rows), absent
 
 
 class RecentLogits:
@@ -103,16 +111,27 @@ class RecentLogits:
 
     def look_up(self, cells: np.ndarray, find: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Each predictor's packed logits. ``find`` gives those of the cells at some places."""
-        homes = (cells >> (SLOT_BITS + 4 - RECENT_BITS)) ^ (cells & 15)
-        rows = self.rows.take(homes, axis=0, mode="clip")
-        new = np.flatnonzero(rows.view(np.int64)[:, 0] != cells)
-        found = np.empty((len(new), rows.shape[1]), np.int32)
-        found.view(np.int64)[:, 0] = cells.take(new)
-        found[:, 2 : 2 + self.n_predictors] = find(new).T
+        homes = cells >> (SLOT_BITS + 4 - RECENT_BITS)
+        homes ^= cells & 15
+        held = slice(2, 2 + self.n_predictors)
+        logits = np.empty((self.n_predictors, len(cells)), np.int32)
+        is_new = np.empty(len(cells), bool)
+        for first in range(0, len(cells), RECENT_AT_ONCE):
+            part = slice(first, first + RECENT_AT_ONCE)
+            rows = self.rows.take(homes[part], axis=0, mode="wrap")
+            np.not_equal(rows.view(np.int64)[:, 0], cells[part], out=is_new[part])
+            logits[:, part] = rows[:, held].T
+        new = np.flatnonzero(is_new)
+        repeats, different = pd.factorize(cells.take(new))
+        once = np.empty(len(different), np.int64)
+        once[repeats] = new
+        rows = np.empty((len(once), self.rows.shape[1]), np.int32)
+        rows.view(np.int64)[:, 0] = different
+        for known, column, found in zip(logits, rows[:, held].T, find(once)):
+            known[new], column[:] = found.take(repeats), found
         whole = f"V{4 * rows.shape[1]}"
-        rows.view(whole).put(new, found.view(whole))
-        self.rows.view(whole).put(homes.take(new), found.view(whole))
-        return rows[:, 2 : 2 + self.n_predictors].T.copy()
+        self.rows.view(whole).put(homes.take(once), rows.view(whole))
+        return logits
 
     def __reduce__(self):
         return type(self), (self.n_predictors,)
@@ -135,6 +154,13 @@ class RareSlots:
                     for rows in _to_buckets(shift, cells=cells):
                         yield rows.append_column("block", pa.array(np.full(len(rows), block)))
 
+        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = batch["slot"].to_numpy()
+                at, (forks, offsets) = run_offsets(slots >> shift), to_bytes(batch["forks"])
+                lists = {"slots": to_lists(slots, at), "forks": to_binary(forks, offsets[at])}
+                yield pa.record_batch({"bucket": slots[at[:-1]] >> shift, **lists})
+
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, runs in _runs_by("bucket", batches):
                 known, table = [], None
@@ -144,13 +170,15 @@ class RareSlots:
                     if table is None:
                         known.append(run[:n_known])
                     if len(asking := run[n_known:]):
-                        table = table or SlotLogits.of_rows(pa.Table.from_batches(known))
+                        table = table or SlotLogits.of_lists(pa.Table.from_batches(known))
                         yield _answers(asking, table)
 
         asked = texts.select("block", "text").mapInArrow(
             ask, "bucket bigint, cells array<bigint>, block bigint"
         )
-        known = self.rows.select(F.shiftright("slot", shift).alias("bucket"), "slot", "forks")
+        known = self.rows.select("slot", "forks").mapInArrow(
+            offer, "bucket bigint, slots array<bigint>, forks binary"
+        )
         return (
             known.unionByName(asked, allowMissingColumns=True)
             .repartition("bucket")
@@ -186,29 +214,38 @@ def count_contexts(
 
 
 class _HashIndex:
-    """Finds different, evenly spread numbers of some ``bits``. Earlier ones are found sooner."""
-
-    def __init__(self, keys: np.ndarray, bits: int):
-        home_bits = len(keys).bit_length() + 2
-        self.shift = bits - home_bits
-        homes = keys >> self.shift
-        self.order = np.sort((homes << 32) | np.arange(len(keys))) & 0xFFFFFFFF
-        self.keys = np.append(keys[self.order], -1)
-        self.starts = offsets_of(np.bincount(homes, minlength=1 << home_bits)).astype(np.int32)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key in ``order``, or -1."""
-        homes = keys >> self.shift
-        rows = self.starts.take(homes).astype(np.int64)
-        unfound = np.flatnonzero(self.keys.take(rows) != keys)
-        at, ends = rows.take(unfound) + 1, self.starts.take(homes.take(unfound) + 1)
-        rows[unfound] = -1
-        while len(left := np.flatnonzero(at < ends)):
-            unfound, at, ends = unfound.take(left), at.take(left), ends.take(left)
-            hits = np.flatnonzero(self.keys.take(at) == keys.take(unfound))
-            rows[unfound.take(hits)] = at.take(hits)
-            at += 1
-        return rows
+    """Finds numbers that are not negative. Earlier ones are found sooner.
+
+    A key whose home is taken goes to a smaller index with another hash. Homes depend on all bits
+    of a key, since the slots of one bucket share their first bits.
+    """
+
+    def __init__(self, keys: np.ndarray, depth: int = 1):
+        self.home_bits = len(keys).bit_length() + 2
+        self.multiplier = np.uint64(pow(int(GOLDEN), depth, 1 << 64))
+        self.keys = np.append(keys, np.int64(-1))
+        homes = self._homes(self.keys[:-1])
+        self.firsts = np.full(1 << self.home_bits, len(keys), np.int32)
+        np.minimum.at(self.firsts, homes, np.arange(len(keys), dtype=np.int32))
+        later = np.flatnonzero(self.keys.take(self.firsts.take(homes)) != keys)
+        self.later = np.append(later, -1)
+        self.rest = _HashIndex(keys.take(later), depth + 1) if len(later) else None
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key or -1, and which keys get -1."""
+        rows = self.firsts.take(self._homes(keys), mode="wrap").astype(np.int64)
+        unfound = np.flatnonzero(self.keys.take(rows, mode="wrap") != keys)
+        if self.rest is None or not len(unfound):
+            rows[unfound] = -1
+            return rows, unfound
+        later, absent = self.rest.find(keys.take(unfound))
+        rows[unfound] = self.later.take(later)
+        return rows, unfound.take(absent)
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        homes = keys.view(np.uint64) * self.multiplier
+        homes >>= 64 - self.home_bits
+        return homes.view(np.int64)
 
 
 def _highest_rare_level(slots: DataFrame, limit: int) -> int:
@@ -253,10 +290,10 @@ def tally_cells(batches: Iterable[pa.RecordBatch], cells_of: CellsOf) -> Iterato
     yield with_waiting()
 
 
-def add_tallies(*tallies: Tally) -> Tally:
-    """One sorted tally from cells and counts in any order."""
+def add_tallies(*tallies: Tally, kind: str = "stable") -> Tally:
+    """One sorted tally from cells and counts in any order. A stable sort suits sorted tallies."""
     cells, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(cells, kind="stable")
+    order = np.argsort(cells, kind=kind)
     return sum_runs(cells.take(order), counts.take(order))
 
 
@@ -296,6 +333,10 @@ def _slot_rows(cells: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch
         )
 
 
+def _forks_of(rows: pa.Table) -> np.ndarray:
+    return to_bytes(rows["forks"].combine_chunks())[0][:-8].view(np.int8).reshape(-1, 15)
+
+
 def _answers(asking: pa.RecordBatch, table: SlotLogits) -> pa.RecordBatch:
     cells, offsets = from_lists(asking["cells"])
     cells = cells.to_numpy()

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from wreckoner.llm.context_counts import (
     sum_runs,
     tally_cells,
 )
-from wreckoner.llm.ragged import longest_first
+from wreckoner.llm.ragged import longest_first, offsets_of, owners_of, ranges, run_offsets
 from wreckoner.llm.tasks import KEY, blocks, key_columns, share, store, sum_tables
 from wreckoner.llm.words import GOLDEN, LOW_BYTES, eight_byte_view, mix, to_bytes
 from wreckoner.sources.scratch import temporary_folder
@@ -46,8 +47,8 @@ BEFORE, END = b"\xfe" * 8, b"\xff"
 FOLDED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 # The mixer is updated after this many symbols of a text.
 STEP_SYMBOLS = 320
-# Many texts are predicted together, and then mixed in groups that fit the processor's cache.
-TEXTS_IN_STEP, TEXTS_IN_MIX = 256, 32
+# Many stretches are predicted together, and then mixed in groups that fit the processor's cache.
+STRETCHES_AT_ONCE, TEXTS_IN_MIX = 256, 32
 GRAMS_AT_ONCE = 1 << 19
 SPELT_AT_ONCE = 1 << 15
 MAX_LOGIT = 12
@@ -65,6 +66,11 @@ GATES = 4
 GATE_AFTER = np.full((256, 256), 2, np.uint8)
 GATE_AFTER[:, [0x20, BEFORE[0]]] = 1
 GATE_AFTER[[0x20, BEFORE[0]]] = 0
+EACH_GATE = np.arange(GATES, dtype=np.uint8)[:, None]
+FIRST_FEW = np.tri(STEP_SYMBOLS, dtype=bool)
+# Where each text of a mix has its weights and corrections. Numpy adds whole arrays fastest.
+_TEXTS = np.indices((TEXTS_IN_MIX, STEP_SYMBOLS, 4), np.int16)[0]
+FIRST_GATES, MIDDLE_KNOTS = _TEXTS[..., 0] * GATES, _TEXTS * (2 * MAX_LOGIT + 1) + MAX_LOGIT
 
 
 @dataclass(frozen=True)
@@ -101,18 +107,19 @@ class MixingModel:
         data, starts, ends = _to_stream(texts)
         history, symbols, offsets = _stretches(data, ends, self.spellings)
         order, active = longest_first(-(-np.diff(offsets) // STEP_SYMBOLS))
-        firsts, lasts = offsets[order], offsets[order + 1]
-        first_few = np.tri(STEP_SYMBOLS, dtype=bool)
         weights = np.repeat(self.weights[:, None], len(order), axis=1)
         corrections = np.repeat(self.corrections[None], len(order), axis=0)
-        costs = np.zeros(len(order))
-        for step, count in enumerate(active):
-            for first in range(0, count, TEXTS_IN_STEP):
-                part = slice(first, min(count, first + TEXTS_IN_STEP))
-                at = firsts[part] + step * STEP_SYMBOLS
-                inside = first_few.take(lasts[part] - at - 1, axis=0, mode="clip")
-                state = weights[:, part], corrections[part]
-                costs[part] += self._step(history[at], symbols[at], inside, *state, scoring)
+        # The first stretch of every text, then the second of every text that has one, and so on.
+        steps, owners = owners_of(offsets_of(active)), ranges(0, active)
+        firsts = offsets[order][owners] + steps * STEP_SYMBOLS
+        left, nats = offsets[order + 1][owners] - firsts, np.zeros(len(steps))
+        for first in range(0, len(steps), STRETCHES_AT_ONCE):
+            part = slice(first, first + STRETCHES_AT_ONCE)
+            at, inside = firsts[part], FIRST_FEW.take(left[part] - 1, axis=0, mode="clip")
+            nats[part] = self._step(
+                history[at], symbols[at], inside, weights, corrections, scoring, owners[part]
+            )
+        costs = np.bincount(owners, nats, len(order))
         back = np.argsort(order)
         return ends - starts, costs[back] / math.log(2), weights[:, back], corrections[back]
 
@@ -145,19 +152,23 @@ class MixingModel:
         weights: np.ndarray,
         corrections: np.ndarray,
         scoring: bool = True,
+        owners: np.ndarray | None = None,
     ) -> np.ndarray:
-        """Score one stretch of each of some texts in nats, then learn from it in place."""
+        """Score some stretches in nats, and learn from each in place before its text's next one.
+
+        ``owners`` has the text of each stretch. By default every text has one.
+        """
         logits = self._predict(history, symbols)
-        if not inside.all():
-            logits *= inside.astype(np.int32)
-        gates = GATE_AFTER.take((history >> 48).view(np.int64)) | ((symbols >= 16) * np.uint8(3))
-        costs = np.zeros(len(symbols), np.float32)
-        for first in range(0, len(symbols), TEXTS_IN_MIX):
-            part = slice(first, first + TEXTS_IN_MIX)
-            odds, errors = _mix(logits[:, part], gates[part], weights[:, part], corrections[part])
-            if scoring:
-                nats = inside[part, None].astype("f") @ np.log(odds * errors)
-                costs[part] = -nats.sum(axis=(1, 2))
+        ending = np.flatnonzero(~inside.all(axis=1))
+        logits[:, ending] *= inside[ending]
+        gates = GATE_AFTER.take((history >> 48).view(np.int64), mode="wrap")
+        gates |= (symbols >= 16).view(np.uint8) * np.uint8(3)
+        places, costs = np.arange(len(symbols)), np.zeros(len(symbols), np.float32)
+        owners = places if owners is None else owners
+        for start, end in pairwise(run_offsets(owners - places).tolist()):
+            run, texts = slice(start, end), slice(owners[start], owners[end - 1] + 1)
+            state = weights[:, texts], corrections[texts]
+            costs[run] = _learn(logits[:, run], gates[run], inside[run], *state, scoring)
         return costs
 
 
@@ -284,32 +295,59 @@ def _warm_up(model: MixingModel, read_blocks: Callable[..., DataFrame]) -> Mixin
     )
 
 
+def _learn(
+    logits: np.ndarray,
+    gates: np.ndarray,
+    inside: np.ndarray,
+    weights: np.ndarray,
+    corrections: np.ndarray,
+    scoring: bool,
+) -> np.ndarray:
+    """The nats of one stretch of each of some texts, from which the mixer then learns in place."""
+    costs, scaled = np.zeros(len(gates), np.float32), weights / LOGIT_UNITS
+    slopes, nudges = np.empty_like(weights), np.empty(corrections.shape)
+    for first in range(0, len(gates), TEXTS_IN_MIX):
+        part = slice(first, first + TEXTS_IN_MIX)
+        odds, errors, slopes[:, part], nudges[part] = _mix(
+            logits[:, part], gates[part], scaled[:, part], corrections[part]
+        )
+        if scoring:
+            odds *= errors
+            nats = inside[part, None].astype("f") @ np.log(odds, out=odds)
+            costs[part] = -nats.sum(axis=(1, 2))
+    weights += _bound(MIXER_RATE / LOGIT_UNITS * slopes, MAX_NUDGE)
+    nudges *= REFINER_RATE
+    corrections += _bound(nudges - nudges[:, ::-1], MAX_NUDGE)
+    _bound(corrections, MAX_LOGIT)
+    return costs
+
+
 def _mix(
     logits: np.ndarray, gates: np.ndarray, weights: np.ndarray, corrections: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each bit's odds and the chance of its opposite, from which the mixer then learns in place."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each bit's odds and the chance of its opposite, and the slopes of weights and corrections."""
+    n_texts, n_symbols = gates.shape
     inputs = logits[..., None].view(np.int8).astype(np.float32)
-    text = np.arange(len(gates))[:, None]
-    by_gate = (weights / LOGIT_UNITS).reshape(len(weights), -1, 4)
-    mixed = np.einsum("ptsb,ptsb->tsb", by_gate.take(text * GATES + gates, axis=1), inputs)
+    by_gate, chosen = weights.reshape(len(weights), -1, 4), gates.astype(np.int16)
+    chosen += FIRST_GATES[:n_texts, :n_symbols]
+    mixed = np.einsum("ptsb,ptsb->tsb", by_gate.take(chosen, axis=1, mode="wrap"), inputs)
     mixed.clip(-MAX_LOGIT, MAX_LOGIT, out=mixed)
 
     rounded = np.rint(mixed)
-    rounded += (text[:, :, None] * corrections.shape[1] + MAX_LOGIT).astype(np.float32)
-    knots = rounded.astype(np.int64)
-    mixed += corrections.take(knots, mode="clip", out=rounded)
+    knots = (rounded.astype(np.int16) + MIDDLE_KNOTS[:n_texts, :n_symbols]).astype(np.int64)
+    mixed += corrections.take(knots, mode="wrap", out=rounded)
     odds = np.exp(mixed, out=mixed)
-    errors = np.reciprocal(np.add(odds, 1, out=rounded), out=rounded)
+    errors = np.divide(1, np.add(odds, 1, out=rounded), out=rounded)
+    nudges = np.bincount(knots.ravel(), errors.ravel(), corrections.size)
 
     inputs *= errors
-    by_symbol = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).view(np.int8)
-    slopes = by_symbol.astype(np.float32) @ inputs
-    weights += (MIXER_RATE / LOGIT_UNITS * slopes).clip(-MAX_NUDGE, MAX_NUDGE)
-    nudges = np.bincount(knots.ravel(), errors.ravel(), corrections.size)
-    nudges = REFINER_RATE * nudges.reshape(corrections.shape)
-    corrections += (nudges - nudges[:, ::-1]).clip(-MAX_NUDGE, MAX_NUDGE)
-    corrections.clip(-MAX_LOGIT, MAX_LOGIT, out=corrections)
-    return odds, errors
+    by_symbol = (gates[:, None] == EACH_GATE).view(np.int8)
+    return odds, errors, by_symbol.astype(np.float32) @ inputs, nudges.reshape(corrections.shape)
+
+
+def _bound(values: np.ndarray, limit: float) -> np.ndarray:
+    """Clip in place. On few values, this is quicker than ``clip``."""
+    return np.maximum(np.minimum(values, limit, out=values), -limit, out=values)
 
 
 def _fallback(frequencies: np.ndarray, spellings: np.ndarray) -> np.ndarray:
@@ -390,7 +428,8 @@ def _count_cells(
     for grams, counts in tally_cells(batches, grams_of):
         for start in range(0, len(grams), GRAMS_AT_ONCE):
             part = slice(start, start + GRAMS_AT_ONCE)
-            yield add_tallies(*_gram_cells(grams[part], counts[part], orders, spellings))
+            unsorted = _gram_cells(grams[part], counts[part], orders, spellings)
+            yield add_tallies(*unsorted, kind="quicksort")
 
 
 def _gram_cells(
@@ -409,10 +448,20 @@ def _rare_cells(texts: pa.Array, model: MixingModel) -> Iterator[np.ndarray]:
     """The cells of some texts whose slots are not among the model's common ones.
 
     A context is at least as common as any longer one that ends in it, so it is looked up only where
-    the next longer one is rare.
+    the next longer one is rare. Likewise, a byte is spelt only if its last symbol's slot is rare.
     """
     data, _, _ = _to_stream(texts)
-    for history, symbols in _spell_stream(data, model.spellings):
+    eights, coded = eight_byte_view(data)[:-9], data[8:-8]
+    last_symbols, is_rare = model.spellings.max(axis=1), np.zeros(len(coded), bool)
+    for start in range(0, len(coded), SPELT_AT_ONCE):
+        part = slice(start, start + SPELT_AT_ONCE)
+        cells = _cells(eights[part].copy(), last_symbols.take(coded[part]), [max(model.orders)])
+        is_rare[part][model.common.absent(cells)] = True
+    rare = np.flatnonzero(is_rare & (coded != BEFORE[0]))
+    for start in range(0, len(rare), SPELT_AT_ONCE):
+        some = rare[start : start + SPELT_AT_ONCE]
+        places, symbols = spell(coded[some], model.spellings)
+        history = eights[some[places]]
         for order in sorted(model.orders, reverse=True):
             cells = _cells(history, symbols, [order])
             absent = model.common.absent(cells)
@@ -423,7 +472,11 @@ def _rare_cells(texts: pa.Array, model: MixingModel) -> Iterator[np.ndarray]:
 def _cells(history: np.ndarray, symbols: np.ndarray, orders: Sequence[int]) -> np.ndarray:
     """For one predictor after another, its cell for each symbol, given the eight bytes before."""
     cells = np.empty((len(orders), *symbols.shape), np.int64)
+    places = symbols.astype(np.int64)
     for row, order in zip(cells, orders):
-        slots = ((history >> (64 - 8 * order)) * GOLDEN) >> (64 - SLOT_BITS)
-        np.bitwise_xor(slots.view(np.int64) << 4, CELL_OF_SYMBOL[order].take(symbols), out=row)
+        slots = np.right_shift(history, 64 - 8 * order, out=row.view(np.uint64))
+        slots *= GOLDEN
+        slots >>= 64 - SLOT_BITS
+        slots <<= 4
+        row ^= CELL_OF_SYMBOL[order].take(places, mode="wrap")
     return cells.ravel()
