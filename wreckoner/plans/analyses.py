@@ -11,7 +11,7 @@ unit number and then the smallest value, so that no answer depends on the order
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckoner import labels
@@ -20,7 +20,7 @@ from wreckoner.functions.measures import any_row, casualties, numeric_state
 from wreckoner.operators.joins import count_pairs, join_reduced, keep_matching
 from wreckoner.operators.keyed import first_per_key, groups_without, keys_in_both, stack
 from wreckoner.operators.ranking import keep_listed, rank_band, top_k
-from wreckoner.schema import CRASH_KEY, PERSONS, UNIT_KEY, UNITS
+from wreckoner.schema import CRASH_KEY, DAMAGE_COLUMNS, FACTOR_COLUMNS, PERSONS, UNIT_KEY, UNITS
 from wreckoner.sources.files import publish
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -79,11 +79,14 @@ def rank_no_female_states(tables: CrashTables, by: Sequence[str] = (), *, k: int
 
 def casualties_per_make(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """Each make's injuries plus deaths; null if none of its records has both counts."""
-    # Most rows add nothing to a total, however often they repeat, and need no deduplication.
-    adds_nothing = F.zeroifnull(casualties()) == 0
     columns = (*by, "veh_make_id", casualties().alias("casualties"))
-    hurt = tables.records(UNITS, *columns, where=~adds_nothing)
-    units = stack([hurt, tables.units.where(adds_nothing).select(*columns)])
+    if tables.deduplicated:
+        units = tables.records(UNITS, *columns)
+    else:
+        # Most rows add nothing to a total, however often they repeat, and need no deduplication.
+        adds_nothing = F.zeroifnull(casualties()) == 0
+        hurt = tables.records(UNITS, *columns, where=~adds_nothing)
+        units = stack([hurt, tables.units.where(adds_nothing).select(*columns)])
     return units.groupBy(*by, "veh_make_id").agg(F.sum("casualties").alias("casualties"))
 
 
@@ -171,6 +174,8 @@ def units_per_state_and_colour(tables: CrashTables, by: Sequence[str] = ()) -> D
         F.when(C.has_colour(), F.col("veh_color_id")).alias("colour"),
     )
     charges = tables.charges.select(*UNIT_KEY, F.lit(True).alias("charged")).dropna()
+    # Spark does not recognise two uses of an unpivot as the same, and would count for each anew.
+    entries = F.stack(F.lit(2), F.lit("state"), "state", F.lit("colour"), "colour")
     labelled = (
         stack([units, charges])
         .groupBy(*UNIT_KEY)
@@ -178,7 +183,7 @@ def units_per_state_and_colour(tables: CrashTables, by: Sequence[str] = ()) -> D
             (any_row("has_state") & any_row("charged")).alias("counts_for_state"),
             *(F.min(name).alias(name) for name in ("state", "colour", *by)),
         )
-        .unpivot([*by, "counts_for_state"], ["state", "colour"], "list_name", "label")
+        .select(*by, "counts_for_state", entries.alias("list_name", "label"))
     )
     counts = F.when(F.col("list_name") == "state", F.col("counts_for_state"))
     return _count_units(
@@ -232,6 +237,15 @@ def rank_speeding_makes(tables: CrashTables, by: Sequence[str] = (), *, k: int =
     return top_k(speeding_units_per_make(tables, by), k, "unit_count", "veh_make_id", by)
 
 
+@dataclass(frozen=True)
+class RareRows:
+    """All that a question needs of a table: the key and some ``columns`` of a few of its rows."""
+
+    table: str
+    condition: Callable[[], Column]
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Analysis:
     """A numbered question, and the columns of its result that make up the published answer."""
@@ -242,6 +256,7 @@ class Analysis:
     detail: str | None = None
     amount: str | None = None
     place: str | None = None
+    rare_rows: RareRows | None = None
 
     def ranked(self, tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
         """The result with a ``place`` on every row, which is 1 for a single number."""
@@ -261,13 +276,30 @@ class Analysis:
 
 
 MALE_FATALITIES = Analysis(
-    1, count_male_fatality_crashes, amount="no_of_crashes_of_male_death_gt_2"
+    1,
+    count_male_fatality_crashes,
+    amount="no_of_crashes_of_male_death_gt_2",
+    rare_rows=RareRows(PERSONS.name, C.was_killed, ("death_cnt", "prsn_gndr_id")),
+)
+TWO_WHEELERS = Analysis(
+    2,
+    count_two_wheelers,
+    amount="no_of_distinct_two_wheelers",
+    rare_rows=RareRows(UNITS.name, C.is_two_wheeler, ("veh_body_styl_id", "vin")),
 )
-TWO_WHEELERS = Analysis(2, count_two_wheelers, amount="no_of_distinct_two_wheelers")
 NO_AIRBAG_MAKES = Analysis(
-    3, rank_fatal_no_airbag_makes, label="veh_make_id", amount="count_of_vehicles_per_veh_make"
+    3,
+    rank_fatal_no_airbag_makes,
+    label="veh_make_id",
+    amount="count_of_vehicles_per_veh_make",
+    rare_rows=RareRows(PERSONS.name, C.was_killed, ("death_cnt", "prsn_type_id", "prsn_airbag_id")),
+)
+HIT_AND_RUNS = Analysis(
+    4,
+    count_licensed_hit_and_runs,
+    amount="no_of_vehicles",
+    rare_rows=RareRows(UNITS.name, C.is_hit_and_run, ("veh_hnr_fl", "vin")),
 )
-HIT_AND_RUNS = Analysis(4, count_licensed_hit_and_runs, amount="no_of_vehicles")
 NO_FEMALE_STATE = Analysis(5, rank_no_female_states, label="veh_lic_state_id", amount="count")
 INJURY_MAKES = Analysis(
     6, rank_makes_by_injuries, label="veh_make_id", amount="total_injuries_veh_makeid", place="row"
@@ -275,8 +307,24 @@ INJURY_MAKES = Analysis(
 ETHNICITIES = Analysis(
     7, find_top_ethnicities, label="veh_body_styl_id", detail="prsn_ethnicity_id"
 )
-ALCOHOL_ZIPS = Analysis(8, rank_alcohol_zips, label="drvr_zip")
-SEVERE_INSURED = Analysis(9, count_severe_insured_crashes, amount="count_of_distinct_crash_ids")
+ALCOHOL_ZIPS = Analysis(
+    8,
+    rank_alcohol_zips,
+    label="drvr_zip",
+    rare_rows=RareRows(
+        UNITS.name, lambda: C.is_car() & C.involves_alcohol(), ("veh_body_styl_id", *FACTOR_COLUMNS)
+    ),
+)
+SEVERE_INSURED = Analysis(
+    9,
+    count_severe_insured_crashes,
+    amount="count_of_distinct_crash_ids",
+    rare_rows=RareRows(
+        UNITS.name,
+        lambda: C.is_car() & C.is_insured() & C.is_damaged(labels.SEVERE_DAMAGE_LEVEL),
+        ("veh_body_styl_id", "fin_resp_type_id", *DAMAGE_COLUMNS),
+    ),
+)
 SPEEDING_MAKES = Analysis(10, rank_speeding_makes, label="veh_make_id")
 
 ANALYSES = (

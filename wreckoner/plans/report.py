@@ -6,7 +6,9 @@ overwritten, so a job that was stopped is simply run again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +18,13 @@ from wreckoner.operators.joins import join_spreading
 from wreckoner.operators.keyed import stack
 from wreckoner.operators.skew import find_hot_keys
 from wreckoner.plans.amendments import AmendedUnits
-from wreckoner.plans.analyses import ANALYSES, Analysis
+from wreckoner.plans.analyses import ANALYSES, Analysis, RareRows
 from wreckoner.schema import CHARGES, CRASH_KEY, DAMAGES, PERSONS, UNITS, TableSpec
 from wreckoner.session import map_concurrently, small_tasks
 from wreckoner.sources.deliveries import load_deliveries, write_quarantine
 from wreckoner.sources.files import publish
 from wreckoner.sources.loading import load_tables
-from wreckoner.sources.scratch import materialise, scratch_folder, temporary_folder
+from wreckoner.sources.scratch import materialise, materialise_by, scratch_folder, temporary_folder
 from wreckoner.sources.tables import CrashTables, open_tables
 
 logger = logging.getLogger(__name__)
@@ -51,7 +53,7 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
     def write(analysis: Analysis) -> DataFrame:
         path = outputs.paths[analysis.number]
         try:
-            written = analysis.publish(tables, path, outputs.file_format)
+            written = analysis.publish(inputs[analysis.number], path, outputs.file_format)
         except Exception as error:
             raise AnalysisError(f"analysis {analysis.number} was not written to {path}") from error
         logger.info("wrote analysis %d to %s", analysis.number, path)
@@ -60,10 +62,58 @@ def write_report(tables: CrashTables, outputs: ReportOutputs) -> DataFrame:
     spark = tables.units.sparkSession
     outputs.refuse_overlap(spark)
     wanted = [analysis for analysis in ANALYSES if analysis.number in outputs.paths]
-    with small_tasks(spark):
+    with small_tasks(spark), temporary_folder(spark) as folder:
+        try:
+            inputs = share_scans(tables, wanted, folder)
+        except Exception:
+            # The fault may lie in a column that only one analysis reads.
+            logger.warning("no scan is shared, as a table could not be read", exc_info=True)
+            inputs = dict.fromkeys(outputs.paths, tables)
         return stack(map_concurrently(spark, write, wanted))
 
 
+def share_scans(
+    tables: CrashTables, wanted: Sequence[Analysis], folder: str | None, by: Sequence[str] = ()
+) -> dict[int, CrashTables]:
+    """The tables for each analysis to read, by its number.
+
+    Where several need only the ``rare_rows`` of a table, one pass stores these under ``folder``,
+    with the columns ``by``, and each then reads just its own. Tables that may hold repeats are
+    passed on whole, as it takes all columns to tell their records apart.
+    """
+    inputs = {analysis.number: tables for analysis in wanted}
+    rare = {analysis.number: analysis.rare_rows for analysis in wanted if analysis.rare_rows}
+    for spec in QUERIED_TABLES:
+        needs = {number: need for number, need in rare.items() if need.table == spec.name}
+        if len(needs) < 2 or not tables.deduplicated:
+            continue
+        dealt = _deal_rare_rows(tables[spec.name], needs, [*spec.key, *by])
+        stored = materialise_by(dealt, ["_analysis"], folder)
+        for number in needs:
+            own = stored.where(F.col("_analysis") == number).drop("_analysis")
+            inputs[number] = _replacing(tables, {spec.name: own})
+    return inputs
+
+
+def _deal_rare_rows(rows: DataFrame, needs: Mapping[int, RareRows], key: list[str]) -> DataFrame:
+    """Each row once for every ``_analysis`` that needs it."""
+    conditions = {number: need.condition() for number, need in needs.items()}
+    numbers = F.array(*(F.when(condition, number) for number, condition in conditions.items()))
+    columns = sorted({name for need in needs.values() for name in need.columns})
+    return (
+        rows.where(reduce(or_, conditions.values()))
+        .select(*key, *columns, F.explode(numbers).alias("_analysis"))
+        .dropna(subset="_analysis")
+    )
+
+
+def _replacing(tables: CrashTables, frames: Mapping[str, DataFrame]) -> CrashTables:
+    def read(name: str) -> DataFrame:
+        return frames[name] if name in frames else tables[name]
+
+    return CrashTables(read, deduplicated=tables.deduplicated)
+
+
 def with_crash_year(tables: CrashTables, folder: str | None = None) -> CrashTables:
     """The queried tables with a ``crash_year``: that of the crash's earliest time, else null.
 

@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -70,3 +70,13 @@ def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialise_by(rows: DataFrame, parts: Sequence[str], folder: str | None = None) -> DataFrame:
+    """As :func:`materialise`, but a filter on the columns ``parts`` reads only the rows it keeps.
+
+    Each task writes a file for each of their values, so they must be flags or short lists of names.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*parts).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -32,6 +32,11 @@ class CrashTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
+    @property
+    def deduplicated(self) -> bool:
+        """Whether the tables are known to hold every record once."""
+        return self._deduplicated
+
     @cached_property
     def distinct(self) -> CrashTables:
         """The same tables with every record once."""
