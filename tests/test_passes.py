@@ -1,16 +1,25 @@
 """How often the jobs that make many outputs go over their tables."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, counting_reads, executed_plan, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    counting_reads,
+    executed_plan,
+    settings,
+    tables_of,
+)
 from wreckoner.config import ANALYSIS_NUMBERS, ReportOutputs
-from wreckoner.plans import analyses, report
+from wreckoner.plans import analyses, releases, report
+from wreckoner.plans.releases_sql import CLEAN_RECORD_TABLES
 from wreckoner.plans.report_sql import REPORT_ROWS
-from wreckoner.schema import PERSONS, RECORD_TABLES, UNITS
-from wreckoner.sources import scratch
+from wreckoner.schema import CHARGES, PERSONS, RECORD_TABLES, UNITS
+from wreckoner.sources import files, scratch
 from wreckoner.sources.tables import CrashTables, open_tables
 
 
@@ -60,3 +69,54 @@ def test_a_part_of_a_stored_table_is_read_without_the_others(spark, tmp_path):
     assert_rows(rare, [(4, True)])
     assert re.search(r"PartitionFilters: \[[^\]]*rare", executed_plan(rare))
     assert_rows(scratch.materialise_by(rows.limit(0), ["rare"], str(tmp_path)).where("rare"), [])
+
+
+def test_cleaning_keeps_its_account_without_reading_back_what_it_wrote(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    reads, read_table = spark.sparkContext.accumulator(0), files.read_table
+    monkeypatch.setattr(files, "read_table", lambda *args: counting_reads(read_table(*args), reads))
+    for _ in ("written", "overwritten"):
+        account = releases.clean_record_tables(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(account, awkward_dir, CLEAN_RECORD_TABLES)
+    assert reads.value == 0
+
+
+def test_cleaning_stores_only_doubtful_units_and_the_faulty_ones_apart(
+    spark, tmp_path, monkeypatch
+):
+    stored, set_aside = {}, releases._set_aside
+
+    def inspecting(judged, spec):
+        parts = F.regexp_extract(F.input_file_name(), "_fault=(null_key)", 1)
+        stored[spec.name] = dict(judged.groupBy(parts).count().collect())
+        return set_aside(judged, spec)
+
+    monkeypatch.setattr(releases, "_set_aside", inspecting)
+    units = [{"crash_id": n, "unit_nbr": 1} for n in (*range(200), 0, None)]
+    releases.clean_tables(tables_of(spark, units=units), str(tmp_path))
+    assert stored[UNITS.name] == {"": 2, "null_key": 1}
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_cleaning_keeps_further_columns_and_sets_every_faulty_copy_aside(
+    spark, tmp_path, file_format
+):
+    keys = [{"crash_id": n, "unit_nbr": 1} for n in (1, 2, None)]
+    given = tables_of(spark, units=[keys[0], keys[2], keys[2]], charges=keys * 2)
+    notes = {UNITS.name: F.lit(7), CHARGES.name: F.lit(" seen ")}
+    tables = CrashTables(
+        lambda name: given[name].withColumn("a.b", notes[name]) if name in notes else given[name]
+    )
+    account = releases.clean_tables(tables, str(tmp_path), file_format)
+    assert_rows(
+        account.where("rows_read > 0"),
+        [("units", 3, 0, 2, 0, 0, 0, 1, 17), ("charges", 6, 6, 2, 2, 1, 0, 1, 2)],
+    )
+    path = str(tmp_path / "charges.parquet")
+    charges = files.read_table(spark, path, tables.charges.schema, file_format)
+    assert_rows(charges, [(1, 1, None, None, "SEEN")])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    found = sorted((name, reason, json.loads(record)["a.b"]) for name, reason, record in quarantine)
+    faults = [("charges", "null_key", " seen "), ("charges", "orphan", " seen ")]
+    assert found == sorted([*faults, ("units", "null_key", 7)] * 2)

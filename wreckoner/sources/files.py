clean_record_tables: count rows while writing them

Symptom: Cleaning 7.5 million input rows (0.09 GB) read 53.8 million rows in 74 stages.
Evidence: Every table was stored whole and read again for its counts, its clean rows and its quarantine, each clean table was read back to be counted, and all unit keys were scanned twice to find the few that repeat.
Fix: The writing tasks now keep the account, faulty rows and repeated keys are stored apart so that only they are read again, and units with a single row go straight to the clean table. Tables, quarantine and account are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2046 -> 1885 s, shuffle 4.56 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.69 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9036 -> 9301 s, shuffle 26.70 -> 26.72 GB, spill 2.71 -> 2.67 GB, read 29.07 -> 16.83 GB, longest task 94 -> 101 s, peak JVM execution memory of a task 884 -> 875 MB; with hot keys, at 1 GB of input CPU 1918 -> 1850 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.89 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -87,7 +87,8 @@ def write_table(
         save(rows, path)
         return
     with temporary_folder(rows.sparkSession) as folder:
-        save(rows.limit(0), f"{folder}/trial")
+        # A trial with ``rows`` themselves would use up any observation that they carry.
+        save(rows.sparkSession.createDataFrame([], rows.schema).limit(0), f"{folder}/trial")
         save(materialise(rows, folder), path)
 
 
