@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tests.support import (
 from wreckoner.config import ANALYSIS_NUMBERS, ReportOutputs
 from wreckoner.plans import analyses, releases, report
 from wreckoner.plans.releases_sql import CLEAN_RECORD_TABLES
-from wreckoner.plans.report_sql import REPORT_ROWS
-from wreckoner.schema import CHARGES, PERSONS, RECORD_TABLES, UNITS
+from wreckoner.plans.report_sql import REPORT_BY_YEAR, REPORT_ROWS
+from wreckoner.schema import CHARGES, DAMAGES, PERSONS, RECORD_TABLES, UNITS
 from wreckoner.sources import files, scratch
 from wreckoner.sources.tables import CrashTables, open_tables
 
@@ -120,3 +121,38 @@ def test_cleaning_keeps_further_columns_and_sets_every_faulty_copy_aside(
     found = sorted((name, reason, json.loads(record)["a.b"]) for name, reason, record in quarantine)
     faults = [("charges", "null_key", " seen "), ("charges", "orphan", " seen ")]
     assert found == sorted([*faults, ("units", "null_key", 7)] * 2)
+
+
+def test_the_yearly_report_shares_passes_and_spends_none_on_listing_its_years(
+    spark, awkward_dir, monkeypatch
+):
+    reads = {spec.name: spark.sparkContext.accumulator(0) for spec in report.QUERIED_TABLES}
+
+    def store_watched(rows, folder):
+        stored = scratch.materialise(rows, folder)
+        for spec in report.QUERIED_TABLES:
+            if set(spec.required) <= set(rows.columns):
+                return counting_reads(stored, reads[spec.name])
+        return stored
+
+    monkeypatch.setattr(report, "materialise", store_watched)
+    assert_matches_sql(report.report_by_year(spark, awkward_dir), awkward_dir, REPORT_BY_YEAR)
+    records = open_tables(spark, awkward_dir).distinct
+    for spec, most in [(UNITS, 8), (PERSONS, 7), (CHARGES, 2), (DAMAGES, 1)]:
+        assert 0 < reads[spec.name].value <= most * records[spec.name].count()
+
+
+@pytest.mark.parametrize(
+    ("strays", "years"),
+    [
+        ({}, {2021}),
+        ({"units": [{"crash_id": 2}]}, {2021, None}),
+        ({"units": [{"crash_ts": datetime(2019, 1, 1)}]}, {2021, None}),
+        ({"damages": [{"crash_id": 2}]}, {2021, None}),
+        ({"charges": [{"crash_id": None}]}, {2021, None}),
+    ],
+)
+def test_the_years_are_those_of_the_crashes_and_null_for_any_other_row(spark, strays, years):
+    crash = [{"crash_id": 1, "crash_ts": datetime(year, 1, 1)} for year in (2021, 2021, 2022)]
+    tables = tables_of(spark, **strays | {"units": crash + strays.get("units", [])})
+    assert report.with_crash_year(tables).years == years

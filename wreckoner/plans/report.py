@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckoner.config import ReportConfig, ReportOutputs, refuse_overwrite
@@ -36,6 +37,14 @@ class AnalysisError(RuntimeError):
     """An analysis could not be computed or written."""
 
 
+class DatedTables(CrashTables):
+    """Deduplicated tables with a ``crash_year``, and the ``years`` that occur in any of them."""
+
+    def __init__(self, dated: Mapping[str, DataFrame], years: set[int | None]):
+        super().__init__(dated.__getitem__, deduplicated=True)
+        self.years = years
+
+
 def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     """Load the configured CSV tables and write the ten answers."""
     refuse_overwrite(config.outputs.paths.values(), config.inputs.values(), spark)
@@ -114,19 +123,24 @@ def _replacing(tables: CrashTables, frames: Mapping[str, DataFrame]) -> CrashTab
     return CrashTables(read, deduplicated=tables.deduplicated)
 
 
-def with_crash_year(tables: CrashTables, folder: str | None = None) -> CrashTables:
+def with_crash_year(tables: CrashTables, folder: str | None = None) -> DatedTables:
     """The queried tables with a ``crash_year``: that of the crash's earliest time, else null.
 
     Each table is deduplicated and dated once, and stored under ``folder`` for all ten analyses.
+    Its years are noted while it is stored.
     """
     crash_year = F.year(F.min("crash_ts")).alias("crash_year")
     years = materialise(tables.units.groupBy("crash_id").agg(crash_year), folder)
+    seen = {spec.name: Observation() for spec in QUERIED_TABLES}
+    # Within a struct, the year null is collected as well.
+    years_seen = F.collect_set(F.struct("crash_year")).alias("years")
 
     def store(spec: TableSpec) -> tuple[str, DataFrame]:
-        return spec.name, materialise(dated_records(tables, spec, years), folder)
+        records = dated_records(tables, spec, years).observe(seen[spec.name], years_seen)
+        return spec.name, materialise(records, folder)
 
     dated = dict(map_concurrently(years.sparkSession, store, QUERIED_TABLES))
-    return CrashTables(dated.__getitem__, deduplicated=True)
+    return DatedTables(dated, {year for table in seen.values() for (year,) in table.get["years"]})
 
 
 def dated_records(tables: CrashTables, spec: TableSpec, years: DataFrame) -> DataFrame:
@@ -136,14 +150,21 @@ def dated_records(tables: CrashTables, spec: TableSpec, years: DataFrame) -> Dat
     return join_spreading(records, years, CRASH_KEY, hot_keys, "left", may_broadcast=True)
 
 
-def answer_by_year(dated: CrashTables) -> DataFrame:
-    """The ten answers for every ``crash_year``. All years share each pass over the tables."""
+def answer_by_year(dated: DatedTables, folder: str | None = None) -> DataFrame:
+    """The ten answers for every ``crash_year``. All years share each pass over the tables.
+
+    The result reads rows that are stored under ``folder``, by default a scratch folder.
+    """
     by = ["crash_year"]
-    answers = [_report_rows(analysis, analysis.ranked(dated, by), by) for analysis in ANALYSES]
+    inputs = share_scans(dated, ANALYSES, folder, by)
+    answers = [
+        _report_rows(analysis, analysis.ranked(inputs[analysis.number], by), by)
+        for analysis in ANALYSES
+    ]
     # A count must show as 0 in a year that has records, but none that it counts.
     counts = [analysis.number for analysis in ANALYSES if not analysis.label]
-    years = stack(dated[spec.name].select(*by) for spec in QUERIED_TABLES).distinct()
-    zeros = years.select(
+    years = pa.table([pa.array(dated.years, pa.int32())], by)
+    zeros = dated.units.sparkSession.createDataFrame(years).select(
         *by,
         F.explode(F.lit(counts)).alias("analysis"),
         F.lit(1).alias("place"),
@@ -198,7 +219,7 @@ def report_by_year(
 ) -> DataFrame:
     """Write the ten answers for every crash year, with a subfolder per year."""
     with temporary_folder(spark) as folder:
-        report = answer_by_year(with_crash_year(open_tables(spark, data_dir), folder))
+        report = answer_by_year(with_crash_year(open_tables(spark, data_dir), folder), folder)
         return publish(report, output_path, file_format, partition_by=["crash_year"])
 
 
